@@ -1,0 +1,15 @@
+"""Looking values up in a small dictionary that travels inside the plan."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def look_up(entries: Mapping, key: str, value_type: str, default: object = None) -> Column:
+    """The entry for ``key``, or ``default``. Meant for configuration, such as topics and schemas."""
+    table = F.from_json(F.lit(json.dumps(entries)), f"map<string, {value_type}>")
+    return F.coalesce(F.try_element_at(table, F.expr(f"CAST({key} AS string)")), F.lit(default))
