@@ -83,9 +83,11 @@ MAINTAIN_STATUS_VIEW = f"{_LOADED} {status_summary('loaded')}"
 
 MAINTAIN_CUSTOMER_VIEW = f"{_LOADED} {customer_summary('loaded')}"
 
+# The later stages see an amount as the producer has published it, that is already rounded.
 ORDER_FLOW_END_TO_END = f"""
 WITH {ACCEPTED_ACTIONS},
-paid AS (FROM accepted WHERE event_type = 'OrderPaid'),
+published AS (SELECT * REPLACE ({money("cash::DOUBLE")} AS cash) FROM accepted),
+paid AS (FROM published WHERE event_type = 'OrderPaid'),
 sums AS (
     SELECT action_id, sum(cash) OVER (PARTITION BY customer_id ORDER BY occurred_at, action_id) AS so_far,
            (SELECT trunc(sum(q.cash)) FROM paid q
@@ -95,5 +97,5 @@ sums AS (
 SELECT occurred_at::DATE AS event_day, customer_id, count(*) AS orders_count, sum(cash)::DOUBLE AS total_spent,
        max({millis("occurred_at")}) AS last_order, count(so_far) AS total_rows, max(so_far)::DOUBLE AS peak_total,
        (max(recent) FILTER (recent BETWEEN -2147483648 AND 2147483647))::BIGINT AS peak_window
-FROM accepted LEFT JOIN sums USING (action_id) GROUP BY ALL
+FROM published LEFT JOIN sums USING (action_id) GROUP BY ALL
 """

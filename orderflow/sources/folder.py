@@ -16,6 +16,10 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def is_mounted(self) -> bool:
+        """Whether the folder is reached through the operating system and not through a storage client."""
+        return self._files.getUri().getScheme() == "file"
+
     def create(self, name: str = "") -> None:
         """Make a folder with its parents, unless it is there."""
         self._files.mkdirs(self._at(name))

@@ -57,9 +57,10 @@ class MessageLog:
         """The messages of the given topics, or of all."""
         return self.table.read(topics or None)
 
-    def read_stream(self) -> DataFrame:
-        """All messages as a stream, from the earliest on. A filter on ``topic`` skips whole files."""
-        return self.table.read_stream()
+    def read_stream(self, *topics: str) -> DataFrame:
+        """The given topics, or all, as one stream from the earliest message on."""
+        messages = self.table.read_stream()
+        return messages.where(F.col("topic").isin(*topics)) if topics else messages
 
     def counters(self) -> Counter[str]:
         """The number of messages delivered to each topic, and the counts that publishers gave."""

@@ -17,6 +17,13 @@ from orderflow.sources.table import Batch, Table, TableSpec
 # How far the arrival clocks of a source's partitions may lag behind each other.
 ARRIVAL_JITTER = "1 minute"
 
+# On a mounted file system Spark's default way to rename checkpoint files starts a process for each.
+_PLAIN_RENAMES = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 def with_arrival_watermark(events: DataFrame) -> DataFrame:
     """Add ``arrived``, the arrival clock with a watermark. Senders' clocks are not fit to release state."""
@@ -63,8 +70,10 @@ class StreamJob(ABC):
         writer = self.plan(source).writeStream.outputMode(self.output_mode).foreachBatch(self._write_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         # In update mode a batch without input emits nothing, and the next one releases state just as well.
-        idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(self.output_mode == "append")}
-        with session_settings(source.sparkSession, {**idle_batches, **self.settings}):
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": str(self.output_mode == "append")}
+        if Folder(self.spark, self.checkpoint).is_mounted():
+            settings |= _PLAIN_RENAMES
+        with session_settings(source.sparkSession, {**settings, **self.settings}):
             return writer.start(checkpointLocation=self.checkpoint)
 
     def run(self, source: DataFrame) -> None:

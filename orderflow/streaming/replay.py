@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 
 from orderflow.functions.times import epoch_micros
 from orderflow.operators.slicing import slice_count, slice_number
-from orderflow.session import new_folder, run_together
+from orderflow.session import new_folder, run_together, session_settings
 from orderflow.sources.folder import Folder
 from orderflow.streaming.job import StreamJob
 
+# Every start of a query clones the session, and by default a clone launches Python workers of its own.
+_SHARED_PYTHON_WORKERS = {"spark.sql.artifact.isolation.enabled": "false"}
+
 
 class Replay:
     """A table cut into consecutive stretches of a clock, which arrive on a stream one at a time.
@@ -43,7 +46,8 @@ class Replay:
         """Deliver the remaining slices. The jobs resume from their checkpoints for each, and stop after it."""
         for _ in range(max(len(self._waiting), 1)):
             self.deliver()
-            queries = [job.start(self.stream()) for job in jobs]
+            with session_settings(self.spark, _SHARED_PYTHON_WORKERS):
+                queries = [job.start(self.stream()) for job in jobs]
             run_together(self.spark, [query.awaitTermination for query in queries])
 
     def alongside(self, job: StreamJob, every: str) -> None:

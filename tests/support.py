@@ -4,14 +4,66 @@ from __future__ import annotations
 
 import math
 import os
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from orderflow.operators.skew import SAMPLE_RATE_SETTING, SMALL_INPUT_SETTING
 from orderflow.sources.datasets import SCHEMAS
 
+# Makes even the smallest input take the paths meant for large ones.
+SPLIT_EVERYTHING = {SMALL_INPUT_SETTING: "0", SAMPLE_RATE_SETTING: "1"}
+
+
+def arrow_table(columns: str, rows: Iterable[tuple | dict]) -> pa.Table:
+    """Rows, as tuples or as dicts that leave out nulls, under a DDL schema or the name of a dataset."""
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(columns, columns)))
+    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+
+
+def frame(spark: SparkSession, columns: str, rows: Iterable[tuple | dict]) -> DataFrame:
+    """:func:`arrow_table` as a DataFrame."""
+    return spark.createDataFrame(arrow_table(columns, rows), StructType.fromDDL(SCHEMAS.get(columns, columns)))
+
+
+def listed(rows: DataFrame, *columns: str) -> list[tuple]:
+    """Some columns, or all, as tuples sorted by Spark."""
+    chosen = rows.selectExpr(*columns) if columns else rows
+    names = [f"c{place}" for place in range(len(chosen.columns))]
+    return [tuple(row) for row in chosen.toDF(*names).repartition(1).sortWithinPartitions(*names).collect()]
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as ``explain("formatted")`` prints it."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def run_ahead(request: pytest.FixtureRequest, spark: SparkSession, work: Callable) -> Iterator[dict[str, Future]]:
+    """Start ``work(session, **parameters)`` for every selected test that uses the requesting fixture.
+
+    Jobs on tiny inputs mostly wait, so several run at once, each in a session of its own. The futures
+    are keyed by the tests' node ids.
+    """
+
+    def in_own_session(parameters: dict) -> object:
+        return work(spark.newSession(), **parameters)
+
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {item.nodeid: pool.submit(in_own_session, item.callspec.params) for item in tests}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
 
 def data_dir(size: str) -> str:
     """The folder of one size of the test datasets."""
