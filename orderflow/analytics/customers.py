@@ -24,6 +24,7 @@ _BEST_SCORE = 5
 
 def cohort_retention(events: DataFrame) -> DataFrame:
     """Group customers by the month of their first payment, and count who pays in each later month."""
+    # The calendar bounds both a customer's set of months and a cohort's rows.
     return (
         timed(events.where(IS_PAYMENT))
         .where("customer_id != '' AND event_ts IS NOT NULL")
@@ -70,10 +71,12 @@ def rfm_scores(raw: DataFrame, as_of: date) -> DataFrame:
     )
 
     def score(name: str) -> str:
-        cases = [f"WHEN {_MERITS[name]} >= {merit} THEN {value}" for own, value, merit in sorted(beginnings) if own == name]
-        return f"CASE {' '.join(reversed(cases))} WHEN true THEN 1 END AS {name}"
+        steps = sorted(((value, merit) for own, value, merit in beginnings if own == name), reverse=True)
+        cases = " ".join(f"WHEN {_MERITS[name]} >= {merit} THEN {value}" for value, merit in steps)
+        return f"CASE {cases} WHEN true THEN 1 END AS {name}"
 
-    return customers.selectExpr("customer_id", "recency_days", "payments", "double(paid) AS spend", *map(score, _MERITS))
+    scores = map(score, _MERITS)
+    return customers.selectExpr("customer_id", "recency_days", "payments", "double(paid) AS spend", *scores)
 
 
 def linked_groups(events: DataFrame) -> DataFrame:
@@ -85,7 +88,9 @@ def linked_groups(events: DataFrame) -> DataFrame:
         .distinct()
     )
     # Linking an order's customers to one of them connects them all without forming their pairs.
-    shared = uses.groupBy("order_id").agg(F.expr("min(customer_id) AS hub"), F.expr("count(*) AS users")).where("users > 1")
+    shared = (
+        uses.groupBy("order_id").agg(F.expr("min(customer_id) AS hub"), F.expr("count(*) AS users")).where("users > 1")
+    )
     links = materialize(salted_join(uses, shared, ["order_id"]).select("customer_id", "hub"), "links")
     components = connected_components(links).toDF("customer_id", "component")
     members = materialize(
@@ -98,12 +103,17 @@ def linked_groups(events: DataFrame) -> DataFrame:
         "members",
     )
     groups = members.groupBy("component").agg(F.expr("min(customer_id) AS group_id"), F.expr("count(*) AS group_size"))
-    return salted_join(members, groups, ["component"]).selectExpr("customer_id", "group_id", "group_size", "shared_orders")
+    return salted_join(members, groups, ["component"]).select("customer_id", "group_id", "group_size", "shared_orders")
 
 
 def usual_payment_sizes(raw: DataFrame, deviations: int = 3) -> DataFrame:
     """Per customer and currency, the mean and deviation of the payments that remain without outliers."""
     keys = ["customer_id", "currency"]
     return sigma_clip(raw_payments(raw), keys, "value * 100", deviations).selectExpr(
-        *keys, "seen AS payments", "kept", "passes AS rounds", "mean / 100 AS mean_amount", "deviation / 100 AS stddev_amount"
+        *keys,
+        "seen AS payments",
+        "kept",
+        "passes AS rounds",
+        "mean / 100 AS mean_amount",
+        "deviation / 100 AS stddev_amount",
     )

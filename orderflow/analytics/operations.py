@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.events import IS_KNOWN_TYPE, IS_PAYMENT, status_of
 from orderflow.functions.money import money
-from orderflow.functions.times import epoch_millis
+from orderflow.functions.times import epoch_millis, interval_sql
 from orderflow.operators.ordered import running_sum, scan_in_order, total
 from orderflow.operators.skew import stage_if_large
 from orderflow.operators.validation import missing_fields
@@ -26,10 +26,15 @@ LATENCY_PERCENTILES = (50, 95, 99)
 
 def peak_rates(events: DataFrame, width: timedelta = timedelta(seconds=60)) -> DataFrame:
     """For each day, the most events that arrived within any ``width``, and when that first happened."""
+    # A row also takes part in the following days that its window reaches, so days can be counted apart.
+    days_reached = f"sequence(0, date_diff(date(received_at + {interval_sql(width)}), date(received_at)))"
+    arrivals = events.selectExpr("received_at", "seq", f"explode({days_reached}) AS days_on")
+    arrivals = arrivals.withColumn("arrival_day", F.expr("date(received_at) + days_on"))
     # Rows of one instant get rising counts here, but the last of them has the full load.
-    loads = with_trailing_sum(events.select("received_at", "seq"), [], ["received_at", "seq"], width, "1")
     return (
-        loads.groupBy(F.expr("date(received_at) AS arrival_day"))
+        with_trailing_sum(arrivals, ["arrival_day"], ["received_at", "seq"], width, "1")
+        .where("days_on = 0")
+        .groupBy("arrival_day")
         .agg(F.expr("count(*) AS event_count"), F.expr("min(struct(-window_sum AS negated, received_at)) AS peak"))
         .selectExpr("arrival_day", "event_count", "-peak.negated AS peak_load", "peak.received_at AS peak_at")
     )
@@ -49,7 +54,8 @@ def load_latencies(raw: DataFrame, slow_ms: int = 60_000) -> DataFrame:
         .groupBy(*keys, "delay")
         .count()
     )
-    ranked = scan_in_order(stage_if_large(histogram), keys, ["delay"], so_far=running_sum("count"), overall=total("count"))
+    positions = {"so_far": running_sum("count"), "overall": total("count")}
+    ranked = scan_in_order(stage_if_large(histogram), keys, ["delay"], **positions)
     return ranked.groupBy(*keys).agg(
         F.expr("sum(count) AS row_count"),
         *(F.expr(f"min(IF(so_far * 100 >= overall * {p}, delay, NULL)) AS p{p}_ms") for p in LATENCY_PERCENTILES),
@@ -73,8 +79,8 @@ def consistency_audit(events: DataFrame) -> DataFrame:
     return (
         timed(events.withColumn("missing", missing_fields(ORDER_EVENT)))
         .withColumns({"value": money("amount"), "due_status": status_of("event_type")})
-        .selectExpr("date(received_at) AS arrival_day", *(f"({rule}) IS TRUE AS {name}" for name, rule in rules.items()))
-        .groupBy("arrival_day")
+        .withColumns({name: F.expr(f"({rule}) IS TRUE") for name, rule in rules.items()})
+        .groupBy(F.expr("date(received_at) AS arrival_day"))
         .agg(
             F.expr("count(*) AS event_count"),
             *(F.expr(f"count_if({name}) AS {name}") for name in rules),

@@ -16,7 +16,7 @@ from orderflow.operators.merges import combine_per_key
 from orderflow.operators.ordered import latest, previous, running_sum, scan_in_order
 from orderflow.operators.skew import stage_if_large
 from orderflow.operators.windows import with_trailing_counts, with_trailing_sum
-from orderflow.orders.archive import payments
+from orderflow.orders.archive import payments, timed
 from orderflow.warehouse.tables import CUSTOMER_TOTALS
 
 _CUSTOMER = ["customer_id"]
@@ -25,7 +25,7 @@ _PAYMENT = ("seq", "customer_id", "event_ts")
 
 
 def _timed_payments(events: DataFrame, *columns: str) -> DataFrame:
-    return payments(events).where("event_ts IS NOT NULL").selectExpr(*_PAYMENT, *columns)
+    return timed(payments(events)).where("event_ts IS NOT NULL").selectExpr(*_PAYMENT, *columns)
 
 
 def running_totals(events: DataFrame) -> DataFrame:
@@ -65,7 +65,8 @@ def repair_resets(reported: DataFrame) -> DataFrame:
     """Mark where a reported total fell, as after a loss of state, and add back what was lost there."""
     history = CUSTOMER_TOTALS.merged(reported).select("customer_id", "event_ts", money("total_amount").alias("value"))
     steps = scan_in_order(stage_if_large(history), _CUSTOMER, ["event_ts"], prior=previous("value"))
-    repaired = scan_in_order(stage_if_large(steps), _CUSTOMER, ["event_ts"], lost=running_sum("IF(value < prior, prior, 0)"))
+    lost = running_sum("IF(value < prior, prior, 0)")
+    repaired = scan_in_order(stage_if_large(steps), _CUSTOMER, ["event_ts"], lost=lost)
     return repaired.selectExpr(
         "customer_id",
         "event_ts",

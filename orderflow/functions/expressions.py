@@ -1,4 +1,4 @@
-"""Looking values up in a small dictionary that travels inside the plan."""
+"""General helpers for building expressions."""
 
 from __future__ import annotations
 
@@ -13,3 +13,11 @@ def look_up(entries: Mapping, key: str, value_type: str, default: object = None)
     """The entry for ``key``, or ``default``. Meant for configuration, such as topics and schemas."""
     table = F.from_json(F.lit(json.dumps(entries)), f"map<string, {value_type}>")
     return F.coalesce(F.try_element_at(table, F.expr(f"CAST({key} AS string)")), F.lit(default))
+
+
+def computed_once(costly: Column) -> Column:
+    """The same value, for ``withColumn``, but computed once per row whatever later filters say.
+
+    Spark copies a plain column's expression into every filter that it pushes down past the column.
+    """
+    return F.explode(F.array(costly))

@@ -18,6 +18,7 @@ _SECONDS = r"(?::[0-5][0-9](?:\.[0-9]{3}(?:[0-9]{3})?)?)?"
 TIME_TEXT = rf"\A({_DATE}(?:[T ]{_HOUR_MINUTE}{_SECONDS}|\z))(?:Z|[+-]{_HOUR_MINUTE})?\z"
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_YEAR_ONE = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
@@ -28,13 +29,15 @@ def parse_time(text: str) -> Column:
 
 def clock_text(timestamp: str) -> Column:
     """ISO text with six fraction digits, or with none when they would all be zero."""
-    text = f"replace(CAST({timestamp} AS string), ' ', 'T')"
-    return F.expr(f"IF(extract(SECOND FROM {timestamp}) % 1 = 0, {text}, rpad({text}, 26, '0'))")
+    # The cast trims the fraction's zeros. Padding restores them, or adds seven where there was no dot.
+    return F.expr(f"replace(rpad(replace(CAST({timestamp} AS string), ' ', 'T'), 26, '0'), '0000000', '')")
 
 
 def cut_to_millis(timestamp: str) -> Column:
     """The timestamp without its digits below a millisecond."""
-    return F.expr(f"{timestamp} - make_dt_interval(0, 0, 0, extract(SECOND FROM {timestamp}) % 0.001)")
+    # Dividing an interval rounds, so half a millisecond is added first and a whole one taken off after.
+    rounded_up = f"({timestamp} - {_YEAR_ONE} + INTERVAL 500 MICROSECONDS) / 1000 * 1000"
+    return F.expr(f"{_YEAR_ONE} + ({rounded_up} - INTERVAL 1 MILLISECOND)")
 
 
 def month_of(timestamp: str) -> Column:

@@ -1,8 +1,8 @@
 """How likely a new order is to be cancelled.
 
-An order is described by how often its customer and its source had cancelled before, and by its time
-of day. Training repeats the later use: orders of the last weeks before the cutoff are described by
-what was known when those weeks began, so that no order's own outcome is among its features.
+An order is described by how often its customer and its source had cancelled before. Training repeats
+the later use: orders of the last weeks before the cutoff are described by what was known when those
+weeks began, so that no order's own outcome is among its features.
 """
 
 from __future__ import annotations
@@ -19,12 +19,7 @@ from orderflow.operators.skew import salted_join
 from orderflow.orders.lifecycle import ORDER_KEY
 from orderflow.session import materialize
 
-FEATURES = (
-    "customer_id_odds",
-    "event_source_odds",
-    "sin(hour(created_at) * pi() / 12)",
-    "cos(hour(created_at) * pi() / 12)",
-)
+FEATURES = ("customer_id_odds", "event_source_odds")
 
 # Before anything is known, a customer or source is taken to have cancelled one order in five.
 PRIOR_CANCELLED = 1
@@ -50,8 +45,9 @@ def _described(orders: DataFrame, known_until: datetime) -> DataFrame:
     limit = timestamp_sql(known_until)
     history, later = orders.where(f"created_at < {limit}"), orders.where(f"created_at >= {limit}")
     cancelled = f"count_if(cancelled_at < {limit})"
+    kept = f"(count(*) - {cancelled})"
     for key in ("customer_id", "event_source"):
-        odds = f"ln(({cancelled} / {PRIOR_CANCELLED} + 1) / ((count(*) - {cancelled}) / {PRIOR_KEPT} + 1)) AS {key}_odds"
+        odds = f"ln(({cancelled} / {PRIOR_CANCELLED} + 1) / ({kept} / {PRIOR_KEPT} + 1)) AS {key}_odds"
         later = salted_join(later, history.groupBy(key).agg(F.expr(odds)), [key], "left").fillna({f"{key}_odds": 0.0})
     return later
 

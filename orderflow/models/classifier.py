@@ -1,4 +1,4 @@
-"""A saved logistic regression on named features, and the measures by which it is judged."""
+"""A saved logistic regression on named features, and measures of its quality."""
 
 from __future__ import annotations
 

@@ -31,7 +31,8 @@ def daily_payments(raw: DataFrame) -> DataFrame:
 
 
 def _calendar(daily: DataFrame, start: date, first: int, end: int) -> DataFrame:
-    days = daily.sparkSession.range(first, end, numPartitions=1).selectExpr("id AS ahead", f"DATE '{start}' + int(id) AS day")
+    offsets = daily.sparkSession.range(first, end, numPartitions=1)
+    days = offsets.selectExpr("id AS ahead", f"DATE '{start}' + int(id) AS day")
     return days.join(daily, "day", "left").fillna({"payments": 0})
 
 

@@ -68,8 +68,9 @@ class Segmentation:
 
     def assign(self, customers: DataFrame) -> DataFrame:
         """Add to :func:`profiles` the ``segment`` with the nearest centre. Segment 0 pays least often."""
+        point = self._point()
         distances = (
-            " + ".join(f"pow({own} - ({at!r}D), 2)" for own, at in zip(self._point(), centre)) for centre in self.centres
+            " + ".join(f"pow({own} - ({at!r}D), 2)" for own, at in zip(point, centre)) for centre in self.centres
         )
         choices = ", ".join(f"struct({distance} AS distance, {n} AS segment)" for n, distance in enumerate(distances))
         return customers.selectExpr("*", f"array_min(array({choices})).segment AS segment")

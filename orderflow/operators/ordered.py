@@ -127,14 +127,16 @@ def _within(rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures
 
 
 def _with_segment(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
-    """Give each row of a hot key the number of sampled positions at or before it, by binary search."""
-    own = position(hot.keys, order)
-    cuts_type = ArrayType(rows.select(own).schema[0].dataType)
-    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(hot.positions)}]"), cuts_type, JSON_OPTIONS))
-    strides = F.lit([2**power for power in reversed(range(len(hot.positions).bit_length()))])
-    passed = F.aggregate(
-        strides,
-        F.lit(0),
-        lambda count, stride: F.when(F.try_element_at(cuts, count + stride) <= own, count + stride).otherwise(count),
-    )
-    return rows.withColumn("_segment", F.when(hot.holds_row(), passed).otherwise(0))
+    """Give each row of a hot key the number of sampled positions at or before it, and other rows 0.
+
+    This is a binary search with one projection per step, which keeps it inside generated code.
+    """
+    own = F.when(hot.holds_row(), position(hot.keys, order))
+    cuts_type = ArrayType(rows.select(own).schema[0].dataType).toNullable()
+    rows = rows.withColumns({"_position": own.cast(cuts_type.elementType), "_segment": F.lit(0)})
+    for power in reversed(range(len(hot.positions).bit_length())):
+        midpoints = hot.positions[2**power - 1 :: 2 ** (power + 1)]
+        cut = F.get(F.from_json(F.lit(f"[{','.join(midpoints)}]"), cuts_type, JSON_OPTIONS), "_segment")
+        passed = F.when(cut <= F.col("_position"), 1).otherwise(0)
+        rows = rows.withColumn("_segment", F.shiftleft("_segment", 1).bitwiseOR(passed))
+    return rows.drop("_position")

@@ -21,7 +21,7 @@ SMALL_INPUT_BYTES = 8 * 1024 * 1024
 
 # The share of rows that compete for a place in the sample.
 SAMPLE_RATE_SETTING = "spark.orderflow.skew.sampleRate"
-SAMPLE_RATE = 0.002
+SAMPLE_RATE = 0.0005
 
 # A key is hot from a quarter of an average shuffle partition on: 4 of its 16 sampled rows.
 SAMPLES_PER_PARTITION = 16
@@ -29,12 +29,15 @@ SAMPLES_OF_HOT_KEY = 4
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 
+# Spark reports an input of unknown size as having exabytes.
+_UNKNOWN_SIZE = 2**56
+
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the hot keys, and sampled positions of their rows as JSON objects."""
+    """The hashes of the hot keys, and sampled positions of their rows as JSON objects in ascending order."""
 
     keys: Sequence[str]
     hashes: Sequence[int] = ()
@@ -63,11 +66,17 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the files and caches behind ``rows`` are known to be small. This runs no job."""
-    limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
+def input_bytes(rows: DataFrame) -> int | None:
+    """The size of the files and caches behind ``rows``, or None if Spark does not know it. Runs no job."""
     inputs = rows.alias("inputs")._jdf.queryExecution().withCachedData().collectLeaves()
-    return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size())) < limit
+    size = sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+    return size if size < _UNKNOWN_SIZE else None
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the input of ``rows`` is known to be small enough for a single task."""
+    size = input_bytes(rows)
+    return size is not None and size < int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
 
 
 def stage_if_large(rows: DataFrame) -> DataFrame:
@@ -86,6 +95,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (
         .select(position(keys, order).alias("position"), F.rand(2).alias("draw"), F.rand(3).alias("slot"))
         .groupBy(F.expr(f"floor(slot * {slots})"))
         .agg(F.expr("min_by(position, draw) AS position"))
+        .orderBy("position")
+        .limit(slots)
         .select("position._key", F.to_json("position", JSON_OPTIONS))
         .collect()
     )

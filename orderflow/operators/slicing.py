@@ -2,27 +2,53 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.functions.times import timestamp_sql
+from orderflow.operators.skew import input_bytes, shuffle_partitions
+
 SLICES_SETTING = "spark.orderflow.slices"
-DEFAULT_SLICES = 3
+FEWEST_SLICES = 3
+
+# A slice holds at most about this much stored input for each shuffle partition.
+SLICE_BYTES_PER_PARTITION = 32 * 1024 * 1024
 
 
 def slice_count(rows: DataFrame) -> int:
-    """Into how many batches the session cuts a table. Raise it to keep batches within the cluster's means."""
-    return int(rows.sparkSession.conf.get(SLICES_SETTING, str(DEFAULT_SLICES)))
+    """As many slices as it takes for each to suit the cluster, unless the session sets a number."""
+    needed = math.ceil((input_bytes(rows) or 0) / (SLICE_BYTES_PER_PARTITION * shuffle_partitions(rows)))
+    return int(rows.sparkSession.conf.get(SLICES_SETTING, str(max(needed, FEWEST_SLICES))))
 
 
-def slice_number(rows: DataFrame, position: Column, slices: int) -> Column:
-    """A number from 0 below ``slices`` that rises with the numeric ``position``; equal positions share it."""
-    shares = [step / slices for step in range(1, slices)]
-    cuts = rows.agg(F.percentile_approx(position, shares, 1000)).first()[0] if shares else None
-    return sum(((position > cut).cast("int") for cut in cuts or ()), F.lit(0))
+def slice_number(rows: DataFrame, column: str, slices: int | None = None) -> Column:
+    """A row's slice, from 0. It rises with ``column``, a number or timestamp that is never null."""
+    return F.expr(_search(column, _upper_ends(rows, column, slices), 0))
+
 
+def in_slices(rows: DataFrame, column: str, slices: int | None = None) -> list[DataFrame]:
+    """The slices in order, each as a range of ``column`` that a Parquet scan can skip to."""
+    ends = _upper_ends(rows, column, slices)
+    lower = ["true", *(f"{column} > {end}" for end in ends)]
+    upper = [*(f"{column} <= {end}" for end in ends), "true"]
+    return [rows.where(f"{low} AND {high}") for low, high in zip(lower, upper)]
 
-def in_slices(rows: DataFrame, position: Column, slices: int | None = None) -> list[DataFrame]:
-    """The slices in order. Together they hold every row once; ``position`` must not be null."""
+
+def _upper_ends(rows: DataFrame, column: str, slices: int | None) -> list[str]:
+    """The last value of every slice but the last, as SQL literals."""
     slices = slices or slice_count(rows)
-    number = slice_number(rows, position, slices)
-    return [rows.where(number == index) for index in range(slices)]
+    shares = [step / slices for step in range(1, slices)]
+    ends = rows.agg(F.percentile_approx(column, shares, 100 * slices)).first()[0] if shares else None
+    return [timestamp_sql(end) if isinstance(end, datetime) else str(end) for end in ends or ()]
+
+
+def _search(column: str, ends: Sequence[str], first: int) -> str:
+    if not ends:
+        return str(first)
+    middle = len(ends) // 2
+    below, above = _search(column, ends[:middle], first), _search(column, ends[middle + 1 :], first + middle + 1)
+    return f"IF({column} <= {ends[middle]}, {below}, {above})"

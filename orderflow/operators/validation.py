@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.functions.expressions import computed_once
 from orderflow.sources.registry import RecordSchema, column_of
 
 # How Spark's description of a JSON value starts, for the values that fit each schema type.
-_FITTING_JSON = {"record": "OBJECT", "string": "STRING", "int": "BIGINT", "double": "BIGINT|DECIMAL|DOUBLE"}
+_FITTING_JSON = {
+    "record": ["OBJECT"],
+    "string": ["STRING"],
+    "int": ["BIGINT"],
+    "double": ["BIGINT", "DECIMAL", "DOUBLE"],
+}
 
 
 def _members(schema: RecordSchema) -> dict[str, str]:
@@ -48,26 +56,31 @@ def check_documents(documents: DataFrame, text: str, schema: RecordSchema) -> Da
     # Of repeated names the last one counts. Spark offers this only as a session setting, read at run time.
     documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
-    # Spark's parser stops after the first value. Closing the text with its own digest, which it
-    # cannot contain, shows whether anything else followed.
-    seal = f"md5({text})"
-    parsed = documents.selectExpr("*", f"""try_parse_json(concat('[', {text}, ',"', {seal}, '"]')) AS _json""")
-
+    # Spark's parser stops after the first value. The text is put into a list that ends with a word it
+    # cannot know, and was a single value exactly if that word is found right behind it.
+    seal = uuid.uuid4().hex
+    wrapped = f"""try_parse_json(concat('[', {text}, ',"{seal}"]'))"""
     members = {"": "record", **_members(schema)}
     found = {field: f"_type{number}" for number, field in enumerate(members)}
-    typed = parsed.selectExpr(
-        "*",
-        f"try_variant_get(_json, '$[1]', 'string') = {seal} AS _whole",
-        *(f"schema_of_variant(variant_get(_json, '{_json_path(field)}')) AS {name}" for field, name in found.items()),
-    )
+
+    def json_type(field: str) -> str:
+        described = f"substring_index(schema_of_variant(variant_get(_json, '{_json_path(field)}')), '<', 1)"
+        inner = next((name for name in members if name and name.rpartition(".")[0] == field), None)
+        # Describing a whole object is slow, and needless once one of its members has been found.
+        return f"IF(variant_get(_json, '{_json_path(inner)}') IS NULL, {described}, 'OBJECT')" if inner else described
 
     def value(field: str) -> str:
         return f"try_variant_get(_json, '{_json_path(field)}', '{members[field]}')"
 
     def fits(field: str) -> str:
-        right_type = f"{found[field]} RLIKE '^({_FITTING_JSON[members[field]]})'"
+        right_type = f"left({found[field]}, 7) IN ({', '.join(map(repr, _FITTING_JSON[members[field]]))})"
         return f"({right_type} AND {value(field)} IS NOT NULL)" if members[field] == "int" else right_type
 
+    typed = documents.withColumn("_json", computed_once(F.expr(wrapped))).selectExpr(
+        "*",
+        f"try_variant_get(_json, '$[1]', 'string') = '{seal}' AS _whole",
+        *(f"{json_type(field)} AS {name}" for field, name in found.items()),
+    )
     findings = [
         f"""CASE WHEN ({fits(field.rpartition(".")[0])}) IS NOT TRUE THEN NULL
                  WHEN coalesce({found[field]}, 'VOID') = 'VOID' THEN 'missing:{field}'

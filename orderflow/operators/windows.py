@@ -33,7 +33,7 @@ def with_trailing_sum(
     ``order`` starts with the timestamp column. Further ``measures`` over all of a key's rows, such
     as a running sum, are taken in the same shuffle.
     """
-    per_row = {name: replace(measure, value=f"IF(_enters, {measure.value}, NULL)") for name, measure in measures.items()}
+    per_row = {name: replace(own, value=f"IF(_enters, {own.value}, NULL)") for name, own in measures.items()}
     return _sweep(rows, keys, order, width, window_sum=running_sum(f"IF(_enters, {value}, -({value}))"), **per_row)
 
 

@@ -6,10 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.events import IS_PAYMENT
+from orderflow.functions.expressions import computed_once
 from orderflow.functions.money import money
 from orderflow.functions.times import clock_text, cut_to_millis, month_of, parse_time, wall_clock
 from orderflow.model import UNKNOWN
 
+# The order in which archived events arrived.
+ARRIVAL_ORDER = ("received_at", "seq")
+
 # Totals book the events of a missing customer on a customer of this name.
 CUSTOMER_OR_UNKNOWN = f"coalesce(customer_id, '{UNKNOWN}')"
 
@@ -21,12 +25,12 @@ def flatten(events: DataFrame) -> DataFrame:
 
 def timed(events: DataFrame) -> DataFrame:
     """Flat events with ``event_ts``, their parsed time, which is null if the text is invalid."""
-    return flatten(events).withColumn("event_ts", parse_time("event_time"))
+    return flatten(events).withColumn("event_ts", computed_once(parse_time("event_time")))
 
 
 def payments(events: DataFrame) -> DataFrame:
-    """The payments among :func:`timed` events, with their money ``value`` and never without a customer."""
-    return timed(events.where(IS_PAYMENT)).withColumns(
+    """The payments as flat events, with their money ``value`` and never without a customer."""
+    return flatten(events.where(IS_PAYMENT)).withColumns(
         {"customer_id": F.expr(CUSTOMER_OR_UNKNOWN), "value": money("amount")}
     )
 

@@ -2,7 +2,7 @@
 
 from datetime import date, datetime
 
-# The moment at which retention and recency are judged.
+# The moment from which retention and recency are counted.
 REPORTING_TIME = datetime(2025, 3, 10)
 
 # The first moment that the warehouse covers.
@@ -12,6 +12,6 @@ WAREHOUSE_START = datetime(2024, 9, 1)
 YEAR_START = datetime(2025, 1, 1)
 RELOADED_MONTH = 202501
 
-# Models learn from what lies before these dates and are judged on what follows.
+# Models learn from what lies before these dates and are tested on what follows.
 MODEL_CUTOFF = datetime(2025, 2, 1)
 FORECAST_START = date(2025, 2, 10)

@@ -25,7 +25,8 @@ SELECT seq, event_type, {status("event_type")} AS status, {status("event_type",
 NORMALIZE_TIMESTAMPS = f"""
 WITH {ARCHIVE}
 SELECT seq,
-       CASE WHEN coalesce(event_time, '') = '' THEN 'missing' WHEN event_ts IS NULL THEN 'invalid' ELSE 'ok' END AS verdict,
+       CASE WHEN coalesce(event_time, '') = '' THEN 'missing' WHEN event_ts IS NULL THEN 'invalid'
+            ELSE 'ok' END AS verdict,
        {millis("archive.event_ts")} AS event_ts, archive.event_ts::DATE AS event_day,
        {month("archive.event_ts")} AS event_month
 FROM archive
@@ -87,8 +88,8 @@ SELECT arrival_day, count(*) AS event_count,
        count(*) FILTER (incomplete) AS incomplete, count(*) FILTER (bad_time) AS bad_time,
        count(*) FILTER (unknown_type) AS unknown_type, count(*) FILTER (status_mismatch) AS status_mismatch,
        count(*) FILTER (entity_mismatch) AS entity_mismatch, count(*) FILTER (bad_amount) AS bad_amount,
-       count(*) FILTER (NOT (incomplete OR bad_time OR unknown_type OR status_mismatch OR entity_mismatch OR bad_amount))
-           AS clean
+       count(*) FILTER (
+           NOT (incomplete OR bad_time OR unknown_type OR status_mismatch OR entity_mismatch OR bad_amount)) AS clean
 FROM flags GROUP BY arrival_day
 """
 

@@ -68,11 +68,13 @@ opened AS (
     FROM orders_raw WHERE event_type = 'OrderCreated' AND order_id != '' GROUP BY ALL),
 lives AS (
     SELECT o.*, c.event_ts AS closed_at, epoch_us(c.event_ts) - epoch_us(created_at) AS micros,
-           CASE c.event_type WHEN 'OrderPaid' THEN 'paid' WHEN 'OrderCancelled' THEN 'cancelled' ELSE 'open' END AS outcome,
+           CASE c.event_type WHEN 'OrderPaid' THEN 'paid' WHEN 'OrderCancelled' THEN 'cancelled'
+                             ELSE 'open' END AS outcome,
            CASE WHEN c.event_type = 'OrderPaid' THEN {money("c.amount")} ELSE 0 END::DOUBLE AS paid_amount
     FROM opened o LEFT JOIN (FROM orders_raw WHERE event_type IN ('OrderPaid', 'OrderCancelled')) c
         ON c.order_id = o.order_id AND c.customer_id = o.customer_id AND c.event_ts >= created_at
-    QUALIFY row_number() OVER (PARTITION BY o.order_id, o.customer_id ORDER BY closed_at, outcome DESC, paid_amount DESC) = 1)
+    QUALIFY row_number() OVER (
+        PARTITION BY o.order_id, o.customer_id ORDER BY closed_at, outcome DESC, paid_amount DESC) = 1)
 """
 
 ORDER_LIFECYCLE = f"""
@@ -108,14 +110,15 @@ FROM calendar JOIN spans ON opens <= calendar_day GROUP BY ALL
 TIME_TO_PAYMENT_CURVE = f"""
 WITH {_ORDERS},
 durations AS (
-    SELECT ceil(coalesce(micros, epoch_us((SELECT max(event_ts) FROM orders_raw)) - epoch_us(created_at)) / 60e6)::BIGINT
-               AS duration_minutes,
-           count(*) AS n, count(*) FILTER (outcome = 'paid') AS paid, count(*) FILTER (outcome = 'cancelled') AS cancelled
-    FROM lives GROUP BY 1),
+    SELECT ceil(coalesce(micros, epoch_us(last_ts) - epoch_us(created_at)) / 60e6)::BIGINT AS duration_minutes,
+           count(*) AS n, count(*) FILTER (outcome = 'paid') AS paid,
+           count(*) FILTER (outcome = 'cancelled') AS cancelled
+    FROM (SELECT *, (SELECT max(event_ts) FROM orders_raw) AS last_ts FROM lives) GROUP BY 1),
 risks AS (
     SELECT duration_minutes, (sum(n) OVER (ORDER BY duration_minutes DESC))::BIGINT AS at_risk, paid, cancelled
     FROM durations QUALIFY at_risk > 0 AND paid + cancelled > 0),
-survival AS (SELECT *, product(1 - (paid + cancelled) / at_risk) OVER (ORDER BY duration_minutes) AS open_share FROM risks),
+survival AS (
+    SELECT *, product(1 - (paid + cancelled) / at_risk) OVER (ORDER BY duration_minutes) AS open_share FROM risks),
 steps AS (SELECT *, paid / at_risk * lag(open_share, 1, 1) OVER (ORDER BY duration_minutes) AS step FROM survival)
 SELECT * EXCLUDE (step), sum(step) OVER (ORDER BY duration_minutes) AS paid_share FROM steps
 """

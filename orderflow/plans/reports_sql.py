@@ -17,8 +17,8 @@ def _with_window(seconds: int) -> str:
 
 CUSTOMER_RUNNING_TOTAL = f"""
 WITH {_PAID}
-SELECT seq, customer_id, event_ts, (sum(cash) OVER (PARTITION BY customer_id ORDER BY event_ts, seq))::DOUBLE AS total_amount,
-       'RUB' AS currency
+SELECT seq, customer_id, event_ts,
+       (sum(cash) OVER (PARTITION BY customer_id ORDER BY event_ts, seq))::DOUBLE AS total_amount, 'RUB' AS currency
 FROM paid
 """
 
@@ -58,12 +58,14 @@ ASOF LEFT JOIN ({COMPACT_LATEST}) t ON o.customer_id = t.customer_id AND o.event
 
 SPEND_BURST_EPISODES = """
 WITH readings AS (
-    SELECT customer_id, event_ts, max(window_count) AS level FROM order_windows WHERE window_name = '1min' GROUP BY ALL),
+    SELECT customer_id, event_ts, max(window_count) AS level
+    FROM order_windows WHERE window_name = '1min' GROUP BY ALL),
 marked AS (
     SELECT *, level <= 5000 OR event_ts >= lag(event_ts) OVER (PARTITION BY customer_id ORDER BY event_ts)
                   + INTERVAL 60 SECOND AS breaks
     FROM readings)
-SELECT customer_id, min(event_ts) AS started_at, max(event_ts) AS ended_at, count(*) AS readings, max(level) AS peak_count
+SELECT customer_id, min(event_ts) AS started_at, max(event_ts) AS ended_at, count(*) AS readings,
+       max(level) AS peak_count
 FROM (SELECT *, count(*) FILTER (breaks) OVER (PARTITION BY customer_id ORDER BY event_ts) AS episode FROM marked)
 WHERE level > 5000 GROUP BY customer_id, episode
 """
@@ -73,7 +75,8 @@ WITH spenders AS (
     SELECT event_ts::DATE AS event_day, customer_id, sum({money("amount")}) AS spent, count(*) AS orders_count
     FROM orders_raw GROUP BY ALL HAVING spent > 0)
 SELECT event_day, (row_number() OVER (PARTITION BY event_day ORDER BY spent DESC, customer_id))::INTEGER AS spend_rank,
-       customer_id, spent::DOUBLE AS total_spent, orders_count, spent / sum(spent) OVER (PARTITION BY event_day) AS day_share
+       customer_id, spent::DOUBLE AS total_spent, orders_count,
+       spent / sum(spent) OVER (PARTITION BY event_day) AS day_share
 FROM spenders QUALIFY spend_rank <= 10
 """
 
@@ -91,7 +94,8 @@ GROUP BY ALL
 REVENUE_MOVING_AVERAGE = f"""
 WITH {RAW_PAYMENTS},
 calendar AS (
-    SELECT currency, unnest(generate_series(min(event_ts)::DATE, max(event_ts)::DATE, INTERVAL 1 DAY))::DATE AS calendar_day
+    SELECT currency,
+           unnest(generate_series(min(event_ts)::DATE, max(event_ts)::DATE, INTERVAL 1 DAY))::DATE AS calendar_day
     FROM raw_payments GROUP BY currency),
 series AS (
     SELECT currency, calendar_day, coalesce(sum(cash), 0) AS cash
@@ -119,7 +123,7 @@ WITH {ARCHIVE},
 paid AS (
     SELECT customer_id, event_ts, min(event_ts) OVER (PARTITION BY customer_id) AS first_ts
     FROM archive WHERE event_type = 'OrderPaid' AND event_ts IS NOT NULL AND customer_id != ''),
-sizes AS (SELECT {month("first_ts")} AS cohort_month, count(DISTINCT customer_id) AS cohort_size FROM paid GROUP BY ALL),
+sizes AS (SELECT {month("first_ts")} AS cohort_month, count(DISTINCT customer_id) AS cohort_size FROM paid GROUP BY 1),
 active AS (
     SELECT {month("first_ts")} AS cohort_month, date_diff('month', first_ts, event_ts)::INTEGER AS months_since,
            count(DISTINCT customer_id) AS active_customers

@@ -63,14 +63,15 @@ def avro_double(number: str) -> str:
 
 def frame(topic: str, *fields: str) -> str:
     """The frame of encoded fields under a topic's base schema."""
-    header = f"(SELECT printf('00%08X', schema_id) FROM schema_versions WHERE subject = '{topic}-value' AND version_no = 1)"
+    is_base = f"subject = '{topic}-value' AND version_no = 1"
+    header = f"(SELECT printf('00%08X', schema_id) FROM schema_versions WHERE {is_base})"
     return f"unhex({' || '.join([header, *fields])})"
 
 
 def event_frame(topic: str, *times: str) -> str:
     """The frame of a flat order event with the given time texts."""
-    envelope = ["event_id", "event_type", "entity_id", *times, "event_source", "event_version", "order_id", "customer_id"]
-    return frame(topic, *map(avro_string, envelope), avro_double("amount"), avro_string("currency"), avro_string("status"))
+    texts = ["event_id", "event_type", "entity_id", *times, "event_source", "event_version", "order_id", "customer_id"]
+    return frame(topic, *map(avro_string, texts), avro_double("amount"), avro_string("currency"), avro_string("status"))
 
 
 def total_frame(time: str) -> str:
@@ -154,7 +155,8 @@ def decoded(messages: str) -> str:
         SELECT topic, partition_id, msg_offset, kinds[2:], rest[digits + 1:], list_append(found, field)
         FROM (
             SELECT *,
-                   CASE kinds[1] WHEN 'double' THEN 16 WHEN 'int' THEN len(varint) ELSE len(varint) + 2 * number END AS digits,
+                   CASE kinds[1] WHEN 'double' THEN 16 WHEN 'int' THEN len(varint)
+                                 ELSE len(varint) + 2 * number END AS digits,
                    CASE WHEN kinds[1] = 'double' THEN TRY(unhex({_byte_swapped("rest[1:16]")})::BIT::DOUBLE::VARCHAR)
                         WHEN kinds[1] = 'int' THEN number::VARCHAR
                         WHEN number >= 0 THEN TRY(decode(unhex(substr(rest, len(varint) + 1, 2 * number)))) END AS field
@@ -164,7 +166,8 @@ def decoded(messages: str) -> str:
                 FROM (
                     SELECT *, list_sum([('0x' || pair)::INTEGER % 128 * pow(128, place - 1)
                                         FOR pair, place IN regexp_extract_all(varint, '..')]) AS zigzag
-                    FROM (SELECT *, regexp_extract(rest, '^(?:[89A-F].)*[0-7].') AS varint FROM walk WHERE len(kinds) > 0))))
+                    FROM (SELECT *, regexp_extract(rest, '^(?:[89A-F].)*[0-7].') AS varint
+                          FROM walk WHERE len(kinds) > 0))))
         WHERE field IS NOT NULL AND digits <= len(rest)),
     decoded AS MATERIALIZED (
         SELECT resolved.* EXCLUDE (paths, kinds, header_fault),

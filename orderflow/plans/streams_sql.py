@@ -3,7 +3,8 @@
 from orderflow.plans.sql_terms import ARCHIVE, money, month
 
 _PAID = f"""{ARCHIVE},
-paid AS (SELECT * REPLACE (coalesce(customer_id, 'unknown') AS customer_id) FROM archive WHERE event_type = 'OrderPaid')"""
+paid AS (
+    SELECT * REPLACE (coalesce(customer_id, 'unknown') AS customer_id) FROM archive WHERE event_type = 'OrderPaid')"""
 
 _PAID_SO_FAR = "sum(cash) OVER (PARTITION BY customer_id ORDER BY received_at, seq)"
 
@@ -22,10 +23,10 @@ FROM paid LEFT JOIN openings USING (customer_id)
 
 STREAM_TRAILING_SUM_LATE_ROWS = f"""
 WITH {_PAID},
-judged AS (SELECT *, received_at > event_ts + INTERVAL 1 HOUR AS too_late FROM paid WHERE event_ts IS NOT NULL)
+flagged AS (SELECT *, received_at > event_ts + INTERVAL 1 HOUR AS too_late FROM paid WHERE event_ts IS NOT NULL)
 SELECT p.seq, p.customer_id, p.event_ts, p.too_late, sum(q.cash)::DOUBLE AS window_amount,
        trunc(sum(q.cash))::BIGINT AS window_count
-FROM judged p LEFT JOIN (FROM judged WHERE NOT too_late) q
+FROM flagged p LEFT JOIN (FROM flagged WHERE NOT too_late) q
     ON q.customer_id = p.customer_id AND q.too_late = p.too_late AND (q.received_at, q.seq) <= (p.received_at, p.seq)
    AND q.event_ts <= p.event_ts AND q.event_ts > p.event_ts - INTERVAL 60 SECOND
 GROUP BY ALL
@@ -81,7 +82,8 @@ GROUP BY customer_id, visit
 
 STREAM_PAYMENT_MATCHING = f"""
 WITH {ARCHIVE}
-SELECT p.seq AS paid_seq, p.order_id, count(c.seq) AS matches, first(c.seq ORDER BY c.received_at, c.seq) AS created_seq,
+SELECT p.seq AS paid_seq, p.order_id, count(c.seq) AS matches,
+       first(c.seq ORDER BY c.received_at, c.seq) AS created_seq,
        max(epoch_us(p.received_at) - epoch_us(c.received_at)) AS wait_micros
 FROM archive p LEFT JOIN (FROM archive WHERE event_type = 'OrderCreated' AND order_id != '' AND customer_id != '') c
     ON c.order_id = p.order_id AND c.customer_id = p.customer_id
@@ -111,7 +113,8 @@ GROUP BY 1, 2, 3, 4
 
 STREAM_TOP_SPENDERS = f"""
 WITH {_PAID}
-SELECT arrival_month, (row_number() OVER (PARTITION BY arrival_month ORDER BY spent DESC, customer_id))::INTEGER AS spend_rank,
+SELECT arrival_month,
+       (row_number() OVER (PARTITION BY arrival_month ORDER BY spent DESC, customer_id))::INTEGER AS spend_rank,
        customer_id, spent::DOUBLE AS total_amount, payments
 FROM (SELECT {month("received_at")} AS arrival_month, customer_id, sum(cash) AS spent, count(*) AS payments
       FROM paid GROUP BY ALL)

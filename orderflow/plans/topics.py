@@ -5,7 +5,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.functions.frames import frame_schema_id
-from orderflow.functions.times import epoch_micros
 from orderflow.model import EVENTS_TOPIC
 from orderflow.operators.codec import decode
 from orderflow.operators.slicing import in_slices
@@ -58,7 +57,7 @@ def rekey_topic_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the event topic, in several appends, to a topic keyed by customer."""
     log, registry = MessageLog(spark, new_folder(spark, "rekey")), read_registry(spark, data_dir)
     events = read_dataset(spark, data_dir, "topic_messages").where(f"topic = '{EVENTS_TOPIC}'")
-    for number, messages in enumerate(in_slices(events, epoch_micros("msg_ts"))):
+    for number, messages in enumerate(in_slices(events, "msg_ts")):
         rewrite.rekey_by_customer(messages, registry, log, Batch("rekey", number))
     logger.info("rekeyed: %s", log.counters())
     return log.read().selectExpr(*ORIGIN, *_POSITION, "msg_ts", "msg_key", "msg_value")

@@ -83,7 +83,8 @@ MIGRATE_TOPIC_SCHEMAS = f"""
 WITH RECURSIVE {decoded(_RECORD_MESSAGES)},
 reframed AS (
     SELECT *, CASE topic WHEN 'orders-events' THEN {event_frame("orders-events", "event_time")}
-                         WHEN 'orders-transformed' THEN {event_frame("orders-transformed", "event_time", "processed_time")}
+                         WHEN 'orders-transformed'
+                             THEN {event_frame("orders-transformed", "event_time", "processed_time")}
                          WHEN 'customer-order-totals' THEN {total_frame("event_time")}
                          ELSE {window_frame("event_time")} END AS new_value
     FROM decoded WHERE fault IS NULL)
@@ -110,7 +111,7 @@ _LETTERS_ON_EVERY_TOPIC = (
 
 DEAD_LETTER_REPLAY = f"""
 WITH RECURSIVE {decoded(_LETTERS_ON_EVERY_TOPIC)}, {CHECKED},
-judged AS (
+sorted_out AS (
     SELECT letter.*, home.topic AS home_topic,
            CASE WHEN home.topic IS NULL THEN 'unreadable'
                 WHEN NOT loadable THEN 'invalid'
@@ -121,14 +122,15 @@ judged AS (
     WHERE letter.topic = 'orders-dlq')
 SELECT partition_id, msg_offset, home_topic, outcome, CASE WHEN outcome = 'replayed' THEN msg_key END AS msg_key,
        CASE WHEN outcome = 'replayed' THEN msg_value END AS msg_value
-FROM judged
+FROM sorted_out
 """
 
 # Each group's positions, and every message of its topics with whether it has yet to read it.
 GROUP_MESSAGES = """
 positions AS (
     FROM offset_commits
-    QUALIFY row_number() OVER (PARTITION BY group_id, topic, partition_id ORDER BY committed_at DESC, commit_id DESC) = 1),
+    QUALIFY row_number() OVER (
+        PARTITION BY group_id, topic, partition_id ORDER BY committed_at DESC, commit_id DESC) = 1),
 offered AS (
     SELECT *, msg_offset IS NOT NULL AND (next_offset IS NULL OR msg_offset >= next_offset) AS unread
     FROM (FROM topic_messages JOIN (SELECT DISTINCT group_id, topic FROM offset_commits) USING (topic))
@@ -170,7 +172,8 @@ WITH RECURSIVE {decoded(_RECORD_MESSAGES)},
 counted AS (
     SELECT topic, msg_ts::DATE AS msg_day, coalesce(schema_id, -1) AS schema_id, coalesce(fault, 'ok') AS verdict,
            subject, version_no,
-           CASE WHEN fault IS NULL THEN 'process' WHEN topic = 'orders-events' THEN 'skip' ELSE 'dead_letter' END AS handling,
+           CASE WHEN fault IS NULL THEN 'process' WHEN topic = 'orders-events' THEN 'skip'
+                ELSE 'dead_letter' END AS handling,
            count(*) AS messages
     FROM decoded LEFT JOIN schema_versions USING (schema_id) GROUP BY ALL)
 SELECT *, messages / sum(messages) OVER (PARTITION BY topic, msg_day) AS day_share FROM counted

@@ -25,8 +25,8 @@ logger = logging.getLogger(__name__)
 
 def _table_rows(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     messages, registry = read_dataset(spark, data_dir, "topic_messages"), read_registry(spark, data_dir)
-    table = ROUTES[topic]
-    return rows_for_table(check_loadable(decode(messages, registry, [topic])), topic, table).drop(table.load_time_column)
+    table, checked = ROUTES[topic], check_loadable(decode(messages, registry, [topic]))
+    return rows_for_table(checked, topic, table).drop(table.load_time_column)
 
 
 def flatten_orders_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,8 +124,8 @@ def reconcile_events_with_warehouse(spark: SparkSession, data_dir: str) -> DataF
 def backfill_missing_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the unexpired events that the loader lost to a stored copy of the raw table, and return it."""
     table = ORDERS_RAW.store(read_dataset(spark, data_dir, "orders_raw"), new_folder(spark, "backfill"))
-    existing = table.read()
-    added = repair.backfill(table, read_dataset(spark, data_dir, "order_events"), ORDERS_RAW.expiry_limit(REPORTING_TIME))
+    existing, events = table.read(), read_dataset(spark, data_dir, "order_events")
+    added = repair.backfill(table, events, newer_than=ORDERS_RAW.expiry_limit(REPORTING_TIME))
     merged = existing.withColumn("backfilled", F.lit(False)).union(added.withColumn("backfilled", F.lit(True)))
     return merged.drop("ingested_at", "event_month")
 

@@ -32,7 +32,8 @@ RETRY_AND_DEAD_LETTER = f"""
 WITH RECURSIVE {decoded_topics("orders-events")}
 SELECT partition_id, msg_offset,
        CASE WHEN fault IS NOT NULL THEN 'skipped' WHEN refused THEN 'dead_letter' ELSE 'handled' END AS outcome,
-       CASE WHEN fault IS NOT NULL THEN 0 WHEN event_type IN ('OrderCreated', 'OrderPaid') THEN 1 ELSE 3 END AS attempts,
+       CASE WHEN fault IS NOT NULL THEN 0 WHEN event_type IN ('OrderCreated', 'OrderPaid') THEN 1
+            ELSE 3 END AS attempts,
        CASE WHEN refused THEN msg_key END AS msg_key, CASE WHEN refused THEN msg_value END AS msg_value,
        CASE WHEN refused THEN 'cancelled order refused' END AS error_text
 FROM (SELECT *, event_type = 'OrderCancelled' AS refused FROM decoded)

@@ -5,10 +5,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderflow.session import runs_on_one_machine
+from orderflow.session import new_folder, runs_on_one_machine
 
 URL_SETTING = "spark.orderflow.jdbc.url"
 DEFAULT_BATCH_SIZE = 50
@@ -17,15 +18,16 @@ _TEXT_COLUMNS = ("order_id", "customer_id", "status")
 
 
 def configured_url(spark: SparkSession) -> str:
-    """The database that the session names. On one machine the default is a new in-memory Derby database."""
+    """The database that the session names. On one machine the default is a new embedded Derby database."""
     url = spark.conf.get(URL_SETTING, None)
     if url:
         return url
-    if not runs_on_one_machine(spark):
+    folder = urlsplit(new_folder(spark, "database")) if runs_on_one_machine(spark) else None
+    if folder is None or folder.scheme not in ("", "file"):
         raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
     # Derby would otherwise leave a log file in the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return f"jdbc:derby:memory:orders_{uuid.uuid4().hex};create=true"
+    return f"jdbc:derby:{folder.path};create=true"
 
 
 class OrderDatabase:
@@ -57,21 +59,25 @@ class OrderDatabase:
         """
         staging = f"{self.table}_{uuid.uuid4().hex[:12]}"
         names = ", ".join(("order_key", *_TEXT_COLUMNS))
-        columns = ", ".join(["order_key CHAR(64) NOT NULL", *(f"{name} {self.text_type} NOT NULL" for name in _TEXT_COLUMNS)])
+        texts = ", ".join(f"{name} {self.text_type} NOT NULL" for name in _TEXT_COLUMNS)
         # Unlike Spark's seeded uuid(), this gives a retried task other values, which tells its copies apart.
         staged = orders.selectExpr(
-            "sha2(order_id, 256) AS order_key", *_TEXT_COLUMNS, "reflect('java.util.UUID', 'randomUUID') AS copy_id"
+            "sha2(order_id, 256) AS order_key", "reflect('java.util.UUID', 'randomUUID') AS copy_id", *_TEXT_COLUMNS
         )
         if not self._table_exists():
-            self._transact(f"CREATE TABLE {self.table} ({columns}, PRIMARY KEY (order_key))")
-        self._transact(f"CREATE TABLE {staging} ({columns}, copy_id CHAR(36) NOT NULL, PRIMARY KEY (order_key, copy_id))")
+            self._transact(f"CREATE TABLE {self.table} (order_key CHAR(64) NOT NULL PRIMARY KEY, {texts})")
+        self._transact(
+            f"""CREATE TABLE {staging} (order_key CHAR(64) NOT NULL, copy_id CHAR(36) NOT NULL, {texts},
+                PRIMARY KEY (order_key, copy_id))"""
+        )
         try:
             writer = staged.write.options(batchsize=batch_size, numPartitions=self.connections)
             writer.jdbc(self.url, staging, "append", self.properties)
             self._transact(
                 f"DELETE FROM {self.table} WHERE order_key IN (SELECT order_key FROM {staging})",
-                f"""INSERT INTO {self.table} ({names}) SELECT {names} FROM {staging} own WHERE NOT EXISTS (
-                    SELECT 1 FROM {staging} other WHERE other.order_key = own.order_key AND other.copy_id < own.copy_id)""",
+                f"""INSERT INTO {self.table} ({names}) SELECT {names} FROM {staging} own
+                    WHERE NOT EXISTS (SELECT 1 FROM {staging} other
+                                      WHERE other.order_key = own.order_key AND other.copy_id < own.copy_id)""",
             )
         finally:
             self._transact(f"DROP TABLE {staging}")
@@ -82,8 +88,9 @@ class OrderDatabase:
         lower = ["1 = 1", *(f"order_key >= '{cut}'" for cut in cuts)]
         upper = [*(f"order_key < '{cut}'" for cut in cuts), "1 = 1"]
         ranges = [f"{low} AND {high}" for low, high in zip(lower, upper)]
-        rows = self.spark.read.jdbc(self.url, self.table, predicates=ranges, properties={"fetchsize": "10000", **self.properties})
-        return rows.selectExpr(*(f"{name} AS {name}" for name in _TEXT_COLUMNS))
+        properties = {"fetchsize": "10000", **self.properties}
+        rows = self.spark.read.jdbc(self.url, self.table, predicates=ranges, properties=properties)
+        return rows.select(*_TEXT_COLUMNS).toDF(*_TEXT_COLUMNS)
 
     @contextmanager
     def _connection(self) -> Iterator[object]:

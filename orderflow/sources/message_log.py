@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.functions.lookups import look_up
+from orderflow.functions.expressions import look_up
 from orderflow.model import TOPIC_PARTITIONS
 from orderflow.operators.ordered import running_sum, scan_in_order
 from orderflow.sources.datasets import SCHEMAS
-from orderflow.sources.table import Batch, Table, TableSpec, by_column
+from orderflow.sources.table import Batch, Commit, Table, TableSpec, WriteConflict, by_column
 
 # The order in which a topic's messages arrived.
 ARRIVAL = ("msg_ts", "partition_id", "msg_offset")
@@ -21,6 +22,7 @@ ARRIVAL = ("msg_ts", "partition_id", "msg_offset")
 # Where a published message came from: the position of the message, or the id of the row, behind it.
 ORIGIN = ("source_partition", "source_offset")
 AS_ORIGIN = ("partition_id AS source_partition", "msg_offset AS source_offset")
+AS_POSITION = ("source_partition AS partition_id", "source_offset AS msg_offset")
 ORIGIN_ARRIVAL = ("msg_ts", *ORIGIN)
 
 LOG = TableSpec(
@@ -29,6 +31,9 @@ LOG = TableSpec(
     by_column("topic", "string"),
 )
 
+# The name under which a partition's end offset is kept with the log's latest version.
+_PARTITION_NAME = "concat(topic, '/', partition_id)"
+
 
 class TopicSink(Protocol):
     """Anything that jobs can publish messages to."""
@@ -75,36 +80,36 @@ class MessageLog:
     ) -> None:
         """Append messages, unless ``batch`` was published before.
 
-        A message's partition is the CRC-32 of its key modulo the topic's partition count; without a
-        key its value decides. Offsets go on from the stored ones, without gaps, in ``order``.
+        A message's partition is the CRC-32 of its key modulo the topic's partition count; messages without
+        a key are spread evenly. Offsets go on from the stored ones, without gaps, in ``order``.
         """
         if self.table.has(batch):
             return
-        stored = self.table.current()
-        placed = messages.withColumn(
-            "partition_id",
-            F.expr("crc32(coalesce(msg_key, msg_value, X''))") % look_up(self.partitions, "topic", "bigint", 1),
-        )
+        spread = F.expr(f"coalesce(crc32(msg_key), xxhash64({', '.join(order)}))")
+        placed = messages.withColumn("partition_id", F.pmod(spread, look_up(self.partitions, "topic", "bigint", 1)))
         numbered = scan_in_order(placed, ["topic", "partition_id"], order, _number=running_sum("1"))
-        first_offset = look_up(stored.marks, "concat(topic, '/', partition_id)", "bigint", 0)
-        numbered = numbered.withColumn("msg_offset", first_offset + F.expr("_number - 1"))
-        self._append(numbered, stored.version, batch, counts)
-
-    def restore(self, messages: DataFrame, batch: Batch | None = None, counts: Mapping[str, int] | None = None) -> None:
+        # If another publisher takes the next offsets first, the messages are numbered again after those.
+        while True:
+            stored = self.table.current()
+            offset = look_up(stored.marks, _PARTITION_NAME, "bigint", 0) + F.expr("_number - 1")
+            with suppress(WriteConflict):
+                return self._append(numbered.withColumn("msg_offset", offset), stored, batch, counts)
+
+    def restore(self, messages: DataFrame, batch: Batch | None = None) -> None:
         """Append messages that keep the partitions and offsets they already have."""
         if not self.table.has(batch):
-            self._append(messages, self.table.current().version, batch, counts)
+            self._append(messages, self.table.current(), batch, None)
 
-    def _append(self, messages: DataFrame, version: int, batch: Batch | None, counts: Mapping[str, int] | None) -> None:
+    def _append(self, messages: DataFrame, stored: Commit, batch: Batch | None, counts: Mapping | None) -> None:
         absent = [f"NULL AS {name}" for name in ("headers", *ORIGIN) if name not in messages.columns]
         staged = self.table.stage(messages.selectExpr("*", *absent))
         per_partition = (
             self.table.read_staged(staged)
-            .groupBy("topic", "partition_id")
+            .groupBy("topic", F.expr(_PARTITION_NAME))
             .agg(F.expr("count(*)"), F.expr("max(msg_offset) + 1"))
         )
-        delivered, ends = Counter(counts), dict(self.table.current().marks)
-        for topic, partition_id, added, end in per_partition.collect():
+        delivered, ends = Counter(counts), {}
+        for topic, partition, added, end in per_partition.collect():
             delivered[topic] += added
-            ends[f"{topic}/{partition_id}"] = max(end, ends.get(f"{topic}/{partition_id}", end))
-        self.table.commit(staged, batch=batch, counts=delivered, marks=ends, after_version=version)
+            ends[partition] = max(end, stored.marks.get(partition, end))
+        self.table.commit(staged, batch=batch, counts=delivered, marks=ends, after_version=stored.version)

@@ -90,8 +90,8 @@ class Commit:
     marks: dict[str, int] = field(default_factory=dict)
 
 
-class ConcurrentRewrite(RuntimeError):
-    """Two jobs tried to replace the same rows. The later one has changed nothing and can be rerun."""
+class WriteConflict(RuntimeError):
+    """Another job changed what a write was based on. The write has changed nothing and can be redone."""
 
 
 def _version_folder(version: int) -> str:
@@ -215,13 +215,17 @@ class Table:
         return [f"{self.path}/{name}" for name in sorted(stored.difference(commit.folders))]
 
     def release(self) -> None:
-        """Delete the retired folders that this very object wrote. Earlier reads of them stop working."""
+        """Delete the unused folders that this very object wrote. Earlier reads of them stop working."""
         for name in self._own_folders.difference(self.current().folders):
             self._folder.delete(name)
             self._own_folders.remove(name)
 
     def stage(self, rows: DataFrame, clustered: bool = False) -> str:
-        """Write rows where no reader sees them yet, for :meth:`commit`."""
+        """Write rows where no reader sees them yet, for :meth:`commit`.
+
+        Every file is sorted. Only ``clustered`` writes pay for a shuffle, which gives few files with
+        key ranges of their own; appends leave that to the next compaction.
+        """
         rows = self._conform(rows)
         if self.spec.merge:
             rows = self._conform(self.spec.merge(rows))
@@ -230,8 +234,8 @@ class Table:
             rows = rows.withColumn(self.spec.partitioning.column, self.spec.partitioning.value())
             folders = [self.spec.partitioning.column]
         order = [*folders, *self.spec.sort_by]
-        if self.spec.sort_by and not is_small(rows):
-            rows = self._cluster(rows, order) if clustered else rows.hint("rebalance", *folders)
+        if clustered and self.spec.sort_by:
+            rows = rows.coalesce(1) if is_small(rows) else self._cluster(rows, order)
         if order:
             rows = rows.sortWithinPartitions(*order)
         target = f"{self.path}/{staged}" if folders else f"{self.path}/{staged}/{_ONLY_PARTITION}"
@@ -261,8 +265,7 @@ class Table:
         while not self.has(batch):
             before = self.current()
             if not set(replaced) <= set(before.folders) or after_version not in (None, before.version):
-                self._folder.delete(staged)
-                raise ConcurrentRewrite(f"{self.path} was changed by another job")
+                raise WriteConflict(f"{self.path} was changed by another job")
             version = _version_folder(before.version + 1)
             added = [f"{version}/{name}" for name in partitions]
             counters = Counter(before.counters)
@@ -277,17 +280,17 @@ class Table:
             self._folder.write_text(f"{staged}/{_COMMIT_FILE}", json.dumps(asdict(after)))
             if self._folder.rename(staged, version):
                 self._commit = after
-                self._own_folders.update(added)
+                self._own_folders = self._own_folders.difference([staged]).union(added)
                 return
-        self._folder.delete(staged)
 
-    @staticmethod
-    def _new_staging_folder() -> str:
-        return f"staging/{uuid.uuid4().hex}"
+    def _new_staging_folder(self) -> str:
+        name = f"staging/{uuid.uuid4().hex}"
+        self._own_folders.add(name)
+        return name
 
     @staticmethod
     def _cluster(rows: DataFrame, order: list[str]) -> DataFrame:
-        """Give each file its own key range. The input partition parts rows whose keys are all equal."""
+        """Partition by key range. The input partition parts rows whose keys are all equal."""
         return rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin").drop("_origin")
 
     def _conform(self, rows: DataFrame) -> DataFrame:

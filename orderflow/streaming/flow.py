@@ -48,7 +48,9 @@ class OrderFlow:
             .groupBy(*day)
             .agg(F.expr("count(*) AS total_rows"), F.expr("max(total_amount) AS peak_total"))
         )
-        windows = self.loader.tables[ORDER_WINDOWS.name].read().groupBy(*day).agg(F.max("window_count").alias("peak_window"))
+        windows = (
+            self.loader.tables[ORDER_WINDOWS.name].read().groupBy(*day).agg(F.expr("max(window_count) AS peak_window"))
+        )
         keys = ["event_day", "customer_id"]
         view = CUSTOMER_DAILY.read(self.spark, self.warehouse)
         return view.join(totals, keys, "left").join(windows, keys, "left").fillna({"total_rows": 0})

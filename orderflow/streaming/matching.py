@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from orderflow.functions.events import IS_CLOSING, IS_CREATION, IS_PAYMENT
 from orderflow.functions.times import epoch_micros, interval_sql, timestamp_sql
 from orderflow.operators.joins import match_within
-from orderflow.orders.archive import flatten
+from orderflow.orders.archive import ARRIVAL_ORDER, flatten
 from orderflow.sources.table import Batch, TableSpec
 from orderflow.streaming.job import StreamJob
 
@@ -62,7 +62,7 @@ class _WaitingJob(StreamJob):
 
     def _settle(self, events: DataFrame, due: str) -> DataFrame:
         subjects, partners = events.where(self.is_subject).where(due), events.where(self.is_partner)
-        matched = match_within(subjects, partners, self.keys, ["received_at", "seq"], self.before, self.after)
+        matched = match_within(subjects, partners, self.keys, ARRIVAL_ORDER, self.before, self.after)
         return self.verdicts(matched)
 
 

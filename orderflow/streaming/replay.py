@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from orderflow.functions.times import epoch_micros
-from orderflow.operators.slicing import slice_count, slice_number
+from orderflow.operators.slicing import slice_number
 from orderflow.session import new_folder, run_together, session_settings
 from orderflow.sources.folder import Folder
 from orderflow.streaming.job import StreamJob
@@ -26,7 +25,7 @@ class Replay:
         self.spark = rows.sparkSession
         self._schema = rows.schema
         self._folder = Folder(self.spark, new_folder(self.spark, "replay"))
-        number = slice_number(rows, epoch_micros(clock), slices or slice_count(rows))
+        number = slice_number(rows, clock, slices)
         rows.withColumn("slice", number).write.parquet(f"{self._folder.path}/waiting", partitionBy="slice")
         self._folder.create("arrived")
         self._waiting = sorted(int(name.partition("=")[2]) for name in self._folder.names("waiting/slice=*"))

@@ -118,7 +118,7 @@ class OrderStateTracker(_ScreenedSummary):
 class FixedWindows(_ScreenedSummary):
     """Counts events and sums payments per currency in fixed windows of event time.
 
-    A row is too late if it arrives more than ``lateness`` after its window's end. That is judged by
+    A row is too late if it arrives more than ``lateness`` after its window's end. That is decided by
     the row's own arrival, so a sender whose clock runs ahead closes no window early.
     """
 
@@ -134,13 +134,11 @@ class FixedWindows(_ScreenedSummary):
 
     def plan(self, source: DataFrame) -> DataFrame:
         closes = f"window_start + {interval_sql(self.width + self.lateness)}"
+        reason = f"CASE WHEN event_ts IS NULL THEN 'invalid_time' WHEN received_at > {closes} THEN 'too_late' END"
         return (
             source.withColumn("event_ts", parse_time("event_time"))
             .withColumn("window_start", period_start("event_ts", self.width))
-            .selectExpr(
-                "*",
-                f"CASE WHEN event_ts IS NULL THEN 'invalid_time' WHEN received_at > {closes} THEN 'too_late' END AS reason",
-            )
+            .withColumn("reason", F.expr(reason))
         )
 
     def contributions(self, events: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from orderflow.model import CURRENCY, TRAILING_WIDTH
 from orderflow.operators.merges import latest_per_key
 from orderflow.operators.ordered import running_sum, scan_in_order, total
 from orderflow.operators.windows import trailing_sums_on_arrival
-from orderflow.orders.archive import payments
+from orderflow.orders.archive import ARRIVAL_ORDER, payments, timed
 from orderflow.sources.table import Batch, TableSpec
 from orderflow.streaming.job import StreamJob
 
@@ -75,7 +75,7 @@ class RunningTotals(StreamJob):
         return with_closing_totals(paid, paid.select("customer_id", "value").union(self._openings.read_stream()))
 
     def write(self, rows: DataFrame, batch: Batch, tally: Row) -> None:
-        summed = scan_in_order(rows, ["customer_id"], ["received_at", "seq"], **TOTAL_PARTS).where("seq IS NOT NULL")
+        summed = scan_in_order(rows, ["customer_id"], ARRIVAL_ORDER, **TOTAL_PARTS).where("seq IS NOT NULL")
         self.output.append(
             summed.selectExpr("seq", "customer_id", f"{RUNNING_TOTAL} AS total_amount", f"'{CURRENCY}' AS currency"),
             batch,
@@ -86,7 +86,7 @@ class EventTimeTrailingSums(StreamJob):
     """Appends each payment's trailing sum on event time, over the payments that have arrived so far.
 
     A payment that arrives more than ``lateness`` after its own time is counted as ``too_late`` and
-    enters no window. Lateness is judged row by row, because a watermark on event time would let one
+    enters no window. Lateness is decided row by row, because a watermark on event time would let one
     sender whose clock runs ahead make everybody else late. Results are never revised.
     """
 
@@ -105,11 +105,11 @@ class EventTimeTrailingSums(StreamJob):
 
     def plan(self, source: DataFrame) -> DataFrame:
         too_late = f"received_at > event_ts + {interval_sql(self.lateness)} AS too_late"
-        return payments(source).where("event_ts IS NOT NULL").selectExpr(*self.in_reach.columns, too_late)
+        return timed(payments(source)).where("event_ts IS NOT NULL").selectExpr(*self.in_reach.columns, too_late)
 
     def write(self, rows: DataFrame, batch: Batch, tally: Row) -> None:
         counted = rows.where("NOT too_late").drop("too_late").unionByName(self.in_reach.read())
-        sums = trailing_sums_on_arrival(counted, ["customer_id"], "event_ts", ["received_at", "seq"], self.width, "value")
+        sums = trailing_sums_on_arrival(counted, ["customer_id"], "event_ts", ARRIVAL_ORDER, self.width, "value")
         results = rows.join(sums.select("seq", "window_sum"), "seq", "left").selectExpr(
             "*", "double(window_sum) AS window_amount", "bigint(window_sum) AS window_count"
         )

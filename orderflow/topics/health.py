@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.functions.lookups import look_up
+from orderflow.functions.expressions import look_up
 from orderflow.model import EVENTS_TOPIC, RECORD_TOPICS
 from orderflow.operators.codec import decode
 from orderflow.operators.ordered import previous, scan_in_order

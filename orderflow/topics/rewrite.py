@@ -88,11 +88,8 @@ def republish(
         texts = {text: clock_text(name) for text, name in TIME_COLUMNS.items() if text in record}
         records = rows.where(fits).withColumns({**texts, "msg_ts": F.col("event_ts")})
         messages.append(encode(records, registry, topic, keep=["msg_ts"]))
-        refused.append(
-            rows.where(~fits).select(
-                F.lit(topic).alias("topic"), F.expr("to_json(struct(*)) AS row_json"), F.expr("'int_overflow' AS reason")
-            )
-        )
+        unfit = rows.where(~fits).selectExpr("to_json(struct(*)) AS row_json", "'int_overflow' AS reason")
+        refused.append(unfit.withColumn("topic", F.lit(topic)))
     # Warehouse rows have no id and may repeat, so they get a number that tells copies apart.
     numbered = stack_tables(messages).withColumn("row_no", F.monotonically_increasing_id())
     before = log.counters()

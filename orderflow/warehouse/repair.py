@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from orderflow.functions.money import money
 from orderflow.functions.times import month_of, timestamp_sql
 from orderflow.operators.merges import combine_per_key, earliest_per_key
-from orderflow.orders.archive import timed
+from orderflow.orders.archive import ARRIVAL_ORDER, timed
 from orderflow.session import run_together
 from orderflow.sources.table import Table, TableSpec, by_month
 from orderflow.warehouse.rows import raw_rows_from_archive
@@ -71,7 +71,7 @@ def backfill(table: Table, events: DataFrame, newer_than: datetime) -> DataFrame
     Events up to ``newer_than`` are left out, as they would only expire again. No stored file changes.
     """
     candidates = raw_rows_from_archive(events).where(f"event_id != '' AND event_ts > {timestamp_sql(newer_than)}")
-    firsts = earliest_per_key(candidates.drop("event_time"), ["event_id"], ["received_at", "seq"])
+    firsts = earliest_per_key(candidates.drop("event_time"), ["event_id"], ARRIVAL_ORDER)
     absent = firsts.join(table.read().select("event_id").distinct(), "event_id", "left_anti")
     table.append(ORDERS_RAW.stamped(absent))
     return table.read_last_write()

@@ -64,10 +64,8 @@ def maintain(table: Table, rules: FactTable, as_of: datetime) -> UpkeepReport:
         .agg(F.sum("before"), F.sum("after"))
         .collect()
     )
-    report = UpkeepReport(
-        dropped=sorted([month for month in months if month < limit] + [month for month, _, after in sizes if not after]),
-        rewritten=sorted(month for month, before, after in sizes if 0 < after < before),
-    )
+    expired = [month for month in months if month < limit] + [month for month, _, after in sizes if not after]
+    report = UpkeepReport(sorted(expired), sorted(month for month, before, after in sizes if 0 < after < before))
     table.drop(report.dropped)
     table.rewrite(tidy, report.rewritten)
     table.release()

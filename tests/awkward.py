@@ -156,7 +156,12 @@ class _Maker(random.Random):
         happened = datetime(1970, 1, 1) if self.random() < 0.003 else self.time(tick)
         processed = happened + self.step(tick)
         loaded = (processed + self.step()).replace(microsecond=0)
-        return self.envelope() | self.payload() | {"event_ts": happened, "processed_at": processed, "ingested_at": loaded}
+        times = {"event_ts": happened, "processed_at": processed, "ingested_at": loaded}
+        return self.envelope() | self.payload() | times
+
+    def reported_total(self, insert_no: int) -> tuple:
+        times = self.time(timedelta(milliseconds=1)), self.choice(_ANCHORS)
+        return insert_no, self.choice(_CUSTOMERS), self.amount(), self.choice(_CURRENCIES), *times
 
 
 def datasets(seed: int) -> dict[str, list]:
@@ -197,10 +202,7 @@ def datasets(seed: int) -> dict[str, list]:
             for n in range(60)
         ],
         "orders_raw": raw + reloaded + raw[:20] + raw[:1] * 200,
-        "customer_totals": [
-            (n, make.choice(_CUSTOMERS), make.amount(), make.choice(_CURRENCIES), make.time(milli), make.choice(_ANCHORS))
-            for n in range(300)
-        ],
+        "customer_totals": [make.reported_total(insert_no) for insert_no in range(300)],
         "order_windows": windows + windows[:30],
         "customer": [(1, 1, "BUILDING"), (2, None, None), (3, 99, "")],
         "nation": [(1, "PERU"), (2, None)],

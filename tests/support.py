@@ -26,7 +26,8 @@ SPLIT_EVERYTHING = {SMALL_INPUT_SETTING: "0", SAMPLE_RATE_SETTING: "1"}
 def arrow_table(columns: str, rows: Iterable[tuple | dict]) -> pa.Table:
     """Rows, as tuples or as dicts that leave out nulls, under a DDL schema or the name of a dataset."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(columns, columns)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
 def frame(spark: SparkSession, columns: str, rows: Iterable[tuple | dict]) -> DataFrame:
@@ -100,7 +101,8 @@ def _same(left: object, right: object) -> bool:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns and types and the same rows, repeats included, in any order."""
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     for got, wanted in zip(sorted_rows(actual), sorted_rows(expected)):
         assert all(map(_same, got, wanted)), f"got {got}, wanted {wanted}"
     assert actual.num_rows == expected.num_rows

@@ -34,9 +34,10 @@ def test_active_customers(spark):
 def test_a_days_sketch_stays_small_and_merges_across_loads(spark, tmp_path):
     table = reach.DAILY_SKETCHES.under(spark, str(tmp_path))
     for first in (0, 200_000):
-        raw = spark.range(first, first + 300_000).selectExpr("string(id) AS customer_id", "DATE '2025-01-01' AS event_ts")
-        table.append(reach.daily_sketches(raw))
-    ((size, events, customers),) = listed(table.read(), "length(customers)", "event_count", "hll_sketch_estimate(customers)")
+        ids = spark.range(first, first + 300_000)
+        table.append(reach.daily_sketches(ids.selectExpr("string(id) AS customer_id", "DATE '2025-01-01' AS event_ts")))
+    measured = listed(table.read(), "length(customers)", "event_count", "hll_sketch_estimate(customers)")
+    ((size, events, customers),) = measured
     assert size < 33_000
     assert events == 600_000
     assert is_near(customers, 500_000, 500_000)
@@ -68,7 +69,7 @@ def test_payment_quantiles(spark):
 
 
 def test_heavy_customers(spark):
-    true = Counter(dict(exact("SELECT coalesce(payload.customer_id, 'unknown'), count(*) FROM order_events GROUP BY 1")))
+    true = Counter(name for (name,) in exact("SELECT coalesce(payload.customer_id, 'unknown') FROM order_events"))
     reported = listed(streams.approx_heavy_customers(spark, data_dir("sf0.1")))
     assert {name for name, *_ in reported} >= {name for name in true if true[name] >= 0.01 * true.total()} != set()
     for name, estimate, events in reported:
@@ -79,6 +80,7 @@ def test_heavy_customers(spark):
 
 def test_a_customer_who_never_leads_a_batch_is_still_found(spark, tmp_path):
     batches = [["steady"] * 12 + [f"passing-{n}"] * 14 + [f"rare-{n}-{i}" for i in range(14)] for n in range(3)]
-    job = feed(HeavyCustomers(spark, str(tmp_path), capacity=3), *([event(0, customer_id=c) for c in b] for b in batches))
+    job = HeavyCustomers(spark, str(tmp_path), capacity=3)
+    feed(job, *([event(0, customer_id=name) for name in batch] for batch in batches))
     assert job.summary.read().count() <= 3
     assert 36 - 120 / 4 <= dict(listed(job.customers(share=0.3), "customer_id", "estimated_events"))["steady"] <= 36

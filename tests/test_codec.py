@@ -15,7 +15,11 @@ from orderflow.sources.registry import ORDER_EVENT, RecordSchema
 from tests import wire
 from tests.support import frame, listed
 
-VALUES = {"string": st.text(max_size=200), "int": st.integers(-(2**31), 2**31 - 1), "double": st.floats(allow_nan=False)}
+VALUES = {
+    "string": st.text(max_size=200),
+    "int": st.integers(-(2**31), 2**31 - 1),
+    "double": st.floats(allow_nan=False),
+}
 KINDS = st.lists(st.sampled_from(list(VALUES)), min_size=1, max_size=5)
 TABLES = KINDS.flatmap(
     lambda kinds: st.tuples(st.just(kinds), st.lists(st.tuples(*(VALUES[kind] for kind in kinds)), min_size=1))

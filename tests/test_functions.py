@@ -92,6 +92,7 @@ def test_schema_ids_are_unsigned_and_need_a_whole_frame(spark):
 
 
 def test_the_last_error_header_counts(spark):
-    header_lists = [[("error", b"a"), ("error", b"b"), ("Error", b"c")], [("error", b"a"), ("error", b"\xff")], [], None]
+    first = ("error", b"a")
+    header_lists = [[first, ("error", b"b"), ("Error", b"c")], [first, ("error", b"\xff")], [], None]
     kind = "array<struct<header_key: string, header_value: binary>>"
     assert applied(spark, error_text("x"), kind, header_lists) == ["b", None, None, None]

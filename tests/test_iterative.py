@@ -3,6 +3,7 @@
 import random
 import statistics
 from fractions import Fraction
+from unittest.mock import Mock
 
 import pytest
 
@@ -19,8 +20,8 @@ def groups_of(labelled) -> set[frozenset]:
 
 
 def test_a_long_chain_takes_few_passes(spark, monkeypatch):
-    stored, materialize = [], graph.materialize
-    monkeypatch.setattr(graph, "materialize", lambda rows, purpose: stored.append(purpose) or materialize(rows, purpose))
+    store = Mock(wraps=graph.materialize)
+    monkeypatch.setattr(graph, "materialize", store)
     chain = [(node, node + 1) for node in range(500)]
     star = [(1000, leaf) for leaf in range(1001, 1200)]
     odd = [(2000, 2001), (2001, 2000), (2000, 2001), (3000, 3000), (4000, None)]
@@ -28,7 +29,7 @@ def test_a_long_chain_takes_few_passes(spark, monkeypatch):
     found = groups_of(graph.connected_components(frame(spark, "a int, b int", chain + star + odd)))
 
     assert found == {frozenset(range(501)), frozenset(range(1000, 1200)), frozenset({2000, 2001})}
-    assert len(stored) < 40
+    assert store.call_count < 40
 
 
 def clipped_by_hand(values: list[int]) -> tuple:

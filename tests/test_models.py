@@ -66,7 +66,8 @@ def test_repeat_purchase(raw, tmp_path):
     truth = table_of(
         f"""SELECT customer_id, max(event_ts) FILTER (event_ts < '{MODEL_CUTOFF}') AS last_paid_at,
                bool_or(event_ts >= '{MODEL_CUTOFF}' AND event_ts < '{MODEL_CUTOFF + timedelta(30)}') AS paid_again
-        FROM orders_raw WHERE event_type = 'OrderPaid' AND customer_id != '' GROUP BY 1 HAVING last_paid_at IS NOT NULL""",
+        FROM orders_raw WHERE event_type = 'OrderPaid' AND customer_id != ''
+        GROUP BY 1 HAVING last_paid_at IS NOT NULL""",
         "customer_id",
     )
     scored = table_of(repeat_purchase.backtest(raw, MODEL_CUTOFF, str(tmp_path)), "customer_id")
@@ -83,8 +84,9 @@ def test_repeat_purchase(raw, tmp_path):
 
 
 def test_payment_forecast(raw, tmp_path):
-    counts = table_of("SELECT event_ts::DATE AS day, count(*) AS n FROM orders_raw WHERE event_type = 'OrderPaid' GROUP BY 1", "day")
-    around_start = counts.set_index("day").n.reindex([FORECAST_START + timedelta(n) for n in range(-28, 28)], fill_value=0)
+    paid = table_of("SELECT event_ts::DATE AS day FROM orders_raw WHERE event_type = 'OrderPaid'", "day")
+    calendar = [FORECAST_START + timedelta(offset) for offset in range(-28, 28)]
+    around_start = paid.day.value_counts().reindex(calendar, fill_value=0)
     days = table_of(forecast.backtest(raw, FORECAST_START, str(tmp_path)), "forecast_day")
 
     assert list(zip(days.forecast_day, days.actual)) == list(around_start[28:].items())
@@ -100,7 +102,7 @@ def test_payment_forecast(raw, tmp_path):
 
 def test_segments_are_tighter_than_a_cut_by_spend(spark):
     customers = table_of(models.customer_segments(spark, data_dir("sf0.1")), "spend", "customer_id")
-    points = pd.concat([np.log1p(customers.payments), np.log1p(customers.spend.clip(0)), customers.cancel_share], axis=1)
+    points = np.log1p(customers[["payments", "spend"]].clip(0)).assign(cancel_share=customers.cancel_share)
     points = (points - points.mean()) / points.std(ddof=0)
 
     def scatter(segments) -> float:
@@ -114,7 +116,8 @@ def test_segments_are_tighter_than_a_cut_by_spend(spark):
 
 
 def test_four_different_customers_fill_four_segments_even_among_many_alike(spark):
-    rows = [(f"alike-{n}", 1, 100.0, 0.0) for n in range(500)] + [("a", 1, 101.0, 0.0), ("b", 1, -5.0, 0.0), ("c", 900, 1e9, 0.0)]
+    rows = [(f"alike-{n}", 1, 100.0, 0.0) for n in range(500)]
+    rows += [("a", 1, 101.0, 0.0), ("b", 1, -5.0, 0.0), ("c", 900, 1e9, 0.0)]
     segmentation = Segmentation.fit(frame(spark, PROFILE, rows))
     assert len(set(listed(segmentation.assign(frame(spark, PROFILE, rows)), "segment"))) == 4
     assert segmentation.assign(frame(spark, PROFILE, [("new", 800, 1e8, 0.5)])).first().segment == 3

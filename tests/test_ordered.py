@@ -90,10 +90,10 @@ def test_trailing_distinct_counts(spark, either_way):
 def test_trailing_sums_of_rows_that_arrive_in_any_order(spark, either_way):
     rows = random_rows(4)
     summed = trailing_sums_on_arrival(frame(spark, COLUMNS, rows), ["key"], "at", ["seq"], MINUTE, "value")
-    expected = [
-        (p["seq"], sum(q["value"] for q in rows[: n + 1] if q["key"] == p["key"] and p["at"] - MINUTE < q["at"] <= p["at"]))
-        for n, p in enumerate(rows)
-    ]
+    expected = []
+    for seq, row in enumerate(rows):
+        arrived = [q for q in rows[: seq + 1] if q["key"] == row["key"]]
+        expected.append((seq, sum(q["value"] for q in arrived if row["at"] - MINUTE < q["at"] <= row["at"])))
     assert listed(summed, "seq", "window_sum") == expected
 
 

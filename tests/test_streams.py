@@ -91,8 +91,9 @@ def test_dropped_copies_extend_the_horizon_and_old_ids_are_forgotten(spark, tmp_
 
 
 def test_a_session_goes_on_after_exactly_the_gap_and_leaves_the_state_when_closed(spark, tmp_path):
-    job = feed(CustomerSessions(spark, str(tmp_path), gap=5 * MINUTE), [event(0, "Created"), event(5)], [event(10), event(20)])
-    assert listed(job.closed.read(), "ended_at - started_at", "event_count", "created", "paid") == [(10 * MINUTE, 3, 1, 2)]
+    job = CustomerSessions(spark, str(tmp_path), gap=5 * MINUTE)
+    feed(job, [event(0, "Created"), event(5)], [event(10), event(20)])
+    assert listed(job.closed.read(), "ended_at", "event_count", "created", "paid") == [(START + 10 * MINUTE, 3, 1, 2)]
     assert listed(job.open_sessions(), "event_count", "created", "paid", "paid_amount") == [(1, 0, 1, 1.0)]
 
 
@@ -120,7 +121,8 @@ def test_a_timer_fires_once_any_event_moves_the_clock_past_it(spark, tmp_path):
 
 
 def test_unusable_rows_are_set_aside_with_a_reason(spark, tmp_path):
-    events = [event(0), event(0) | {"event_time": "soon"}, event(1, order_id=""), event(65, happened=0), event(66, happened=0)]
+    events = [event(0), event(0) | {"event_time": "soon"}, event(1, order_id="")]
+    events += [event(65, happened=0), event(66, happened=0)]
     tracker = feed(summaries.OrderStateTracker(spark, str(tmp_path / "orders")), events)
     windows = feed(summaries.FixedWindows(spark, str(tmp_path / "windows")), events)
     assert listed(tracker.set_aside.read(), "seq", "reason") == [(1, "invalid_time"), (2, "no_order")]
@@ -137,5 +139,6 @@ def test_payments_without_a_customer_are_kept_and_counted(spark, tmp_path):
     master_data = frame(spark, "customer", [(1, 1, "RETAIL"), (2, 5, None)]), frame(spark, "nation", [(1, "PERU")])
     payments = [event(0, customer_id=name) for name in ("customer-1", "customer-2", "customer-01", None)]
     job = feed(summaries.SegmentRevenue(spark, str(tmp_path), *master_data), payments)
-    assert listed(job.revenue(), "segment", "nation_name", "payments") == [("RETAIL", "PERU", 1), ("unknown", "unknown", 3)]
+    found = listed(job.revenue(), "segment", "nation_name", "payments")
+    assert found == [("RETAIL", "PERU", 1), ("unknown", "unknown", 3)]
     assert job.summary.counters()["unmatched"] == 2

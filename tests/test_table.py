@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from orderflow.operators.merges import combine_per_key
 from orderflow.sources import table as table_module
 from orderflow.sources.message_log import MessageLog
-from orderflow.sources.table import Batch, ConcurrentRewrite, TableSpec, by_month
+from orderflow.sources.table import Batch, TableSpec, WriteConflict, by_month
 from orderflow.streaming.relay import Relay
 from tests.support import frame, listed
 
@@ -44,7 +44,8 @@ def test_a_batch_is_taken_once_per_writer(reopen, rows):
 
 
 def test_files_lie_by_month_and_are_sorted_by_the_key(spark, reopen, either_way):
-    many = spark.range(3000).selectExpr("string(hash(id) % 50) AS key", "DATE '2025-01-01' + int(id % 59) AS at", "id AS value")
+    day = "DATE '2025-01-01' + int(id % 59)"
+    many = spark.range(3000).selectExpr("string(hash(id) % 50) AS key", f"{day} AS at", "id AS value")
     reopen().replace(many)
     reopen().replace(many)
     files = [Path(path.removeprefix("file://")) for path in reopen().read().inputFiles()]
@@ -86,7 +87,7 @@ def test_of_two_overlapping_rewrites_the_later_is_refused(reopen, rows):
         return stored
 
     reopen().append(rows)
-    with pytest.raises(ConcurrentRewrite):
+    with pytest.raises(WriteConflict):
         reopen().rewrite(while_another_job_drops, [202501])
     assert content(reopen()) == ROWS[1:]
 
@@ -128,6 +129,19 @@ def test_a_log_places_keys_and_continues_offsets(spark, tmp_path, either_way):
     assert log.counters() == {"t": 120}
 
 
+def test_two_publishers_never_share_an_offset(spark, tmp_path, monkeypatch):
+    slow, quick = (MessageLog(spark, str(tmp_path)) for _ in range(2))
+    stage = slow.table.stage
+
+    def stage_while_the_other_publishes(rows):
+        quick.publish(frame(spark, MESSAGE, [("t", b"quick", b"", MARCH, 0)]), Batch("quick", 0), order=["msg_ts"])
+        return stage(rows)
+
+    monkeypatch.setattr(slow.table, "stage", stage_while_the_other_publishes)
+    slow.publish(frame(spark, MESSAGE, [("t", b"slow", b"", MARCH, 0)]), order=["msg_ts"])
+    assert listed(quick.read(), "msg_offset", "msg_key") == [(0, b"quick"), (1, b"slow")]
+
+
 def test_a_stream_may_start_before_its_topic_exists(spark, tmp_path):
     source, sink = MessageLog(spark, str(tmp_path / "source")), MessageLog(spark, str(tmp_path / "sink"))
     stream, relay = source.read_stream("t"), Relay(spark, str(tmp_path / "relay"), sink)
@@ -135,4 +149,4 @@ def test_a_stream_may_start_before_its_topic_exists(spark, tmp_path):
     messages = [("t", None, b"1", MARCH, 1), ("t", None, None, JANUARY, 2), ("other", b"k", b"3", MARCH, 3)]
     source.publish(frame(spark, MESSAGE, messages), order=["source_offset"])
     relay.run(stream)
-    assert listed(sink.read(), "msg_offset", "topic", "msg_key", "msg_value") == [(0, "t", None, b"1"), (1, "t", None, None)]
+    assert listed(sink.read(), "msg_offset", "msg_key", "msg_value") == [(0, None, b"1"), (1, None, None)]

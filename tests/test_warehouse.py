@@ -72,7 +72,8 @@ def test_interrupted_upkeep_loses_no_live_row(totals, monkeypatch):
 
 
 def test_windows_merge_across_customers_unless_the_customer_is_in_the_key(spark):
-    rows = frame(spark, "order_windows", [(name, "1min", n, AS_OF, AS_OF) for name, n in [("b", 350), ("a", 400), ("c", 0)]])
+    counts = {"b": 350, "a": 400, "c": 0}
+    rows = frame(spark, "order_windows", [(name, "1min", count, AS_OF, AS_OF) for name, count in counts.items()])
     by_customer = replace(ORDER_WINDOWS, merge_keys=("customer_id", *ORDER_WINDOWS.merge_keys))
     assert listed(ORDER_WINDOWS.merged(rows), "customer_id", "window_count") == [("a", 750)]
     assert listed(by_customer.merged(rows), "customer_id", "window_count") == [("a", 400), ("b", 350)]

@@ -3,7 +3,6 @@
 import time
 from datetime import UTC, date, datetime, timedelta
 
-import pytest
 from pyspark.sql import functions as F
 
 from orderflow.cli import main
@@ -70,8 +69,9 @@ def test_the_flow_goes_on_across_restarts_and_a_rerun_adds_nothing(spark, regist
         reports.append(flow.run(frame(spark, "order_actions", actions)))
 
     assert reports == [(2, 0), (5, 1), (0, 0)]
-    assert listed(flow.loader.tables["customer_totals"].read(), "total_amount") == [(100.5,), (350.75,), (400,), (1351.74,)]
-    assert listed(flow.loader.tables["order_windows"].read(), "window_count") == [(100,), (350,), (400,), (1251,)]
+    tables = flow.loader.tables
+    assert listed(tables["customer_totals"].read(), "total_amount") == [(100.5,), (350.75,), (400,), (1351.74,)]
+    assert listed(tables["order_windows"].read(), "window_count") == [(100,), (350,), (400,), (1251,)]
     assert listed(STATUS_DAILY.read(spark, flow.warehouse)) == STATUS_ROWS
     state = f"{tmp_path}/producer"
     assert listed(REJECTED_ACTIONS.under(spark, state).read(), "action_id", "reason") == [(8, "invalid:amount")]
@@ -85,7 +85,10 @@ def test_the_flow_goes_on_across_restarts_and_a_rerun_adds_nothing(spark, regist
 
 
 def test_the_processor_counts_what_it_leaves_out_and_releases_old_entries(spark, registry, tmp_path):
-    paid = [(EVENTS_TOPIC, s, wire.framed(wire.EVENT, wire.order_event(amount=a))) for s, a in [(0, 3e9), (9, 1.5), (10, 2)]]
+    paid = [
+        (EVENTS_TOPIC, second, wire.framed(wire.EVENT, wire.order_event(amount=amount)))
+        for second, amount in [(0, 3e9), (9, 1.5), (10, 2)]
+    ]
     log = MessageLog(spark, str(tmp_path / "out"))
     processor = OrderStreamProcessor(spark, str(tmp_path), registry, log, width=timedelta(seconds=10))
     Replay(messages_of(spark, *paid, (EVENTS_TOPIC, 19, None)), "msg_ts", slices=2).through(processor)
@@ -179,7 +182,8 @@ def test_migrating_again_changes_no_byte(spark, registry, awkward_dir, tmp_path)
 
     assert_same_rows(twice.read(), once.read())
     unchanged = messages.drop("msg_value")
-    assert_same_rows(once.read().select(unchanged.columns).union(quarantine.read().select(unchanged.columns)), unchanged)
+    copied, refused = (rows.select(unchanged.columns) for rows in (once.read(), quarantine.read()))
+    assert_same_rows(copied.union(refused), unchanged)
 
 
 def test_republishing_reports_deliveries_and_keeps_what_does_not_fit(spark, registry, tmp_path):
@@ -190,25 +194,26 @@ def test_republishing_reports_deliveries_and_keeps_what_does_not_fit(spark, regi
     assert listed(quarantine.read(), "get_json_object(row_json, '$.window_count')") == [(str(2**31),)]
 
 
-def refuse_cancellations(event: dict, attempt: int) -> None:
-    if event["event_type"] == "OrderCancelled":
-        raise ValueError("refused")
+refuse_cancellations = workers.failure_drill()
 
 
 def test_the_command_line_runs_the_whole_flow(spark, awkward_dir, tmp_path, capsys):
     frame(spark, "order_actions", ACTIONS).write.parquet(f"{tmp_path}/actions")
 
     def orderflow(line: str) -> str:
-        main(line.replace("@", f"{tmp_path}/").replace("SCHEMAS", f"--schemas {awkward_dir}/schema_versions.parquet").split())
+        line = line.replace("@", f"{tmp_path}/").replace("SCHEMAS", f"--schemas {awkward_dir}/schema_versions.parquet")
+        main(line.split())
         return capsys.readouterr().out
 
     assert "delivered=7, rejected=1" in orderflow("produce --actions @actions SCHEMAS --sink @outbox --state @producer")
     orderflow("relay --source @outbox --sink @events --state @relay --topics orders-events")
     orderflow("consume --source @events SCHEMAS --state @consumers --group billing")
-    orderflow(f"handle --source @events SCHEMAS --state @careful --dead-letters @dead --handler {__name__}:refuse_cancellations")
+    handler = f"{__name__}:refuse_cancellations"
+    orderflow(f"handle --source @events SCHEMAS --state @careful --dead-letters @dead --pause 0 --handler {handler}")
     orderflow("process --source @events SCHEMAS --state @processor --sink @processed")
     orderflow("load --source @processed SCHEMAS --state @loader --warehouse @warehouse --dead-letters @dead")
-    assert "orders_raw/version=000000001/event_month=202401" in orderflow("upkeep --warehouse @warehouse --as-of 2024-05-01")
+    retired = orderflow("upkeep --warehouse @warehouse --as-of 2024-05-01")
+    assert "orders_raw/version=000000001/event_month=202401" in retired
 
     assert CLASSIFIED.under(spark, f"{tmp_path}/consumers/group-billing").read().count() == 7
     assert listed(MessageLog(spark, f"{tmp_path}/dead").read(), "string(msg_key)") == [("order-2002",)]
