@@ -47,12 +47,9 @@ RECORD_TOPICS = tuple(TOPIC_KEYS)
 # The header in which a dead letter says why it failed.
 ERROR_HEADER = "error"
 
-# The fields of an OrderEvent record in wire order, with their Avro types. All are required.
-ORDER_EVENT_FIELDS = {
-    "eventId": "string",
-    "eventType": "string",
-    "entityId": "string",
-    "timestamp": "string",
+# Each record topic's record: its name, and its fields in wire order with their Avro types. All are required.
+_EVENT_HEAD = {"eventId": "string", "eventType": "string", "entityId": "string", "timestamp": "string"}
+_EVENT_TAIL = {
     "source": "string",
     "version": "string",
     "payload.orderId": "string",
@@ -61,6 +58,18 @@ ORDER_EVENT_FIELDS = {
     "payload.currency": "string",
     "payload.status": "string",
 }
+RECORDS = {
+    EVENTS_TOPIC: ("OrderEvent", {**_EVENT_HEAD, **_EVENT_TAIL}),
+    TRANSFORMED_TOPIC: ("TransformedEvent", {**_EVENT_HEAD, "processedAt": "string", **_EVENT_TAIL}),
+    TOTALS_TOPIC: (
+        "CustomerTotal",
+        {"customerId": "string", "totalAmount": "double", "currency": "string", "timestamp": "string"},
+    ),
+    WINDOWS_TOPIC: (
+        "WindowedCount",
+        {"customerId": "string", "window": "string", "count": "int", "timestamp": "string"},
+    ),
+}
 
 # A record field becomes the snake_case column of the same name, except for these.
 RENAMED_FIELDS = {

@@ -24,6 +24,9 @@ HALF_LIFE_DAYS = 90
 # clock do not put years of empty days before it.
 STRAY_SHARE = 0.01
 
+# This share of the days, the busiest, is cut down to the level of the next: one sale sets no pattern.
+PEAK_SHARE = 0.02
+
 
 def daily_payments(raw: DataFrame) -> DataFrame:
     """The number of ``payments`` on each ``day`` that has any."""
@@ -41,9 +44,11 @@ def train(daily: DataFrame, start: date, folder: str) -> None:
     past = daily.where(f"day < DATE '{start}'")
     begins = past.selectExpr(f"floor(percentile(date_diff(day, DATE '{start}'), {STRAY_SHARE}, payments))").first()[0]
     history = _calendar(past, start, min(begins or 0, -BASELINE_DAYS), 0)
-    weighted = with_vector(history, FEATURES).withColumn("weight", F.expr(f"pow(2, ahead / {HALF_LIFE_DAYS})"))
-    regression = LinearRegression(labelCol="payments", weightCol="weight", regParam=0.01, solver="normal")
-    regression.fit(weighted).save(f"{folder}/model")
+    ceiling = history.selectExpr(f"percentile(payments, {1 - PEAK_SHARE})").first()[0]
+    examples = with_vector(history, FEATURES).selectExpr(
+        "features", f"least(payments, {ceiling}D) AS label", f"pow(2, ahead / {HALF_LIFE_DAYS}) AS weight"
+    )
+    LinearRegression(weightCol="weight", regParam=0.01, solver="normal").fit(examples).save(f"{folder}/model")
 
 
 def predict(daily: DataFrame, start: date, folder: str, days: int = 28) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orderflow.functions.events import IS_PAYMENT
 from orderflow.functions.times import timestamp_sql
 from orderflow.models import classifier
+from orderflow.operators.merges import stack_tables
 from orderflow.session import materialize
 
 HORIZON = timedelta(days=30)
@@ -41,9 +42,13 @@ def histories(raw: DataFrame, cutoff: datetime, horizon: timedelta = HORIZON) ->
     )
 
 
-def train(raw: DataFrame, cutoff: datetime, folder: str, horizon: timedelta = HORIZON) -> None:
-    """Learn from the last whole ``horizon`` before ``cutoff`` who came back, and save the model."""
-    classifier.fit(histories(raw, cutoff - horizon, horizon), FEATURES, "paid_again", folder)
+def train(raw: DataFrame, cutoff: datetime, folder: str, horizon: timedelta = HORIZON, periods: int = 3) -> None:
+    """Learn who came back in each of the last ``periods`` horizons before ``cutoff``, and save the model.
+
+    With several periods, one unusual month does not decide what the model expects.
+    """
+    examples = stack_tables(histories(raw, cutoff - back * horizon, horizon) for back in range(1, periods + 1))
+    classifier.fit(examples, FEATURES, "paid_again", folder)
 
 
 def score(raw: DataFrame, cutoff: datetime, folder: str, horizon: timedelta = HORIZON) -> DataFrame:

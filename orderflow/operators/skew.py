@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from orderflow.session import materialize
 
-# Inputs up to this many bytes fit into one task, so it is not worth a job to look for hot keys.
+# Spark reads an input below this size in one task anyway, so it is not worth a job to look for hot keys.
 SMALL_INPUT_SETTING = "spark.orderflow.skew.smallInputBytes"
-SMALL_INPUT_BYTES = 8 * 1024 * 1024
+SMALL_INPUT_BYTES = 4 * 1024 * 1024
 
 # The share of rows that compete for a place in the sample.
 SAMPLE_RATE_SETTING = "spark.orderflow.skew.sampleRate"

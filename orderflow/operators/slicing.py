@@ -13,27 +13,26 @@ from orderflow.functions.times import timestamp_sql
 from orderflow.operators.skew import input_bytes, shuffle_partitions
 
 SLICES_SETTING = "spark.orderflow.slices"
-FEWEST_SLICES = 3
 
 # A slice holds at most about this much stored input for each shuffle partition.
 SLICE_BYTES_PER_PARTITION = 32 * 1024 * 1024
 
 
-def slice_count(rows: DataFrame) -> int:
+def slice_count(rows: DataFrame, fewest: int = 3) -> int:
     """As many slices as it takes for each to suit the cluster, unless the session sets a number."""
     needed = math.ceil((input_bytes(rows) or 0) / (SLICE_BYTES_PER_PARTITION * shuffle_partitions(rows)))
-    return int(rows.sparkSession.conf.get(SLICES_SETTING, str(max(needed, FEWEST_SLICES))))
+    return int(rows.sparkSession.conf.get(SLICES_SETTING, str(max(needed, fewest))))
 
 
 def slice_number(rows: DataFrame, column: str, slices: int | None = None) -> Column:
-    """A row's slice, from 0. It rises with ``column``, a number or timestamp that is never null."""
+    """A row's slice, from 0. It rises with ``column``, a number or timestamp; nulls come last."""
     return F.expr(_search(column, _upper_ends(rows, column, slices), 0))
 
 
 def in_slices(rows: DataFrame, column: str, slices: int | None = None) -> list[DataFrame]:
     """The slices in order, each as a range of ``column`` that a Parquet scan can skip to."""
     ends = _upper_ends(rows, column, slices)
-    lower = ["true", *(f"{column} > {end}" for end in ends)]
+    lower = ["true", *(f"({column} > {end} OR {column} IS NULL)" for end in ends)]
     upper = [*(f"{column} <= {end}" for end in ends), "true"]
     return [rows.where(f"{low} AND {high}") for low, high in zip(lower, upper)]
 

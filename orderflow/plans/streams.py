@@ -21,7 +21,8 @@ Job = TypeVar("Job", bound=StreamJob)
 
 
 def _over_archive(job: Job, data_dir: str) -> Job:
-    Replay(read_dataset(job.spark, data_dir, "order_events"), "received_at").through(job)
+    events = read_dataset(job.spark, data_dir, "order_events")
+    Replay(events.select(*job.reads or events.columns), "received_at").through(job)
     return job
 
 

@@ -4,7 +4,6 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderflow.functions.frames import frame_schema_id
 from orderflow.model import EVENTS_TOPIC
 from orderflow.operators.codec import decode
 from orderflow.operators.slicing import in_slices
@@ -64,26 +63,10 @@ def rekey_topic_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def migrate_topic_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the record topics under their base schemas, and compare each message with its original."""
-    folder, messages = new_folder(spark, "migrate"), read_dataset(spark, data_dir, "topic_messages")
-    log = MessageLog(spark, f"{folder}/topics")
-    rewrite.migrate_schemas(messages, read_registry(spark, data_dir), log, rewrite.UNDECODABLE.under(spark, folder))
-    originals = messages.withColumn("old_schema_id", frame_schema_id()).selectExpr(
-        "topic", *_POSITION, "old_schema_id", "sha2(msg_value, 256) AS old_digest"
-    )
-    return (
-        log.read()
-        .join(originals, ["topic", *_POSITION])
-        .selectExpr(
-            "topic",
-            *_POSITION,
-            "msg_ts",
-            "msg_key",
-            "msg_value",
-            "old_schema_id",
-            "sha2(msg_value, 256) != old_digest AS changed",
-        )
-    )
+    """Rewrite the record topics so that every message uses its topic's base schema."""
+    messages, registry = read_dataset(spark, data_dir, "topic_messages"), read_registry(spark, data_dir)
+    log, _ = rewrite.migrate_schemas(messages, registry, new_folder(spark, "migrate"))
+    return log.read().drop("headers", *ORIGIN)
 
 
 def dead_letter_triage(spark: SparkSession, data_dir: str) -> DataFrame:

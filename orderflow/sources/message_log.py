@@ -51,12 +51,14 @@ class TopicSink(Protocol):
 class MessageLog:
     """Any number of topics in one folder. One append reaches all of its topics or none."""
 
-    def __init__(self, spark: SparkSession, path: str, partitions: Mapping[str, int] | None = None):
-        """``partitions`` overrides the partition counts. Topics that are listed nowhere have one."""
+    def __init__(
+        self, spark: SparkSession, path: str, partitions: Mapping[str, int] | None = None, spec: TableSpec = LOG
+    ):
+        """``partitions`` overrides partition counts; a topic listed nowhere has one. ``spec`` may add columns."""
         self.partitions = {**TOPIC_PARTITIONS, **(partitions or {})}
         if min(self.partitions.values()) < 1:
             raise ValueError("a topic needs at least one partition")
-        self.table = Table(spark, path, LOG)
+        self.table = Table(spark, path, spec)
 
     def read(self, *topics: str) -> DataFrame:
         """The messages of the given topics, or of all."""

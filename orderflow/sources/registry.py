@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from orderflow.model import ORDER_EVENT_FIELDS, RENAMED_FIELDS
+from orderflow.model import EVENTS_TOPIC, RECORDS, RENAMED_FIELDS
 
 # For each type that a reader wants, the written types that it accepts.
 ACCEPTED_TYPES = {"string": ("string",), "int": ("int",), "double": ("double", "int")}
@@ -52,7 +52,7 @@ class RecordSchema:
         )
 
 
-ORDER_EVENT = RecordSchema("OrderEvent", ORDER_EVENT_FIELDS)
+ORDER_EVENT = RecordSchema(*RECORDS[EVENTS_TOPIC])
 
 
 def _short_name(name: str) -> str:
@@ -77,14 +77,20 @@ def _primitive_fields(node: object, path: tuple[str, ...], named: dict[str, dict
 class SchemaRegistry:
     """All schemas by id. Version 1 of the subject ``<topic>-value`` is that topic's base schema."""
 
-    def __init__(self, versions: Iterable[tuple[int, str, int, str]]):
-        """``versions`` holds (schema id, subject, version number, Avro schema text)."""
+    def __init__(self, versions: Iterable[tuple[int, str, int, RecordSchema | str]]):
+        """``versions`` holds (schema id, subject, version number, the schema or its Avro text)."""
         self.schemas: dict[int, RecordSchema] = {}
         self.subjects: dict[int, tuple[str, int]] = {}
-        for schema_id, subject, version_no, text in sorted(versions):
-            self.schemas[schema_id] = RecordSchema.from_avro(text)
+        for schema_id, subject, version_no, schema in sorted(versions):
+            self.schemas[schema_id] = RecordSchema.from_avro(schema) if isinstance(schema, str) else schema
             self.subjects[schema_id] = (subject, version_no)
 
+    @classmethod
+    def standard(cls) -> SchemaRegistry:
+        """The registry of a new installation: the four base schemas under the ids 1 to 4."""
+        numbered = enumerate(RECORDS.items(), start=1)
+        return cls((schema_id, f"{topic}-value", 1, RecordSchema(*record)) for schema_id, (topic, record) in numbered)
+
     @classmethod
     def from_table(cls, versions: DataFrame) -> SchemaRegistry:
         """Load the registry from a table of schema versions."""

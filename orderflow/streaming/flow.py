@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderflow.operators.slicing import in_slices, slice_count
 from orderflow.sources.message_log import MessageLog
 from orderflow.sources.registry import SchemaRegistry
 from orderflow.streaming.loader import WarehouseLoader
@@ -33,11 +34,16 @@ class OrderFlow:
         )
 
     def run(self, actions: DataFrame) -> PublishReport:
-        """Take facts through all stages. Call it again with newer facts, or with the same after a failure."""
-        report = publish_actions(actions, self.registry, self.events, f"{self.root}/producer")
-        self.processor.run(self.events.read_stream())
-        self.loader.run(self.processed.read_stream())
-        return report
+        """Take facts through all stages. Call it again with newer facts, or with the same after a failure.
+
+        A backlog that is too large for one batch goes through in consecutive stretches of time.
+        """
+        reports = []
+        for stretch in in_slices(actions, "occurred_at", slice_count(actions, fewest=1)):
+            reports.append(publish_actions(stretch, self.registry, self.events, f"{self.root}/producer"))
+            self.processor.run(self.events.read_stream())
+            self.loader.run(self.processed.read_stream())
+        return PublishReport(*map(sum, zip(*reports)))
 
     def customer_days(self) -> DataFrame:
         """The daily customer view, with the number of totals and the peak total and window of each day."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -24,6 +24,12 @@ _PLAIN_RENAMES = {
     )
 }
 
+# Spark turns adaptive execution off for stateful queries, but a batch is past its state when it is written.
+_ADAPTIVE_WRITES = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 def with_arrival_watermark(events: DataFrame) -> DataFrame:
     """Add ``arrived``, the arrival clock with a watermark. Senders' clocks are not fit to release state."""
@@ -39,6 +45,9 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
+    # The columns of the source that the job needs, if not all. A replay has to copy only these.
+    reads: Sequence[str] = ()
+
     # SQL aggregates that are taken over each batch and handed to ``write``.
     tallies: Mapping[str, str] = MappingProxyType({})
 
@@ -83,8 +92,7 @@ class StreamJob(ABC):
     def _write_batch(self, rows: DataFrame, number: int) -> None:
         # The query id lasts as long as the checkpoint, and so as long as the batch numbers do.
         batch = Batch(self.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
-        # Spark turns adaptive execution off for stateful queries, but the batch is past its state by now.
-        with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}), cached(rows):
+        with session_settings(rows.sparkSession, _ADAPTIVE_WRITES), cached(rows):
             tallies = {"rows": "count(*)", **self.tallies}
             tally = rows.selectExpr(*(f"{value} AS {name}" for name, value in tallies.items())).collect()[0]
             if tally.rows:

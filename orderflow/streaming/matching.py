@@ -32,6 +32,7 @@ ALERTS = TableSpec("alerts", "seq bigint, order_id string, customer_id string, d
 class _WaitingJob(StreamJob):
     """Settles each subject event once the arrival clock has passed the last moment for a partner."""
 
+    reads = (*ARRIVAL_ORDER, "event_type", "payload")
     tallies = {"clock": "max(received_at)"}
 
     is_subject: str

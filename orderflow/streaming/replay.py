@@ -48,6 +48,7 @@ class Replay:
             with session_settings(self.spark, _SHARED_PYTHON_WORKERS):
                 queries = [job.start(self.stream()) for job in jobs]
             run_together(self.spark, [query.awaitTermination for query in queries])
+        self._discard_copy()
 
     def alongside(self, job: StreamJob, every: str) -> None:
         """Deliver the remaining slices to a job that keeps running, and stop it once it has caught up."""
@@ -59,3 +60,8 @@ class Replay:
             query.processAllAvailable()
         finally:
             query.stop()
+        self._discard_copy()
+
+    def _discard_copy(self) -> None:
+        """The slices are this replay's own copy of the table, and as large as it."""
+        self._folder.delete("arrived")

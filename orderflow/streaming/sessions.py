@@ -30,6 +30,8 @@ _STATE = """customer_id: string, span: struct<start: timestamp, end: timestamp>,
 class CustomerSessions(StreamJob):
     """Stores a session once its customer has been silent for more than ``gap``, and then forgets it."""
 
+    reads = ("received_at", "event_type", "payload")
+
     # Each task merges its own rows into sessions first, so a hot customer is not shuffled row by row.
     settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 

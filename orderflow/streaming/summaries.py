@@ -161,6 +161,7 @@ class CancellationRate(StreamJob):
     """Counts each source's payments and cancellations in sliding windows of arrival time."""
 
     output_mode = "update"
+    reads = ("received_at", "event_type", "event_source")
 
     def __init__(
         self,
@@ -176,7 +177,7 @@ class CancellationRate(StreamJob):
     def plan(self, source: DataFrame) -> DataFrame:
         window = F.window("arrived", f"{micros_in(self.width)} microseconds", f"{micros_in(self.step)} microseconds")
         return (
-            with_arrival_watermark(source.select("received_at", "event_type", "event_source"))
+            with_arrival_watermark(source.select(*self.reads))
             .where(IS_CLOSING)
             .groupBy(window, F.expr("coalesce(event_source, '') AS event_source"))
             .agg(F.expr("count(*) AS closings"), F.expr(f"count_if({IS_CANCELLATION}) AS cancelled"))
@@ -203,6 +204,8 @@ class SegmentRevenue(StreamJob):
     once a day and not once a payment. Payments of unknown customers are kept, and counted as ``unmatched``.
     """
 
+    reads = ("received_at", "event_type", "payload")
+
     def __init__(self, spark: SparkSession, folder: str, customers: DataFrame, nations: DataFrame):
         super().__init__(spark, folder)
         names = nations.groupBy(F.col("n_nationkey").alias("c_nationkey")).agg(F.expr("min(n_name) AS nation_name"))
@@ -238,6 +241,7 @@ class TopSpenders(StreamJob):
     A refund can bring anybody back onto the board, so all of a month's totals are kept and ranked.
     """
 
+    reads = ("received_at", "event_type", "payload")
     tallies = {"months": "collect_set(arrival_month)"}
 
     def __init__(self, spark: SparkSession, folder: str, places: int = 20):
@@ -263,6 +267,8 @@ class HeavyCustomers(StreamJob):
     any batches (Agarwal et al., "Mergeable Summaries", 2012).
     """
 
+    reads = ("received_at", "payload")
+
     def __init__(self, spark: SparkSession, folder: str, capacity: int = 1000):
         super().__init__(spark, folder)
         self.capacity = capacity

@@ -57,6 +57,7 @@ class RunningTotals(StreamJob):
     """Appends, for every archived payment as it arrives, what its customer has paid so far."""
 
     output_mode = "update"
+    reads = (*ARRIVAL_ORDER, "event_type", "payload")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -90,6 +91,7 @@ class EventTimeTrailingSums(StreamJob):
     sender whose clock runs ahead make everybody else late. Results are never revised.
     """
 
+    reads = (*ARRIVAL_ORDER, "event_type", "event_time", "payload")
     tallies = {"clock": "max(received_at)", "too_late": "count_if(too_late)"}
 
     def __init__(

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial, reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +19,12 @@ from orderflow.operators.merges import stack_tables
 from orderflow.operators.skew import stage_if_large
 from orderflow.session import cached, run_together
 from orderflow.sources.datasets import SCHEMAS
-from orderflow.sources.message_log import AS_ORIGIN, MessageLog, TopicSink
+from orderflow.sources.message_log import AS_ORIGIN, LOG, MessageLog, TopicSink
 from orderflow.sources.registry import SchemaRegistry
 from orderflow.sources.table import Batch, Table, TableSpec, by_column
 from orderflow.warehouse.rows import TIME_COLUMNS
 
+MIGRATED_LOG = replace(LOG, columns=f"{LOG.columns}, old_schema_id bigint, changed boolean")
 UNDECODABLE = TableSpec("undecodable", f"{SCHEMAS['topic_messages']}, fault string", by_column("topic", "string"))
 UNENCODABLE = TableSpec("unencodable", "topic string, row_json string, reason string")
 
@@ -49,25 +52,37 @@ def rekey_by_customer(
 def migrate_schemas(
     messages: DataFrame,
     registry: SchemaRegistry,
-    log: MessageLog,
-    quarantine: Table,
+    root: str,
     topics: Sequence[str] = RECORD_TOPICS,
     batch: Batch | None = None,
-) -> None:
-    """Copy messages to ``log`` with each record framed under its topic's base schema.
+) -> tuple[MessageLog, Table]:
+    """Copy messages to a log in ``root`` with each record framed under its topic's base schema.
 
-    Positions, times, keys and headers stay. Undecodable messages go to an :data:`UNDECODABLE` table.
+    Positions, times, keys and headers stay, and nothing is shuffled. The log also notes each message's
+    ``old_schema_id`` and whether its bytes ``changed``. Returns it with the table of undecodable messages.
     """
-    with cached(decode(messages, registry, topics)) as decoded:
-        reframed = (
-            decoded.where(F.col("topic") == topic)
-            .where("fault IS NULL")
-            .withColumn("msg_value", frame_of(registry, topic))
-            .selectExpr(*messages.columns)
-            for topic in topics
+    spark = messages.sparkSession
+    log, quarantine = MessageLog(spark, f"{root}/topics", spec=MIGRATED_LOG), UNDECODABLE.under(spark, root)
+    reframed = stack_tables(
+        decode(messages, registry, [topic])
+        .where("fault IS NULL")
+        .withColumn("frame", frame_of(registry, topic))
+        .selectExpr(
+            "topic",
+            "partition_id",
+            "msg_offset",
+            "msg_ts",
+            "msg_key",
+            "frame AS msg_value",
+            "headers",
+            "schema_id AS old_schema_id",
+            "frame != msg_value AS changed",
         )
-        log.restore(stack_tables(reframed), batch)
-        quarantine.append(decoded.where("fault IS NOT NULL"), batch)
+        for topic in topics
+    )
+    undecodable = decode(messages, registry, topics, columns=()).where("fault IS NOT NULL")
+    run_together(spark, [partial(log.restore, reframed, batch), partial(quarantine.append, undecodable, batch)])
+    return log, quarantine
 
 
 def republish(
@@ -84,7 +99,7 @@ def republish(
     messages, refused = [], []
     for topic, rows in tables.items():
         record = registry.base_schema(topic).columns
-        fits = reduce(lambda a, b: a & b, (fits_int(name) for name in record if record[name] == "int"), F.lit(True))
+        fits = reduce(and_, (fits_int(name) for name in record if record[name] == "int"), F.lit(True))
         texts = {text: clock_text(name) for text, name in TIME_COLUMNS.items() if text in record}
         records = rows.where(fits).withColumns({**texts, "msg_ts": F.col("event_ts")})
         messages.append(encode(records, registry, topic, keep=["msg_ts"]))

@@ -8,12 +8,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from orderflow.model import EVENTS_TOPIC, TOTALS_TOPIC
+from orderflow.model import EVENTS_TOPIC, RECORD_TOPICS, TOTALS_TOPIC
 from orderflow.operators.avro_arrays import ARROW_TYPES, read_fields, write_records
 from orderflow.operators.codec import decode, encode
-from orderflow.sources.registry import ORDER_EVENT, RecordSchema
+from orderflow.sources.datasets import read_registry
+from orderflow.sources.registry import ORDER_EVENT, RecordSchema, SchemaRegistry
 from tests import wire
-from tests.support import frame, listed
+from tests.support import data_dir, frame, listed
 
 VALUES = {
     "string": st.text(max_size=200),
@@ -103,6 +104,13 @@ def test_each_message_gets_the_first_fault_that_applies(spark, registry):
     assert listed(decoded, "n", "fault", "amount") == expected
 
 
+@pytest.mark.parametrize("topic", RECORD_TOPICS)
+def test_the_standard_schemas_are_the_registered_base_schemas(spark, topic):
+    registered = read_registry(spark, data_dir("sf0.001")).base_schema(topic)
+    standard = SchemaRegistry.standard().base_schema(topic)
+    assert (standard.name, list(standard.fields.items())) == (registered.name, list(registered.fields.items()))
+
+
 def test_a_topic_without_a_schema_is_an_error(spark, registry):
     with pytest.raises(KeyError, match="stock-levels"):
         decode(frame(spark, "topic_messages", []), registry, ["stock-levels"])

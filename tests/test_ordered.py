@@ -67,6 +67,13 @@ def test_ties_do_not_see_later_rows_and_the_lower_edge_is_outside(spark):
     assert listed(summed, "seq", "window_sum") == [(0, 100), (1, 300), (2, 700), (3, 1200)]
 
 
+def test_windows_at_both_ends_of_the_calendar(spark, either_way):
+    times = [datetime.min] * 20 + [datetime(1582, 10, 10)] * 20 + [datetime.max] * 20
+    rows = frame(spark, COLUMNS, [(seq, "a", at, 1) for seq, at in enumerate(times)])
+    summed = with_trailing_sum(rows, ["key"], ORDER, MINUTE, "value")
+    assert listed(summed, "seq", "window_sum") == [(seq, seq % 20 + 1) for seq in range(60)]
+
+
 def test_a_window_needs_a_width(spark):
     with pytest.raises(ValueError):
         with_trailing_sum(frame(spark, COLUMNS, []), ["key"], ORDER, timedelta(0), "value")

@@ -3,7 +3,7 @@
 import json
 
 from orderflow.operators.validation import check_documents
-from orderflow.sources.registry import ORDER_EVENT, RecordSchema
+from orderflow.sources.registry import RecordSchema
 from orderflow.streaming.ingest import EventFileIngest, landing_lines
 from tests import wire
 from tests.support import frame, listed
@@ -32,10 +32,6 @@ def test_violations_follow_from_the_schema(spark):
     assert dict(listed(checked, "text", "violations")) == cases
 
 
-def test_the_declared_event_schema_is_the_registered_one(registry):
-    assert registry.base_schema("orders-events") == ORDER_EVENT
-
-
 def test_ingest_accounts_for_every_line_and_reads_each_file_once(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()

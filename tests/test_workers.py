@@ -9,11 +9,13 @@ from orderflow.cli import main
 from orderflow.functions.frames import error_text
 from orderflow.model import EVENTS_TOPIC, TOTALS_TOPIC, TRANSFORMED_TOPIC, WINDOWS_TOPIC
 from orderflow.operators.retry import with_attempts
+from orderflow.operators.slicing import SLICES_SETTING
 from orderflow.orders.state import ORDERS
 from orderflow.plans import workers, workers_sql
+from orderflow.session import session_settings
 from orderflow.sources.datasets import read_dataset
 from orderflow.sources.message_log import MessageLog
-from orderflow.streaming.consumers import CLASSIFIED, POSITIONS, GroupReader
+from orderflow.streaming.consumers import CLASSIFIED, POSITIONS, ClassifyingConsumer, GroupReader
 from orderflow.streaming.flow import OrderFlow
 from orderflow.streaming.loader import WarehouseLoader
 from orderflow.streaming.processor import OrderStreamProcessor
@@ -84,6 +86,21 @@ def test_the_flow_goes_on_across_restarts_and_a_rerun_adds_nothing(spark, regist
     ]
 
 
+def test_a_backlog_gives_the_same_warehouse_in_several_stretches(spark, awkward_dir):
+    with session_settings(spark, {SLICES_SETTING: "2"}):
+        customer_days = workers.order_flow_end_to_end(spark, awkward_dir)
+    assert_same_rows(customer_days, run_sql(awkward_dir, workers_sql.ORDER_FLOW_END_TO_END))
+
+
+def test_a_group_may_have_any_name_and_counts_what_it_skips(spark, registry, tmp_path):
+    sound = wire.framed(wire.EVENT, wire.order_event("OrderShipped"))
+    consumer = ClassifyingConsumer(spark, str(tmp_path), registry, "../счета [new] 100%")
+    Replay(messages_of(spark, (EVENTS_TOPIC, 0, sound), (EVENTS_TOPIC, 0, None)), "msg_ts").through(consumer)
+    assert listed(consumer.output.read(), "group_id", "outcome") == [(consumer.group, "created")]
+    assert consumer.output.counters()["skipped"] == 1
+    assert consumer.has_run()
+
+
 def test_the_processor_counts_what_it_leaves_out_and_releases_old_entries(spark, registry, tmp_path):
     paid = [
         (EVENTS_TOPIC, second, wire.framed(wire.EVENT, wire.order_event(amount=amount)))
@@ -175,12 +192,11 @@ def test_dead_letters_are_replayed_once_and_without_their_error(spark, registry,
 
 def test_migrating_again_changes_no_byte(spark, registry, awkward_dir, tmp_path):
     messages = read_dataset(spark, awkward_dir, "topic_messages").where(F.col("topic") == EVENTS_TOPIC)
-    once, twice = (MessageLog(spark, str(tmp_path / name)) for name in ("once", "twice"))
-    quarantine = rewrite.UNDECODABLE.under(spark, str(tmp_path))
-    rewrite.migrate_schemas(messages, registry, once, quarantine)
-    rewrite.migrate_schemas(once.read(), registry, twice, quarantine)
+    once, quarantine = rewrite.migrate_schemas(messages, registry, str(tmp_path / "once"))
+    twice, _ = rewrite.migrate_schemas(once.read(), registry, str(tmp_path / "twice"))
 
-    assert_same_rows(twice.read(), once.read())
+    assert_same_rows(twice.read().select(messages.columns), once.read().select(messages.columns))
+    assert twice.read().where("changed").isEmpty()
     unchanged = messages.drop("msg_value")
     copied, refused = (rows.select(unchanged.columns) for rows in (once.read(), quarantine.read()))
     assert_same_rows(copied.union(refused), unchanged)
@@ -201,17 +217,17 @@ def test_the_command_line_runs_the_whole_flow(spark, awkward_dir, tmp_path, caps
     frame(spark, "order_actions", ACTIONS).write.parquet(f"{tmp_path}/actions")
 
     def orderflow(line: str) -> str:
-        line = line.replace("@", f"{tmp_path}/").replace("SCHEMAS", f"--schemas {awkward_dir}/schema_versions.parquet")
-        main(line.split())
+        main(line.replace("@", f"{tmp_path}/").split())
         return capsys.readouterr().out
 
-    assert "delivered=7, rejected=1" in orderflow("produce --actions @actions SCHEMAS --sink @outbox --state @producer")
+    assert "delivered=7, rejected=1" in orderflow("produce --actions @actions --sink @outbox --state @producer")
     orderflow("relay --source @outbox --sink @events --state @relay --topics orders-events")
-    orderflow("consume --source @events SCHEMAS --state @consumers --group billing")
+    schemas = f"{awkward_dir}/schema_versions.parquet"
+    orderflow(f"consume --source @events --schemas {schemas} --state @consumers --group billing")
     handler = f"{__name__}:refuse_cancellations"
-    orderflow(f"handle --source @events SCHEMAS --state @careful --dead-letters @dead --pause 0 --handler {handler}")
-    orderflow("process --source @events SCHEMAS --state @processor --sink @processed")
-    orderflow("load --source @processed SCHEMAS --state @loader --warehouse @warehouse --dead-letters @dead")
+    orderflow(f"handle --source @events --state @careful --dead-letters @dead --pause 0 --handler {handler}")
+    orderflow("process --source @events --state @processor --sink @processed")
+    orderflow("load --source @processed --state @loader --warehouse @warehouse --dead-letters @dead")
     retired = orderflow("upkeep --warehouse @warehouse --as-of 2024-05-01")
     assert "orders_raw/version=000000001/event_month=202401" in retired
 
