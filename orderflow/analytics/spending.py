@@ -13,8 +13,7 @@ from orderflow.functions.times import interval_sql, window_label
 from orderflow.model import CURRENCY, TRAILING_WIDTH
 from orderflow.operators.joins import as_of_join
 from orderflow.operators.merges import combine_per_key
-from orderflow.operators.ordered import latest, previous, running_sum, scan_in_order
-from orderflow.operators.skew import stage_if_large
+from orderflow.operators.ordered import Ordering, latest, previous, running_sum, scan_in_order
 from orderflow.operators.windows import with_trailing_counts, with_trailing_sum
 from orderflow.orders.archive import payments, timed
 from orderflow.warehouse.tables import CUSTOMER_TOTALS
@@ -64,9 +63,9 @@ def current_totals(reported: DataFrame) -> DataFrame:
 def repair_resets(reported: DataFrame) -> DataFrame:
     """Mark where a reported total fell, as after a loss of state, and add back what was lost there."""
     history = CUSTOMER_TOTALS.merged(reported).select("customer_id", "event_ts", money("total_amount").alias("value"))
-    steps = scan_in_order(stage_if_large(history), _CUSTOMER, ["event_ts"], prior=previous("value"))
-    lost = running_sum("IF(value < prior, prior, 0)")
-    repaired = scan_in_order(stage_if_large(steps), _CUSTOMER, ["event_ts"], lost=lost)
+    per_customer = Ordering(reported, _CUSTOMER, ["event_ts"])
+    steps = per_customer.scan_derived(history, prior=previous("value"))
+    repaired = per_customer.scan_derived(steps, lost=running_sum("IF(value < prior, prior, 0)"))
     return repaired.selectExpr(
         "customer_id",
         "event_ts",
@@ -86,15 +85,16 @@ def totals_at_creation(raw: DataFrame, reported: DataFrame) -> DataFrame:
 def burst_episodes(windows: DataFrame, threshold: int = 5000, width: timedelta = TRAILING_WIDTH) -> DataFrame:
     """Each customer's unbroken runs of trailing sums above ``threshold``, each within ``width`` of the last."""
     of_width = windows.where(F.col("window_name") == window_label(width))
-    readings = stage_if_large(combine_per_key(of_width, ["customer_id", "event_ts"], window_count="max"))
+    readings = combine_per_key(of_width, ["customer_id", "event_ts"], window_count="max")
+    per_customer = Ordering(of_width, _CUSTOMER, ["event_ts"])
     goes_on = f"prior.window_count > {threshold} AND event_ts < prior.event_ts + {interval_sql(width)}"
     high = (
-        scan_in_order(readings, _CUSTOMER, ["event_ts"], prior=previous("struct(event_ts, window_count)"))
+        per_customer.scan_derived(readings, prior=previous("struct(event_ts, window_count)"))
         .where(f"window_count > {threshold}")
         .selectExpr("customer_id", "event_ts", "window_count", f"IF({goes_on}, NULL, event_ts) AS start")
     )
     return (
-        scan_in_order(stage_if_large(high), _CUSTOMER, ["event_ts"], started_at=latest("start"))
+        per_customer.scan_derived(high, started_at=latest("start"))
         .groupBy("customer_id", "started_at")
         .agg(
             F.expr("max(event_ts) AS ended_at"),

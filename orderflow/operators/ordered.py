@@ -15,13 +15,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from orderflow.operators.skew import JSON_OPTIONS, HotKeys, find_hot_keys, position
+from orderflow.functions.expressions import computed_once
+from orderflow.operators.skew import JSON_OPTIONS, find_hot_keys, position
+from orderflow.session import materialize
 
 _SO_FAR = "OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
 _BEFORE = "OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 _ALL = "OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-_LAST = "max_by({value}, {position}) FILTER (WHERE ({value}) IS NOT NULL)"
-_FIRST = "min_by({value}, {position}) FILTER (WHERE ({value}) IS NOT NULL)"
+_LAST = "max_by({value}, {place}) FILTER (WHERE ({value}) IS NOT NULL)"
+_FIRST = "min_by({value}, {place}) FILTER (WHERE ({value}) IS NOT NULL)"
+
+_STEPS_IN_A_ROW = 5
 
 
 @dataclass(frozen=True)
@@ -75,68 +79,72 @@ def scan_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **
     in ``order`` share a segment, so it should tell nearly all rows of a key apart. Large inputs are
     read up to three times: pass costly ones through :func:`~orderflow.operators.skew.stage_if_large`.
     """
-    hot = find_hot_keys(rows, keys, order)
-    if not hot:
-        return _within(rows, keys, order, measures)
-
-    segmented = _with_segment(rows, hot, order)
-    summaries = (
-        segmented.where(hot.holds_row())
-        .groupBy(*keys, "_segment")
-        .agg(
-            *(
-                F.expr(measure.summary.format(value=measure.value, position=f"struct({', '.join(order)})")).alias(name)
-                for name, measure in measures.items()
-            )
+    return Ordering(rows, keys, order).scan(rows, **measures)
+
+
+class Ordering:
+    """Where the hot keys of ``source`` are cut. One sample serves it and any tables derived from it."""
+
+    def __init__(self, source: DataFrame, keys: Sequence[str], order: Sequence[str]):
+        self.keys, self.order = keys, order
+        self._hot = find_hot_keys(source, keys, order)
+
+    def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
+        """Add the measures to rows that are cheap to read twice."""
+        if not self._hot:
+            return self._within(rows, self.keys, measures)
+        segmented, part = self._with_segment(rows), [*self.keys, "_segment"]
+        combined = (f"{own.combine.format(within=name, across=f'_{name}')} AS {name}" for name, own in measures.items())
+        # There is one carried row per sampled position and hot key, so the broadcast does not grow with the data.
+        return (
+            self._within(segmented, part, measures)
+            .withColumn("_part", F.struct(*part))
+            .join(F.broadcast(self._carried(segmented, measures)), "_part", "left")
+            .selectExpr(*rows.columns, *combined)
         )
-    )
-    window = _window(keys, ["_segment"])
-    carried = summaries.selectExpr(
-        f"struct({', '.join([*keys, '_segment'])}) AS _part",
-        *(f"{measure.across.format(value=name, window=window)} AS _{name}" for name, measure in measures.items()),
-    )
-    # There is one summary per sampled position and hot key, so the broadcast does not grow with the data.
-    return (
-        _within(segmented, [*keys, "_segment"], order, measures)
-        .withColumn("_part", F.struct(*keys, "_segment"))
-        .join(F.broadcast(carried), "_part", "left")
-        .selectExpr(
-            *rows.columns,
-            *(
-                f"{measure.combine.format(within=name, across=f'_{name}')} AS {name}"
-                for name, measure in measures.items()
-            ),
+
+    def scan_derived(self, rows: DataFrame, **measures: Measure) -> DataFrame:
+        """Add the measures to the result of an aggregation or of an earlier scan.
+
+        That result is stored first only if there are hot keys. Otherwise scans in a row share a shuffle.
+        """
+        return self.scan(materialize(rows) if self._hot else rows, **measures)
+
+    def _within(self, rows: DataFrame, keys: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
+        window = _window(keys, self.order)
+        columns = (f"{own.within.format(value=own.value, window=window)} AS {name}" for name, own in measures.items())
+        return rows.selectExpr("*", *columns)
+
+    def _carried(self, segmented: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+        """For each segment of a hot key, what each measure takes from the key's other segments."""
+        part, place = [*self.keys, "_segment"], f"struct({', '.join(self.order)})"
+        summaries = (f"{own.summary.format(value=own.value, place=place)} AS {name}" for name, own in measures.items())
+        window = _window(self.keys, ["_segment"])
+        across = (f"{own.across.format(value=name, window=window)} AS _{name}" for name, own in measures.items())
+        return (
+            segmented.where(self._hot.holds_row())
+            .groupBy(*part)
+            .agg(*map(F.expr, summaries))
+            .selectExpr(f"struct({', '.join(part)}) AS _part", *across)
         )
-    )
+
+    def _with_segment(self, rows: DataFrame) -> DataFrame:
+        """Give each row of a hot key the number of sampled positions at or before it, and other rows 0.
+
+        This is a binary search with one projection per step, which keeps it inside generated code.
+        """
+        cuts, own = self._hot.positions, F.when(self._hot.holds_row(), position(self.keys, self.order))
+        cuts_type = ArrayType(rows.select(own).schema[0].dataType).toNullable()
+        rows = rows.withColumns({"_position": own.cast(cuts_type.elementType), "_segment": F.lit(0)})
+        for power in reversed(range(len(cuts).bit_length())):
+            midpoints = ",".join(cuts[2**power - 1 :: 2 ** (power + 1)])
+            cut = F.get(F.from_json(F.lit(f"[{midpoints}]"), cuts_type, JSON_OPTIONS), "_segment")
+            step = F.shiftleft("_segment", 1).bitwiseOR(F.when(cut <= F.col("_position"), 1).otherwise(0))
+            # The optimizer traces a join key back through projections, and each step would double its work.
+            rows = rows.withColumn("_segment", step if power % _STEPS_IN_A_ROW else computed_once(step))
+        return rows.drop("_position")
 
 
 def _window(keys: Sequence[str], order: Sequence[str]) -> str:
     partition = f"PARTITION BY {', '.join(keys)} " if keys else ""
     return f"{partition}ORDER BY {', '.join(order)}"
-
-
-def _within(rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
-    window = _window(keys, order)
-    return rows.selectExpr(
-        "*",
-        *(
-            f"{measure.within.format(value=measure.value, window=window)} AS {name}"
-            for name, measure in measures.items()
-        ),
-    )
-
-
-def _with_segment(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
-    """Give each row of a hot key the number of sampled positions at or before it, and other rows 0.
-
-    This is a binary search with one projection per step, which keeps it inside generated code.
-    """
-    own = F.when(hot.holds_row(), position(hot.keys, order))
-    cuts_type = ArrayType(rows.select(own).schema[0].dataType).toNullable()
-    rows = rows.withColumns({"_position": own.cast(cuts_type.elementType), "_segment": F.lit(0)})
-    for power in reversed(range(len(hot.positions).bit_length())):
-        midpoints = hot.positions[2**power - 1 :: 2 ** (power + 1)]
-        cut = F.get(F.from_json(F.lit(f"[{','.join(midpoints)}]"), cuts_type, JSON_OPTIONS), "_segment")
-        passed = F.when(cut <= F.col("_position"), 1).otherwise(0)
-        rows = rows.withColumn("_segment", F.shiftleft("_segment", 1).bitwiseOR(passed))
-    return rows.drop("_position")

@@ -1,7 +1,7 @@
 """Finding hot keys, and joining on them without sending all their rows to one task.
 
-Hot keys are found from a sample whose size is fixed by the number of shuffle partitions. The sample
-only steers where rows are processed: whatever it holds, the results are the same.
+Hot keys are found from a sample whose size does not grow with the data. The sample only steers where
+rows are processed: whatever it holds, the results are the same.
 """
 
 from __future__ import annotations
@@ -27,6 +27,9 @@ SAMPLE_RATE = 0.0005
 SAMPLES_PER_PARTITION = 16
 SAMPLES_OF_HOT_KEY = 4
 
+# The hot keys' part of the sample travels with every task. This many rows keep thousands of cores busy.
+MOST_SAMPLES = 2**15 - 1
+
 BROADCAST_BYTES = 32 * 1024 * 1024
 
 # Spark reports an input of unknown size as having exabytes.
@@ -85,11 +88,11 @@ def stage_if_large(rows: DataFrame) -> DataFrame:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> HotKeys:
-    """Sample at most ``SAMPLES_PER_PARTITION`` rows per shuffle partition and see which keys recur."""
+    """Draw one random row for each of a bounded number of slots, and see which keys recur."""
     if is_small(rows):
         return HotKeys(keys)
     rate = float(rows.sparkSession.conf.get(SAMPLE_RATE_SETTING, str(SAMPLE_RATE)))
-    slots = SAMPLES_PER_PARTITION * shuffle_partitions(rows)
+    slots = min(SAMPLES_PER_PARTITION * shuffle_partitions(rows), MOST_SAMPLES)
     sample = (
         rows.sample(rate, seed=1)
         .select(position(keys, order).alias("position"), F.rand(2).alias("draw"), F.rand(3).alias("slot"))

@@ -14,7 +14,7 @@ from orderflow.functions.money import money
 from orderflow.functions.times import epoch_micros
 from orderflow.model import CREATED
 from orderflow.operators.calendar import fill_days
-from orderflow.operators.ordered import previous, running_sum, scan_in_order, total
+from orderflow.operators.ordered import Ordering, previous, running_sum, scan_in_order, total
 from orderflow.operators.skew import salted_join, stage_if_large
 from orderflow.session import materialize
 
@@ -111,7 +111,7 @@ def closing_curve(raw: DataFrame) -> DataFrame:
     """
     observed_until = raw.agg(F.max(epoch_micros("event_ts"))).first()[0]
     micros = F.coalesce("close_micros", F.lit(observed_until) - epoch_micros("created_at"))
-    durations = (
+    durations = materialize(
         _orders(raw)
         .withColumn("micros", micros)
         .groupBy(F.expr(f"(micros + {_MICROS_PER_MINUTE - 1}) DIV {_MICROS_PER_MINUTE} AS duration_minutes"))
@@ -121,21 +121,21 @@ def closing_curve(raw: DataFrame) -> DataFrame:
             F.expr("count_if(outcome = 'cancelled') AS cancelled"),
         )
     )
-    order = ["duration_minutes"]
+    by_duration = Ordering(durations, [], ["duration_minutes"])
     risks = (
-        scan_in_order(materialize(durations), [], order, so_far=running_sum("orders"), overall=total("orders"))
+        by_duration.scan(durations, so_far=running_sum("orders"), overall=total("orders"))
         .where("paid + cancelled > 0")
-        .selectExpr(*order, "overall - so_far + orders AS at_risk", "paid", "cancelled")
+        .selectExpr("duration_minutes", "overall - so_far + orders AS at_risk", "paid", "cancelled")
         .withColumn("log_stay", F.expr("log1p(-(paid + cancelled) / at_risk)"))
     )
     # Only in the last row can every order at risk close, which leaves that row's logarithm null.
-    survival = scan_in_order(risks, [], order, log_open=running_sum("coalesce(log_stay, 0)")).selectExpr(
+    survival = by_duration.scan_derived(risks, log_open=running_sum("coalesce(log_stay, 0)")).selectExpr(
         "*",
         "IF(log_stay IS NULL, 0, exp(log_open)) AS open_share",
         "exp(log_open - coalesce(log_stay, 0)) * paid / at_risk AS paid_step",
     )
-    return scan_in_order(survival, [], order, paid_share=running_sum("paid_step")).selectExpr(
-        *order, "at_risk", "paid", "cancelled", "open_share", "paid_share"
+    return by_duration.scan_derived(survival, paid_share=running_sum("paid_step")).selectExpr(
+        "duration_minutes", "at_risk", "paid", "cancelled", "open_share", "paid_share"
     )
 
 
@@ -145,7 +145,6 @@ def invalid_transitions(raw: DataFrame) -> DataFrame:
     events = (
         raw.where(f"{IS_KNOWN_TYPE} AND order_id != '' AND event_id != ''")
         .selectExpr(*identity)
-        .distinct()
         .withColumn("step", F.expr(f"CASE WHEN {IS_CREATION} THEN 0 WHEN {IS_PAYMENT} THEN 1 ELSE 2 END"))
     )
     finding = f"""CASE WHEN prior IS NULL THEN IF({IS_CREATION}, NULL, 'no_creation')
@@ -154,12 +153,8 @@ def invalid_transitions(raw: DataFrame) -> DataFrame:
                        WHEN event_type = prior.event_type THEN 'repeated'
                        WHEN prior.event_type != '{CREATED}' THEN 'already_closed' END"""
     return (
-        scan_in_order(
-            stage_if_large(events),
-            ["order_id"],
-            ["event_ts", "step", "event_id", "customer_id"],
-            prior=previous("struct(event_type, customer_id)"),
-        )
+        Ordering(events, ["order_id"], ["event_ts", "step", "event_id", "customer_id"])
+        .scan_derived(events.distinct(), prior=previous("struct(event_type, customer_id)"))
         .selectExpr(*identity, "prior.event_type AS previous_type", f"{finding} AS finding")
         .where("finding IS NOT NULL")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orderflow.functions.times import timestamp_sql
 from orderflow.model import CHANGES_TOPIC
 from orderflow.operators.merges import latest_per_key
-from orderflow.operators.ordered import following, previous, running_sum, scan_in_order
+from orderflow.operators.ordered import Ordering, following, previous, running_sum, scan_in_order
 from orderflow.operators.skew import salted_join, stage_if_large
 from orderflow.orders.actions import to_events
 from orderflow.orders.archive import timed
@@ -33,7 +33,6 @@ STATUS_HISTORY = TableSpec(
     "order_status_history",
     """order_id string, version_no bigint, customer_id string, status string, valid_from timestamp_ntz,
     valid_to timestamp_ntz, is_current boolean""",
-    sort_by=("order_id", "version_no"),
 )
 
 CHANGE_RECORD = """action_id bigint, order_id string, change_kind string, old_customer_id string, old_status string,
@@ -133,7 +132,6 @@ def state_as_of(events: DataFrame, as_of: datetime) -> DataFrame:
 
 def status_history(events: DataFrame) -> DataFrame:
     """Each order's versions of customer and status, with intervals that neither overlap nor leave gaps."""
-    order = ["valid_from", "seq"]
     used = (
         timed(events)
         .where("order_id != '' AND event_ts IS NOT NULL")
@@ -144,14 +142,9 @@ def status_history(events: DataFrame) -> DataFrame:
             "struct(coalesce(customer_id, '') AS customer_id, coalesce(status, '') AS status) AS state",
         )
     )
-    starts = scan_in_order(used, ["order_id"], order, old=previous("state")).where("old IS DISTINCT FROM state")
-    versions = scan_in_order(
-        stage_if_large(starts.drop("old")),
-        ["order_id"],
-        order,
-        version_no=running_sum("1"),
-        valid_to=following("valid_from"),
-    )
+    per_order = Ordering(used, ["order_id"], ["valid_from", "seq"])
+    starts = per_order.scan(used, old=previous("state")).where("old IS DISTINCT FROM state").drop("old")
+    versions = per_order.scan_derived(starts, version_no=running_sum("1"), valid_to=following("valid_from"))
     return versions.selectExpr(
         "order_id", "version_no", "state.*", "valid_from", "valid_to", "valid_to IS NULL AS is_current"
     )

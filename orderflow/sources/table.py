@@ -13,6 +13,7 @@ import json
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Mapping
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from datetime import datetime, timedelta
 from typing import NamedTuple
@@ -81,7 +82,7 @@ class TableSpec:
 
 @dataclass(frozen=True)
 class Commit:
-    """What a table consists of at one version."""
+    """A table at one version: its live folders, each writer's last batch, and the numbers kept with it."""
 
     version: int = 0
     folders: list[str] = field(default_factory=list)
@@ -111,6 +112,7 @@ class Table:
         self._schema = StructType.fromDDL(spec.columns)
         self._types = {column.name: column.dataType.simpleString() for column in self._schema}
         self._commit: Commit | None = None
+        self._own_version: int | None = None
         self._own_folders: set[str] = set()
 
     @property
@@ -144,7 +146,10 @@ class Table:
         return sorted({_partition_of(folder) for folder in self.current().folders})
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        """The rows as they are now, of all partitions or only of the given ones."""
+        """The rows as they are now, of all partitions or only of the given ones.
+
+        Unless the table merges, its partition column comes along, and a filter on that skips folders.
+        """
         return self._read_folders(self._live_folders(partitions))
 
     def read_between(self, clock: str, start: datetime, end: datetime) -> DataFrame:
@@ -154,9 +159,9 @@ class Table:
         return self.read(months).where(f"{clock} >= {timestamp_sql(start)} AND {clock} < {timestamp_sql(end)}")
 
     def read_last_write(self) -> DataFrame:
-        """Only the rows that the latest version added."""
-        commit = self.current()
-        return self._read_folders([name for name in commit.folders if name.startswith(_version_folder(commit.version))])
+        """Only the rows that this object wrote last or, after a restart, that the latest version added."""
+        version = _version_folder(self._own_version or self.current().version)
+        return self._read_folders([name for name in self.current().folders if name.startswith(version)])
 
     def read_stream(self) -> DataFrame:
         """Every write as it becomes visible. Meant for tables that are only appended to."""
@@ -176,7 +181,8 @@ class Table:
             return
         self.commit(self.stage(rows), batch=batch, counts=counts)
         if self.spec.merge:
-            self.compact(FOLDERS_BEFORE_COMPACTION)
+            with suppress(WriteConflict):
+                self.compact(FOLDERS_BEFORE_COMPACTION)
 
     def replace(
         self,
@@ -279,7 +285,7 @@ class Table:
             )
             self._folder.write_text(f"{staged}/{_COMMIT_FILE}", json.dumps(asdict(after)))
             if self._folder.rename(staged, version):
-                self._commit = after
+                self._commit, self._own_version = after, after.version
                 self._own_folders = self._own_folders.difference([staged]).union(added)
                 return
 

@@ -1,11 +1,13 @@
 """A hot key's rows really are spread over the tasks, and plans have the shape they need at scale."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
-from orderflow.operators import skew
+from orderflow.operators import ordered, skew
 from orderflow.operators.merges import top_per_key
-from orderflow.operators.ordered import running_sum, scan_in_order
+from orderflow.operators.ordered import Ordering, running_sum, scan_in_order
 from orderflow.plans import events, reports, topics, topics_sql, warehouse
 from orderflow.session import session_settings
 from tests.support import assert_same_rows, data_dir, listed, physical_plan, run_sql
@@ -58,8 +60,19 @@ def test_the_sample_does_not_grow_with_the_data(skewed, cluster_like, spark):
     assert len(hot.positions) <= skew.SAMPLES_PER_PARTITION * PARTITIONS
 
 
-def test_without_hot_keys_a_scan_is_one_shuffle_and_no_join(skewed, cluster_like):
-    plan = physical_plan(scan_in_order(skewed.where("key >= 0"), ["key"], ["id"], number=running_sum("1")))
+def test_the_largest_sample_gives_a_search_that_the_optimizer_cannot_unfold(skewed, monkeypatch):
+    positions = [json.dumps({"_key": 0, "id": number}) for number in range(skew.MOST_SAMPLES)]
+    monkeypatch.setattr(ordered, "find_hot_keys", lambda *_: skew.HotKeys([], [0], positions))
+    numbered = scan_in_order(skewed.where("id < 100"), [], ["id"], number=running_sum("1"))
+    assert listed(numbered, "id", "number") == [(number, number + 1) for number in range(100)]
+    assert physical_plan(numbered).count(") Generate") >= 3
+
+
+def test_without_hot_keys_scans_in_a_row_are_one_shuffle_and_no_join(skewed, cluster_like):
+    even = skewed.where("key >= 0")
+    ordering = Ordering(even, ["key"], ["id"])
+    numbered = ordering.scan(even, number=running_sum("1"))
+    plan = physical_plan(ordering.scan_derived(numbered, so_far=running_sum("number")))
     assert plan.count(") Exchange") == 1
     assert "Join" not in plan
 
