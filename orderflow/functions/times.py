@@ -85,9 +85,14 @@ def micros_in(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def duration_text(span: timedelta) -> str:
+    """A span in the form that Spark's windows and watermarks take."""
+    return f"{micros_in(span)} microseconds"
+
+
 def interval_sql(span: timedelta) -> str:
     """A span as a SQL literal."""
-    return f"INTERVAL {micros_in(span)} MICROSECONDS"
+    return f"INTERVAL {duration_text(span)}"
 
 
 def timestamp_sql(moment: datetime) -> str:

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.functions.times import interval_sql, micros_in
+from orderflow.functions.times import duration_text, interval_sql, micros_in, timestamp_sql
 from orderflow.sources.datasets import SCHEMAS
 from orderflow.sources.table import Batch, TableSpec
-from orderflow.streaming.job import StreamJob, with_arrival_watermark
+from orderflow.streaming.job import ARRIVAL_JITTER, StreamJob, with_arrival_watermark
 
 CLEAN_EVENTS = TableSpec("clean_events", SCHEMAS["order_events"])
 
@@ -22,10 +22,12 @@ class Deduplicator(StreamJob):
     time is cut into periods of one horizon: only an id's first row in a period can pass, and it does
     if the id's last row of the period before is old enough. A sliding window over two periods holds
     both facts, is reduced before the shuffle however hot an id is, and is released by the watermark.
+
+    A row that reaches the job behind the watermark can no longer be checked. It is passed on, not lost.
     """
 
     output_mode = "update"
-    tallies = {"received": "count(seq)"}
+    tallies = {"received": "count(seq)", "clock": "max(received_at)"}
 
     def __init__(self, spark: SparkSession, folder: str, horizon: timedelta = timedelta(hours=24)):
         super().__init__(spark, folder)
@@ -33,12 +35,12 @@ class Deduplicator(StreamJob):
         self.output = self.table(CLEAN_EVENTS)
 
     def plan(self, source: DataFrame) -> DataFrame:
-        period, horizon = micros_in(self.horizon), interval_sql(self.horizon)
-        in_later_period = f"unix_micros(arrived) >= unix_micros(window.start) + {period}"
+        horizon = interval_sql(self.horizon)
+        in_later_period = f"unix_micros(arrived) >= unix_micros(window.start) + {micros_in(self.horizon)}"
         passing = (
             with_arrival_watermark(source.select("event_id", "received_at", "seq"))
             .where("event_id != ''")
-            .withColumn("window", F.window("arrived", f"{2 * period} microseconds", f"{period} microseconds"))
+            .withColumn("window", F.window("arrived", duration_text(2 * self.horizon), duration_text(self.horizon)))
             .selectExpr("event_id", "window", "received_at", "seq", f"{in_later_period} AS later")
             .groupBy("event_id", "window")
             .agg(
@@ -53,8 +55,15 @@ class Deduplicator(StreamJob):
     def write(self, rows: DataFrame, batch: Batch, tally: Row) -> None:
         if self.output.has(batch):
             return
+        # The output keeps the watermark, in microseconds since the start of the calendar.
+        watermark = datetime.min + timedelta(microseconds=self.output.current().marks.get("watermark", 0))
+        unchecked = f"coalesce(event_id, '') = '' OR received_at < {timestamp_sql(watermark)}"
         passing = rows.where("passing_seq IS NOT NULL").selectExpr("passing_seq AS seq", "true AS passes")
-        kept = rows.where("seq IS NOT NULL").join(passing, "seq", "left").where("passes OR coalesce(event_id, '') = ''")
+        kept = rows.where("seq IS NOT NULL").join(passing, "seq", "left").where(f"passes OR {unchecked}")
         staged = self.output.stage(kept)
-        dropped = tally.received - self.output.read_staged(staged).count()
-        self.output.commit(staged, batch=batch, counts={"dropped": dropped})
+        self.output.commit(
+            staged,
+            batch=batch,
+            counts={"dropped": tally.received - self.output.read_staged(staged).count()},
+            marks={"watermark": micros_in(max(watermark, tally.clock - ARRIVAL_JITTER) - datetime.min)},
+        )

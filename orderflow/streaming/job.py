@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from datetime import timedelta
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from orderflow.functions.times import as_instant
+from orderflow.functions.times import as_instant, duration_text
 from orderflow.session import cached, session_settings
 from orderflow.sources.folder import Folder
 from orderflow.sources.table import Batch, Table, TableSpec
 
 # How far the arrival clocks of a source's partitions may lag behind each other.
-ARRIVAL_JITTER = "1 minute"
+ARRIVAL_JITTER = timedelta(minutes=1)
 
 # On a mounted file system Spark's default way to rename checkpoint files starts a process for each.
 _PLAIN_RENAMES = {
@@ -33,7 +34,8 @@ _ADAPTIVE_WRITES = {
 
 def with_arrival_watermark(events: DataFrame) -> DataFrame:
     """Add ``arrived``, the arrival clock with a watermark. Senders' clocks are not fit to release state."""
-    return events.withColumn("arrived", as_instant("received_at")).withWatermark("arrived", ARRIVAL_JITTER)
+    clocked = events.withColumn("arrived", as_instant("received_at"))
+    return clocked.withWatermark("arrived", duration_text(ARRIVAL_JITTER))
 
 
 class StreamJob(ABC):
@@ -75,7 +77,7 @@ class StreamJob(ABC):
         """Store one non-empty micro-batch of :meth:`plan`."""
 
     def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch ``every`` so often, such as ``"1 second"``, or else until the input at hand is done."""
+        """Run a batch ``every`` so often, such as ``"1 minute"``, or else until the input at hand is done."""
         writer = self.plan(source).writeStream.outputMode(self.output_mode).foreachBatch(self._write_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         # In update mode a batch without input emits nothing, and the next one releases state just as well.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.events import IS_CREATION, IS_PAYMENT
 from orderflow.functions.money import money
-from orderflow.functions.times import micros_in
+from orderflow.functions.times import duration_text
 from orderflow.orders.archive import flatten
 from orderflow.sources.table import Batch, TableSpec, by_month
 from orderflow.streaming.job import StreamJob, with_arrival_watermark
@@ -45,7 +45,7 @@ class CustomerSessions(StreamJob):
             with_arrival_watermark(flatten(source).selectExpr("received_at", "customer_id", "event_type", "amount"))
             .where("customer_id != ''")
             .withColumn("value", money(f"IF({IS_PAYMENT}, amount, 0)"))
-            .groupBy("customer_id", F.session_window("arrived", f"{micros_in(self.gap)} microseconds"))
+            .groupBy("customer_id", F.session_window("arrived", duration_text(self.gap)))
             .agg(
                 F.expr("min(received_at) AS started_at"),
                 F.expr("max(received_at) AS ended_at"),

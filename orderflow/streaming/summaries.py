@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.events import IS_CANCELLATION, IS_CLOSING, IS_CREATION, IS_PAYMENT
 from orderflow.functions.money import MONEY_SUM, money
-from orderflow.functions.times import as_reading, interval_sql, micros_in, month_of, parse_time, period_start
+from orderflow.functions.times import as_reading, duration_text, interval_sql, month_of, parse_time, period_start
 from orderflow.model import UNKNOWN
 from orderflow.operators.merges import combine_per_key, top_per_key
 from orderflow.operators.skew import salted_join
@@ -175,7 +175,7 @@ class CancellationRate(StreamJob):
         self.counts = self.table(CLOSING_COUNTS)
 
     def plan(self, source: DataFrame) -> DataFrame:
-        window = F.window("arrived", f"{micros_in(self.width)} microseconds", f"{micros_in(self.step)} microseconds")
+        window = F.window("arrived", duration_text(self.width), duration_text(self.step))
         return (
             with_arrival_watermark(source.select(*self.reads))
             .where(IS_CLOSING)

@@ -5,6 +5,8 @@ from collections import Counter
 from datetime import timedelta
 from itertools import combinations
 
+import pytest
+
 from orderflow.analytics import reach
 from orderflow.plans import reports, streams
 from orderflow.plans.sql_terms import RAW_PAYMENTS, month
@@ -13,17 +15,23 @@ from tests.support import data_dir, listed, run_sql, sorted_rows
 from tests.test_streams import event, feed
 
 
-def exact(statement: str) -> list[tuple]:
-    return sorted_rows(run_sql(data_dir("sf0.1"), statement))
+@pytest.fixture(params=["typical", "awkward"])
+def folder(request, awkward_dir) -> str:
+    return awkward_dir if request.param == "awkward" else data_dir("sf0.1")
+
+
+def exact(folder: str, statement: str) -> list[tuple]:
+    return sorted_rows(run_sql(folder, statement))
 
 
 def is_near(estimate: int, true: int, scale: int) -> bool:
     return abs(estimate - true) <= max(2, 0.05 * scale)
 
 
-def test_active_customers(spark):
-    days = dict(exact("SELECT event_ts::DATE, list(customer_id) FROM orders_raw WHERE customer_id != '' GROUP BY 1"))
-    estimates = listed(reports.approx_active_customers(spark, data_dir("sf0.1")))
+def test_active_customers(spark, folder):
+    per_day = "SELECT event_ts::DATE, list(customer_id) FROM orders_raw WHERE customer_id != '' GROUP BY 1"
+    days = dict(exact(folder, per_day))
+    estimates = listed(reports.approx_active_customers(spark, folder))
     assert [row[:2] for row in estimates] == [(day, len(days[day])) for day in sorted(days)]
     for day, _, on_day, in_month in estimates:
         recent = {name for age in range(30) for name in days.get(day - timedelta(age), ())}
@@ -43,11 +51,11 @@ def test_a_days_sketch_stays_small_and_merges_across_loads(spark, tmp_path):
     assert is_near(customers, 500_000, 500_000)
 
 
-def test_returning_customers(spark):
+def test_returning_customers(spark, folder):
     payers = f"""SELECT {month("received_at")}, list(payload.customer_id) FROM order_events
         WHERE event_type = 'OrderPaid' AND payload.customer_id != '' GROUP BY 1"""
-    months = {number: set(names) for number, names in exact(payers)}
-    estimates = listed(reports.approx_returning_customers(spark, data_dir("sf0.1")))
+    months = {number: set(names) for number, names in exact(folder, payers)}
+    estimates = listed(reports.approx_returning_customers(spark, folder))
     assert [row[:2] for row in estimates] == list(combinations(sorted(months), 2))
     for first, second, either, both in estimates:
         union = len(months[first] | months[second])
@@ -56,10 +64,10 @@ def test_returning_customers(spark):
         assert 0 <= both <= either
 
 
-def test_payment_quantiles(spark):
+def test_payment_quantiles(spark, folder):
     amounts = f"SELECT {month('event_ts')}, currency, list(cash::DOUBLE ORDER BY cash) FROM raw_payments GROUP BY 1, 2"
-    groups = {(number, currency): values for number, currency, values in exact(f"WITH {RAW_PAYMENTS} {amounts}")}
-    estimates = listed(reports.approx_payment_quantiles(spark, data_dir("sf0.1")))
+    groups = {row[:2]: row[2] for row in exact(folder, f"WITH {RAW_PAYMENTS} {amounts}")}
+    estimates = listed(reports.approx_payment_quantiles(spark, folder))
     assert {row[:2] for row in estimates} == set(groups)
     for number, currency, count, least, greatest, *cuts in estimates:
         values = groups[number, currency]
@@ -68,9 +76,10 @@ def test_payment_quantiles(spark):
             assert cut in values[max(math.floor((share - 0.005) * count) - 1, 0) : math.ceil((share + 0.005) * count)]
 
 
-def test_heavy_customers(spark):
-    true = Counter(name for (name,) in exact("SELECT coalesce(payload.customer_id, 'unknown') FROM order_events"))
-    reported = listed(streams.approx_heavy_customers(spark, data_dir("sf0.1")))
+def test_heavy_customers(spark, folder):
+    names = exact(folder, "SELECT coalesce(payload.customer_id, 'unknown') FROM order_events")
+    true = Counter(name for (name,) in names)
+    reported = listed(streams.approx_heavy_customers(spark, folder))
     assert {name for name, *_ in reported} >= {name for name in true if true[name] >= 0.01 * true.total()} != set()
     for name, estimate, events in reported:
         assert events == true.total()

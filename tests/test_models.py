@@ -11,11 +11,52 @@ from orderflow.models import cancellation, forecast, repeat_purchase
 from orderflow.models.segments import Segmentation
 from orderflow.plans import models
 from orderflow.plans.dates import FORECAST_START, MODEL_CUTOFF
+from orderflow.plans.sql_terms import RAW_PAYMENTS, money
 from orderflow.sources.datasets import read_dataset
-from tests.support import data_dir, frame, listed, run_sql
+from tests.support import assert_same_rows, data_dir, frame, listed, run_sql
 
 PROFILE = "customer_id string, payments bigint, spend double, cancel_share double"
 
+# The columns of the models' results that do not depend on the model.
+NEW_ORDERS = f"""
+WITH lives AS (
+    SELECT order_id, customer_id, min(event_ts) FILTER (event_type = 'OrderCreated') AS created_at,
+           min(event_ts) FILTER (event_type = 'OrderCancelled') AS cancelled_at
+    FROM orders_raw WHERE order_id != '' GROUP BY ALL HAVING created_at IS NOT NULL)
+SELECT order_id, customer_id, created_at, cancelled_at IS NOT NULL AS cancelled,
+       (count(*) FILTER (cancelled_at < '{MODEL_CUTOFF}') OVER own + 1)
+           / (count(*) FILTER (created_at < '{MODEL_CUTOFF}') OVER own + 5) AS baseline
+FROM lives WINDOW own AS (PARTITION BY customer_id) QUALIFY created_at >= '{MODEL_CUTOFF}'
+"""
+PAYERS = f"""
+SELECT customer_id, max(event_ts) FILTER (event_ts < '{MODEL_CUTOFF}') AS last_paid_at,
+       bool_or(event_ts >= '{MODEL_CUTOFF}' AND event_ts < '{MODEL_CUTOFF + timedelta(30)}') AS paid_again
+FROM orders_raw WHERE event_type = 'OrderPaid' AND customer_id != '' GROUP BY 1 HAVING last_paid_at IS NOT NULL
+"""
+PROFILES = f"""
+SELECT customer_id, count(*) FILTER (event_type = 'OrderPaid') AS payments,
+       coalesce(sum({money("amount")}) FILTER (event_type = 'OrderPaid'), 0)::DOUBLE AS spend,
+       avg((event_type = 'OrderCancelled')::INTEGER) AS cancel_share
+FROM orders_raw WHERE customer_id != '' GROUP BY 1
+"""
+FORECAST_DAYS = f"""
+WITH {RAW_PAYMENTS}
+SELECT forecast_day, (SELECT count(*) FROM raw_payments WHERE event_ts::DATE = forecast_day) AS actual,
+       (SELECT count(*) / 28 FROM raw_payments WHERE '{FORECAST_START}' - event_ts::DATE BETWEEN 1 AND 28) AS baseline
+FROM (SELECT DATE '{FORECAST_START}' + range::INTEGER AS forecast_day FROM range(28))
+"""
+SIGNALS = f"""
+WITH {RAW_PAYMENTS},
+paid AS (
+    SELECT *, row_number() OVER (ORDER BY event_ts, event_id, order_id, currency, cash) AS place
+    FROM (SELECT DISTINCT event_id, order_id, customer_id, event_ts, currency, cash FROM raw_payments))
+SELECT p.event_id, p.customer_id, p.cash::DOUBLE AS amount,
+       epoch(p.event_ts - max(q.event_ts) FILTER (q.place < p.place)) AS pause_seconds,
+       (sum(q.cash) FILTER (q.event_ts > p.event_ts - INTERVAL 1 MINUTE))::DOUBLE AS minute_amount
+FROM paid p JOIN paid q ON q.customer_id = p.customer_id AND q.place <= p.place
+GROUP BY p.place, p.event_id, p.customer_id, p.cash, p.event_ts
+"""
+
 
 @pytest.fixture
 def raw(spark):
@@ -36,19 +77,26 @@ def reported(folder) -> dict:
     return json.loads((folder / "quality.json").read_text())
 
 
+@pytest.mark.parametrize(
+    "job, statement, is_sound",
+    [
+        (models.cancellation_risk_model, f"SELECT * EXCLUDE (baseline) FROM ({NEW_ORDERS})", "risk BETWEEN 0 AND 1"),
+        (models.repeat_purchase_model, PAYERS, "chance BETWEEN 0 AND 1"),
+        (models.customer_segments, PROFILES, "segment BETWEEN 0 AND 3"),
+        (models.daily_payment_forecast, FORECAST_DAYS, "forecast BETWEEN 0 AND 1000"),
+        (models.payment_anomaly_scores, SIGNALS, "anomaly_score BETWEEN 0 AND 100"),
+    ],
+    ids=["cancellation", "repeat_purchase", "segments", "forecast", "anomalies"],
+)
+def test_models_keep_every_row_of_awkward_data(spark, awkward_dir, job, statement, is_sound):
+    result, expected = job(spark, awkward_dir), run_sql(awkward_dir, statement)
+    assert_same_rows(result.select(expected.schema.names), expected)
+    assert result.where(is_sound).count() == expected.num_rows > 0
+
+
 def test_cancellation_risk(raw, tmp_path):
     keys = "order_id", "customer_id"
-    truth = table_of(
-        f"""WITH lives AS (
-            SELECT order_id, customer_id, min(event_ts) FILTER (event_type = 'OrderCreated') AS created_at,
-                   min(event_ts) FILTER (event_type = 'OrderCancelled') AS cancelled_at
-            FROM orders_raw WHERE order_id != '' GROUP BY ALL HAVING created_at IS NOT NULL)
-        SELECT *, cancelled_at IS NOT NULL AS cancelled,
-               (count(*) FILTER (cancelled_at < '{MODEL_CUTOFF}') OVER own + 1)
-                   / (count(*) FILTER (created_at < '{MODEL_CUTOFF}') OVER own + 5) AS baseline
-        FROM lives WINDOW own AS (PARTITION BY customer_id) QUALIFY created_at >= '{MODEL_CUTOFF}'""",
-        *keys,
-    )
+    truth = table_of(NEW_ORDERS, *keys)
     scored = table_of(cancellation.backtest(raw, MODEL_CUTOFF, str(tmp_path)), *keys)
 
     fixed = [*keys, "created_at", "cancelled"]
@@ -63,13 +111,7 @@ def test_cancellation_risk(raw, tmp_path):
 
 
 def test_repeat_purchase(raw, tmp_path):
-    truth = table_of(
-        f"""SELECT customer_id, max(event_ts) FILTER (event_ts < '{MODEL_CUTOFF}') AS last_paid_at,
-               bool_or(event_ts >= '{MODEL_CUTOFF}' AND event_ts < '{MODEL_CUTOFF + timedelta(30)}') AS paid_again
-        FROM orders_raw WHERE event_type = 'OrderPaid' AND customer_id != ''
-        GROUP BY 1 HAVING last_paid_at IS NOT NULL""",
-        "customer_id",
-    )
+    truth = table_of(PAYERS, "customer_id")
     scored = table_of(repeat_purchase.backtest(raw, MODEL_CUTOFF, str(tmp_path)), "customer_id")
 
     assert scored[truth.columns].equals(truth)

@@ -90,6 +90,12 @@ def test_dropped_copies_extend_the_horizon_and_old_ids_are_forgotten(spark, tmp_
     assert set(listed(state_of(job), "key.event_id")) == {("later",), ("last",)}
 
 
+def test_an_event_from_behind_the_watermark_is_not_taken_for_a_copy(spark, tmp_path):
+    job = Deduplicator(spark, str(tmp_path), horizon=10 * MINUTE)
+    feed(job, [event(100)], [event(101)], [event(0, event_id="straggler")])
+    assert listed(job.output.read(), "event_id") == [("e",), ("straggler",)]
+
+
 def test_a_session_goes_on_after_exactly_the_gap_and_leaves_the_state_when_closed(spark, tmp_path):
     job = CustomerSessions(spark, str(tmp_path), gap=5 * MINUTE)
     feed(job, [event(0, "Created"), event(5)], [event(10), event(20)])
