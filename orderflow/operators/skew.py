@@ -65,8 +65,10 @@ def position(keys: Sequence[str], order: Sequence[str]) -> Column:
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
-    """Into how many partitions the session shuffles."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Into how many partitions the session shuffles, before adaptive execution merges them."""
+    conf = rows.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or conf.get("spark.sql.shuffle.partitions"))
 
 
 def input_bytes(rows: DataFrame) -> int | None:

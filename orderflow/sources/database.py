@@ -1,18 +1,21 @@
-"""Mirroring the orders table into a relational database over JDBC."""
+"""Writing to a relational database over JDBC: warehouse rows, and a mirror of the orders table."""
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.session import new_folder, runs_on_one_machine
+from orderflow.sources.table import Batch
 
 URL_SETTING = "spark.orderflow.jdbc.url"
 DEFAULT_BATCH_SIZE = 50
+DEFAULT_CONNECTIONS = 8
 
 _TEXT_COLUMNS = ("order_id", "customer_id", "status")
 
@@ -30,6 +33,21 @@ def configured_url(spark: SparkSession) -> str:
     return f"jdbc:derby:{folder.path};create=true"
 
 
+@dataclass(frozen=True)
+class DatabaseTable:
+    """A table in a database that the loader can append to in place of a stored table."""
+
+    url: str
+    name: str
+    batch_size: int = 10_000
+    connections: int = DEFAULT_CONNECTIONS
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Insert rows, creating the table if it is absent. ``batch`` is not kept, so a retry inserts again."""
+        writer = rows.write.options(batchsize=self.batch_size, numPartitions=self.connections)
+        writer.jdbc(self.url, self.name, "append")
+
+
 class OrderDatabase:
     """A table of orders in a database, reached through at most ``connections`` connections at a time.
 
@@ -44,7 +62,7 @@ class OrderDatabase:
         url: str,
         table: str = "orders",
         properties: Mapping[str, str] | None = None,
-        connections: int = 4,
+        connections: int = DEFAULT_CONNECTIONS,
         text_type: str | None = None,
     ):
         self.spark, self.url, self.table, self.connections = spark, url, table, connections

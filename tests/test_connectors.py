@@ -15,7 +15,9 @@ KAFKA_ROW = """key binary, value binary, topic string, partition int, offset big
 
 
 def session_on(master: str, settings: dict) -> SimpleNamespace:
-    return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+    folders = [None]
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    return SimpleNamespace(conf=settings, sparkContext=context)
 
 
 def test_the_database_keeps_texts_whole_and_one_row_per_order(spark):
@@ -50,6 +52,11 @@ def test_work_goes_to_the_folder_that_the_cluster_names():
     assert new_folder(session, "job") != new_folder(session, "job")
 
 
+def test_one_machine_without_the_setting_gets_one_temporary_folder():
+    session = session_on("local[2]", {})
+    assert shared_folder(session) == shared_folder(session) == session.sparkContext.getCheckpointDir()
+
+
 @pytest.mark.parametrize("needs_setting", [shared_folder, configured_url])
 def test_a_cluster_never_falls_back_on_one_machine(needs_setting):
     with pytest.raises(RuntimeError, match="set spark"):

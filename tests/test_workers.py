@@ -13,6 +13,7 @@ from orderflow.operators.slicing import SLICES_SETTING
 from orderflow.orders.state import ORDERS
 from orderflow.plans import workers, workers_sql
 from orderflow.session import session_settings
+from orderflow.sources.database import configured_url
 from orderflow.sources.datasets import read_dataset
 from orderflow.sources.message_log import MessageLog
 from orderflow.streaming.consumers import CLASSIFIED, POSITIONS, ClassifyingConsumer, GroupReader
@@ -149,6 +150,17 @@ def test_the_loader_stamps_rows_and_says_why_it_refuses_others(spark, registry,
     ]
 
 
+def test_the_loader_can_fill_a_database(spark, registry, tmp_path):
+    total = {"customerId": "клиент", "totalAmount": 1.5, "timestamp": "2025-01-01T10:00:00.123456"}
+    url, log = configured_url(spark), MessageLog(spark, str(tmp_path / "dead"))
+    replay = Replay(messages_of(spark, (TOTALS_TOPIC, 0, wire.framed(wire.TOTAL, total))), "msg_ts")
+    replay.through(WarehouseLoader(spark, str(tmp_path), registry, url, log))
+    stored = spark.read.option("preferTimestampNTZ", "true").jdbc(url, "customer_totals")
+    assert listed(stored, "customer_id", "total_amount", "event_ts") == [
+        ("клиент", 1.5, datetime(2025, 1, 1, 10, 0, 0, 123000))
+    ]
+
+
 def test_a_handler_is_called_until_it_passes_or_runs_out_of_attempts(spark):
     def handler(row, attempt):
         if attempt <= row["failures"]:
