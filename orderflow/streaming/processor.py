@@ -67,10 +67,8 @@ class OrderStreamProcessor(StreamJob):
         return self.open_windows.counters()
 
     def plan(self, source: DataFrame) -> DataFrame:
-        messages = (
-            source.withColumns({"arrival": F.struct(*self.arrival), "msg_ts": self.clock})
-            .selectExpr("topic", "msg_value", *_ORDER, *AS_ORIGIN)
-        )
+        clocked = source.withColumns({"arrival": F.struct(*self.arrival), "msg_ts": self.clock})
+        messages = clocked.selectExpr("topic", "msg_value", *_ORDER, *AS_ORIGIN)
         events = decode(messages, self.registry, [EVENTS_TOPIC]).drop("msg_value")
         # The totals decode on their own, so first leave out the frames that cannot be payments.
         candidates = source.select("topic", "msg_value").where(f"contains(msg_value, binary('{PAID}'))")
@@ -80,15 +78,38 @@ class OrderStreamProcessor(StreamJob):
     def write(self, rows: DataFrame, batch: Batch, tally: Row) -> None:
         if self.open_windows.has(batch):
             return
-        paid = (
+        ledger = self._ledger(rows)
+        with cached(self._reports(ledger)) as reports:
+            counts = {"skipped": tally.skipped, "omitted": reports.where("window_count IS NULL").count()}
+            records = {
+                TRANSFORMED_TOPIC: enrich(rows.where("event_id IS NOT NULL"), F.col("msg_ts")),
+                TOTALS_TOPIC: reports,
+                WINDOWS_TOPIC: reports.where("window_count IS NOT NULL"),
+            }
+            messages = (encode(record, self.registry, topic, keep=_PLACE) for topic, record in records.items())
+            self.sink.publish(stack_tables(messages), batch, order=_ORDER)
+        # Written last: once it holds the batch, all of the batch has been published.
+        still_open = ledger.where(f"msg_ts > {timestamp_sql(tally.clock - self.width)}")
+        self.open_windows.replace(still_open, batch=batch, counts=counts)
+        self.open_windows.release()
+
+    def _ledger(self, rows: DataFrame) -> DataFrame:
+        """The batch's payments and closing totals, and what earlier batches have left in the windows.
+
+        Only the payments have an ``arrival``. Their money counts both as ``value`` and as ``in_window``.
+        """
+        return (
             rows.where(f"{IS_PAYMENT} OR closing_total IS NOT NULL")
             .select("customer_id", *_PLACE, "closing_total", money("amount").alias("value"))
             .selectExpr("*", "value AS in_window")
             .unionByName(self.open_windows.read(), allowMissingColumns=True)
         )
-        summed = with_trailing_sum(paid, ["customer_id"], _ORDER, self.width, "in_window", **TOTAL_PARTS)
-        reports = (
-            summed.where("arrival IS NOT NULL")
+
+    def _reports(self, ledger: DataFrame) -> DataFrame:
+        """For each payment, the fields of both its records. A count too large for the wire is null."""
+        return (
+            with_trailing_sum(ledger, ["customer_id"], _ORDER, self.width, "in_window", **TOTAL_PARTS)
+            .where("arrival IS NOT NULL")
             .withColumns({"event_time": clock_text("msg_ts"), "fits": fits_int("window_sum")})
             .selectExpr(
                 *_PLACE,
@@ -100,16 +121,3 @@ class OrderStreamProcessor(StreamJob):
                 "IF(fits, bigint(window_sum), NULL) AS window_count",
             )
         )
-        with cached(reports):
-            counts = {"skipped": tally.skipped, "omitted": reports.where("window_count IS NULL").count()}
-            records = {
-                TRANSFORMED_TOPIC: enrich(rows.where("event_id IS NOT NULL"), F.col("msg_ts")),
-                TOTALS_TOPIC: reports,
-                WINDOWS_TOPIC: reports.where("window_count IS NOT NULL"),
-            }
-            messages = (encode(record, self.registry, topic, keep=_PLACE) for topic, record in records.items())
-            self.sink.publish(stack_tables(messages), batch, order=_ORDER)
-        # Written last: once it holds the batch, all of the batch has been published.
-        still_open = paid.where(f"msg_ts > {timestamp_sql(tally.clock - self.width)}")
-        self.open_windows.replace(still_open, batch=batch, counts=counts)
-        self.open_windows.release()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from orderflow.operators.slicing import slice_number
@@ -21,12 +23,14 @@ class Replay:
     each slice is moved into the stream's folder as a whole, so it becomes one parallel micro-batch.
     """
 
-    def __init__(self, rows: DataFrame, clock: str, slices: int | None = None):
-        self.spark = rows.sparkSession
-        self._schema = rows.schema
-        self._folder = Folder(self.spark, new_folder(self.spark, "replay"))
-        number = slice_number(rows, clock, slices)
-        rows.withColumn("slice", number).write.parquet(f"{self._folder.path}/waiting", partitionBy="slice")
+    def __init__(self, rows: DataFrame, clock: str, slices: int | None = None, folder: str | None = None):
+        """With a ``folder`` the slices are kept there, and a later replay in it goes on where this one stopped."""
+        self.spark, self._schema, self._is_temporary = rows.sparkSession, rows.schema, folder is None
+        self._folder = Folder(self.spark, folder or new_folder(self.spark, "replay"))
+        if not self._folder.exists("waiting"):
+            sliced, draft = rows.withColumn("slice", slice_number(rows, clock, slices)), f"draft-{uuid.uuid4().hex}"
+            sliced.write.parquet(f"{self._folder.path}/{draft}", partitionBy="slice")
+            self._folder.rename(draft, "waiting")
         self._folder.create("arrived")
         self._waiting = sorted(int(name.partition("=")[2]) for name in self._folder.names("waiting/slice=*"))
 
@@ -63,5 +67,6 @@ class Replay:
         self._discard_copy()
 
     def _discard_copy(self) -> None:
-        """The slices are this replay's own copy of the table, and as large as it."""
-        self._folder.delete("arrived")
+        """Free the slices, which are as large as the table, if this replay made a folder of its own for them."""
+        if self._is_temporary:
+            self._folder.delete("arrived")

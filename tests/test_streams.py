@@ -60,6 +60,22 @@ def test_a_replay_delivers_every_row_once_and_in_order(spark, awkward_dir, tmp_p
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")), enrich(flatten(events), F.col("received_at")))
 
 
+def test_a_replay_with_a_folder_goes_on_where_it_stopped(spark, tmp_path):
+    events = frame(spark, "order_events", [event(minute) | {"seq": minute} for minute in range(4)])
+
+    def restart() -> tuple[Replay, RunningTotals]:
+        return Replay(events, "received_at", 2, str(tmp_path / "replay")), RunningTotals(spark, str(tmp_path / "job"))
+
+    replay, job = restart()
+    replay.deliver()
+    job.run(replay.stream())
+    assert job.output.read().count() == 2
+    for _ in range(2):
+        replay, job = restart()
+        replay.through(job)
+        assert listed(job.output.read(), "total_amount") == [(1,), (2,), (3,), (4,)]
+
+
 def test_opening_totals_count_once(spark, tmp_path):
     job = RunningTotals(spark, str(tmp_path))
     for _ in range(2):
