@@ -13,7 +13,7 @@ from orderflow.model import UNKNOWN
 from orderflow.operators.clipping import sigma_clip
 from orderflow.operators.graph import connected_components
 from orderflow.operators.ordered import running_sum, scan_in_order, total
-from orderflow.operators.skew import salted_join, stage_if_large
+from orderflow.operators.skew import salted_join
 from orderflow.orders.archive import flatten, timed
 from orderflow.session import materialize
 
@@ -49,7 +49,7 @@ def rfm_scores(raw: DataFrame, as_of: date) -> DataFrame:
     A score is monotone in its measure, so it is enough to find the exact value at which each score
     begins. Those fifteen numbers are applied to the customers without a join.
     """
-    customers = stage_if_large(
+    customers = materialize(
         raw_payments(raw)
         .where("customer_id != ''")
         .select("event_id", "customer_id", "event_ts", "value")
@@ -64,7 +64,7 @@ def rfm_scores(raw: DataFrame, as_of: date) -> DataFrame:
     merits = ", ".join(f"'{name}', CAST({merit} AS decimal(30,2))" for name, merit in _MERITS.items())
     ties = customers.selectExpr(f"stack({len(_MERITS)}, {merits}) AS (name, merit)").groupBy("name", "merit").count()
     beginnings = (
-        scan_in_order(stage_if_large(ties), ["name"], ["merit"], so_far=running_sum("count"), overall=total("count"))
+        scan_in_order(materialize(ties), ["name"], ["merit"], so_far=running_sum("count"), overall=total("count"))
         .groupBy("name", F.expr(f"1 + {_BEST_SCORE} * (so_far - count) DIV overall AS score"))
         .agg(F.min("merit"))
         .collect()
@@ -81,7 +81,7 @@ def rfm_scores(raw: DataFrame, as_of: date) -> DataFrame:
 
 def linked_groups(events: DataFrame) -> DataFrame:
     """Group the customers that chains of shared order ids connect. A group is named by its least member."""
-    uses = stage_if_large(
+    uses = materialize(
         flatten(events)
         .where(f"order_id != '' AND customer_id NOT IN ('', '{UNKNOWN}')")
         .select("order_id", "customer_id")

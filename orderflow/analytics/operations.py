@@ -11,10 +11,10 @@ from orderflow.functions.events import IS_KNOWN_TYPE, IS_PAYMENT, status_of
 from orderflow.functions.money import money
 from orderflow.functions.times import epoch_millis, interval_sql
 from orderflow.operators.ordered import running_sum, scan_in_order, total
-from orderflow.operators.skew import stage_if_large
 from orderflow.operators.validation import missing_fields
 from orderflow.operators.windows import with_trailing_sum
 from orderflow.orders.archive import timed
+from orderflow.session import materialize
 from orderflow.sources.registry import ORDER_EVENT
 
 # The range in which a sound payment lies.
@@ -55,7 +55,7 @@ def load_latencies(raw: DataFrame, slow_ms: int = 60_000) -> DataFrame:
         .count()
     )
     positions = {"so_far": running_sum("count"), "overall": total("count")}
-    ranked = scan_in_order(stage_if_large(histogram), keys, ["delay"], **positions)
+    ranked = scan_in_order(materialize(histogram), keys, ["delay"], **positions)
     return ranked.groupBy(*keys).agg(
         F.expr("sum(count) AS row_count"),
         *(F.expr(f"min(IF(so_far * 100 >= overall * {p}, delay, NULL)) AS p{p}_ms") for p in LATENCY_PERCENTILES),

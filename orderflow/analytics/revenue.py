@@ -11,7 +11,7 @@ from orderflow.functions.times import month_of
 from orderflow.operators.calendar import fill_days
 from orderflow.operators.merges import top_per_key
 from orderflow.operators.ordered import running_sum, scan_in_order, total
-from orderflow.operators.skew import stage_if_large
+from orderflow.session import materialize
 from orderflow.warehouse.views import CUSTOMER_DAILY
 
 
@@ -93,7 +93,7 @@ def concentration(raw: DataFrame, core_percent: int = 80) -> DataFrame:
         .where("paid > 0")
     )
     ranked = scan_in_order(
-        stage_if_large(spenders),
+        materialize(spenders),
         ["currency"],
         ["negated", "customer_id"],
         spend_rank=running_sum("1"),

@@ -17,8 +17,9 @@ from orderflow.functions.times import epoch_micros
 from orderflow.model import TRAILING_WIDTH
 from orderflow.operators.merges import combine_per_key
 from orderflow.operators.ordered import previous, total
-from orderflow.operators.skew import fits_broadcast, lookup_join, stage_if_large
+from orderflow.operators.skew import fits_broadcast, lookup_join
 from orderflow.operators.windows import with_trailing_sum
+from orderflow.session import materialize
 from orderflow.sources.table import TableSpec
 
 _BIN_KEY = ["signal", "peers", "bin"]
@@ -53,7 +54,7 @@ def _place(signal: str) -> str:
 
 def signals(raw: DataFrame) -> DataFrame:
     """One row per payment with its signals. Rows that were loaded twice are one payment."""
-    payments = stage_if_large(raw_payments(raw).selectExpr(*_PAYMENT, "value").distinct())
+    payments = materialize(raw_payments(raw).selectExpr(*_PAYMENT, "value").distinct())
     order = ["event_ts", "event_id", "order_id", "currency", "value"]
     history = {"paid_before": previous("event_ts"), "customer_payments": total("1")}
     return (
@@ -80,7 +81,7 @@ def score(payments: DataFrame, histograms: DataFrame) -> DataFrame:
     A signal's surprise is the logarithm of how much rarer its bin is than the peers' commonest one.
     A bin that was never seen counts as rarer than any that was.
     """
-    surprises = stage_if_large(
+    surprises = materialize(
         histograms.selectExpr(
             f"struct({', '.join(_BIN_KEY)}) AS place",
             "ln(max(payments) OVER (PARTITION BY signal, peers) / payments) AS surprise",

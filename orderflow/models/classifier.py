@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.operators.ordered import running_sum, scan_in_order
-from orderflow.operators.skew import stage_if_large
+from orderflow.session import materialize
 from orderflow.sources.folder import Folder
 
 log = logging.getLogger(__name__)
@@ -45,7 +45,7 @@ def quality(scored: DataFrame, chance: str, label: str) -> dict[str, float | Non
     ties = scored.groupBy(F.col(chance).alias("chance")).agg(
         F.expr(f"double(count_if({label})) AS hits"), F.expr(f"double(count_if(NOT {label})) AS misses")
     )
-    ranked = scan_in_order(stage_if_large(ties), [], ["chance"], misses_so_far=running_sum("misses"))
+    ranked = scan_in_order(materialize(ties), [], ["chance"], misses_so_far=running_sum("misses"))
     rows = "sum(hits + misses)"
     measures = ranked.selectExpr(
         f"bigint(coalesce({rows}, 0)) AS rows",

@@ -77,7 +77,7 @@ def scan_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **
 
     ``keys`` and ``order`` name columns; with no keys the whole table is one sequence. Rows that tie
     in ``order`` share a segment, so it should tell nearly all rows of a key apart. Large inputs are
-    read up to three times: pass costly ones through :func:`~orderflow.operators.skew.stage_if_large`.
+    read up to three times: pass costly ones through :func:`~orderflow.session.materialize`.
     """
     return Ordering(rows, keys, order).scan(rows, **measures)
 

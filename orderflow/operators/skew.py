@@ -13,15 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.session import materialize
-
-# Spark reads an input below this size in one task anyway, so it is not worth a job to look for hot keys.
-SMALL_INPUT_SETTING = "spark.orderflow.skew.smallInputBytes"
-SMALL_INPUT_BYTES = 4 * 1024 * 1024
-
-# The share of rows that compete for a place in the sample.
-SAMPLE_RATE_SETTING = "spark.orderflow.skew.sampleRate"
-SAMPLE_RATE = 0.0005
+# A task's n-th row competes for a place in the sample if its draw is below this number divided by n. The least
+# draws win, so this spares the work on rows that could hardly win, without knowing how many rows there are.
+EAGER_DRAWS = 512
 
 # A key is hot from a quarter of an average shuffle partition on: 4 of its 16 sampled rows.
 SAMPLES_PER_PARTITION = 16
@@ -32,9 +26,6 @@ MOST_SAMPLES = 2**15 - 1
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 
-# Spark reports an input of unknown size as having exabytes.
-_UNKNOWN_SIZE = 2**56
-
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -75,30 +66,17 @@ def input_bytes(rows: DataFrame) -> int | None:
     """The size of the files and caches behind ``rows``, or None if Spark does not know it. Runs no job."""
     inputs = rows.alias("inputs")._jdf.queryExecution().withCachedData().collectLeaves()
     size = sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
-    return size if size < _UNKNOWN_SIZE else None
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether the input of ``rows`` is known to be small enough for a single task."""
-    size = input_bytes(rows)
-    return size is not None and size < int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
-
-
-def stage_if_large(rows: DataFrame) -> DataFrame:
-    """Store a costly result that is about to be read several times; recompute a small one."""
-    return rows if is_small(rows) else materialize(rows)
+    return size if size < 2**56 else None
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> HotKeys:
     """Draw one random row for each of a bounded number of slots, and see which keys recur."""
-    if is_small(rows):
-        return HotKeys(keys)
-    rate = float(rows.sparkSession.conf.get(SAMPLE_RATE_SETTING, str(SAMPLE_RATE)))
     slots = min(SAMPLES_PER_PARTITION * shuffle_partitions(rows), MOST_SAMPLES)
     sample = (
-        rows.sample(rate, seed=1)
-        .select(position(keys, order).alias("position"), F.rand(2).alias("draw"), F.rand(3).alias("slot"))
-        .groupBy(F.expr(f"floor(slot * {slots})"))
+        rows.select(position(keys, order).alias("position"))
+        .selectExpr("position", "rand(2) AS draw", f"monotonically_increasing_id() % {2**33} AS n")
+        .where(f"draw * n < {EAGER_DRAWS}")
+        .groupBy(F.expr(f"pmod(xxhash64(draw), {slots})"))
         .agg(F.expr("min_by(position, draw) AS position"))
         .orderBy("position")
         .limit(slots)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.times import epoch_micros, interval_sql, micros_in
 from orderflow.operators.ordered import Measure, following, previous, running_sum, scan_in_order, total
-from orderflow.operators.skew import stage_if_large
+from orderflow.session import materialize
 
 
 def with_trailing_sum(
@@ -51,7 +51,7 @@ def with_trailing_counts(
                            WHEN _enters THEN IF(_before > {clock} - {span}, 0, 1)
                            ELSE IF(_after < {clock} + {span}, 0, -1) END"""
     counts = {"window_rows": running_sum("IF(_enters, 1, -1)"), "window_items": running_sum(item_change)}
-    return _sweep(stage_if_large(neighbours), keys, order, width, **counts).drop("_before", "_after")
+    return _sweep(materialize(neighbours), keys, order, width, **counts).drop("_before", "_after")
 
 
 def _sweep(
@@ -89,7 +89,7 @@ def trailing_sums_on_arrival(
     )
     ranked = scan_in_order(entries, cell, ["_offset", "_own", *arrival], _rank=running_sum("1"), _size=total("1"))
     halves = (
-        stage_if_large(ranked)
+        materialize(ranked)
         .selectExpr("*", "explode(sequence(0, length(bin(_size - 1)) - 1)) AS _bit")
         .selectExpr(
             *columns,

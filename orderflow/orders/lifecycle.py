@@ -15,7 +15,7 @@ from orderflow.functions.times import epoch_micros
 from orderflow.model import CREATED
 from orderflow.operators.calendar import fill_days
 from orderflow.operators.ordered import Ordering, previous, running_sum, scan_in_order, total
-from orderflow.operators.skew import salted_join, stage_if_large
+from orderflow.operators.skew import salted_join
 from orderflow.session import materialize
 
 ORDER_KEY = ["order_id", "customer_id"]
@@ -89,7 +89,7 @@ def backlog(raw: DataFrame, stale_days: int = 7) -> DataFrame:
     sums = [F.expr(f"sum({name}) AS {name}") for name in ("opened", "closed", "stale")]
     days = fill_days(steps.where("calendar_day IS NOT NULL").groupBy("calendar_day").agg(*sums), [], "calendar_day")
     running = scan_in_order(
-        stage_if_large(days),
+        materialize(days),
         [],
         ["calendar_day"],
         backlog=running_sum("opened - closed"),

@@ -14,9 +14,10 @@ from orderflow.functions.times import timestamp_sql
 from orderflow.model import CHANGES_TOPIC
 from orderflow.operators.merges import latest_per_key
 from orderflow.operators.ordered import Ordering, following, previous, running_sum, scan_in_order
-from orderflow.operators.skew import salted_join, stage_if_large
+from orderflow.operators.skew import salted_join
 from orderflow.orders.actions import to_events
 from orderflow.orders.archive import timed
+from orderflow.session import materialize
 from orderflow.sources.datasets import SCHEMAS
 from orderflow.sources.message_log import TopicSink
 from orderflow.sources.table import Batch, Table, TableSpec
@@ -93,7 +94,7 @@ def publish_changes(feed: DataFrame, sink: TopicSink, batch: Batch | None = None
         "occurred_at AS msg_ts",
         "action_id AS source_offset",
     )
-    sink.publish(stage_if_large(messages), batch, order=["source_offset"])
+    sink.publish(materialize(messages), batch, order=["source_offset"])
 
 
 def read_changes(messages: DataFrame) -> DataFrame:

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderflow.functions.times import month_number, month_of, timestamp_sql
-from orderflow.operators.skew import is_small
 from orderflow.sources.folder import Folder
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -241,7 +240,7 @@ class Table:
             folders = [self.spec.partitioning.column]
         order = [*folders, *self.spec.sort_by]
         if clustered and self.spec.sort_by:
-            rows = rows.coalesce(1) if is_small(rows) else self._cluster(rows, order)
+            rows = self._cluster(rows, order)
         if order:
             rows = rows.sortWithinPartitions(*order)
         target = f"{self.path}/{staged}" if folders else f"{self.path}/{staged}/{_ONLY_PARTITION}"

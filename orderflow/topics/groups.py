@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.operators.merges import latest_per_key
-from orderflow.operators.skew import fits_broadcast, lookup_join, stage_if_large
+from orderflow.operators.skew import fits_broadcast, lookup_join
+from orderflow.session import materialize
 
 GROUP_PARTITION = ["group_id", "topic", "partition_id"]
 
@@ -37,7 +38,7 @@ def lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
 
     Offsets have gaps, so the messages are counted and not derived from the end offset.
     """
-    positions = stage_if_large(committed_positions(commits))
+    positions = materialize(committed_positions(commits))
     backlog = (
         Subscriptions(positions)
         .offered(messages.selectExpr("topic", "partition_id", "msg_offset", "msg_ts"))

@@ -16,8 +16,7 @@ from orderflow.functions.times import clock_text
 from orderflow.model import BY_CUSTOMER_TOPIC, EVENTS_TOPIC, RECORD_TOPICS
 from orderflow.operators.codec import decode, encode, frame_of
 from orderflow.operators.merges import stack_tables
-from orderflow.operators.skew import stage_if_large
-from orderflow.session import cached, run_together
+from orderflow.session import cached, materialize, run_together
 from orderflow.sources.datasets import SCHEMAS
 from orderflow.sources.message_log import AS_ORIGIN, LOG, MessageLog, TopicSink
 from orderflow.sources.registry import SchemaRegistry
@@ -111,7 +110,7 @@ def republish(
     run_together(
         numbered.sparkSession,
         [
-            lambda: log.publish(stage_if_large(numbered), batch, order=["msg_ts", "row_no"]),
+            lambda: log.publish(materialize(numbered), batch, order=["msg_ts", "row_no"]),
             partial(quarantine.append, stack_tables(refused), batch),
         ],
     )

@@ -1,14 +1,12 @@
 """The Spark session and the datasets that the tests share."""
 
-from collections.abc import Iterator
-
 import pytest
 from pyspark.sql import SparkSession
 
-from orderflow.session import build_session, session_settings
+from orderflow.operators import skew
+from orderflow.session import build_session
 from orderflow.sources.registry import SchemaRegistry
 from tests import awkward, wire
-from tests.support import SPLIT_EVERYTHING
 
 
 @pytest.fixture(scope="session")
@@ -33,10 +31,10 @@ def spark() -> SparkSession:
 
 
 @pytest.fixture(params=["plain", "split"])
-def either_way(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
-    """Run a test once as small inputs run, and once with hot keys split as they are in large ones."""
-    with session_settings(spark, SPLIT_EVERYTHING if request.param == "split" else {}):
-        yield
+def either_way(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Run a test once as if no key were hot, and once with its hot keys split."""
+    if request.param == "plain":
+        monkeypatch.setattr(skew, "SAMPLES_OF_HOT_KEY", skew.MOST_SAMPLES + 1)
 
 
 @pytest.fixture(scope="session")

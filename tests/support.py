@@ -16,12 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from orderflow.operators.skew import SAMPLE_RATE_SETTING, SMALL_INPUT_SETTING
 from orderflow.sources.datasets import SCHEMAS
 
-# Makes even the smallest input take the paths meant for large ones.
-SPLIT_EVERYTHING = {SMALL_INPUT_SETTING: "0", SAMPLE_RATE_SETTING: "1"}
-
 
 def arrow_table(columns: str, rows: Iterable[tuple | dict]) -> pa.Table:
     """Rows, as tuples or as dicts that leave out nulls, under a DDL schema or the name of a dataset."""
@@ -68,6 +64,8 @@ def run_ahead(request: pytest.FixtureRequest, spark: SparkSession, work: Callabl
 
 def data_dir(size: str) -> str:
     """The folder of one size of the test datasets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)
 
 

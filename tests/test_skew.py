@@ -18,12 +18,11 @@ PARTITIONS = 32
 
 @pytest.fixture
 def cluster_like(spark):
-    """Real shuffles into many partitions that are not merged afterwards, and the default sampling."""
+    """Real shuffles into many partitions that are not merged afterwards."""
     settings = {
         "spark.sql.shuffle.partitions": str(PARTITIONS),
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
-        skew.SMALL_INPUT_SETTING: "0",
     }
     with session_settings(spark, settings):
         yield
@@ -53,13 +52,18 @@ def test_a_join_spreads_even_exact_copies_of_a_row(spark, skewed, cluster_like):
     assert joined.where("double = key * 2").count() == ROWS
 
 
-def test_the_sample_does_not_grow_with_the_data(skewed, cluster_like, spark):
-    with session_settings(spark, {skew.SAMPLE_RATE_SETTING: "1"}):
-        hot = skew.find_hot_keys(skewed, ["key"], ["id"])
+def test_the_sample_does_not_grow_with_the_data(skewed, cluster_like):
+    hot = skew.find_hot_keys(skewed, ["key"], ["id"])
     assert len(hot.hashes) == 1
     assert len(hot.positions) <= skew.SAMPLES_PER_PARTITION * PARTITIONS
 
 
+def test_a_hot_key_is_found_at_any_size(skewed, cluster_like):
+    found = [skew.find_hot_keys(skewed.where(f"id < {rows}"), ["key"]).hashes for rows in (30, 3000, ROWS)]
+    assert len(found[0]) == 1
+    assert found[0] == found[1] == found[2]
+
+
 def test_the_largest_sample_gives_a_search_that_the_optimizer_cannot_unfold(skewed, monkeypatch):
     positions = [json.dumps({"_key": 0, "id": number}) for number in range(skew.MOST_SAMPLES)]
     monkeypatch.setattr(ordered, "find_hot_keys", lambda *_: skew.HotKeys([], [0], positions))
