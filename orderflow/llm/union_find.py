@@ -59,8 +59,8 @@ def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFr
         tasks = max(math.ceil(links.count() / links_per_task), 1)
         # Two passes share their draws: a star finds its least node in one, and all follow it in the next.
         uniting = partial(_forest, len(passes) // 2)
-        forests = links.repartition(tasks, "a", "b").mapInArrow(uniting, "node long, root long, draw long")
-        forests = store(forests, "forests")
+        shares = links.repartition(tasks, "a", "b") if tasks > 1 else links.coalesce(1)
+        forests = store(shares.mapInArrow(uniting, "node long, root long, draw long"), "forests")
         if tasks == 1:
             break
         passes.append(store(forests.groupBy("node").agg(F.min_by("root", "draw").alias("component")), "parents"))
