@@ -11,16 +11,20 @@ rest of their bucket, in blocks of bounded size, so no link that a bucket propos
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.expressions import computed_once
+from orderflow.llm.arrays import flat_values, stretches
 from orderflow.llm.frames import document_key, one_row_each, store, stored_briefly
+from orderflow.llm.jaccard import paired_similarities, similarity_matrix
 from orderflow.llm.minhash import Banding, shared_buckets
-from orderflow.llm.union_find import components
+from orderflow.llm.union_find import components, unite
 from orderflow.operators.skew import salted_join
 
 THRESHOLD = 0.8
@@ -28,6 +32,7 @@ BLOCK_LINES = 128
 
 # In a block, a line takes the room of one for every so many characters.
 _LINE_CHARS = 1024
+_BYTES_AT_ONCE = 2**17
 
 
 def dedup_lines(
@@ -110,7 +115,7 @@ def _similar_groups(
 
 
 def _cells(spokes: DataFrame, labelled: DataFrame, block_lines: int) -> DataFrame:
-    """The comparisons that the hubs have left open, as rows of at most two blocks of ``lines``.
+    """What the hubs have left open, as rows of at most two blocks of ``lines`` with their ``components``.
 
     The members of a bucket's largest component need not meet each other, so only a block of the others, the
     strays, meets every block.
@@ -140,47 +145,27 @@ def _cells(spokes: DataFrame, labelled: DataFrame, block_lines: int) -> DataFram
     return (
         placed.join(labelled.select("id", "line"), "id")
         .groupBy("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-        .agg(F.collect_list(F.struct("component", "block", "line")).alias("lines"))
-        .select(F.expr("low = high AS one_block"), "lines")
+        .agg(F.collect_list(F.struct("component", "line")).alias("members"))
+        .selectExpr("members.component AS components", "members.line AS lines")
     )
 
 
-def _shingles(width: int, line: str) -> set[str]:
-    return {line[start : start + width] for start in range(max(len(line) - width, 0) + 1)}
-
-
-def _similar(one: set[str], other: set[str], threshold: float) -> bool:
-    smaller, larger = sorted((len(one), len(other)))
-    if smaller / larger < threshold:
-        return False
-    common = len(one & other)
-    return common / (smaller + larger - common) >= threshold
-
-
-def _as_links(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
-    return pa.record_batch({name: pa.array([pair[end] for pair in pairs], pa.int64()) for end, name in enumerate("ab")})
-
-
 def _links_to_hubs(threshold: float, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    shingles = lru_cache(maxsize=2)(partial(_shingles, width))
     for batch in batches:
-        pairs = zip(*(batch[name].to_numpy(zero_copy_only=False) for name in ("hub", "id", "hub_line", "line")))
-        yield _as_links([(a, b) for a, b, one, other in pairs if _similar(shingles(one), shingles(other), threshold)])
+        sizes = pc.add(pc.binary_length(batch["line"]), pc.binary_length(batch["hub_line"])).to_numpy()
+        for pairs in (batch[some] for some in stretches(sizes, _BYTES_AT_ONCE)):
+            ones, others = (pairs[name].to_numpy(zero_copy_only=False) for name in ("line", "hub_line"))
+            similar = pairs.select(["hub", "id"]).filter(paired_similarities(ones, others, width) >= threshold)
+            yield similar.rename_columns(["a", "b"])
 
 
 def _links_in_cells(threshold: float, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A spanning forest of the links between each cell's components."""
     for batch in batches:
-        yield _as_links([link for cell in batch.to_pylist() for link in _merges(threshold, width, **cell)])
-
-
-def _merges(threshold: float, width: int, one_block: bool, lines: list[dict]) -> Iterator[tuple[int, int]]:
-    """Links between the components of a cell. Lines that are connected by then are not compared."""
-    labels, blocks = [line["component"] for line in lines], [line["block"] for line in lines]
-    shingles = [_shingles(width, line["line"]) for line in lines]
-    for one in range(len(lines)):
-        for other in range(one):
-            a, b = labels[one], labels[other]
-            due = a != b and (one_block or blocks[one] != blocks[other])
-            if due and _similar(shingles[one], shingles[other], threshold):
-                labels = [a if label == b else label for label in labels]
-                yield a, b
+        cuts, forests = np.cumsum(batch["lines"].value_lengths())[:-1], [np.zeros((2, 0), np.int64)]
+        for labels, lines in zip(*(np.split(flat_values(batch[name]), cuts) for name in ("components", "lines"))):
+            one, other = np.nonzero((similarity_matrix(lines, width) >= threshold) & (labels[:, None] < labels))
+            if len(one):
+                forests.append(np.array(unite(labels[one], labels[other])))
+        nodes, roots = np.concatenate(forests, axis=1)
+        yield pa.record_batch({"a": nodes[nodes != roots], "b": roots[nodes != roots]})

@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from orderflow.llm.arrays import as_lists, flat_values, scramble, stretches
+from orderflow.llm.jaccard import code_points
 from orderflow.operators.skew import shuffle_partitions
 
 _EMPTY = np.uint32(2**32 - 1)
@@ -95,18 +96,15 @@ def _has_twin(ascending: np.ndarray) -> np.ndarray:
 
 
 def _bin_minima(lines: Sequence[str], width: int, bins: int) -> np.ndarray:
-    """For each line, the least hash of its shingles in each bin. A line shorter than a shingle is one."""
-    padded = [line.ljust(width, "\n") for line in lines]
-    lengths = np.fromiter(map(len, padded), np.int64)
-    points = np.frombuffer("".join([*padded, "\n" * width]).encode("utf-32-le"), "<u4")
+    """For each line, the least hash of its shingles in each bin."""
+    points, lengths, overhanging = code_points(lines, width)
     hashes = np.ones(len(points) - width, np.uint32)
     for place in range(width):
         hashes += points[place : place - width]
         hashes *= _GOLDEN
         hashes ^= hashes >> np.uint32(15)
     hashes *= _GOLDEN
-    # The last few shingles of each line reach into the next one.
-    hashes[np.cumsum(lengths)[:, None] - np.arange(1, width)] = _EMPTY
+    hashes[overhanging] = _EMPTY
 
     minima = np.full(len(lines) * bins, _EMPTY)
     cells = np.repeat(np.arange(0, len(minima), bins), lengths)
