@@ -41,11 +41,15 @@ _SHARE_SCALE = 10
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The ascending ``grades``, a threshold for each but the lowest, and the ``weights`` of the ``features`` used."""
+    """The ascending ``grades``, a threshold for each but the lowest, and the ``weights`` of the ``features`` used.
+
+    A word's ``leaning`` is 1 if it goes with high grades and -1 if with low ones; that of other features is 0.
+    """
 
     grades: np.ndarray
     thresholds: np.ndarray
     features: np.ndarray
+    leanings: np.ndarray
     weights: np.ndarray
 
 
@@ -53,9 +57,9 @@ def train_quality_model(
     docs: DataFrame,
     ratings: DataFrame,
     most_examples: int = MOST_EXAMPLES,
-    penalty: float = 0.1,
+    penalty: float = 0.02,
     noise: float = 0.05,
-    evidence: float = 16,
+    evidence: float = 13,
 ) -> QualityModel:
     """Fit the model to a sample of at most ``most_examples`` of the ``ratings`` (``doc_id``, numeric ``grade``).
 
@@ -81,16 +85,18 @@ def train_quality_model(
     examples = examples.sort_by([("doc_id", "ascending"), ("grade", "ascending")])
     grades, ranks = np.unique(examples["grade"].to_numpy().astype(float), return_inverse=True)
     if len(grades) < 2:
-        return QualityModel(grades, np.zeros(0), np.zeros(0, int), np.zeros(0))
+        return QualityModel(grades, np.zeros(0), np.zeros(0, int), np.zeros(0, int), np.zeros(0))
 
     features, values = flat_values(examples["features"]), flat_values(examples["values"])
     rows = np.repeat(np.arange(len(ranks)), examples["features"].combine_chunks().value_lengths())
     telling = _grade_evidence(features, ranks[rows], len(grades)) >= evidence
     telling[:_FIRST_WORD] = True
-    used = telling[features]
-    chosen, columns = np.unique(features[used], return_inverse=True)
-    weights, thresholds = fit_cumulative_link(rows[used], columns, values[used], ranks, penalty, noise)
-    return QualityModel(grades, thresholds, chosen, weights)
+    used, mean_rank = telling[features], ranks[rows].mean()
+    rows, values, (chosen, columns) = rows[used], values[used], np.unique(features[used], return_inverse=True)
+    leanings = np.where(np.bincount(columns, ranks[rows] - mean_rank) > 0, 1, -1) * (chosen >= _FIRST_WORD)
+    values = _damped(rows, leanings[columns], values)
+    weights, thresholds = fit_cumulative_link(rows, columns, values, ranks, penalty, noise)
+    return QualityModel(grades, thresholds, chosen, leanings, weights)
 
 
 def grade_documents(docs: DataFrame, model: QualityModel, wanted_grade: float, confidence: float = 0.5) -> DataFrame:
@@ -103,10 +109,12 @@ def grade_documents(docs: DataFrame, model: QualityModel, wanted_grade: float, c
 
     @F.arrow_udf("expected double, tail double")
     def grade(texts: pa.Array) -> pa.Array:
-        weights = np.zeros(_WEIGHTS)
-        weights[model.features] = model.weights
-        described = map(_features, utf8_texts(texts))
-        scores = [weights[features] @ values if len(features) else -np.inf for features, values in described]
+        weights, leanings = np.zeros(_WEIGHTS), np.zeros(_WEIGHTS, np.int8)
+        weights[model.features], leanings[model.features] = model.weights, model.leanings
+        scores = [
+            weights[features] @ _damped(0, leanings[features], values) if len(features) else -np.inf
+            for features, values in map(_features, utf8_texts(texts))
+        ]
         tails = tail_probabilities(np.array(scores), model.thresholds)
         expected, tail = -np.diff(tails) @ model.grades, tails[:, model.grades.searchsorted(wanted_grade)]
         return pa.StructArray.from_arrays([expected, tail], ["expected", "tail"])
@@ -142,6 +150,12 @@ def _features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return features, np.append(shares, np.ones(len(hashed))).astype(np.float32)
 
 
+def _damped(rows: np.ndarray | int, leanings: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Scale a text's words of one leaning to unit length. Ten insults should put it in the same grade as two."""
+    groups = rows * 3 + leanings + 1
+    return np.where(leanings == 0, values, values / np.sqrt(np.bincount(groups)[groups]))
+
+
 def _grade_evidence(features: np.ndarray, ranks: np.ndarray, grade_count: int) -> np.ndarray:
     """For every feature, the G statistic of its occurrences by grade against those of all features."""
     overall, evidence = np.bincount(features, minlength=_WEIGHTS), np.zeros(_WEIGHTS)
