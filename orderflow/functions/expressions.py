@@ -9,9 +9,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def constant(value: object, kind: str) -> Column:
+    """A nested Python value as one literal of the DDL type ``kind``, without an expression for each element."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
 def look_up(entries: Mapping, key: str, value_type: str, default: object = None) -> Column:
     """The entry for ``key``, or ``default``. Meant for configuration, such as topics and schemas."""
-    table = F.from_json(F.lit(json.dumps(entries)), f"map<string, {value_type}>")
+    table = constant(entries, f"map<string, {value_type}>")
     return F.coalesce(F.try_element_at(table, F.expr(f"CAST({key} AS string)")), F.lit(default))
 
 

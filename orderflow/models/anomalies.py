@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.analytics.revenue import raw_payments
+from orderflow.functions.expressions import look_up
 from orderflow.functions.times import epoch_micros
 from orderflow.model import TRAILING_WIDTH
 from orderflow.operators.merges import combine_per_key
@@ -42,6 +43,9 @@ SIGNALS = {
 # The bin of a customer's first payment, which follows no pause. Other bins stay far from this number.
 _NO_VALUE = -999
 
+# A group of peers is filled up with this many payments that are spread like those of all groups.
+_BORROWED_PAYMENTS = 20
+
 _PAYMENT = ("event_id", "order_id", "customer_id", "event_ts", "currency")
 
 
@@ -78,21 +82,32 @@ def observations(payments: DataFrame) -> DataFrame:
 def score(payments: DataFrame, histograms: DataFrame) -> DataFrame:
     """Add ``anomaly_score``, 0 for a wholly typical payment, and the ``main_signal`` behind it.
 
-    A signal's surprise is the logarithm of how much rarer its bin is than the peers' commonest one.
-    A bin that was never seen counts as rarer than any that was.
+    A signal's surprise is the logarithm of how much rarer its bin is than the peers' commonest one. A payment
+    is no evidence for itself, and every group borrows a little from the histogram of all payments. So a payment
+    with few peers or none, as in a rare currency, is judged like any other.
     """
-    surprises = materialize(
-        histograms.selectExpr(
-            f"struct({', '.join(_BIN_KEY)}) AS place",
-            "ln(max(payments) OVER (PARTITION BY signal, peers) / payments) AS surprise",
+    overall = combine_per_key(histograms, ["signal", "bin"], payments="sum").selectExpr(
+        "signal", "bin", "payments", "sum(payments) OVER (PARTITION BY signal) AS total"
+    )
+    # Bins double in width, so a signal has a few hundred at most.
+    borrowed, rarest = {signal: {} for signal in SIGNALS}, _BORROWED_PAYMENTS
+    for signal, bin_number, count, everyone in overall.collect():
+        borrowed[signal][bin_number] = _BORROWED_PAYMENTS * count / everyone
+        rarest = min(rarest, _BORROWED_PAYMENTS * 0.5 / everyone)
+    groups = materialize(
+        histograms.groupBy(F.expr("struct(signal, peers) AS peers")).agg(
+            F.expr("map_from_entries(collect_list(struct(bin, payments - 1))) AS others"),
+            F.expr("max(payments) - 1 AS most"),
         )
     )
-    unseen = histograms.selectExpr("ln(2 * coalesce(max(payments), 1))").first()[0]
-    small, scored = fits_broadcast(surprises), payments
-    for signal in SIGNALS:
+    small, scored = fits_broadcast(groups), payments
+    for signal, prior in borrowed.items():
         placed = scored.withColumn("place", F.expr(_place(signal)))
-        found = lookup_join(placed, surprises, ["place"], "left", small)
-        scored = found.selectExpr(*scored.columns, f"coalesce(surprise, {unseen}D) AS {signal}_surprise")
+        placed = placed.withColumn("peers", F.struct("place.signal", "place.peers"))
+        own = F.expr("coalesce(others[place.bin], 0)") + look_up(prior, "place.bin", "double", rarest)
+        commonest = F.zeroifnull("most") + max(prior.values(), default=rarest)
+        found = lookup_join(placed, groups, ["peers"], "left", small)
+        scored = found.select(*scored.columns, F.log(commonest / own).alias(f"{signal}_surprise"))
     ranking = ", ".join(f"struct({signal}_surprise AS surprise, '{signal}' AS signal)" for signal in SIGNALS)
     return scored.selectExpr(
         *(name for name in payments.columns if name != "customer_payments"),

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import json
 import logging
+import sys
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,13 +27,17 @@ def with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.expr(f"CAST(array({', '.join(features)}) AS array<double>)")))
 
 
-def fit(examples: DataFrame, features: Sequence[str], label: str, folder: str) -> None:
-    """Learn the chance of the boolean ``label``, and save the model in ``folder``."""
+def fit(examples: DataFrame, features: Sequence[str], label: str, folder: str, falling: Sequence[str] = ()) -> None:
+    """Learn the chance of the boolean ``label``, which no ``falling`` feature may raise, and save it in ``folder``."""
     labelled = with_vector(examples, features).selectExpr("features", f"double({label}) AS label", "1D AS weight")
     # One faint example of each outcome keeps the fit defined when the history lacks either, or is empty.
     prior = with_vector(examples.sparkSession.range(2, numPartitions=1), ["0"] * len(features))
     training = labelled.union(prior.selectExpr("features", "double(id)", "0.01D"))
-    LogisticRegression(weightCol="weight", regParam=0.001, maxIter=50, tol=1e-5).fit(training).save(f"{folder}/model")
+    regression = LogisticRegression(weightCol="weight", regParam=0.001, maxIter=50, tol=1e-5)
+    if falling:
+        bounds = [0.0 if feature in falling else sys.float_info.max for feature in features]
+        regression.setUpperBoundsOnCoefficients(Matrices.dense(1, len(bounds), bounds))
+    regression.fit(training).save(f"{folder}/model")
 
 
 def predict(rows: DataFrame, features: Sequence[str], folder: str, chance: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.events import IS_PAYMENT
 from orderflow.models.classifier import report, with_vector
-from orderflow.session import materialize
+from orderflow.session import cached, materialize
 
 # ``ahead`` is a day's distance from the first forecast day, negative in the past.
 FEATURES = ("ahead", *(f"int(weekday(day) = {weekday})" for weekday in range(7)))
@@ -20,17 +20,15 @@ BASELINE_DAYS = 28
 # A day counts half as much as one this many days later.
 HALF_LIFE_DAYS = 90
 
-# The history begins once this share of all payments has been made, so that a few rows from a broken
-# clock do not put years of empty days before it.
-STRAY_SHARE = 0.01
-
-# This share of the days, the busiest, is cut down to the level of the next: one sale sets no pattern.
-PEAK_SHARE = 0.02
+# Days are fitted with the Cauchy loss, by reweighting: one that is this many typical errors off counts half.
+# So a sale or an outage stays in the history, but sets no pattern.
+ROBUST_SCALE = 3.5
+REWEIGHTINGS = 3
 
 
 def daily_payments(raw: DataFrame) -> DataFrame:
-    """The number of ``payments`` on each ``day`` that has any."""
-    return raw.where(IS_PAYMENT).groupBy(F.expr("date(event_ts) AS day")).agg(F.expr("count(*) AS payments"))
+    """The number of ``payments`` on each ``day`` that has an event of any type."""
+    return raw.groupBy(F.expr("date(event_ts) AS day")).agg(F.expr(f"count_if({IS_PAYMENT}) AS payments"))
 
 
 def _calendar(daily: DataFrame, start: date, first: int, end: int) -> DataFrame:
@@ -40,15 +38,27 @@ def _calendar(daily: DataFrame, start: date, first: int, end: int) -> DataFrame:
 
 
 def train(daily: DataFrame, start: date, folder: str) -> None:
-    """Fit the :func:`daily_payments` before ``start`` and save the model in ``folder``."""
-    past = daily.where(f"day < DATE '{start}'")
-    begins = past.selectExpr(f"floor(percentile(date_diff(day, DATE '{start}'), {STRAY_SHARE}, payments))").first()[0]
-    history = _calendar(past, start, min(begins or 0, -BASELINE_DAYS), 0)
-    ceiling = history.selectExpr(f"percentile(payments, {1 - PEAK_SHARE})").first()[0]
-    examples = with_vector(history, FEATURES).selectExpr(
-        "features", f"least(payments, {ceiling}D) AS label", f"pow(2, ahead / {HALF_LIFE_DAYS}) AS weight"
-    )
-    LinearRegression(weightCol="weight", regParam=0.01, solver="normal").fit(examples).save(f"{folder}/model")
+    """Fit all :func:`daily_payments` before ``start`` and save the model in ``folder``.
+
+    A recent day without any event counts 0. An older one is unknown, as the table may not reach back that far.
+    """
+    dated = daily.selectExpr("*", f"date_diff(day, DATE '{start}') AS ahead")
+    days = _calendar(daily, start, -BASELINE_DAYS, 0).unionByName(dated.where(f"ahead < {-BASELINE_DAYS}"))
+    recency = f"pow(2, ahead / {HALF_LIFE_DAYS}) AS recency"
+    with cached(with_vector(days, FEATURES).selectExpr("features", "double(payments) AS label", recency)) as history:
+        fitted = history.withColumn("prediction", F.lit(_typical(history, "label")))
+        for _ in range(REWEIGHTINGS):
+            scale = ROBUST_SCALE * max(_typical(fitted, "abs(label - prediction)"), 1)
+            weight = f"recency / (1 + pow((label - prediction) / {scale}, 2)) AS weight"
+            regression = LinearRegression(weightCol="weight", regParam=0.01, solver="normal")
+            model = regression.fit(fitted.selectExpr("features", "label", weight))
+            fitted = model.transform(history)
+    model.save(f"{folder}/model")
+
+
+def _typical(history: DataFrame, value: str) -> float:
+    """The median over the days, weighted by their recency."""
+    return history.selectExpr(f"percentile({value}, 0.5, ceil(recency * 1e6))").first()[0]
 
 
 def predict(daily: DataFrame, start: date, folder: str, days: int = 28) -> DataFrame:

@@ -1,8 +1,13 @@
-"""How likely a paying customer is to pay again soon."""
+"""How likely a paying customer is to pay again soon.
+
+On the day of a sale nearly everybody pays, habit or not. Such days are therefore told apart: the model learns who
+comes back on ordinary days, from how they paid on ordinary days, and every period has a comparable base rate.
+"""
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from collections.abc import Sequence
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,45 +20,64 @@ from orderflow.session import materialize
 
 HORIZON = timedelta(days=30)
 
-FEATURES = ("log1p(idle_days)", "idle_days / 30", "log1p(known_days)", "ln(paying_days)", "log1p(recent_days)")
+# A sale has more than this many times the payers of the median day in the four weeks around it.
+SALE_FACTOR = 3
+
+# The chance can only fall as a customer stays away longer.
+RECENCY = ("log1p(idle_days)", "idle_days / 30")
+FEATURES = (*RECENCY, "log1p(known_days)", "ln(paying_days)", "log1p(recent_days)")
+
+_IS_USED = f"{IS_PAYMENT} AND customer_id != ''"
+
 
+def sale_days(raw: DataFrame, cutoff: datetime) -> list[date]:
+    """The days before ``cutoff`` on which far more customers paid than on the days around them."""
+    past = raw.where(f"{_IS_USED} AND event_ts < {timestamp_sql(cutoff)}")
+    daily = past.groupBy(F.expr("date(event_ts) AS day")).agg(F.expr("count(DISTINCT customer_id) AS payers"))
+    around = "sort_array(collect_list(payers) OVER (ORDER BY day ROWS BETWEEN 14 PRECEDING AND 14 FOLLOWING))"
+    unusual = daily.selectExpr("*", f"{around} AS around").where(f"payers > {SALE_FACTOR} * around[size(around) DIV 2]")
+    return [row.day for row in unusual.select("day").collect()]
 
-def histories(raw: DataFrame, cutoff: datetime, horizon: timedelta = HORIZON) -> DataFrame:
+
+def histories(raw: DataFrame, cutoff: datetime, horizon: timedelta = HORIZON, sales: Sequence[date] = ()) -> DataFrame:
     """For each customer who paid before ``cutoff``, how they had paid and whether they ``paid_again``.
 
-    Days with payments are counted and not payments, so repeated rows change nothing.
+    Days with payments are counted and not payments, so repeated rows change nothing. The habits, and
+    ``came_back``, go by the days that are no ``sales``. Someone seen only at sales is taken for a customer with a
+    single payment, a horizon before the last of them.
     """
     limit = timestamp_sql(cutoff)
     age = f"date_diff(date({limit}), day)"
+    before_sale = f"min({age}) FILTER (WHERE past) + {horizon.days}"
     return (
-        raw.where(f"{IS_PAYMENT} AND customer_id != '' AND event_ts < {timestamp_sql(cutoff + horizon)}")
+        raw.where(f"{_IS_USED} AND event_ts < {timestamp_sql(cutoff + horizon)}")
         .groupBy("customer_id", F.expr("date(event_ts) AS day"), F.expr(f"event_ts < {limit} AS past"))
         .agg(F.expr("max(event_ts) AS event_ts"))
+        .withColumn("ordinary", ~F.col("day").isin(list(sales)))
         .groupBy("customer_id")
         .agg(
             F.expr("max(event_ts) FILTER (WHERE past) AS last_paid_at"),
-            F.expr(f"min({age}) FILTER (WHERE past) AS idle_days"),
-            F.expr(f"max({age}) FILTER (WHERE past) AS known_days"),
-            F.expr("count_if(past) AS paying_days"),
-            F.expr(f"count_if(past AND {age} <= {horizon.days}) AS recent_days"),
+            F.expr(f"coalesce(min({age}) FILTER (WHERE past AND ordinary), {before_sale}) AS idle_days"),
+            F.expr(f"coalesce(max({age}) FILTER (WHERE past AND ordinary), {before_sale}) AS known_days"),
+            F.expr("greatest(count_if(past AND ordinary), 1) AS paying_days"),
+            F.expr(f"count_if(past AND ordinary AND {age} <= {horizon.days}) AS recent_days"),
             F.expr("bool_or(NOT past) AS paid_again"),
+            F.expr("bool_or(NOT past AND ordinary) AS came_back"),
         )
-        .where("paying_days > 0")
+        .where("last_paid_at IS NOT NULL")
     )
 
 
 def train(raw: DataFrame, cutoff: datetime, folder: str, horizon: timedelta = HORIZON, periods: int = 3) -> None:
-    """Learn who came back in each of the last ``periods`` horizons before ``cutoff``, and save the model.
-
-    With several periods, one unusual month does not decide what the model expects.
-    """
-    examples = stack_tables(histories(raw, cutoff - back * horizon, horizon) for back in range(1, periods + 1))
-    classifier.fit(examples, FEATURES, "paid_again", folder)
+    """Learn who came back in each of the last ``periods`` horizons before ``cutoff``, and save the model."""
+    sales = sale_days(raw, cutoff)
+    examples = stack_tables(histories(raw, cutoff - back * horizon, horizon, sales) for back in range(1, periods + 1))
+    classifier.fit(examples, FEATURES, "came_back", folder, falling=RECENCY)
 
 
 def score(raw: DataFrame, cutoff: datetime, folder: str, horizon: timedelta = HORIZON) -> DataFrame:
     """Each paying customer's ``chance`` of paying within ``horizon`` from ``cutoff``, and whether they did."""
-    scored = classifier.predict(histories(raw, cutoff, horizon), FEATURES, folder, "chance")
+    scored = classifier.predict(histories(raw, cutoff, horizon, sale_days(raw, cutoff)), FEATURES, folder, "chance")
     return scored.selectExpr("customer_id", "last_paid_at", "chance", "paid_again")
 
 

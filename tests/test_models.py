@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from orderflow.models import cancellation, forecast, repeat_purchase
 from orderflow.models.segments import Segmentation
@@ -125,6 +126,24 @@ def test_repeat_purchase(raw, tmp_path):
     assert np.allclose(blind.chance, scored.chance, rtol=1e-9, atol=0)
 
 
+def with_sale(raw, day: str):
+    """Move a third of all orders onto one day."""
+    moved = f"TIMESTAMP_NTZ '{day}' + (event_ts - CAST(date(event_ts) AS timestamp_ntz))"
+    return raw.withColumn("event_ts", F.expr(f"IF(pmod(xxhash64(order_id), 3) = 0, {moved}, event_ts)"))
+
+
+@pytest.mark.parametrize("day", ["2024-11-29", "2024-12-20", "2025-01-15"])
+def test_repeat_purchase_after_a_sale_in_any_training_period(raw, tmp_path, day):
+    scored = table_of(repeat_purchase.backtest(with_sale(raw, day), MODEL_CUTOFF, str(tmp_path)), "customer_id")
+    assert roc_area(scored.chance, scored.paid_again) >= roc_area(scored.last_paid_at, scored.paid_again) - 0.02
+    assert ((scored.chance - scored.paid_again) ** 2).mean() < scored.paid_again.var(ddof=0)
+
+
+def test_one_sale_sets_no_pattern_for_the_forecast(raw, tmp_path):
+    forecast.backtest(with_sale(raw, "2025-01-10"), FORECAST_START, str(tmp_path))
+    assert reported(tmp_path)["forecast_error"] <= 0.9 * reported(tmp_path)["baseline_error"]
+
+
 def test_payment_forecast(raw, tmp_path):
     paid = table_of("SELECT event_ts::DATE AS day FROM orders_raw WHERE event_type = 'OrderPaid'", "day")
     calendar = [FORECAST_START + timedelta(offset) for offset in range(-28, 28)]
@@ -166,12 +185,13 @@ def test_four_different_customers_fill_four_segments_even_among_many_alike(spark
 
 
 def test_planted_anomalies_come_out_on_top(spark, raw, tmp_path):
-    # These payments are made up for the test: one of an absurd size, and a newcomer's burst.
+    # These payments are made up for the test: two of an absurd size, and a newcomer's burst.
     start = datetime(2025, 1, 15, 12)
     planted = [("huge", "customer-1", start, 9e7)]
     planted += [(f"burst-{n}", "newcomer", start + timedelta(milliseconds=200 * n), 4000.0) for n in range(9)]
     common = {"event_type": "OrderPaid", "order_id": "planted", "currency": "RUB"}
     rows = [common | dict(zip(["event_id", "customer_id", "event_ts", "amount"], row)) for row in planted]
+    rows.append(rows[0] | {"event_id": "rare", "customer_id": "customer-900", "currency": "XAU", "amount": 9e8})
     raw.union(frame(spark, "orders_raw", rows)).write.parquet(str(tmp_path / "orders_raw.parquet"))
 
     scored = table_of(models.payment_anomaly_scores(spark, str(tmp_path)), "anomaly_score")
@@ -179,4 +199,5 @@ def test_planted_anomalies_come_out_on_top(spark, raw, tmp_path):
     assert scored.anomaly_score.between(0, 100).all()
     top = scored.tail(len(scored) // 100).set_index("event_id").main_signal
     assert top["huge"] in ("amount", "burst")
+    assert top["rare"] in ("amount", "burst")
     assert top["burst-8"] in ("pace", "burst")
