@@ -1,4 +1,4 @@
-"""Avro's binary encoding of strings, ints and doubles, applied to whole Arrow arrays.
+"""Avro's binary encoding of strings, ints, longs and doubles, applied to whole Arrow arrays.
 
 Spark's own Avro functions live in an optional jar, resolve one writer schema per call and do not
 reject invalid UTF-8. These helpers run inside tasks and loop over fields, never over records. The
@@ -8,17 +8,25 @@ module is sent along with the tasks, so it imports nothing from this package.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "double": pa.float64()}
+ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "long": pa.int64(), "double": pa.float64()}
 
-_INT_BYTES = 5
 _LONGEST_VARINT = 10
 
 
+class Field(NamedTuple):
+    """A written field: its type, the place of null if it is optional, and its column unless it is skipped."""
+
+    kind: str
+    null: int | None = None
+    column: str | None = None
+
+
 class _Cursor:
     """One read position per record. ``broken`` marks the records that did not hold what was asked."""
 
@@ -36,25 +44,39 @@ class _Cursor:
         self.at = np.minimum(start + sizes, self.end)
         return start
 
-    def _varints(self) -> np.ndarray:
+    def _varints(self, bits: int = 32) -> np.ndarray:
         first = self.data.take(self.at, mode="clip")
-        zigzag, sizes = (first & 0x7F).astype(np.int64), np.ones_like(self.at)
+        zigzag, sizes = (first & 0x7F).astype(np.uint64), np.ones_like(self.at)
         unfinished = np.flatnonzero(first > 0x7F)
         for place in range(1, _LONGEST_VARINT):
             if not unfinished.size:
                 break
-            byte = self.data.take(self.at[unfinished] + place, mode="clip").astype(np.int64)
-            zigzag[unfinished] |= (byte & 0x7F) << 7 * min(place, _INT_BYTES)
+            byte = self.data.take(self.at[unfinished] + place, mode="clip").astype(np.uint64)
+            zigzag[unfinished] |= (byte & 0x7F) << 7 * place
+            self.broken[unfinished] |= (byte & 0x7F) >> max(bits - 7 * place, 0) > 0
             sizes[unfinished] += 1
             unfinished = unfinished[byte > 0x7F]
         self.broken[unfinished] = True
-        self.broken |= zigzag > 0xFFFFFFFF
         self._advance(sizes)
-        return (zigzag >> 1) ^ -(zigzag & 1)
+        return np.where(self.broken, 0, ((zigzag >> 1) ^ -(zigzag & 1)).view(np.int64))
+
+    def read(self, field: Field) -> pa.Array:
+        readers = {"string": self.strings, "int": self.ints, "long": self.longs, "double": self.doubles}
+        if field.null is None:
+            return readers[field.kind]()
+        branches = self._varints()
+        self.broken |= (branches < 0) | (branches > 1)
+        absent, at, broken = branches == field.null, self.at, self.broken.copy()
+        values = readers[field.kind]()
+        self.at, self.broken = np.where(absent, at, self.at), np.where(absent, broken, self.broken)
+        return pc.if_else(absent, None, values)
 
     def ints(self) -> pa.Array:
         return pa.array(self._varints().astype(np.int32))
 
+    def longs(self) -> pa.Array:
+        return pa.array(self._varints(64))
+
     def doubles(self) -> pa.Array:
         places = self._advance(8)[:, None] + np.arange(8)
         return pa.array(self.data.take(places, mode="clip").view("<f8").ravel())
@@ -80,57 +102,55 @@ class _Cursor:
         return pc.if_else(self.broken, b"", raw).cast(pa.string())
 
 
-def read_fields(bodies: pa.Array, kinds: Sequence[str]) -> tuple[list[pa.Array], np.ndarray]:
+def read_fields(bodies: pa.Array, fields: Sequence[Field]) -> tuple[list[pa.Array], np.ndarray]:
     """Read one array per field from a non-empty array of record bodies, and mark the broken records."""
     cursor = _Cursor(bodies)
-    readers = {"string": cursor.strings, "int": cursor.ints, "double": cursor.doubles}
-    return [readers[kind]() for kind in kinds], cursor.broken
+    return [cursor.read(field) for field in fields], cursor.broken
 
 
 def read_records(
     layout_ids: pa.Array,
     bodies: pa.Array,
-    layouts: Sequence[Sequence[tuple[str | None, str]]],
+    layouts: Sequence[Sequence[Field]],
     columns: dict[str, str],
 ) -> pa.StructArray:
-    """Read each body by the layout that its id selects; null where the id is null or the body broken.
-
-    A layout lists a writer's fields as (column, type), with no column for a field that is skipped.
-    """
+    """Read each body by the layout that its id selects; null where the id is null or the body broken."""
     record_type = pa.struct([(name, ARROW_TYPES[kind]) for name, kind in columns.items()])
     ids = np.asarray(layout_ids.fill_null(-1))
     pieces, places = [pa.array([], record_type)], np.full(len(ids), -1)
     for layout_id in np.unique(ids[ids >= 0]):
         chosen = np.flatnonzero(ids == layout_id)
-        names, kinds = zip(*layouts[layout_id])
-        values, broken = read_fields(bodies.take(chosen), kinds)
-        found = dict(zip(names, values))
+        values, broken = read_fields(bodies.take(chosen), layouts[layout_id])
+        found = {field.column: own for field, own in zip(layouts[layout_id], values)}
         arrays = [found.get(field.name, pa.nulls(len(chosen))).cast(field.type) for field in record_type]
         places[chosen[~broken]] = sum(map(len, pieces)) + np.flatnonzero(~broken)
         pieces.append(pa.StructArray.from_arrays(arrays, fields=list(record_type)))
     return pa.concat_arrays(pieces).take(pa.array(places, mask=places < 0))
 
 
-def write_records(header: bytes, fields: Sequence[pa.Array]) -> pa.Array:
-    """``header`` followed by the shortest encoding of the fields; null where a field is null."""
+def write_records(header: bytes, columns: Sequence[pa.Array], fields: Sequence[Field]) -> pa.Array:
+    """``header`` followed by the shortest encoding of the columns; null where a required one is null."""
     pieces = []
-    for values in fields:
-        if pa.types.is_floating(values.type):
-            pieces.append(values.view(pa.binary(8)).cast(pa.binary()))
-        elif pa.types.is_integer(values.type):
-            pieces.append(_varint_bytes(values))
+    for values, field in zip(columns, fields):
+        if field.kind == "string":
+            own = [_varint_bytes(pc.binary_length(values)), values.cast(pa.binary())]
         else:
-            pieces += [_varint_bytes(pc.binary_length(values)), values.cast(pa.binary())]
+            own = [values.view(pa.binary(8)).cast(pa.binary()) if field.kind == "double" else _varint_bytes(values)]
+        if field.null is not None:
+            branches = pc.if_else(values.is_null(), bytes([2 * field.null]), bytes([2 - 2 * field.null]))
+            own = [branches, *(piece.fill_null(b"") for piece in own)]
+        pieces += own
     return pc.binary_join_element_wise(header, *pieces, b"")
 
 
 def _varint_bytes(numbers: pa.Array) -> pa.Array:
     values = np.asarray(numbers.fill_null(0), np.int64)
-    remaining = ((values << 1) ^ (values >> 63))[:, None] >> 7 * np.arange(_INT_BYTES)
+    zigzag = ((values << 1) ^ (values >> 63)).view(np.uint64)
+    remaining = zigzag[:, None] >> np.arange(0, numbers.type.bit_width, 7, dtype=np.uint64)
     used = remaining > 0
     used[:, 0] = True
     groups = remaining[used]
-    data = (groups & 0x7F | (groups > 0x7F) << 7).astype(np.uint8)
+    data = np.where(groups > 0x7F, groups | 0x80, groups).astype(np.uint8)
     offsets = np.concatenate([[0], used.sum(axis=1).cumsum()]).astype(np.int32)
     buffers = [numbers.is_valid().buffers()[1], pa.py_buffer(offsets), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(values), buffers)

@@ -9,39 +9,47 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.functions.expressions import look_up
 from orderflow.functions.frames import HEADER_BYTES, frame_header, frame_schema_id
-from orderflow.model import TOPIC_KEYS
+from orderflow.model import EVENTS_TOPIC, RECORD_TOPICS, TOPIC_KEYS
 from orderflow.operators import avro_arrays
-from orderflow.operators.avro_arrays import read_records, write_records
-from orderflow.sources.registry import SchemaRegistry, column_of
+from orderflow.operators.avro_arrays import Field, read_records, write_records
+from orderflow.sources.registry import RecordSchema, SchemaRegistry, column_of
 
 # Executors then need no installed copy of this package.
 cloudpickle.register_pickle_by_value(avro_arrays)
 
 
 def decode(
-    messages: DataFrame, registry: SchemaRegistry, topics: Sequence[str], columns: Sequence[str] | None = None
+    messages: DataFrame,
+    registry: SchemaRegistry,
+    topics: Sequence[str],
+    columns: Sequence[str] | None = None,
+    reader: RecordSchema | None = None,
 ) -> DataFrame:
-    """Read the messages of ``topics``, each as its topic's base schema, whatever schema wrote it.
+    """Read the messages of ``topics`` as ``reader``, or else as their topics' base schemas, whatever wrote them.
 
     Adds ``schema_id``, ``fault`` and the records' flat columns (only ``columns``, if given). Columns
     that a topic's record lacks are null. No message fails the job: one that cannot be read has null
     columns and the first fault that applies of ``no_value``, ``bad_frame``, ``unknown_schema``,
-    ``wrong_schema`` and ``bad_body``. Only the bodies leave the JVM.
+    ``wrong_schema`` and ``bad_body``. A null where the reader requires a value is ``wrong_schema`` too. Only the
+    bodies leave the JVM.
     """
-    wanted = record_columns(registry, topics)
-    if columns is not None:
-        wanted = {name: wanted[name] for name in columns}
-    layouts, layout_of_topic = [], []
+    offered = reader.columns if reader else record_columns(registry, topics)
+    wanted = list(offered if columns is None else columns)
+    layouts, layout_of_topic, null_checks = [], [], []
     for topic in topics:
-        base, cases = registry.base_schema(topic), []
-        for schema_id in registry.readable_ids(topic):
+        own, cases = reader or registry.base_schema(topic), ["WHEN NULL THEN int(NULL)"]
+        for schema_id in registry.readable_ids(topic, own):
+            writer = registry.schemas[schema_id]
             cases.append(f"WHEN {schema_id} THEN {len(layouts)}")
-            written = registry.schemas[schema_id].fields.items()
-            layouts.append([(column_of(field) if field in base.fields else None, kind) for field, kind in written])
+            required = (field for field in own.fields if field not in own.optional)
+            null_checks += [(len(layouts), column_of(field)) for field in required if field in writer.optional]
+            layouts.append(_layout(writer, own))
         layout_of_topic.append(F.when(F.col("topic") == topic, F.expr(f"CASE schema_id {' '.join(cases)} END")))
 
-    returned = wanted or {"placeholder": "int"}
+    returned = {name: offered[name] for name in [*wanted, *(name for _, name in null_checks)]} or {"placeholder": "int"}
+    lacks_value = " OR ".join(f"_layout = {layout} AND _record.{name} IS NULL" for layout, name in null_checks)
 
     def decode_bodies(layout_ids: pa.Array, bodies: pa.Array) -> pa.Array:
         return read_records(layout_ids, bodies, layouts, returned)
@@ -54,16 +62,35 @@ def decode(
                      WHEN schema_id IS NULL THEN 'bad_frame'
                      WHEN schema_id NOT IN ({", ".join(map(str, registry.schemas))}) THEN 'unknown_schema'
                      WHEN _layout IS NULL THEN 'wrong_schema'
-                     WHEN _record IS NULL THEN 'bad_body' END AS fault"""
+                     WHEN _record IS NULL THEN 'bad_body'
+                     WHEN {lacks_value or "false"} THEN 'wrong_schema' END AS fault"""
+    values = (f"IF({lacks_value or 'false'}, NULL, _record.{name}) AS {name}" for name in wanted)
     return (
         messages.where(F.col("topic").isin(*topics))
         .withColumn("schema_id", frame_schema_id())
         .withColumn("_layout", F.coalesce(*layout_of_topic))
         .withColumn("_record", read("_layout", body))
-        .selectExpr(*messages.columns, "schema_id", fault, *(f"_record.{name}" for name in wanted))
+        .selectExpr(*messages.columns, "schema_id", fault, *values)
     )
 
 
+def decode_any_record(messages: DataFrame, registry: SchemaRegistry, columns: Sequence[str]) -> DataFrame:
+    """:func:`decode` messages of any topic as the record that their schema fits, whose topic is ``home_topic``."""
+    homes = {schema_id: topic for topic in reversed(RECORD_TOPICS) for schema_id in registry.readable_ids(topic)}
+    # A message whose schema fits no topic is tried on the event topic, which names its fault.
+    at_home = messages.withColumns({"_topic": F.col("topic"), "topic": frame_schema_id()})
+    at_home = at_home.withColumn("topic", look_up(homes, "topic", "string", EVENTS_TOPIC))
+    topics = {"home_topic": F.expr("IF(fault IS NULL, topic, NULL)"), "topic": F.col("_topic")}
+    return decode(at_home, registry, RECORD_TOPICS, columns).withColumns(topics).drop("_topic")
+
+
+def _layout(writer: RecordSchema, reader: RecordSchema) -> list[Field]:
+    return [
+        Field(kind, writer.optional.get(field), column_of(field) if field in reader.fields else None)
+        for field, kind in writer.fields.items()
+    ]
+
+
 def record_columns(registry: SchemaRegistry, topics: Sequence[str]) -> dict[str, str]:
     """The flat columns of the topics' base records together, with their types."""
     columns: dict[str, str] = {}
@@ -74,22 +101,25 @@ def record_columns(registry: SchemaRegistry, topics: Sequence[str]) -> dict[str,
     return columns
 
 
-def frame_of(registry: SchemaRegistry, topic: str) -> Column:
-    """The frame of a row's record columns under the topic's base schema; null if one of them is null."""
-    header = frame_header(registry.base_id(topic))
+def frame_of(registry: SchemaRegistry, topic: str, schema_id: int | None = None) -> Column:
+    """The frame of a row's record columns, by default under the base schema; null if a required one is null."""
+    schema = registry.schemas[schema_id] if schema_id else registry.base_schema(topic)
+    header, layout = frame_header(schema_id or registry.base_id(topic)), _layout(schema, schema)
 
     def encode_records(records: pa.Array) -> pa.Array:
-        return write_records(header, records.flatten())
+        return write_records(header, records.flatten(), layout)
 
-    fields = (f"CAST({name} AS {kind}) AS {name}" for name, kind in registry.base_schema(topic).columns.items())
+    fields = (f"CAST({name} AS {kind}) AS {name}" for name, kind in schema.columns.items())
     return F.arrow_udf(encode_records, "binary")(F.expr(f"struct({', '.join(fields)})"))
 
 
-def encode(rows: DataFrame, registry: SchemaRegistry, topic: str, keep: Sequence[str] = ()) -> DataFrame:
+def encode(
+    rows: DataFrame, registry: SchemaRegistry, topic: str, keep: Sequence[str] = (), schema_id: int | None = None
+) -> DataFrame:
     """Turn rows into ``topic``, ``msg_key`` and ``msg_value``, followed by the columns in ``keep``."""
     return rows.select(
         F.lit(topic).alias("topic"),
         F.expr(f"CAST({TOPIC_KEYS[topic]} AS binary) AS msg_key"),
-        frame_of(registry, topic).alias("msg_value"),
+        frame_of(registry, topic, schema_id).alias("msg_value"),
         *keep,
     )

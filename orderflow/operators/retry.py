@@ -1,14 +1,21 @@
-"""Running a caller's handler on every row, with a limited number of attempts."""
+"""Running a caller's handler on every row, in each key's order and with a limited number of attempts."""
 
 from __future__ import annotations
 
+import sys
 import time
-from collections.abc import Callable, Sequence
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
+from itertools import count
 from typing import Any
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+
+# Executors then need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Called with a row as a dict and the number of the attempt, from 1. It fails by raising.
 Handler = Callable[[dict[str, Any], int], object]
@@ -16,42 +23,93 @@ Handler = Callable[[dict[str, Any], int], object]
 DEFAULT_ATTEMPTS = 3
 DEFAULT_PAUSE_SECONDS = 1.0
 
+# A task stops reading while this many of its rows wait for a retry or behind one.
+MOST_WAITING_ROWS = 100_000
+
 
 def with_attempts(
     rows: DataFrame,
     handler: Handler,
-    columns: Sequence[str],
-    where: str = "true",
+    record: str,
+    keys: Sequence[str],
+    order: Sequence[str],
     attempts: int = DEFAULT_ATTEMPTS,
     pause_seconds: float = DEFAULT_PAUSE_SECONDS,
 ) -> DataFrame:
-    """Hand ``columns`` of the rows that meet ``where`` to ``handler`` on the executors.
+    """Hand the struct column ``record`` to ``handler`` on the executors, unless it is null.
+
+    In its place come ``calls``, with the number that each attempt had among its task's calls, and ``error``, the
+    last error's text if all attempts failed. A row is not tried until the one before it with the same ``keys``
+    has passed or failed for good. Other keys go on meanwhile, so their pauses overlap and do not add up.
 
-    Adds ``attempts``, the calls made, and ``error``, the last error's text if all of them failed.
-    The failures of one Arrow batch wait out the pause together and are then retried, so a failing row
-    does not hold up the rows behind it. Spark reruns lost tasks: handlers must be safe to repeat.
+    Keeping a key's order means handling it in one task, so this is meant for batches of bounded size. Spark
+    reruns lost tasks: handlers must be safe to repeat.
     """
     if attempts < 1:
         raise ValueError("at least one attempt is needed")
+    schema = rows.drop(record).selectExpr("*", "array(0L) AS calls", "'' AS error").schema.toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def call_handler(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lanes = _Lanes(handler, record, attempts, pause_seconds)
+        for batch in batches:
+            for row in batch.to_pylist():
+                lanes.add(tuple(row[name] for name in keys), row)
+                lanes.retry(MOST_WAITING_ROWS)
+            yield pa.RecordBatch.from_pylist(lanes.take_settled(), arrow_schema)
+        lanes.retry(0)
+        yield pa.RecordBatch.from_pylist(lanes.take_settled(), arrow_schema)
+
+    return rows.repartition(*keys).sortWithinPartitions(*order).mapInArrow(call_handler, schema)
+
+
+class _Lanes:
+    """A queue of rows for each key whose first row is pausing between two attempts."""
+
+    def __init__(self, handler: Handler, record: str, attempts: int, pause_seconds: float):
+        self._handler, self._record, self._attempts, self._pause = handler, record, attempts, pause_seconds
+        self._lanes: dict[tuple, deque[dict]] = {}
+        self._pausing: deque[tuple[float, tuple]] = deque()
+        self._settled, self._waiting, self._call_numbers = [], 0, count()
+
+    def add(self, key: tuple, row: dict) -> None:
+        """Try a row, unless it has to wait behind another."""
+        lane = self._lanes.setdefault(key, deque())
+        lane.append(row | {"calls": [], "error": None})
+        self._waiting += 1
+        if len(lane) == 1:
+            self._work_off(key)
+
+    def retry(self, most_waiting: int) -> None:
+        """Make the attempts that are due, and sleep for further ones until few enough rows wait."""
+        while self._pausing and (self._waiting > most_waiting or self._pausing[0][0] <= time.monotonic()):
+            due, key = self._pausing.popleft()
+            if (early := due - time.monotonic()) > 0:
+                time.sleep(early)
+            self._work_off(key)
+
+    def take_settled(self) -> list[dict]:
+        """The rows that have passed or failed for good since the last call."""
+        settled, self._settled = self._settled, []
+        return settled
+
+    def _work_off(self, key: tuple) -> None:
+        lane = self._lanes[key]
+        while lane:
+            if not self._attempt(lane[0]):
+                self._pausing.append((time.monotonic() + self._pause, key))
+                return
+            self._settled.append(lane.popleft())
+            self._waiting -= 1
+        del self._lanes[key]
 
-    def call_handler(records: pa.Array) -> pa.Array:
-        events = records.to_pylist()
-        calls, errors = [0] * len(events), [None] * len(events)
-        waiting = [index for index, event in enumerate(events) if event is not None]
-        for attempt in range(1, attempts + 1):
-            if waiting and attempt > 1:
-                time.sleep(pause_seconds)
-            for index in waiting:
-                calls[index], errors[index] = attempt, None
-                try:
-                    handler(events[index], attempt)
-                except Exception as error:
-                    errors[index] = str(error)
-            waiting = [index for index in waiting if errors[index] is not None]
-        return pa.StructArray.from_arrays(
-            [pa.array(calls, pa.int32()), pa.array(errors, pa.string())], ["attempts", "error"]
-        )
-
-    call = F.arrow_udf(call_handler, "attempts int, error string").asNondeterministic()
-    record = F.expr(f"IF({where}, struct({', '.join(columns)}), NULL)")
-    return rows.withColumn("_result", call(record)).selectExpr(*rows.columns, "_result.*")
+    def _attempt(self, row: dict) -> bool:
+        """Call the handler once, and tell whether that settles the row."""
+        if row[self._record] is not None:
+            row["calls"].append(next(self._call_numbers))
+            try:
+                self._handler(row[self._record], len(row["calls"]))
+                row["error"] = None
+            except Exception as error:
+                row["error"] = str(error)
+        return row["error"] is None or len(row["calls"]) == self._attempts

@@ -62,13 +62,6 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(initial or conf.get("spark.sql.shuffle.partitions"))
 
 
-def input_bytes(rows: DataFrame) -> int | None:
-    """The size of the files and caches behind ``rows``, or None if Spark does not know it. Runs no job."""
-    inputs = rows.alias("inputs")._jdf.queryExecution().withCachedData().collectLeaves()
-    size = sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
-    return size if size < 2**56 else None
-
-
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> HotKeys:
     """Draw one random row for each of a bounded number of slots, and see which keys recur."""
     slots = min(SAMPLES_PER_PARTITION * shuffle_partitions(rows), MOST_SAMPLES)

@@ -3,51 +3,78 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from datetime import datetime
+import uuid
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from orderflow.functions.times import timestamp_sql
-from orderflow.operators.skew import input_bytes, shuffle_partitions
+from orderflow.session import new_folder
+from orderflow.sources.folder import Folder
 
-SLICES_SETTING = "spark.orderflow.slices"
+BATCH_ROWS_SETTING = "spark.orderflow.batchRows"
+FEWEST_BATCHES_SETTING = "spark.orderflow.fewestBatches"
 
-# A slice holds at most about this much stored input for each shuffle partition.
-SLICE_BYTES_PER_PARTITION = 32 * 1024 * 1024
+ROWS_PER_FILE = 1_000_000
 
+_LAYOUT_FILE = "_files_per_slice"
 
-def slice_count(rows: DataFrame, fewest: int = 3) -> int:
-    """As many slices as it takes for each to suit the cluster, unless the session sets a number."""
-    needed = math.ceil((input_bytes(rows) or 0) / (SLICE_BYTES_PER_PARTITION * shuffle_partitions(rows)))
-    return int(rows.sparkSession.conf.get(SLICES_SETTING, str(max(needed, fewest))))
 
+@dataclass(frozen=True)
+class Batching:
+    """A batch has at most about ``rows`` rows, and a table is cut into at least ``fewest`` batches."""
 
-def slice_number(rows: DataFrame, column: str, slices: int | None = None) -> Column:
-    """A row's slice, from 0. It rises with ``column``, a number or timestamp; nulls come last."""
-    return F.expr(_search(column, _upper_ends(rows, column, slices), 0))
+    rows: int = 500_000_000
+    fewest: int = 3
 
+    @classmethod
+    def of(cls, spark: SparkSession) -> Batching:
+        """The batching that the session's settings ask for."""
+        defaults = {BATCH_ROWS_SETTING: cls.rows, FEWEST_BATCHES_SETTING: cls.fewest}
+        return cls(*(int(spark.conf.get(name, str(value))) for name, value in defaults.items()))
 
-def in_slices(rows: DataFrame, column: str, slices: int | None = None) -> list[DataFrame]:
-    """The slices in order, each as a range of ``column`` that a Parquet scan can skip to."""
-    ends = _upper_ends(rows, column, slices)
-    lower = ["true", *(f"({column} > {end} OR {column} IS NULL)" for end in ends)]
-    upper = [*(f"{column} <= {end}" for end in ends), "true"]
-    return [rows.where(f"{low} AND {high}") for low, high in zip(lower, upper)]
 
+class Slices:
+    """A copy of a table as files that each hold a range of ``order``. A slice is a run of these files.
 
-def _upper_ends(rows: DataFrame, column: str, slices: int | None) -> list[str]:
-    """The last value of every slice but the last, as SQL literals."""
-    slices = slices or slice_count(rows)
-    shares = [step / slices for step in range(1, slices)]
-    ends = rows.agg(F.percentile_approx(column, shares, 100 * slices)).first()[0] if shares else None
-    return [timestamp_sql(end) if isinstance(end, datetime) else str(end) for end in ends or ()]
+    However the input lies and however many slices there are, making the copy takes one shuffle, and reading all
+    slices reads it once. A ``folder`` that already holds the copy is used as it is.
+    """
 
+    def __init__(
+        self, rows: DataFrame, order: Sequence[str], batching: Batching | None = None, folder: str | None = None
+    ):
+        self.spark, self.schema, self._is_temporary = rows.sparkSession, rows.schema, folder is None
+        self._folder = Folder(self.spark, folder or new_folder(self.spark, "slices"))
+        self.path = f"{self._folder.path}/sorted"
+        if not self._folder.exists("sorted"):
+            self._write(rows, order, batching or Batching.of(self.spark))
+        self.files_per_slice = int(self._folder.read_text(f"sorted/{_LAYOUT_FILE}"))
+        self.files = self._folder.names("sorted/part-*")
 
-def _search(column: str, ends: Sequence[str], first: int) -> str:
-    if not ends:
-        return str(first)
-    middle = len(ends) // 2
-    below, above = _search(column, ends[:middle], first), _search(column, ends[middle + 1 :], first + middle + 1)
-    return f"IF({column} <= {ends[middle]}, {below}, {above})"
+    def __iter__(self) -> Iterator[DataFrame]:
+        """The slices in order."""
+        for first in range(0, len(self.files), self.files_per_slice):
+            paths = (f"{self.path}/{name}" for name in self.files[first : first + self.files_per_slice])
+            yield self.spark.read.schema(self.schema).parquet(*paths)
+
+    def discard(self) -> None:
+        """Free the copy, which is as large as the table, if this object made a folder of its own for it."""
+        if self._is_temporary:
+            self._folder.delete("sorted")
+
+    def _write(self, rows: DataFrame, order: Sequence[str], batching: Batching) -> None:
+        count, draft = max(rows.count(), 1), f"draft-{uuid.uuid4().hex}"
+        slices = max(math.ceil(count / batching.rows), batching.fewest)
+        files_per_slice = math.ceil(count / slices / ROWS_PER_FILE)
+        rows.repartitionByRange(slices * files_per_slice, *order).write.parquet(f"{self._folder.path}/{draft}")
+        self._folder.date_by_name(f"{draft}/part-*")
+        self._folder.write_text(f"{draft}/{_LAYOUT_FILE}", str(files_per_slice))
+        self._folder.rename(draft, "sorted")
+
+
+def in_slices(rows: DataFrame, order: Sequence[str], batching: Batching | None = None) -> Iterator[DataFrame]:
+    """The slices one after the other. They can be read until the loop over them ends."""
+    slices = Slices(rows, order, batching)
+    yield from slices
+    slices.discard()

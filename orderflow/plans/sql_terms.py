@@ -44,7 +44,7 @@ def avro_int(number: str) -> str:
     """A whole number in Avro's encoding, as hex digits."""
     zigzag = f"(CASE WHEN {number} < 0 THEN -2 * {number}::BIGINT - 1 ELSE 2 * {number}::BIGINT END)"
     return f"""array_to_string([printf('%02X', rest % 128 + CASE WHEN rest > 127 THEN 128 ELSE 0 END)
-        FOR rest, place IN [{zigzag} >> shift FOR shift IN [0, 7, 14, 21, 28]] IF place = 1 OR rest > 0], '')"""
+        FOR rest, place IN [{zigzag} >> shift FOR shift IN range(0, 63, 7)] IF place = 1 OR rest > 0], '')"""
 
 
 def avro_string(text: str) -> str:

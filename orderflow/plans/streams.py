@@ -1,16 +1,19 @@
-"""Stream jobs run over the event archive in its order of arrival, with a restart after every batch."""
+"""Stream jobs run over the event archive in its order of arrival."""
 
 import logging
+from datetime import timedelta
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderflow.orders.archive import ARRIVAL_ORDER
 from orderflow.session import new_folder
 from orderflow.sources.datasets import read_dataset
 from orderflow.streaming import summaries
 from orderflow.streaming.dedupe import Deduplicator
 from orderflow.streaming.job import StreamJob
 from orderflow.streaming.matching import PaymentMatcher, UnpaidTimeouts
+from orderflow.streaming.refunds import NetTotals
 from orderflow.streaming.replay import Replay
 from orderflow.streaming.sessions import CustomerSessions
 from orderflow.streaming.totals import EventTimeTrailingSums, RunningTotals
@@ -22,7 +25,7 @@ Job = TypeVar("Job", bound=StreamJob)
 
 def _over_archive(job: Job, data_dir: str) -> Job:
     events = read_dataset(job.spark, data_dir, "order_events")
-    Replay(events.select(*job.reads or events.columns), "received_at").through(job)
+    Replay(events.select(*dict.fromkeys([*(job.reads or events.columns), *ARRIVAL_ORDER])), ARRIVAL_ORDER).through(job)
     return job
 
 
@@ -38,6 +41,11 @@ def stream_totals_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     return _over_archive(job, data_dir).output.read()
 
 
+def stream_refund_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's running total net of refunds: a cancellation takes back its order's earlier payments."""
+    return _over_archive(NetTotals(spark, new_folder(spark, "net-totals")), data_dir).totals()
+
+
 def stream_trailing_sum_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 60-second paid sum on event time, setting aside payments that come more than an hour late."""
     job = _over_archive(EventTimeTrailingSums(spark, new_folder(spark, "trailing-sums")), data_dir)
@@ -81,7 +89,9 @@ def stream_payment_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_unpaid_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each new order that is neither paid nor cancelled within an hour."""
-    return _over_archive(UnpaidTimeouts(spark, new_folder(spark, "unpaid-timeouts")), data_dir).output.read()
+    # A replay is in order, so no alert has to wait for stragglers.
+    job = UnpaidTimeouts(spark, new_folder(spark, "unpaid-timeouts"), lateness=timedelta(0))
+    return _over_archive(job, data_dir).output.read()
 
 
 def stream_customer_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +104,7 @@ def stream_customer_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_top_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly leaderboard of the twenty customers who have paid most."""
-    return _over_archive(summaries.TopSpenders(spark, new_folder(spark, "top-spenders")), data_dir).board.read()
+    return _over_archive(summaries.TopSpenders(spark, new_folder(spark, "top-spenders")), data_dir).leaders()
 
 
 def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,25 @@ SELECT seq, customer_id, (coalesce(opening, 0) + {_PAID_SO_FAR})::DOUBLE AS tota
 FROM paid LEFT JOIN openings USING (customer_id)
 """
 
+STREAM_REFUND_TOTALS = f"""
+WITH {ARCHIVE},
+events AS (
+    SELECT seq, coalesce(customer_id, 'unknown') AS customer_id, order_id, event_type, cash,
+           row_number() OVER (ORDER BY received_at, seq) AS arrival
+    FROM archive),
+paid AS (
+    SELECT *, (SELECT min(c.arrival) FROM events c
+               WHERE c.event_type = 'OrderCancelled' AND c.customer_id = p.customer_id AND c.order_id = p.order_id
+                 AND c.order_id != '' AND c.arrival > p.arrival) AS cancelled_at
+    FROM events p WHERE event_type = 'OrderPaid'),
+changes AS (
+    SELECT arrival, 0 AS taken_back, cash AS change FROM paid
+    UNION ALL SELECT cancelled_at, count(*), -sum(cash) FROM paid GROUP BY cancelled_at)
+SELECT seq, customer_id, order_id, taken_back, change::DOUBLE AS change_amount,
+       (sum(change) OVER (PARTITION BY customer_id ORDER BY arrival))::DOUBLE AS total_amount, 'RUB' AS currency
+FROM changes JOIN events USING (arrival)
+"""
+
 STREAM_TRAILING_SUM_LATE_ROWS = f"""
 WITH {_PAID},
 flagged AS (SELECT *, received_at > event_ts + INTERVAL 1 HOUR AS too_late FROM paid WHERE event_ts IS NOT NULL)

@@ -3,21 +3,30 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderflow.model import EVENTS_TOPIC
 from orderflow.operators.codec import decode
+from orderflow.operators.merges import stack_tables
 from orderflow.operators.slicing import in_slices
 from orderflow.orders.state import ORDERS, import_orders
 from orderflow.session import new_folder
+from orderflow.sources.broker_client import BrokerClient
 from orderflow.sources.datasets import read_dataset, read_registry
-from orderflow.sources.message_log import ORIGIN, MessageLog
-from orderflow.sources.registry import ORDER_EVENT
+from orderflow.sources.kafka import KafkaTopics
+from orderflow.sources.message_log import ARRIVAL, ORIGIN, MessageLog
+from orderflow.sources.registry import ORDER_EVENT, SchemaRegistry
 from orderflow.sources.table import Batch
-from orderflow.topics import dead_letters, groups, health, producer, rewrite
+from orderflow.topics import dead_letters, evolution, groups, health, producer, rewrite
 from orderflow.warehouse.tables import ROUTES
 
 logger = logging.getLogger(__name__)
 
+BROKERS_SETTING = "spark.orderflow.kafka.bootstrapServers"
+
+# The largest message that brokers take by default.
+MAX_MESSAGE_BYTES = 2**20
+
 _POSITION = ("partition_id", "msg_offset")
 
 
@@ -32,6 +41,24 @@ def publish_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_to_broker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send the waiting facts straight to the configured brokers, and report what became of each.
+
+    If the session names no brokers this is a dry run, which only refuses the messages that are too large for one.
+    """
+
+    def check_size(message: dict, attempt: int) -> None:
+        if len(message["msg_key"]) + len(message["msg_value"]) > MAX_MESSAGE_BYTES:
+            raise ValueError("message too large")
+
+    folder, registry = new_folder(spark, "producer"), read_registry(spark, data_dir)
+    brokers = spark.conf.get(BROKERS_SETTING, None)
+    sink = KafkaTopics(spark, brokers) if brokers else BrokerClient(check_size, attempts=1)
+    for actions in in_slices(read_dataset(spark, data_dir, "order_actions"), ["action_id"]):
+        logger.info("%s", producer.publish_actions(actions, registry, sink, folder))
+    return producer.delivery_report(spark, folder).withColumn("dry_run", F.lit(not brokers))
+
+
 def decode_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the event topic's frames into typed rows, naming the fault of each that cannot be read."""
     messages, registry = read_dataset(spark, data_dir, "topic_messages"), read_registry(spark, data_dir)
@@ -56,7 +83,7 @@ def rekey_topic_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the event topic, in several appends, to a topic keyed by customer."""
     log, registry = MessageLog(spark, new_folder(spark, "rekey")), read_registry(spark, data_dir)
     events = read_dataset(spark, data_dir, "topic_messages").where(f"topic = '{EVENTS_TOPIC}'")
-    for number, messages in enumerate(in_slices(events, "msg_ts")):
+    for number, messages in enumerate(in_slices(events, ARRIVAL)):
         rewrite.rekey_by_customer(messages, registry, log, Batch("rekey", number))
     logger.info("rekeyed: %s", log.counters())
     return log.read().selectExpr(*ORIGIN, *_POSITION, "msg_ts", "msg_key", "msg_value")
@@ -69,6 +96,26 @@ def migrate_topic_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.read().drop("headers", *ORIGIN)
 
 
+def evolve_event_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register an event schema with optional fields, and let an old and a new reader read old and new messages."""
+    folder = new_folder(spark, "evolution")
+    versions, upgraded = evolution.SCHEMA_VERSIONS.under(spark, folder), MessageLog(spark, f"{folder}/topics")
+    versions.append(read_dataset(spark, data_dir, "schema_versions"))
+    base = read_registry(spark, data_dir).base_schema(EVENTS_TOPIC)
+    new_id = evolution.register(versions, EVENTS_TOPIC, evolution.lenient_event_schema(base))
+    registry = SchemaRegistry.from_table(versions.read())
+    upgraded.restore(evolution.frame_archive(read_dataset(spark, data_dir, "order_events"), registry, new_id))
+
+    origins = {"archive": upgraded.read(), "log": read_dataset(spark, data_dir, "topic_messages")}
+    messages = stack_tables(rows.withColumn("origin", F.lit(origin)) for origin, rows in origins.items())
+    seen = stack_tables(
+        evolution.read_as(messages, registry, schema).withColumn("reader", F.lit(reader))
+        for reader, schema in {"base": base, "new": registry.schemas[new_id]}.items()
+    )
+    record = "event_id", "event_type", "order_id", "customer_id", "amount", "currency", "status", "received_micros"
+    return seen.select("reader", "origin", *_POSITION, "msg_value", "fault", *record)
+
+
 def dead_letter_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the dead-letter topic by error class and record type."""
     return dead_letters.triage(read_dataset(spark, data_dir, "topic_messages"), read_registry(spark, data_dir))

@@ -5,6 +5,9 @@ from orderflow.plans.sql_terms import (
     CHECKED,
     EVENT_COLUMNS,
     RECORD_TOPICS,
+    avro_double,
+    avro_int,
+    avro_string,
     clock_text,
     decoded,
     decoded_topics,
@@ -178,3 +181,40 @@ counted AS (
     FROM decoded LEFT JOIN schema_versions USING (schema_id) GROUP BY ALL)
 SELECT *, messages / sum(messages) OVER (PARTITION BY topic, msg_day) AS day_share FROM counted
 """
+
+_OUTER_TEXTS = ("event_id", "event_type", "entity_id", "event_time", "event_source", "event_version")
+_OPTIONAL_FIELDS = {
+    "order_id": avro_string,
+    "customer_id": avro_string,
+    "amount": avro_double,
+    "currency": avro_string,
+    "status": avro_string,
+    "received_micros": avro_int,
+}
+_LENIENT_BODY = " || ".join(
+    [
+        *map(avro_string, _OUTER_TEXTS),
+        *(f"if({name} IS NULL, '00', '02' || {encoded(name)})" for name, encoded in _OPTIONAL_FIELDS.items()),
+    ]
+)
+_SHOWN = ("event_id", "event_type", "order_id", "customer_id", "amount", "currency", "status")
+
+EVOLVE_EVENT_SCHEMA = f"""
+WITH RECURSIVE {decoded_topics("orders-events")},
+free AS (SELECT min(range) AS id FROM range(1, 10002) WHERE range NOT IN (SELECT schema_id FROM schema_versions)),
+written AS (
+    SELECT *, unhex((SELECT printf('00%08X', id) FROM free) || {_LENIENT_BODY}) AS msg_value,
+           reader = 'new' OR (order_id || customer_id || amount || currency || status) IS NOT NULL AS readable
+    FROM (SELECT *, payload.*, epoch_us(received_at) AS received_micros, unnest(['base', 'new']) AS reader
+          FROM order_events)
+    WHERE payload IS NOT NULL AND ({" || ".join(_OUTER_TEXTS)}) IS NOT NULL)
+SELECT reader, 'archive' AS origin, 0::BIGINT AS partition_id, seq AS msg_offset, msg_value,
+       if(readable, NULL, 'wrong_schema') AS fault,
+       {", ".join(f"if(readable, {name}, NULL) AS {name}" for name in _SHOWN)},
+       if(reader = 'new', received_micros, NULL) AS received_micros
+FROM written
+UNION ALL
+SELECT unnest(['base', 'new']), 'log', partition_id, msg_offset, msg_value,
+       if(schema_id = (FROM free), 'bad_body', fault), {", ".join(_SHOWN)}, NULL
+FROM decoded
+"""

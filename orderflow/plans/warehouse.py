@@ -12,10 +12,11 @@ from orderflow.functions.money import money
 from orderflow.model import TOTALS_TOPIC, TRANSFORMED_TOPIC, WINDOWS_TOPIC
 from orderflow.operators.codec import decode
 from orderflow.operators.merges import stack_tables
+from orderflow.orders.state import import_orders
 from orderflow.plans.dates import RELOADED_MONTH, REPORTING_TIME, WAREHOUSE_START
 from orderflow.session import new_folder, run_together
 from orderflow.sources.datasets import read_dataset, read_registry
-from orderflow.warehouse import repair, upkeep
+from orderflow.warehouse import erasure, repair, upkeep
 from orderflow.warehouse.rows import check_loadable, rows_for_table
 from orderflow.warehouse.tables import CUSTOMER_TOTALS, FACT_TABLES, ORDER_WINDOWS, ORDERS_RAW, ROUTES, FactTable
 from orderflow.warehouse.views import CUSTOMER_DAILY, DAILY_VIEWS, STATUS_DAILY
@@ -143,3 +144,23 @@ def dedupe_orders_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw table with only the first load of each event, and the removed copies beside it."""
     clean, _ = repair.deduplicate(read_dataset(spark, data_dir, "orders_raw"), new_folder(spark, "dedupe-raw"))
     return clean.read().drop("event_month")
+
+
+def erase_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase customers from stored copies of all tables, and count per table and month what stayed and what went.
+
+    The customers who looked up their closed orders stand in for those who asked to be forgotten.
+    """
+    root, dataset = new_folder(spark, "erasure"), partial(read_dataset, spark, data_dir)
+    stores = erasure.CustomerStores(spark, archive=root, orders=root, warehouse=root, log=f"{root}/topics")
+    copies = [
+        partial(stores.archive.append, dataset("order_events")),
+        partial(import_orders, stores.orders, dataset("order_state")),
+        *(partial(table.append, dataset(name)) for name, table in stores.facts.items()),
+        partial(stores.customer_view.append, CUSTOMER_DAILY.contributions(dataset("orders_raw"))),
+        partial(STATUS_DAILY.under(spark, root).append, STATUS_DAILY.contributions(dataset("orders_raw"))),
+        partial(stores.log.restore, dataset("topic_messages")),
+    ]
+    run_together(spark, copies)
+    requests = dataset("order_lookups").where("status IN ('paid', 'cancelled')")
+    return erasure.erase_customers(requests, stores, read_registry(spark, data_dir)).counts

@@ -4,7 +4,9 @@ from orderflow.plans.sql_terms import (
     ARCHIVE,
     CHECKED,
     RAW_COLUMNS,
+    RECORD_TOPICS,
     customer_summary,
+    decoded,
     decoded_topics,
     millis,
     money,
@@ -139,3 +141,24 @@ SELECT {RAW_COLUMNS}, ingested_at, count(*) OVER copies_of_event AS copies,
 FROM keyed WINDOW copies_of_event AS (PARTITION BY event_id, content)
 QUALIFY row_number() OVER (copies_of_event ORDER BY ingested_at, processed_at, {RAW_COLUMNS}) = 1
 """
+
+# Every message is tried as each of the four records, under a number in the place of its offset.
+_AS_EACH_RECORD = f"SELECT unnest({RECORD_TOPICS}) AS topic, 0 AS partition_id, n AS msg_offset, msg_value FROM log"
+
+ERASE_CUSTOMERS = f"""
+WITH RECURSIVE log AS MATERIALIZED (SELECT *, row_number() OVER () AS n FROM topic_messages),
+{decoded(_AS_EACH_RECORD)},
+asked AS (SELECT customer_id FROM order_lookups WHERE status IN ('paid', 'cancelled') AND customer_id != ''),
+judged(table_name, row_month, erased) AS (
+    SELECT 'order_events', {month("received_at")}, payload.customer_id IN (FROM asked) FROM order_events
+    UNION ALL SELECT 'order_state', 0, customer_id IN (FROM asked) FROM order_state
+    UNION ALL SELECT 'orders_raw', {month("event_ts")}, customer_id IN (FROM asked) FROM orders_raw
+    UNION ALL SELECT 'customer_totals', {month("event_ts")}, customer_id IN (FROM asked) FROM customer_totals
+    UNION ALL SELECT 'order_windows', {month("event_ts")}, customer_id IN (FROM asked) FROM order_windows
+    UNION ALL
+    SELECT 'topic_messages', {month("msg_ts")}, msg_key IN (SELECT encode(customer_id) FROM asked)
+           OR n IN (SELECT msg_offset FROM decoded WHERE customer_id IN (FROM asked))
+    FROM log)
+SELECT table_name, row_month, count(*) FILTER (erased IS NOT TRUE) AS kept_rows, count(*) FILTER (erased) AS erased_rows
+FROM judged GROUP BY ALL
+"""

@@ -39,6 +39,18 @@ SELECT partition_id, msg_offset,
 FROM (SELECT *, event_type = 'OrderCancelled' AS refused FROM decoded)
 """
 
+HANDLE_ORDERS_IN_SEQUENCE = f"""
+WITH RECURSIVE {decoded_topics("orders-events")},
+calls AS (
+    SELECT *, unnest(generate_series(1, needed))::INTEGER AS attempt
+    FROM (SELECT *, CASE event_type WHEN 'OrderCancelled' THEN 3 WHEN 'OrderCreated' THEN 2 ELSE 1 END AS needed
+          FROM decoded WHERE fault IS NULL))
+SELECT partition_id, msg_offset, attempt, msg_key, event_type,
+       row_number() OVER (PARTITION BY partition_id, msg_key ORDER BY msg_offset, attempt) AS call_no,
+       CASE WHEN attempt < needed THEN 'retry' WHEN needed = 3 THEN 'dead_letter' ELSE 'handled' END AS outcome
+FROM calls
+"""
+
 RESUME_CONSUMER_GROUPS = f"""
 WITH {GROUP_MESSAGES}
 SELECT group_id, topic, partition_id, msg_offset, msg_ts, msg_key, octet_length(msg_value) AS value_bytes
@@ -78,6 +90,12 @@ UNION ALL BY NAME
 SELECT 'orders-dlq' AS target, msg_key, msg_value FROM checked WHERE NOT loadable
 """
 
+LOAD_EXISTING_DATABASE = f"""
+SELECT target AS table_name, event_ts::DATE AS event_day, customer_id, count(*) AS row_count,
+       sum({money("coalesce(amount, total_amount, window_count)")})::DOUBLE AS amount_sum, max(event_ts) AS last_ts
+FROM ({LOAD_WAREHOUSE}) WHERE target != 'orders-dlq' GROUP BY ALL
+"""
+
 _LOADED = f"WITH RECURSIVE {decoded_topics('orders-transformed')}, {CHECKED}, loaded AS (FROM checked WHERE loadable)"
 
 MAINTAIN_STATUS_VIEW = f"{_LOADED} {status_summary('loaded')}"
@@ -97,6 +115,6 @@ sums AS (
     FROM paid p)
 SELECT occurred_at::DATE AS event_day, customer_id, count(*) AS orders_count, sum(cash)::DOUBLE AS total_spent,
        max({millis("occurred_at")}) AS last_order, count(so_far) AS total_rows, max(so_far)::DOUBLE AS peak_total,
-       (max(recent) FILTER (recent BETWEEN -2147483648 AND 2147483647))::BIGINT AS peak_window
+       (max(recent) FILTER (recent BETWEEN 0 AND 2147483647))::BIGINT AS peak_window
 FROM published LEFT JOIN sums USING (action_id) GROUP BY ALL
 """

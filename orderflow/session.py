@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # JSON validation needs the last of repeated names to count, which Spark offers only for a whole session.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording a call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Keyed stream state grows with the customers, so it belongs on disk and not on the heap.

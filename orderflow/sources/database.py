@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+import math
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderflow.functions.money import is_finite
 from orderflow.session import new_folder, runs_on_one_machine
 from orderflow.sources.table import Batch
 
 URL_SETTING = "spark.orderflow.jdbc.url"
 DEFAULT_BATCH_SIZE = 50
 DEFAULT_CONNECTIONS = 8
+ROWS_PER_TRANSACTION = 100_000
 
 _TEXT_COLUMNS = ("order_id", "customer_id", "status")
 
@@ -33,82 +36,85 @@ def configured_url(spark: SparkSession) -> str:
     return f"jdbc:derby:{folder.path};create=true"
 
 
-@dataclass(frozen=True)
-class DatabaseTable:
-    """A table in a database that the loader can append to in place of a stored table."""
-
-    url: str
-    name: str
-    batch_size: int = 10_000
-    connections: int = DEFAULT_CONNECTIONS
+def quoted(*names: str) -> str:
+    """Column names as a list in standard SQL, which keeps their case and allows reserved words."""
+    return ", ".join('"' + name.replace('"', '""') + '"' for name in names)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Insert rows, creating the table if it is absent. ``batch`` is not kept, so a retry inserts again."""
-        writer = rows.write.options(batchsize=self.batch_size, numPartitions=self.connections)
-        writer.jdbc(self.url, self.name, "append")
 
+class Database:
+    """A database, reached through at most ``connections`` connections that insert ``batch_size`` rows at a time.
 
-class OrderDatabase:
-    """A table of orders in a database, reached through at most ``connections`` connections at a time.
-
-    Databases differ on whether case and trailing spaces tell texts apart, and limit the length of a
-    key. So the primary key is the SHA-256 of the order id, and the texts have the unbounded type
-    ``text_type``, which is ``CLOB`` on Derby, DB2 and H2 and ``TEXT`` on most others.
+    Texts have the unbounded type ``text_type``, which is ``CLOB`` on Derby, DB2 and H2 and ``TEXT`` on most others.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         url: str,
-        table: str = "orders",
         properties: Mapping[str, str] | None = None,
+        batch_size: int = DEFAULT_BATCH_SIZE,
         connections: int = DEFAULT_CONNECTIONS,
         text_type: str | None = None,
     ):
-        self.spark, self.url, self.table, self.connections = spark, url, table, connections
+        self.spark, self.url, self.batch_size, self.connections = spark, url, batch_size, connections
         self.properties = dict(properties or {})
-        self.text_type = text_type or ("CLOB" if url.startswith(("jdbc:derby", "jdbc:db2", "jdbc:h2")) else "TEXT")
+        text_type = text_type or ("CLOB" if url.startswith(("jdbc:derby", "jdbc:db2", "jdbc:h2")) else "TEXT")
+        self._types = {"string": text_type, "double": "DOUBLE PRECISION", "timestamp_ntz": "TIMESTAMP"}
 
-    def upsert(self, orders: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> None:
-        """Insert or replace ``orders``, which have one row per order id; creates the table if it is absent.
+    def column_definitions(self, dtypes: Sequence[tuple[str, str]]) -> str:
+        """Names with Spark types, as they stand in ``CREATE TABLE``."""
+        return ", ".join(f"{quoted(name)} {self._types.get(kind, kind.upper())}" for name, kind in dtypes)
+
+    def create_if_absent(self, table: str, definitions: str) -> None:
+        """Create a table, unless there is one of this name."""
+        with self._connection() as connection:
+            catalog = connection.getMetaData()
+            stored = table.upper() if catalog.storesUpperCaseIdentifiers() else table
+            schema, _, name = stored.rpartition(".")
+            if not catalog.getTables(None, schema or connection.getSchema(), name, None).next():
+                connection.createStatement().executeUpdate(f"CREATE TABLE {table} ({definitions})")
+
+    def transact(self, *statements: str) -> None:
+        """Run statements so that all or none take effect."""
+        with self._connection() as connection:
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+
+    def finds(self, query: str) -> bool:
+        """Whether a query has any row."""
+        with self._connection() as connection:
+            return connection.createStatement().executeQuery(query).next()
+
+    def read(self, table: str, predicates: Sequence[str]) -> DataFrame:
+        """A table, read by one task for each of the ``predicates``, which must cover every row once."""
+        properties = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.properties}
+        return self.spark.read.jdbc(self.url, table, predicates=list(predicates), properties=properties)
 
-        The executors fill a staging table in batches, and one transaction then moves its rows over.
-        So readers never see half a write, and rows that a retried task staged twice count once.
+    @contextmanager
+    def staged(self, rows: DataFrame, key: str, beside: str) -> Iterator[str]:
+        """Let the executors fill a new table, and give the ``FROM ... WHERE`` clauses that read each row of it once.
+
+        ``key`` is SQL for a text that tells the rows apart, and its SHA-256 is the column ``row_key``. A retried
+        task inserts its rows again, and those copies are left out. The table is dropped after the block.
         """
-        staging = f"{self.table}_{uuid.uuid4().hex[:12]}"
-        names = ", ".join(("order_key", *_TEXT_COLUMNS))
-        texts = ", ".join(f"{name} {self.text_type} NOT NULL" for name in _TEXT_COLUMNS)
-        # Unlike Spark's seeded uuid(), this gives a retried task other values, which tells its copies apart.
-        staged = orders.selectExpr(
-            "sha2(order_id, 256) AS order_key", "reflect('java.util.UUID', 'randomUUID') AS copy_id", *_TEXT_COLUMNS
-        )
-        if not self._table_exists():
-            self._transact(f"CREATE TABLE {self.table} (order_key CHAR(64) NOT NULL PRIMARY KEY, {texts})")
-        self._transact(
-            f"""CREATE TABLE {staging} (order_key CHAR(64) NOT NULL, copy_id CHAR(36) NOT NULL, {texts},
-                PRIMARY KEY (order_key, copy_id))"""
+        staging = f"{beside}_{uuid.uuid4().hex[:12]}"
+        if self.url.startswith(("jdbc:derby", "jdbc:db2")):
+            # These databases have neither NaN nor infinity.
+            doubles = (name for name, kind in rows.dtypes if kind == "double")
+            rows = rows.withColumns({name: F.when(is_finite(name), F.col(name)) for name in doubles})
+        self.transact(
+            f"""CREATE TABLE {staging} (row_key CHAR(64) NOT NULL, copy_id CHAR(36) NOT NULL,
+                {self.column_definitions(rows.dtypes)}, PRIMARY KEY (row_key, copy_id))"""
         )
         try:
-            writer = staged.write.options(batchsize=batch_size, numPartitions=self.connections)
-            writer.jdbc(self.url, staging, "append", self.properties)
-            self._transact(
-                f"DELETE FROM {self.table} WHERE order_key IN (SELECT order_key FROM {staging})",
-                f"""INSERT INTO {self.table} ({names}) SELECT {names} FROM {staging} own
-                    WHERE NOT EXISTS (SELECT 1 FROM {staging} other
-                                      WHERE other.order_key = own.order_key AND other.copy_id < own.copy_id)""",
-            )
+            # Unlike Spark's seeded uuid(), this gives a retried task other values, which tells its copies apart.
+            keys = f"sha2({key}, 256) AS row_key", "reflect('java.util.UUID', 'randomUUID') AS copy_id"
+            writer = rows.selectExpr(*keys, "*").write.option("numPartitions", self.connections)
+            writer.option("batchsize", self.batch_size).jdbc(self.url, staging, "append", self.properties)
+            yield f"""FROM {staging} own WHERE NOT EXISTS (
+                SELECT 1 FROM {staging} other WHERE other.row_key = own.row_key AND other.copy_id < own.copy_id)"""
         finally:
-            self._transact(f"DROP TABLE {staging}")
-
-    def read(self) -> DataFrame:
-        """The table, read in parallel by ranges of its evenly spread key."""
-        cuts = [f"{0x10000 * part // self.connections:04x}" for part in range(1, self.connections)]
-        lower = ["1 = 1", *(f"order_key >= '{cut}'" for cut in cuts)]
-        upper = [*(f"order_key < '{cut}'" for cut in cuts), "1 = 1"]
-        ranges = [f"{low} AND {high}" for low, high in zip(lower, upper)]
-        properties = {"fetchsize": "10000", **self.properties}
-        rows = self.spark.read.jdbc(self.url, self.table, predicates=ranges, properties=properties)
-        return rows.select(*_TEXT_COLUMNS).toDF(*_TEXT_COLUMNS)
+            self.transact(f"DROP TABLE {staging}")
 
     @contextmanager
     def _connection(self) -> Iterator[object]:
@@ -127,14 +133,68 @@ class OrderDatabase:
         finally:
             connection.close()
 
-    def _transact(self, *statements: str) -> None:
-        with self._connection() as connection:
-            for statement in statements:
-                connection.createStatement().executeUpdate(statement)
 
-    def _table_exists(self) -> bool:
-        with self._connection() as connection:
-            catalog = connection.getMetaData()
-            stored = self.table.upper() if catalog.storesUpperCaseIdentifiers() else self.table
-            schema, _, name = stored.rpartition(".")
-            return catalog.getTables(None, schema or connection.getSchema(), name, None).next()
+class DatabaseTable:
+    """An existing table that takes each stream batch once. ``columns`` maps the rows' columns to the table's.
+
+    The table is only inserted into. The batches it has taken are listed in ``<name>_batches``, and a batch's
+    rows and its entry there are committed together.
+    """
+
+    def __init__(self, database: Database, name: str, columns: Mapping[str, str]):
+        self.database, self.name, self.columns = database, name, columns
+        ledger = "writer VARCHAR(64) NOT NULL, batch_no BIGINT NOT NULL, PRIMARY KEY (writer, batch_no)"
+        database.create_if_absent(f"{name}_batches", ledger)
+
+    def append(self, rows: DataFrame, batch: Batch, key: Sequence[str]) -> None:
+        """Insert rows that the columns ``key`` tell apart, unless ``batch`` was inserted before."""
+        writer, ledger = batch.writer.replace("'", "''"), f"{self.name}_batches"
+        if self.database.finds(f"SELECT 1 FROM {ledger} WHERE writer = '{writer}' AND batch_no = {batch.number}"):
+            return
+        wanted = rows.select(*dict.fromkeys([*key, *self.columns]))
+        with self.database.staged(wanted, f"to_json(struct({', '.join(key)}))", self.name) as source:
+            self.database.transact(
+                f"INSERT INTO {ledger} VALUES ('{writer}', {batch.number})",
+                f"INSERT INTO {self.name} ({quoted(*self.columns.values())}) SELECT {quoted(*self.columns)} {source}",
+            )
+
+
+class OrderDatabase:
+    """A table of orders in a database.
+
+    Databases differ on whether case and trailing spaces tell texts apart, and limit the length of a
+    key. So the primary key is the SHA-256 of the order id.
+    """
+
+    def __init__(self, database: Database, table: str = "orders"):
+        self.database, self.table = database, table
+
+    def upsert(self, orders: DataFrame, rows_per_transaction: int = ROWS_PER_TRANSACTION) -> None:
+        """Insert or replace ``orders``, which have one row per order id; creates the table if it is absent.
+
+        The executors fill a staging table, whose rows are then moved over by ranges of the key, each in a
+        transaction of bounded size. Readers never miss an order, and an interrupted write can be repeated.
+        """
+        texts = (f"{self.database.column_definitions([(name, 'string')])} NOT NULL" for name in _TEXT_COLUMNS)
+        self.database.create_if_absent(self.table, f"order_key CHAR(64) NOT NULL PRIMARY KEY, {', '.join(texts)}")
+        required = (f"coalesce({name}, raise_error('{name} cannot be NULL')) AS {name}" for name in _TEXT_COLUMNS)
+        names, transactions = quoted(*_TEXT_COLUMNS), math.ceil(orders.count() / rows_per_transaction)
+        with self.database.staged(orders.selectExpr(*required), "order_id", self.table) as source:
+            for old, new in zip(_key_ranges("order_key", transactions), _key_ranges("row_key", transactions)):
+                self.database.transact(
+                    f"DELETE FROM {self.table} WHERE {old} AND order_key IN (SELECT row_key {source} AND {new})",
+                    f"INSERT INTO {self.table} (order_key, {names}) SELECT row_key, {names} {source} AND {new}",
+                )
+
+    def read(self) -> DataFrame:
+        """The table, read in parallel by ranges of its evenly spread key."""
+        ranges = _key_ranges("order_key", self.database.connections)
+        return self.database.read(self.table, ranges).select(*_TEXT_COLUMNS)
+
+
+def _key_ranges(column: str, count: int) -> list[str]:
+    """Predicates that cut hexadecimal hashes into even ranges."""
+    cuts = [f"{16**8 * part // count:08x}" for part in range(1, count)]
+    lower = ["1 = 1", *(f"{column} >= '{cut}'" for cut in cuts)]
+    upper = [*(f"{column} < '{cut}'" for cut in cuts), "1 = 1"]
+    return [f"{low} AND {high}" for low, high in zip(lower, upper)]

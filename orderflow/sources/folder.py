@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import SparkSession
 
 
@@ -37,6 +39,24 @@ class Folder:
         matches = self._files.globStatus(self._at(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def size(self, name: str) -> int:
+        """The bytes in a file or below a folder."""
+        return self._files.getContentSummary(self._at(name)).getLength()
+
+    def date_by_name(self, pattern: str, after: int = 0) -> int:
+        """Give the matching files rising times in the order of their names, and return the last, in milliseconds.
+
+        A file stream takes files by age, and tasks finish theirs in any order.
+        """
+        paths = [status.getPath() for status in self._files.globStatus(self._at(pattern)) or ()]
+        millis = max(time.time_ns() // 10**6, after)
+        for path in sorted(paths, key=lambda path: path.getName()):
+            millis += 1
+            self._files.setTimes(path, millis, -1)
+        if paths and self._files.getFileStatus(path).getModificationTime() != millis:
+            raise OSError(f"the file system of {self.path} does not keep the times that files are given")
+        return millis
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._at(name))

@@ -33,7 +33,7 @@ def to_kafka_rows(messages: DataFrame, order: Sequence[str] = ORIGIN_ARRIVAL) ->
     """The columns that the connector sends, with each key's messages in ``order``.
 
     A broker keeps a key's order only if one producer sends the whole key, so this is meant for
-    micro-batches, whose size the reader's ``max_batch_messages`` bounds.
+    batches of bounded size, as all of this package's streams and slices are.
     """
     headers = "headers" if "headers" in messages.columns else "NULL"
     return (

@@ -10,11 +10,12 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.functions.expressions import look_up
+from orderflow.functions.expressions import constant, look_up
 from orderflow.model import TOPIC_PARTITIONS
-from orderflow.operators.ordered import running_sum, scan_in_order
+from orderflow.session import cached
 from orderflow.sources.datasets import SCHEMAS
-from orderflow.sources.table import Batch, Commit, Table, TableSpec, WriteConflict, by_column
+from orderflow.sources.folder import Folder
+from orderflow.sources.table import BATCH_BYTES, Batch, Commit, Table, TableSpec, WriteConflict, by_column
 
 # The order in which a topic's messages arrived.
 ARRIVAL = ("msg_ts", "partition_id", "msg_offset")
@@ -33,6 +34,7 @@ LOG = TableSpec(
 
 # The name under which a partition's end offset is kept with the log's latest version.
 _PARTITION_NAME = "concat(topic, '/', partition_id)"
+_NEWEST_FILE = "newest_file"
 
 
 class TopicSink(Protocol):
@@ -44,8 +46,11 @@ class TopicSink(Protocol):
         batch: Batch | None = None,
         counts: Mapping[str, int] | None = None,
         order: Sequence[str] = ORIGIN_ARRIVAL,
-    ) -> None:
-        """Send rows with ``topic``, ``msg_key``, ``msg_value``, ``msg_ts`` and optionally ``headers``."""
+    ) -> DataFrame | None:
+        """Send rows with ``topic``, ``msg_key``, ``msg_value``, ``msg_ts`` and optionally ``headers``.
+
+        A sink that can refuse single messages returns those, with their ``error``. Others deliver all or raise.
+        """
 
 
 class MessageLog:
@@ -64,9 +69,9 @@ class MessageLog:
         """The messages of the given topics, or of all."""
         return self.table.read(topics or None)
 
-    def read_stream(self, *topics: str) -> DataFrame:
-        """The given topics, or all, as one stream from the earliest message on."""
-        messages = self.table.read_stream()
+    def read_stream(self, *topics: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+        """The given topics, or all, from the earliest message on, in bounded batches that keep the published order."""
+        messages = self.table.read_stream(batch_bytes)
         return messages.where(F.col("topic").isin(*topics)) if topics else messages
 
     def counters(self) -> Counter[str]:
@@ -84,34 +89,54 @@ class MessageLog:
 
         A message's partition is the CRC-32 of its key modulo the topic's partition count; messages without
         a key are spread evenly. Offsets go on from the stored ones, without gaps, in ``order``.
+
+        The messages are shuffled once, into ranges of ``order``, which splits a hot partition like any other. The
+        counts per range and partition give each range its first offsets, and each range becomes a file per topic.
         """
         if self.table.has(batch):
             return
         spread = F.expr(f"coalesce(crc32(msg_key), xxhash64({', '.join(order)}))")
-        placed = messages.withColumn("partition_id", F.pmod(spread, look_up(self.partitions, "topic", "bigint", 1)))
-        numbered = scan_in_order(placed, ["topic", "partition_id"], order, _number=running_sum("1"))
-        # If another publisher takes the next offsets first, the messages are numbered again after those.
-        while True:
-            stored = self.table.current()
-            offset = look_up(stored.marks, _PARTITION_NAME, "bigint", 0) + F.expr("_number - 1")
-            with suppress(WriteConflict):
-                return self._append(numbered.withColumn("msg_offset", offset), stored, batch, counts)
+        ranged = (
+            messages.withColumn("partition_id", F.pmod(spread, look_up(self.partitions, "topic", "bigint", 1)))
+            .repartitionByRange(*order)
+            .sortWithinPartitions("topic", "partition_id", *order)
+            .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _row")
+        )
+        with cached(ranged):
+            runs = ranged.groupBy("_range", "topic", F.expr(_PARTITION_NAME)).agg(F.min("_row"), F.count("*")).collect()
+            # If another publisher takes the next offsets first, the messages are numbered again after those.
+            while True:
+                with suppress(WriteConflict):
+                    return self._append_runs(ranged, sorted(runs), batch, counts)
 
     def restore(self, messages: DataFrame, batch: Batch | None = None) -> None:
-        """Append messages that keep the partitions and offsets they already have."""
-        if not self.table.has(batch):
-            self._append(messages, self.table.current(), batch, None)
-
-    def _append(self, messages: DataFrame, stored: Commit, batch: Batch | None, counts: Mapping | None) -> None:
-        absent = [f"NULL AS {name}" for name in ("headers", *ORIGIN) if name not in messages.columns]
-        staged = self.table.stage(messages.selectExpr("*", *absent))
-        per_partition = (
-            self.table.read_staged(staged)
-            .groupBy("topic", F.expr(_PARTITION_NAME))
-            .agg(F.expr("count(*)"), F.expr("max(msg_offset) + 1"))
-        )
-        delivered, ends = Counter(counts), {}
-        for topic, partition, added, end in per_partition.collect():
+        """Append messages that keep the partitions and offsets they already have, and the order of their files."""
+        if self.table.has(batch):
+            return
+        stored, staged, delivered, ends = self.table.current(), self._stage(messages), Counter(), {}
+        partitions = self.table.read_staged(staged).groupBy("topic", F.expr(_PARTITION_NAME))
+        for topic, partition, added, end in partitions.agg(F.count("*"), F.max("msg_offset") + 1).collect():
             delivered[topic] += added
             ends[partition] = max(end, stored.marks.get(partition, end))
-        self.table.commit(staged, batch=batch, counts=delivered, marks=ends, after_version=stored.version)
+        self._commit(staged, stored, batch, delivered, ends)
+
+    def _append_runs(self, ranged: DataFrame, runs: list, batch: Batch | None, counts: Mapping | None) -> None:
+        stored, delivered, ends = self.table.current(), Counter(counts), {}
+        shifts = [{} for _ in range(runs[-1][0] + 1 if runs else 0)]
+        for number, topic, partition, first_row, size in runs:
+            start = ends.get(partition, stored.marks.get(partition, 0))
+            shifts[number][partition], ends[partition] = start - first_row, start + size
+            delivered[topic] += size
+        shift = constant(shifts, "array<map<string, bigint>>")[F.col("_range")][F.expr(_PARTITION_NAME)]
+        staged = self._stage(ranged.withColumn("msg_offset", F.col("_row") + shift))
+        self._commit(staged, stored, batch, delivered, ends)
+
+    def _stage(self, messages: DataFrame) -> str:
+        absent = [f"NULL AS {name}" for name in ("headers", *ORIGIN) if name not in messages.columns]
+        return self.table.stage(messages.selectExpr("*", *absent))
+
+    def _commit(self, staged: str, stored: Commit, batch: Batch | None, delivered: Counter, ends: dict) -> None:
+        files = Folder(self.table.spark, self.table.path)
+        newest = files.date_by_name(f"{staged}/*/part-*", after=stored.marks.get(_NEWEST_FILE, 0))
+        marks = {**ends, _NEWEST_FILE: newest}
+        self.table.commit(staged, batch=batch, counts=delivered, marks=marks, after_version=stored.version)

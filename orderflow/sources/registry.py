@@ -6,13 +6,14 @@ import json
 import re
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame
 
 from orderflow.model import EVENTS_TOPIC, RECORDS, RENAMED_FIELDS
 
 # For each type that a reader wants, the written types that it accepts.
-ACCEPTED_TYPES = {"string": ("string",), "int": ("int",), "double": ("double", "int")}
+ACCEPTED_TYPES = {"string": ("string",), "int": ("int",), "long": ("long", "int"), "double": ("double", "int")}
 
 # A registry is configuration and travels with every task; a table beyond this size is not one.
 MAX_SCHEMAS = 10_000
@@ -26,16 +27,48 @@ def column_of(field: str) -> str:
 
 @dataclass(frozen=True)
 class RecordSchema:
-    """A record's name and its primitive fields in wire order, nested ones under dotted names."""
+    """A record's name and its primitive fields in wire order, nested ones under dotted names.
+
+    An ``optional`` field is a union of its type with null; the number is the place of null in that union.
+    """
 
     name: str
     fields: Mapping[str, str]
+    optional: Mapping[str, int] = MappingProxyType({})
 
     @classmethod
     def from_avro(cls, text: str) -> RecordSchema:
-        """Read an Avro schema made of strings, ints, doubles and nested records."""
-        record = json.loads(text)
-        return cls(_short_name(record["name"]), dict(_primitive_fields(record, (), {})))
+        """Read an Avro schema made of nested records and of strings, ints, longs and doubles that may be optional.
+
+        Any other schema has no fields here. No reader accepts it, so it faults its own messages and no others.
+        """
+        name = ""
+        try:
+            record = json.loads(text)
+            name = _short_name(record["name"])
+            found = list(_primitive_fields(record, (), {}))
+        except (ValueError, KeyError, TypeError, RecursionError):
+            return cls(name, {})
+        optional = {field: null for field, _, null in found if null is not None}
+        return cls(name, {field: kind for field, kind, _ in found}, optional)
+
+    def to_avro(self) -> str:
+        """The schema as Avro text. A nested record is named after its place."""
+        records = {"": {"type": "record", "name": self.name, "fields": []}}
+
+        def add(field: str, **declaration: object) -> None:
+            parent, _, name = field.rpartition(".")
+            if parent not in records:
+                records[parent] = {"type": "record", "name": parent.title().replace(".", ""), "fields": []}
+                add(parent, type=records[parent])
+            records[parent]["fields"].append({"name": name, **declaration})
+
+        for field, kind in self.fields.items():
+            if self.optional.get(field) == 0:
+                add(field, type=["null", kind], default=None)
+            else:
+                add(field, type=[kind, "null"] if field in self.optional else kind)
+        return json.dumps(records[""])
 
     @property
     def columns(self) -> dict[str, str]:
@@ -46,10 +79,17 @@ class RecordSchema:
         return columns
 
     def can_read(self, writer: RecordSchema) -> bool:
-        """Whether records written under ``writer`` have every field of this schema in a fitting type."""
-        return writer.name == self.name and all(
-            writer.fields.get(field) in ACCEPTED_TYPES[kind] for field, kind in self.fields.items()
-        )
+        """Whether ``writer`` has every field of this schema in a fitting type. It may lack an optional one."""
+
+        def has_record(path: str) -> bool:
+            return any(field.startswith(f"{path}.".lstrip(".")) for field in writer.fields)
+
+        def fits(field: str, kind: str) -> bool:
+            if field in writer.fields:
+                return writer.fields[field] in ACCEPTED_TYPES[kind]
+            return field in self.optional and has_record(field.rpartition(".")[0]) and not has_record(field)
+
+        return writer.name == self.name and all(fits(*field) for field in self.fields.items())
 
 
 ORDER_EVENT = RecordSchema(*RECORDS[EVENTS_TOPIC])
@@ -59,7 +99,8 @@ def _short_name(name: str) -> str:
     return name.rpartition(".")[2]
 
 
-def _primitive_fields(node: object, path: tuple[str, ...], named: dict[str, dict]) -> Iterator[tuple[str, str]]:
+def _primitive_fields(node: object, path: tuple[str, ...], named: dict[str, dict]) -> Iterator[tuple]:
+    """Each field's dotted name, its type, and the place of null if it is optional."""
     if isinstance(node, dict) and node["type"] == "record":
         named[_short_name(node["name"])] = node
         for field in node["fields"]:
@@ -67,7 +108,12 @@ def _primitive_fields(node: object, path: tuple[str, ...], named: dict[str, dict
     elif isinstance(node, dict):
         yield from _primitive_fields(node["type"], path, named)
     elif isinstance(node, str) and node in ACCEPTED_TYPES:
-        yield ".".join(path), node
+        yield ".".join(path), node, None
+    elif isinstance(node, list) and len(node) == 2 and "null" in node:
+        for field, kind, _ in _primitive_fields(node[1 - node.index("null")], path, named):
+            if field != ".".join(path):
+                raise ValueError(f"field {field} lies in an optional record")
+            yield field, kind, node.index("null")
     elif isinstance(node, str) and _short_name(node) in named:
         yield from _primitive_fields(named[_short_name(node)], path, named)
     else:
@@ -108,9 +154,12 @@ class SchemaRegistry:
 
     def base_schema(self, topic: str) -> RecordSchema:
         """The schema under which a topic is written and read."""
-        return self.schemas[self.base_id(topic)]
-
-    def readable_ids(self, topic: str) -> list[int]:
-        """The ids of all schemas whose records can be read as the topic's base schema."""
-        base = self.base_schema(topic)
-        return [schema_id for schema_id, writer in self.schemas.items() if base.can_read(writer)]
+        base = self.schemas[self.base_id(topic)]
+        if not base.fields:
+            raise ValueError(f"the base schema of the topic {topic} is not supported")
+        return base
+
+    def readable_ids(self, topic: str, reader: RecordSchema | None = None) -> list[int]:
+        """The ids of all schemas whose records can be read as ``reader``, or else as the topic's base schema."""
+        reader = reader or self.base_schema(topic)
+        return [schema_id for schema_id, writer in self.schemas.items() if reader.can_read(writer)]

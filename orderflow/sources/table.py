@@ -4,7 +4,7 @@ Overwriting plain Parquet deletes first and writes afterwards, and an append tha
 twice. So every write here goes to a new folder, ``version=<n>/<partition>=<value>/``, and becomes
 visible through one rename. The folder carries a small file that lists the table's live folders and
 the stream batches that it has taken in. The file system must rename folders atomically, as Spark's
-own stream checkpoints require.
+own stream checkpoints require. Superseded folders may stay, so other readers must not read the whole path.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ import json
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Mapping
-from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from datetime import datetime, timedelta
 from typing import NamedTuple
@@ -27,8 +26,8 @@ from orderflow.sources.folder import Folder
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# A merging table folds a partition into one folder once it is spread over this many.
-FOLDERS_BEFORE_COMPACTION = 24
+# The stored bytes that a stream takes in one micro-batch.
+BATCH_BYTES = 16 * 2**30
 
 _COMMIT_FILE = "_commit.json"
 _ONLY_PARTITION = "part=all"
@@ -98,6 +97,11 @@ def _version_folder(version: int) -> str:
     return f"version={version:09d}"
 
 
+def version_of(folder: str) -> int:
+    """The version that added one of a table's folders."""
+    return int(folder.partition("/")[0].removeprefix("version="))
+
+
 def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
@@ -144,12 +148,25 @@ class Table:
         """The partition values that hold rows."""
         return sorted({_partition_of(folder) for folder in self.current().folders})
 
+    def live_folders(self, partitions: Iterable[object] | None = None) -> list[str]:
+        """The folders below :attr:`path` that hold the table, or some of its partitions, oldest first."""
+        wanted = None if partitions is None else set(map(str, partitions))
+        return [name for name in self.current().folders if wanted is None or _partition_of(name) in wanted]
+
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The rows as they are now, of all partitions or only of the given ones.
 
         Unless the table merges, its partition column comes along, and a filter on that skips folders.
         """
-        return self._read_folders(self._live_folders(partitions))
+        return self._read_folders(self.live_folders(partitions))
+
+    def read_parts(self) -> DataFrame:
+        """The rows as they are stored, which for a merging table is before the merge."""
+        return self._read_folders(self.live_folders(), merged=False)
+
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """A merging table's rows for some of its keys. The parts of other keys are left out before the merge."""
+        return self._conform(self.spec.merge(self.read_parts().join(keys.distinct(), keys.columns, "left_semi")))
 
     def read_between(self, clock: str, start: datetime, end: datetime) -> DataFrame:
         """The rows from ``start`` up to but excluding ``end``. Only the months needed are opened."""
@@ -162,26 +179,22 @@ class Table:
         version = _version_folder(self._own_version or self.current().version)
         return self._read_folders([name for name in self.current().folders if name.startswith(version)])
 
-    def read_stream(self) -> DataFrame:
-        """Every write as it becomes visible. Meant for tables that are only appended to."""
+    def read_stream(self, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+        """Every write as it becomes visible, oldest files first. Meant for tables that are only appended to."""
         self._folder.create()
         column, kind = self.spec.partitioning[:2] if self.spec.partitioning else ("part", "string")
         stored = ", ".join(f"{name} {own_kind}" for name, own_kind in self._types.items() if name != column)
         return (
             self.spark.readStream.schema(f"{stored}, version int, {column} {kind}")
-            .option("basePath", self.path)
+            .options(basePath=self.path, maxBytesPerTrigger=batch_bytes)
             .parquet(f"{self.path}/version=*")
             .selectExpr(*self.columns)
         )
 
     def append(self, rows: DataFrame, batch: Batch | None = None, counts: Mapping[str, int] | None = None) -> None:
         """Add rows, unless ``batch`` was added before."""
-        if self.has(batch):
-            return
-        self.commit(self.stage(rows), batch=batch, counts=counts)
-        if self.spec.merge:
-            with suppress(WriteConflict):
-                self.compact(FOLDERS_BEFORE_COMPACTION)
+        if not self.has(batch):
+            self.commit(self.stage(rows), batch=batch, counts=counts)
 
     def replace(
         self,
@@ -192,25 +205,20 @@ class Table:
     ) -> None:
         """Put ``rows`` in the place of the whole table, or of the given partitions."""
         if not self.has(batch):
-            replaced = self._live_folders(partitions)
+            replaced = self.live_folders(partitions)
             self.commit(self.stage(rows, clustered=True), replaced, batch, counts)
 
-    def rewrite(self, transform: Transform, partitions: Iterable[object]) -> None:
-        """Replace the rows of some partitions by ``transform`` of them. Rows appended meanwhile stay."""
-        replaced = self._live_folders(partitions)
+    def rewrite(self, transform: Transform, partitions: Iterable[object] | None = None) -> None:
+        """Replace all rows, or those of some partitions, by ``transform`` of them. Rows appended meanwhile stay."""
+        replaced = self.live_folders(partitions)
         if replaced:
             self.commit(self.stage(transform(self._read_folders(replaced)), clustered=True), replaced)
 
     def drop(self, partitions: Iterable[object]) -> None:
         """Take whole partitions out of the table without reading them."""
-        dropped = self._live_folders(partitions)
+        dropped = self.live_folders(partitions)
         if dropped:
-            self.commit(self._new_staging_folder(), dropped)
-
-    def compact(self, min_folders: int = 2) -> None:
-        """Rewrite the partitions that many writes have added to into few sorted files."""
-        spread = Counter(_partition_of(folder) for folder in self.current().folders)
-        self.rewrite(lambda rows: rows, [value for value, folders in spread.items() if folders >= min_folders])
+            self.commit(replaced=dropped)
 
     def retired_folders(self) -> list[str]:
         """The paths of data folders that the table no longer uses, for the storage's own clean-up."""
@@ -254,18 +262,19 @@ class Table:
 
     def commit(
         self,
-        staged: str,
+        staged: str | None = None,
         replaced: Collection[str] = (),
         batch: Batch | None = None,
         counts: Mapping[str, int] | None = None,
         marks: Mapping[str, int] | None = None,
         after_version: int | None = None,
     ) -> None:
-        """Show staged rows and hide the ``replaced`` folders in one step.
+        """Show staged rows, if any, and hide the ``replaced`` folders in one step.
 
         ``counts`` are added to the table's counters and ``marks`` are stored as they are. With
         ``after_version`` the write is refused if the table has moved on from that version.
         """
+        staged = staged or self._new_staging_folder()
         partitions = self._folder.names(f"{staged}/*=*")
         while not self.has(batch):
             before = self.current()
@@ -301,11 +310,7 @@ class Table:
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self._types.items()))
 
-    def _live_folders(self, partitions: Iterable[object] | None) -> list[str]:
-        wanted = None if partitions is None else set(map(str, partitions))
-        return [name for name in self.current().folders if wanted is None or _partition_of(name) in wanted]
-
-    def _read_folders(self, folders: list[str]) -> DataFrame:
+    def _read_folders(self, folders: list[str], merged: bool = True) -> DataFrame:
         types, reader = dict(self._types), self.spark.read
         if self.spec.partitioning:
             types[self.spec.partitioning.column] = self.spec.partitioning.kind
@@ -313,7 +318,7 @@ class Table:
             reader = reader.option("basePath", self.path)
         schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
         rows = reader.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
-        if not self.spec.merge:
+        if not (self.spec.merge and merged):
             return rows.selectExpr(*types)
         rows = rows.selectExpr(*self.columns)
         already_merged = len({_partition_of(name) for name in folders}) == len(folders)

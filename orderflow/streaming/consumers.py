@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from orderflow.functions.events import outcome_of
 from orderflow.model import EVENTS_TOPIC
 from orderflow.operators.codec import decode
-from orderflow.operators.merges import combine_per_key
+from orderflow.operators.merges import latest_per_key
+from orderflow.operators.ordered import running_sum, scan_in_order
 from orderflow.operators.retry import DEFAULT_ATTEMPTS, DEFAULT_PAUSE_SECONDS, Handler, with_attempts
 from orderflow.sources.datasets import SCHEMAS
 from orderflow.sources.message_log import TopicSink
 from orderflow.sources.registry import SchemaRegistry
-from orderflow.sources.table import Batch, Partitioning, Table, TableSpec
+from orderflow.sources.table import Batch, Partitioning, TableSpec
 from orderflow.streaming.job import StreamJob
 from orderflow.topics.dead_letters import to_dead_letters
 from orderflow.topics.groups import GROUP_PARTITION, Subscriptions
@@ -28,12 +29,13 @@ CLASSIFIED = TableSpec(
 OUTCOMES = TableSpec(
     "outcomes",
     """partition_id bigint, msg_offset bigint, msg_ts timestamp_ntz, outcome string, attempts int, msg_key binary,
-    msg_value binary, error string""",
+    msg_value binary, error string, event_type string, batch_no bigint, calls array<bigint>""",
 )
+_POSITION = "group_id string, topic string, partition_id bigint, next_offset bigint"
 POSITIONS = TableSpec(
     "positions",
-    "group_id string, topic string, partition_id bigint, next_offset bigint",
-    merge=lambda rows: combine_per_key(rows, GROUP_PARTITION, next_offset="max"),
+    f"{_POSITION}, commit_no bigint",
+    merge=lambda rows: latest_per_key(rows, GROUP_PARTITION, ["commit_no", "next_offset"]),
 )
 # A group's name can be any text, so its folder is named by a digest.
 DELIVERED = TableSpec(
@@ -42,6 +44,8 @@ DELIVERED = TableSpec(
     Partitioning("group_digest", "string", lambda: F.sha1("group_id")),
 )
 
+_SEQUENCE = ["partition_id", "msg_key"]
+
 
 class ClassifyingConsumer(StreamJob):
     """Reports every order event as created, paid or cancelled. Each group has its own progress and output.
@@ -84,7 +88,8 @@ class ClassifyingConsumer(StreamJob):
 class RetryingConsumer(StreamJob):
     """Runs a handler on every order event, and dead-letters the events on which it keeps failing.
 
-    The handler gets an event's flat columns as a dict, and the number of the attempt.
+    The handler gets an event's flat columns as a dict, and the number of the attempt. The messages of one
+    partition and key reach it in the order of their offsets, each only after the one before is settled.
     """
 
     def __init__(
@@ -106,41 +111,69 @@ class RetryingConsumer(StreamJob):
         return decode(source.drop("headers"), self.registry, [EVENTS_TOPIC])
 
     def write(self, rows: DataFrame, batch: Batch, tally: Row) -> None:
-        record = list(self.registry.base_schema(EVENTS_TOPIC).columns)
-        tried = with_attempts(rows, self.handler, record, "fault IS NULL", self.attempts, self.pause_seconds)
-        outcomes = tried.selectExpr(
-            "partition_id",
-            "msg_offset",
-            "msg_ts",
-            "CASE WHEN attempts = 0 THEN 'skipped' WHEN error IS NULL THEN 'handled' ELSE 'dead_letter' END AS outcome",
-            "attempts",
-            "IF(error IS NULL, NULL, msg_key) AS msg_key",
-            "IF(error IS NULL, NULL, msg_value) AS msg_value",
-            "error",
+        record = ", ".join(self.registry.base_schema(EVENTS_TOPIC).columns)
+        event = f"IF(fault IS NULL, struct({record}), NULL) AS event"
+        messages = rows.selectExpr(*_SEQUENCE, "msg_offset", "msg_ts", "msg_value", "event_type", event)
+        order = ["msg_offset"]
+        tried = with_attempts(messages, self.handler, "event", _SEQUENCE, order, self.attempts, self.pause_seconds)
+        outcome = "CASE WHEN size(calls) = 0 THEN 'skipped' WHEN error IS NULL THEN 'handled' ELSE 'dead_letter' END"
+        outcomes = tried.withColumns(
+            {
+                "outcome": F.expr(outcome),
+                "attempts": F.size("calls"),
+                "batch_no": F.lit(batch.number),
+                "msg_value": F.expr("IF(error IS NULL, NULL, msg_value)"),
+            }
         )
         # A handler need not answer the same twice, so the dead letters are taken from the stored outcomes.
         self.outcomes.append(outcomes, batch)
         self.dead_letters.publish(to_dead_letters(self.outcomes.read_last_write().where("error IS NOT NULL")), batch)
 
+    def journal(self) -> DataFrame:
+        """One row per call of the handler. ``call_no`` numbers the calls of a partition and key as they were made."""
+        calls = self.outcomes.read().selectExpr("*", "posexplode(calls) AS (earlier, call)")
+        numbered = scan_in_order(calls, _SEQUENCE, ["batch_no", "call"], call_no=running_sum("1"))
+        outcome = "IF(earlier + 1 < attempts, 'retry', outcome) AS outcome"
+        return numbered.selectExpr(
+            "partition_id", "msg_offset", "earlier + 1 AS attempt", "msg_key", "event_type", "call_no", outcome
+        )
+
+
+class Positions:
+    """Where the consumer groups stand in each partition. The latest commit counts, even if it rewinds."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.table = POSITIONS.under(spark, root)
+
+    def commit(self, positions: DataFrame) -> None:
+        """Store rows of ``group_id``, ``topic``, ``partition_id`` and ``next_offset``."""
+        self.table.append(positions.withColumn("commit_no", F.lit(self.table.current().version + 1)))
+
+    def read(self) -> DataFrame:
+        """The current positions."""
+        return self.table.read().drop("commit_no")
+
 
 class GroupReader(StreamJob):
     """Delivers to every consumer group the messages it has not read, in one pass over the log.
 
-    ``positions`` is a :data:`POSITIONS` table. It says where the groups start, and is moved on after
-    each batch has been delivered, so a reader in a new folder goes on where this one ended.
+    ``positions`` says where the groups start, and is moved on after each batch has been delivered, so a
+    reader in a new folder goes on where this one ended, or where a commit made since has put a group.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, positions: Table):
+    def __init__(self, spark: SparkSession, folder: str, positions: Positions):
         super().__init__(spark, folder)
         self.positions, self.delivered = positions, self.table(DELIVERED)
         # The starting positions stay fixed: a batch that holds lower offsets than an earlier one is not lost.
-        start = self.table(TableSpec("starting_positions", POSITIONS.columns))
-        start.append(positions.read(), Batch("start", 0))
-        self._subscriptions = Subscriptions(start.read())
+        start = self.table(TableSpec("starting_positions", _POSITION))
+        start.append(positions.read(), Batch("start", 0), {"commit_no": positions.table.current().version})
+        self._subscriptions, self._commit_no = Subscriptions(start.read()), start.counters()["commit_no"]
 
     def plan(self, source: DataFrame) -> DataFrame:
         return source
 
     def write(self, rows: DataFrame, batch: Batch, tally: Row) -> None:
         self.delivered.append(self._subscriptions.offered(rows).where("unread"), batch)
-        self.positions.append(self.delivered.read_last_write().selectExpr("*", "msg_offset + 1 AS next_offset"), batch)
+        # Progress extends the commit from which the reader started, so it never undoes a later rewind.
+        progress = "msg_offset + 1 AS next_offset", f"{self._commit_no} AS commit_no"
+        self.positions.table.append(self.delivered.read_last_write().selectExpr("*", *progress), batch)

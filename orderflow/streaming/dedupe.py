@@ -7,15 +7,15 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.functions.times import duration_text, interval_sql, micros_in, timestamp_sql
+from orderflow.functions.times import as_instant, duration_text, interval_sql, micros_in, timestamp_sql
 from orderflow.sources.datasets import SCHEMAS
 from orderflow.sources.table import Batch, TableSpec
-from orderflow.streaming.job import ARRIVAL_JITTER, StreamJob, with_arrival_watermark
+from orderflow.streaming.job import LATENESS, ClockedJob
 
 CLEAN_EVENTS = TableSpec("clean_events", SCHEMAS["order_events"])
 
 
-class Deduplicator(StreamJob):
+class Deduplicator(ClockedJob):
     """Passes an event on unless its id was last received at most ``horizon`` before.
 
     Dropped copies also restart the horizon, which Spark's own deduplication does not do. So arrival
@@ -23,14 +23,18 @@ class Deduplicator(StreamJob):
     if the id's last row of the period before is old enough. A sliding window over two periods holds
     both facts, is reduced before the shuffle however hot an id is, and is released by the watermark.
 
-    A row that reaches the job behind the watermark can no longer be checked. It is passed on, not lost.
+    A row that comes out of order is checked as long as its period is held, that is until the watermark has passed
+    the period's end. After that it goes to ``late``. Nothing passed on is withdrawn, even if a straggler turns
+    out to have been received before it.
     """
 
     output_mode = "update"
-    tallies = {"received": "count(seq)", "clock": "max(received_at)"}
+    own_tallies = {"received": "count(seq)"}
 
-    def __init__(self, spark: SparkSession, folder: str, horizon: timedelta = timedelta(hours=24)):
-        super().__init__(spark, folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, horizon: timedelta = timedelta(hours=24), lateness: timedelta = LATENESS
+    ):
+        super().__init__(spark, folder, lateness, CLEAN_EVENTS.columns)
         self.horizon = horizon
         self.output = self.table(CLEAN_EVENTS)
 
@@ -38,7 +42,8 @@ class Deduplicator(StreamJob):
         horizon = interval_sql(self.horizon)
         in_later_period = f"unix_micros(arrived) >= unix_micros(window.start) + {micros_in(self.horizon)}"
         passing = (
-            with_arrival_watermark(source.select("event_id", "received_at", "seq"))
+            source.select("event_id", "received_at", "seq", as_instant("received_at").alias("arrived"))
+            .withWatermark("arrived", duration_text(self.lateness))
             .where("event_id != ''")
             .withColumn("window", F.window("arrived", duration_text(2 * self.horizon), duration_text(self.horizon)))
             .selectExpr("event_id", "window", "received_at", "seq", f"{in_later_period} AS later")
@@ -52,18 +57,15 @@ class Deduplicator(StreamJob):
         )
         return source.unionByName(passing, allowMissingColumns=True)
 
-    def write(self, rows: DataFrame, batch: Batch, tally: Row) -> None:
+    def is_late(self) -> str:
+        into_period = (self.watermark() - datetime(1970, 1, 1)) % self.horizon
+        return f"event_id != '' AND received_at + {interval_sql(into_period)} < {timestamp_sql(self.watermark())}"
+
+    def advance(self, rows: DataFrame, batch: Batch, tally: Row, watermark: datetime) -> None:
         if self.output.has(batch):
             return
-        # The output keeps the watermark, in microseconds since the start of the calendar.
-        watermark = datetime.min + timedelta(microseconds=self.output.current().marks.get("watermark", 0))
-        unchecked = f"coalesce(event_id, '') = '' OR received_at < {timestamp_sql(watermark)}"
         passing = rows.where("passing_seq IS NOT NULL").selectExpr("passing_seq AS seq", "true AS passes")
-        kept = rows.where("seq IS NOT NULL").join(passing, "seq", "left").where(f"passes OR {unchecked}")
-        staged = self.output.stage(kept)
-        self.output.commit(
-            staged,
-            batch=batch,
-            counts={"dropped": tally.received - self.output.read_staged(staged).count()},
-            marks={"watermark": micros_in(max(watermark, tally.clock - ARRIVAL_JITTER) - datetime.min)},
-        )
+        checked = rows.where("seq IS NOT NULL AND NOT late").join(passing, "seq", "left")
+        staged = self.output.stage(checked.where("passes OR coalesce(event_id, '') = ''"))
+        dropped = tally.received - tally.late - self.output.read_staged(staged).count()
+        self.output.commit(staged, batch=batch, counts={"dropped": dropped})

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import sys
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.operators.slicing import in_slices, slice_count
+from orderflow.operators.slicing import Batching, in_slices
 from orderflow.sources.message_log import MessageLog
 from orderflow.sources.registry import SchemaRegistry
+from orderflow.streaming.job import LATENESS
 from orderflow.streaming.loader import WarehouseLoader
 from orderflow.streaming.processor import OrderStreamProcessor
 from orderflow.topics.producer import PublishReport, publish_actions
@@ -18,7 +22,7 @@ from orderflow.warehouse.views import CUSTOMER_DAILY
 class OrderFlow:
     """Producer, stream processor and loader in one folder, joined by nothing but encoded topics."""
 
-    def __init__(self, spark: SparkSession, root: str, registry: SchemaRegistry):
+    def __init__(self, spark: SparkSession, root: str, registry: SchemaRegistry, lateness: timedelta = LATENESS):
         self.spark, self.root, self.registry = spark, root, registry
         self.warehouse = f"{root}/warehouse"
         self.events = MessageLog(spark, f"{root}/event-topic")
@@ -26,22 +30,20 @@ class OrderFlow:
         self.dead_letters = MessageLog(spark, f"{root}/dead-letters")
         # The producer sets a message's time and source offset to its fact's time and id.
         self.processor = OrderStreamProcessor(
-            spark, f"{root}/processor", registry, self.processed, arrival=("msg_ts", "source_offset")
-        )
-        # Here a negative window count comes from the flow's own processor, and means a refund.
-        self.loader = WarehouseLoader(
-            spark, f"{root}/loader", registry, self.warehouse, self.dead_letters, allow_negative_counts=True
+            spark, f"{root}/processor", registry, self.processed, arrival=("msg_ts", "source_offset"), lateness=lateness
         )
+        self.loader = WarehouseLoader(spark, f"{root}/loader", registry, self.warehouse, self.dead_letters)
 
-    def run(self, actions: DataFrame) -> PublishReport:
+    def run(self, actions: DataFrame, batching: Batching | None = None) -> PublishReport:
         """Take facts through all stages. Call it again with newer facts, or with the same after a failure.
 
-        A backlog that is too large for one batch goes through in consecutive stretches of time.
+        The facts go through in consecutive stretches of time, cut by ``batching`` or by the session's settings.
         """
         reports = []
-        for stretch in in_slices(actions, "occurred_at", slice_count(actions, fewest=1)):
+        for stretch in in_slices(actions, ["occurred_at", "action_id"], batching):
             reports.append(publish_actions(stretch, self.registry, self.events, f"{self.root}/producer"))
-            self.processor.run(self.events.read_stream())
+            # A stretch is published in the order of writing and processed by time, so it has to stay one batch.
+            self.processor.run(self.events.read_stream(batch_bytes=sys.maxsize))
             self.loader.run(self.processed.read_stream())
         return PublishReport(*map(sum, zip(*reports)))
 

@@ -4,19 +4,27 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 from types import MappingProxyType
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderflow.functions.times import as_instant, duration_text
+from orderflow.functions.times import micros_in, timestamp_sql
 from orderflow.session import cached, session_settings
 from orderflow.sources.folder import Folder
 from orderflow.sources.table import Batch, Table, TableSpec
 
-# How far the arrival clocks of a source's partitions may lag behind each other.
-ARRIVAL_JITTER = timedelta(minutes=1)
+# By default, how far a row's clock may be behind the newest that a job has seen, as when a partition lags.
+LATENESS = timedelta(hours=1)
+
+_QUERY_SETTINGS = {
+    # A batch without input would emit nothing, and the next one releases state just as well.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # Every start of a query clones the session, and by default a clone launches Python workers of its own.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 
 # On a mounted file system Spark's default way to rename checkpoint files starts a process for each.
 _PLAIN_RENAMES = {
@@ -32,12 +40,6 @@ _ADAPTIVE_WRITES = {
 }
 
 
-def with_arrival_watermark(events: DataFrame) -> DataFrame:
-    """Add ``arrived``, the arrival clock with a watermark. Senders' clocks are not fit to release state."""
-    clocked = events.withColumn("arrived", as_instant("received_at"))
-    return clocked.withWatermark("arrived", duration_text(ARRIVAL_JITTER))
-
-
 class StreamJob(ABC):
     """A streaming query whose checkpoint and tables lie in one shared ``folder``.
 
@@ -53,9 +55,6 @@ class StreamJob(ABC):
     # SQL aggregates that are taken over each batch and handed to ``write``.
     tallies: Mapping[str, str] = MappingProxyType({})
 
-    # Settings for this query alone.
-    settings: Mapping[str, str] = MappingProxyType({})
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
         self.checkpoint = f"{folder}/checkpoint"
@@ -80,11 +79,8 @@ class StreamJob(ABC):
         """Run a batch ``every`` so often, such as ``"1 minute"``, or else until the input at hand is done."""
         writer = self.plan(source).writeStream.outputMode(self.output_mode).foreachBatch(self._write_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        # In update mode a batch without input emits nothing, and the next one releases state just as well.
-        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": str(self.output_mode == "append")}
-        if Folder(self.spark, self.checkpoint).is_mounted():
-            settings |= _PLAIN_RENAMES
-        with session_settings(source.sparkSession, {**settings, **self.settings}):
+        renames = _PLAIN_RENAMES if Folder(self.spark, self.checkpoint).is_mounted() else {}
+        with session_settings(source.sparkSession, _QUERY_SETTINGS | renames):
             return writer.start(checkpointLocation=self.checkpoint)
 
     def run(self, source: DataFrame) -> None:
@@ -95,7 +91,56 @@ class StreamJob(ABC):
         # The query id lasts as long as the checkpoint, and so as long as the batch numbers do.
         batch = Batch(self.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
         with session_settings(rows.sparkSession, _ADAPTIVE_WRITES), cached(rows):
-            tallies = {"rows": "count(*)", **self.tallies}
-            tally = rows.selectExpr(*(f"{value} AS {name}" for name, value in tallies.items())).collect()[0]
+            # The tallies are taken by the pass that computes the batch and fills the cache.
+            tallies = (F.expr(value).alias(name) for name, value in {"rows": "count(*)", **self.tallies}.items())
+            observed = Observation()
+            rows.observe(observed, *tallies).write.save(format="noop", mode="append")
+            tally = Row(**observed.get)
             if tally.rows:
                 self.write(rows, batch, tally)
+
+
+class ClockedJob(StreamJob):
+    """A job that releases its state as the rows' arrival clock moves on.
+
+    Its watermark is ``lateness`` behind the newest clock of the batches so far, and it keeps whatever a row at or
+    after the watermark can need. A row that comes behind it cannot be answered in full. It is never dropped, but
+    stored in the table ``late``, whose counter ``rows`` tells how many there were.
+    """
+
+    clock_column = "received_at"
+
+    # Tallies besides those that the watermark needs.
+    own_tallies: Mapping[str, str] = MappingProxyType({})
+
+    def __init__(self, spark: SparkSession, folder: str, lateness: timedelta, late_columns: str):
+        if lateness < timedelta(0):
+            raise ValueError("lateness cannot be negative")
+        super().__init__(spark, folder)
+        self.lateness, self.late = lateness, self.table(TableSpec("late", late_columns))
+
+    @property
+    def tallies(self) -> Mapping[str, str]:
+        return {"clock": f"max({self.clock_column})", "late": f"count_if({self.is_late()})", **self.own_tallies}
+
+    def watermark(self) -> datetime:
+        """The watermark after the last finished batch."""
+        return datetime.min + timedelta(microseconds=self.late.current().marks.get("watermark", 0))
+
+    def is_late(self) -> str:
+        """The predicate for the rows of the next batch that come too late."""
+        return f"{self.clock_column} < {timestamp_sql(self.watermark())}"
+
+    @abstractmethod
+    def advance(self, rows: DataFrame, batch: Batch, tally: Row, watermark: datetime) -> None:
+        """Store the results of a batch whose rows are flagged as ``late`` or not, and release by its watermark."""
+
+    def write(self, rows: DataFrame, batch: Batch, tally: Row) -> None:
+        if self.late.has(batch):
+            return
+        rows = rows.withColumn("late", F.expr(f"({self.is_late()}) IS TRUE"))
+        since_start = max(self.watermark() - datetime.min, tally.clock - datetime.min - self.lateness)
+        self.advance(rows, batch, tally, datetime.min + since_start)
+        # Written last, so a batch that is run again meets the same watermark.
+        staged = self.late.stage(rows.where("late")) if tally.late else None
+        self.late.commit(staged, batch=batch, counts={"rows": tally.late}, marks={"watermark": micros_in(since_start)})

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from abc import abstractmethod
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -18,7 +18,7 @@ from orderflow.functions.times import epoch_micros, interval_sql, timestamp_sql
 from orderflow.operators.joins import match_within
 from orderflow.orders.archive import ARRIVAL_ORDER, flatten
 from orderflow.sources.table import Batch, TableSpec
-from orderflow.streaming.job import StreamJob
+from orderflow.streaming.job import LATENESS, ClockedJob
 
 WAITING = TableSpec(
     "waiting", "seq bigint, received_at timestamp_ntz, event_type string, order_id string, customer_id string"
@@ -29,18 +29,25 @@ MATCHES = TableSpec(
 ALERTS = TableSpec("alerts", "seq bigint, order_id string, customer_id string, deadline timestamp_ntz")
 
 
-class _WaitingJob(StreamJob):
-    """Settles each subject event once the arrival clock has passed the last moment for a partner."""
+class _WaitingJob(ClockedJob):
+    """Settles each subject event once the watermark has passed the last moment for a partner."""
 
     reads = (*ARRIVAL_ORDER, "event_type", "payload")
-    tallies = {"clock": "max(received_at)"}
 
     is_subject: str
     is_partner: str
     keys: Sequence[str]
 
-    def __init__(self, spark: SparkSession, folder: str, output: TableSpec, before: timedelta, after: timedelta):
-        super().__init__(spark, folder)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        output: TableSpec,
+        before: timedelta,
+        after: timedelta,
+        lateness: timedelta,
+    ):
+        super().__init__(spark, folder, lateness, WAITING.columns)
         self.before, self.after = before, after
         self.output, self.waiting = self.table(output), self.table(WAITING)
 
@@ -51,10 +58,10 @@ class _WaitingJob(StreamJob):
     def plan(self, source: DataFrame) -> DataFrame:
         return flatten(source).selectExpr(*self.waiting.columns)
 
-    def write(self, rows: DataFrame, batch: Batch, tally: Row) -> None:
-        events = rows.union(self.waiting.read())
-        unsettled = f"received_at >= {timestamp_sql(tally.clock - self.after)}"
-        in_reach = f"received_at >= {timestamp_sql(tally.clock - self.after - self.before)}"
+    def advance(self, rows: DataFrame, batch: Batch, tally: Row, watermark: datetime) -> None:
+        events = rows.where("NOT late").drop("late").union(self.waiting.read())
+        unsettled = f"received_at + {interval_sql(self.after)} >= {timestamp_sql(watermark)}"
+        in_reach = f"received_at + {interval_sql(self.after + self.before)} >= {timestamp_sql(watermark)}"
         self.output.append(self._settle(events, f"NOT {unsettled}"), batch)
         self.waiting.replace(
             events.where(f"({self.is_subject}) AND {unsettled} OR ({self.is_partner}) AND {in_reach}"), batch=batch
@@ -80,8 +87,9 @@ class PaymentMatcher(_WaitingJob):
         folder: str,
         before: timedelta = timedelta(hours=1),
         after: timedelta = timedelta(minutes=10),
+        lateness: timedelta = LATENESS,
     ):
-        super().__init__(spark, folder, MATCHES, before, after)
+        super().__init__(spark, folder, MATCHES, before, after, lateness)
 
     def verdicts(self, matched: DataFrame) -> DataFrame:
         wait = epoch_micros("received_at") - epoch_micros("first_match.received_at")
@@ -107,8 +115,9 @@ class UnpaidTimeouts(_WaitingJob):
         folder: str,
         timeout: timedelta = timedelta(hours=1),
         lookback: timedelta = timedelta(hours=1),
+        lateness: timedelta = LATENESS,
     ):
-        super().__init__(spark, folder, ALERTS, lookback, timeout)
+        super().__init__(spark, folder, ALERTS, lookback, timeout, lateness)
 
     def verdicts(self, matched: DataFrame) -> DataFrame:
         return matched.where("matches = 0").selectExpr("*", f"received_at + {interval_sql(self.after)} AS deadline")

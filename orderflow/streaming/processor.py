@@ -4,48 +4,53 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.functions.events import IS_PAYMENT
 from orderflow.functions.money import MONEY_SUM, fits_int, money
-from orderflow.functions.times import clock_text, timestamp_sql, window_label
-from orderflow.model import CURRENCY, EVENTS_TOPIC, PAID, TOTALS_TOPIC, TRAILING_WIDTH, TRANSFORMED_TOPIC, WINDOWS_TOPIC
+from orderflow.functions.times import clock_text, interval_sql, timestamp_sql, window_label
+from orderflow.model import CURRENCY, EVENTS_TOPIC, TOTALS_TOPIC, TRAILING_WIDTH, TRANSFORMED_TOPIC, WINDOWS_TOPIC
 from orderflow.operators.codec import decode, encode
-from orderflow.operators.merges import combine_per_key, stack_tables
+from orderflow.operators.merges import stack_tables
 from orderflow.operators.windows import with_trailing_sum
 from orderflow.orders.archive import enrich
 from orderflow.session import cached
 from orderflow.sources.message_log import ARRIVAL, AS_ORIGIN, ORIGIN, TopicSink
 from orderflow.sources.registry import SchemaRegistry
 from orderflow.sources.table import Batch, TableSpec
-from orderflow.streaming.job import StreamJob
+from orderflow.streaming.job import LATENESS, ClockedJob
 from orderflow.streaming.totals import RUNNING_TOTAL, TOTAL_PARTS, with_closing_totals
 
-# What is still inside some customer's window after a batch: one sum per customer and instant.
-OPEN_WINDOWS = TableSpec(
-    "open_windows",
-    f"customer_id string, msg_ts timestamp_ntz, in_window {MONEY_SUM}",
-    merge=lambda rows: combine_per_key(rows, ["customer_id", "msg_ts"], in_window="sum"),
-)
+# The payments that can still be inside the window of a later one.
+OPEN_WINDOWS = TableSpec("open_windows", f"customer_id string, msg_ts timestamp_ntz, in_window {MONEY_SUM}")
 
 _ORDER = ("msg_ts", "arrival")
 _PLACE = (*_ORDER, *ORIGIN)
+_LATE_PAYMENT = "source_partition bigint, source_offset bigint, msg_ts timestamp_ntz, customer_id string, amount double"
 
+# With one stamp for a whole batch, a window has to span at least this many batches to mean anything.
+_BATCHES_PER_WINDOW = 10
 
-class OrderStreamProcessor(StreamJob):
+
+class OrderStreamProcessor(ClockedJob):
     """Stamps every event, and reports for every payment the customer's total and recent paid sum.
 
     ``clock`` stamps the outputs and moves the window. It defaults to the messages' append time, which
     makes a replay give the same results; pass :func:`~orderflow.functions.times.wall_clock` to go by
     processing time. ``arrival`` names the columns that order the input. A batch's three outputs are
     published together.
+
+    A ``late`` payment is stamped and added to its total like any other, but takes no part in windows, since
+    some of its own may have been released.
     """
 
     output_mode = "update"
-    tallies = {"clock": "max(msg_ts)", "skipped": "count(fault)"}
+    clock_column = "msg_ts"
+    own_tallies = {"skipped": "count(fault)"}
 
     def __init__(
         self,
@@ -56,31 +61,45 @@ class OrderStreamProcessor(StreamJob):
         width: timedelta = TRAILING_WIDTH,
         clock: Column | None = None,
         arrival: Sequence[str] = ARRIVAL,
+        lateness: timedelta = LATENESS,
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, lateness, _LATE_PAYMENT)
         self.registry, self.sink, self.width, self.arrival = registry, sink, width, arrival
-        self.clock = F.col("msg_ts") if clock is None else clock
+        self.clock = clock
         self.open_windows = self.table(OPEN_WINDOWS)
 
     def counters(self) -> Counter[str]:
         """Messages ``skipped`` as undecodable, and window messages ``omitted`` as too large for the wire."""
         return self.open_windows.counters()
 
+    def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
+        if self.clock is not None and every:
+            pause = self.spark.sql(f"SELECT INTERVAL {every}").first()[0]
+            if pause * _BATCHES_PER_WINDOW > self.width:
+                raise ValueError(f"by the wall clock, run a batch at least every {self.width / _BATCHES_PER_WINDOW}")
+        return super().start(source, every)
+
     def plan(self, source: DataFrame) -> DataFrame:
-        clocked = source.withColumns({"arrival": F.struct(*self.arrival), "msg_ts": self.clock})
+        clock = F.col("msg_ts") if self.clock is None else self.clock
+        clocked = source.withColumns({"arrival": F.struct(*self.arrival), "msg_ts": clock})
         messages = clocked.selectExpr("topic", "msg_value", *_ORDER, *AS_ORIGIN)
-        events = decode(messages, self.registry, [EVENTS_TOPIC]).drop("msg_value")
-        # The totals decode on their own, so first leave out the frames that cannot be payments.
-        candidates = source.select("topic", "msg_value").where(f"contains(msg_value, binary('{PAID}'))")
-        amounts = decode(candidates, self.registry, [EVENTS_TOPIC], ["event_type", "customer_id", "amount"])
-        return with_closing_totals(events, amounts.where(IS_PAYMENT).withColumn("value", money("amount")))
-
-    def write(self, rows: DataFrame, batch: Batch, tally: Row) -> None:
+        decoded = decode(messages, self.registry, [EVENTS_TOPIC]).drop("topic", "msg_value", "schema_id")
+        # The events and their totals both read this shuffle, so the source is read and decoded once. Spark shares
+        # it only while nothing is pushed below it: hence all columns as its key, and no filter on the totals.
+        events = decoded.repartition(*decoded.columns)
+        payer = F.expr(f"IF({IS_PAYMENT}, customer_id, NULL) AS customer_id")
+        value = F.when(F.expr(IS_PAYMENT), money("amount")).alias("value")
+        return with_closing_totals(events, events.select(payer, value))
+
+    def is_late(self) -> str:
+        return f"{IS_PAYMENT} AND {super().is_late()}"
+
+    def advance(self, rows: DataFrame, batch: Batch, tally: Row, watermark: datetime) -> None:
         if self.open_windows.has(batch):
             return
-        ledger = self._ledger(rows)
-        with cached(self._reports(ledger)) as reports:
-            counts = {"skipped": tally.skipped, "omitted": reports.where("window_count IS NULL").count()}
+        summed = with_trailing_sum(self._ledger(rows), ["customer_id"], _ORDER, self.width, "in_window", **TOTAL_PARTS)
+        with cached(summed.withColumn("fits", fits_int("window_sum"))) as ledger:
+            reports = self._reports(ledger)
             records = {
                 TRANSFORMED_TOPIC: enrich(rows.where("event_id IS NOT NULL"), F.col("msg_ts")),
                 TOTALS_TOPIC: reports,
@@ -88,9 +107,14 @@ class OrderStreamProcessor(StreamJob):
             }
             messages = (encode(record, self.registry, topic, keep=_PLACE) for topic, record in records.items())
             self.sink.publish(stack_tables(messages), batch, order=_ORDER)
-        # Written last: once it holds the batch, all of the batch has been published.
-        still_open = ledger.where(f"msg_ts > {timestamp_sql(tally.clock - self.width)}")
-        self.open_windows.replace(still_open, batch=batch, counts=counts)
+
+            seen = Observation()
+            counted = ledger.observe(seen, F.expr("count_if(NOT late AND NOT fits) AS omitted"))
+            still_open = counted.where(f"msg_ts + {interval_sql(self.width)} > {timestamp_sql(watermark)}")
+            staged = self.open_windows.stage(still_open)
+        # Once this table holds the batch, all of the batch has been published.
+        counts = {"skipped": tally.skipped, **seen.get}
+        self.open_windows.commit(staged, self.open_windows.live_folders(), batch, counts)
         self.open_windows.release()
 
     def _ledger(self, rows: DataFrame) -> DataFrame:
@@ -100,17 +124,16 @@ class OrderStreamProcessor(StreamJob):
         """
         return (
             rows.where(f"{IS_PAYMENT} OR closing_total IS NOT NULL")
-            .select("customer_id", *_PLACE, "closing_total", money("amount").alias("value"))
-            .selectExpr("*", "value AS in_window")
+            .select("customer_id", *_PLACE, "late", "closing_total", money("amount").alias("value"))
+            .selectExpr("*", "IF(late, 0, value) AS in_window")
             .unionByName(self.open_windows.read(), allowMissingColumns=True)
         )
 
     def _reports(self, ledger: DataFrame) -> DataFrame:
-        """For each payment, the fields of both its records. A count too large for the wire is null."""
+        """For each payment, the fields of both its records. A count that is not to be sent is null."""
         return (
-            with_trailing_sum(ledger, ["customer_id"], _ORDER, self.width, "in_window", **TOTAL_PARTS)
-            .where("arrival IS NOT NULL")
-            .withColumns({"event_time": clock_text("msg_ts"), "fits": fits_int("window_sum")})
+            ledger.where("arrival IS NOT NULL")
+            .withColumn("event_time", clock_text("msg_ts"))
             .selectExpr(
                 *_PLACE,
                 "customer_id",
@@ -118,6 +141,6 @@ class OrderStreamProcessor(StreamJob):
                 f"{RUNNING_TOTAL} AS total_amount",
                 f"'{CURRENCY}' AS currency",
                 f"'{window_label(self.width)}' AS window_name",
-                "IF(fits, bigint(window_sum), NULL) AS window_count",
+                "IF(fits AND NOT late, bigint(window_sum), NULL) AS window_count",
             )
         )

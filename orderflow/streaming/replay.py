@@ -2,71 +2,37 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 
-from orderflow.operators.slicing import slice_number
-from orderflow.session import new_folder, run_together, session_settings
-from orderflow.sources.folder import Folder
+from orderflow.operators.slicing import Slices
+from orderflow.session import run_together
 from orderflow.streaming.job import StreamJob
 
-# Every start of a query clones the session, and by default a clone launches Python workers of its own.
-_SHARED_PYTHON_WORKERS = {"spark.sql.artifact.isolation.enabled": "false"}
-
 
-class Replay:
-    """A table cut into consecutive stretches of a clock, which arrive on a stream one at a time.
+class Replay(Slices):
+    """A table's slices as the micro-batches of a file stream.
 
-    Spark's file source takes files by age and count, which says nothing about the rows in them. Here
-    one pass without a shuffle sorts the rows into slices of as many files as there are tasks, and
-    each slice is moved into the stream's folder as a whole, so it becomes one parallel micro-batch.
+    With a ``folder`` the copy is kept there, so that jobs which were stopped go on from their checkpoints.
     """
 
-    def __init__(self, rows: DataFrame, clock: str, slices: int | None = None, folder: str | None = None):
-        """With a ``folder`` the slices are kept there, and a later replay in it goes on where this one stopped."""
-        self.spark, self._schema, self._is_temporary = rows.sparkSession, rows.schema, folder is None
-        self._folder = Folder(self.spark, folder or new_folder(self.spark, "replay"))
-        if not self._folder.exists("waiting"):
-            sliced, draft = rows.withColumn("slice", slice_number(rows, clock, slices)), f"draft-{uuid.uuid4().hex}"
-            sliced.write.parquet(f"{self._folder.path}/{draft}", partitionBy="slice")
-            self._folder.rename(draft, "waiting")
-        self._folder.create("arrived")
-        self._waiting = sorted(int(name.partition("=")[2]) for name in self._folder.names("waiting/slice=*"))
-
-    def stream(self) -> DataFrame:
-        """The stream on which the slices arrive."""
-        return self.spark.readStream.schema(self._schema).parquet(f"{self._folder.path}/arrived/*")
-
-    def deliver(self) -> bool:
-        """Let the next slice arrive; false if none is left."""
-        if not self._waiting:
-            return False
-        number = self._waiting.pop(0)
-        return self._folder.rename(f"waiting/slice={number}", f"arrived/{number}")
+    def stream(self, slices: int | None = None) -> DataFrame:
+        """The stream of all slices, or of only the first few."""
+        reader = self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", self.files_per_slice)
+        if slices:
+            reader = reader.option("pathGlobFilter", f"{{{','.join(self.files[: slices * self.files_per_slice])}}}")
+        return reader.parquet(self.path)
 
     def through(self, *jobs: StreamJob) -> None:
-        """Deliver the remaining slices. The jobs resume from their checkpoints for each, and stop after it."""
-        for _ in range(max(len(self._waiting), 1)):
-            self.deliver()
-            with session_settings(self.spark, _SHARED_PYTHON_WORKERS):
-                queries = [job.start(self.stream()) for job in jobs]
-            run_together(self.spark, [query.awaitTermination for query in queries])
-        self._discard_copy()
+        """Run each job, as one query, over the slices that it has not had yet."""
+        queries = [job.start(self.stream()) for job in jobs]
+        run_together(self.spark, [query.awaitTermination for query in queries])
+        self.discard()
 
     def alongside(self, job: StreamJob, every: str) -> None:
-        """Deliver the remaining slices to a job that keeps running, and stop it once it has caught up."""
+        """Run a job as it runs live, with a slice ``every`` so often, and stop it once it has caught up."""
         query = job.start(self.stream(), every)
         try:
-            while self.deliver():
-                query.processAllAvailable()
-            # A look at the folder that began before the last slice arrived may have ended the last wait.
             query.processAllAvailable()
         finally:
             query.stop()
-        self._discard_copy()
-
-    def _discard_copy(self) -> None:
-        """Free the slices, which are as large as the table, if this replay made a folder of its own for them."""
-        if self._is_temporary:
-            self._folder.delete("arrived")
+        self.discard()

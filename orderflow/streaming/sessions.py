@@ -2,75 +2,82 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.events import IS_CREATION, IS_PAYMENT
-from orderflow.functions.money import money
-from orderflow.functions.times import duration_text
+from orderflow.functions.money import MONEY_SUM, money
+from orderflow.functions.times import interval_sql, period_start, timestamp_sql
+from orderflow.operators.merges import combine_per_key
 from orderflow.orders.archive import flatten
+from orderflow.session import cached
 from orderflow.sources.table import Batch, TableSpec, by_month
-from orderflow.streaming.job import StreamJob, with_arrival_watermark
+from orderflow.streaming.job import LATENESS, ClockedJob
 
-CLOSED_SESSIONS = TableSpec(
-    "sessions",
-    """customer_id string, started_at timestamp_ntz, ended_at timestamp_ntz, event_count bigint, created bigint,
-    paid bigint, paid_amount double""",
-    by_month("started_at", "started_month"),
-)
+_SESSION = """customer_id string, started_at timestamp_ntz, ended_at timestamp_ntz, event_count bigint,
+    created bigint, paid bigint"""
+CLOSED_SESSIONS = TableSpec("sessions", f"{_SESSION}, paid_amount double", by_month("started_at", "started_month"))
+OPEN_SESSIONS = TableSpec("open_sessions", f"{_SESSION}, paid_amount {MONEY_SUM}")
 
-# A session in Spark's state store: the grouping keys, then the buffers of the aggregates in their order.
-_STATE = """customer_id: string, span: struct<start: timestamp, end: timestamp>, started_at: timestamp_ntz,
-    ended_at: timestamp_ntz, event_count: bigint, created: bigint, paid: bigint, paid_amount: decimal(25,2),
-    sum_is_empty: boolean"""
+_EVENT = "seq bigint, received_at timestamp_ntz, customer_id string, event_type string, amount double"
+_JOINED = {"started_at": "min", "ended_at": "max"} | dict.fromkeys(
+    ["event_count", "created", "paid", "paid_amount"], "sum"
+)
 
 
-class CustomerSessions(StreamJob):
-    """Stores a session once its customer has been silent for more than ``gap``, and then forgets it."""
+class CustomerSessions(ClockedJob):
+    """Stores a session once its customer has been silent for more than ``gap``, and then forgets it.
 
-    reads = ("received_at", "event_type", "payload")
+    Open sessions are kept in a table. Spark's session windows would drop late rows unseen, and offer no way
+    to read the sessions that are still open.
+    """
 
-    # Each task merges its own rows into sessions first, so a hot customer is not shuffled row by row.
-    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    reads = ("seq", "received_at", "event_type", "payload")
 
-    def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=30)):
-        super().__init__(spark, folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=30), lateness: timedelta = LATENESS
+    ):
+        super().__init__(spark, folder, lateness, _EVENT)
         self.gap = gap
-        self.closed = self.table(CLOSED_SESSIONS)
+        self.closed, self._open = self.table(CLOSED_SESSIONS), self.table(OPEN_SESSIONS)
 
     def plan(self, source: DataFrame) -> DataFrame:
-        return (
-            with_arrival_watermark(flatten(source).selectExpr("received_at", "customer_id", "event_type", "amount"))
-            .where("customer_id != ''")
-            .withColumn("value", money(f"IF({IS_PAYMENT}, amount, 0)"))
-            .groupBy("customer_id", F.session_window("arrived", duration_text(self.gap)))
-            .agg(
-                F.expr("min(received_at) AS started_at"),
-                F.expr("max(received_at) AS ended_at"),
-                F.expr("count(*) AS event_count"),
-                F.expr(f"count_if({IS_CREATION}) AS created"),
-                F.expr(f"count_if({IS_PAYMENT}) AS paid"),
-                F.expr("sum(value) AS paid_amount"),
-            )
-        )
+        return flatten(source).selectExpr(*self.late.columns).where("customer_id != ''")
 
-    def write(self, rows: DataFrame, batch: Batch, tally: Row) -> None:
-        self.closed.append(rows, batch)
+    def advance(self, rows: DataFrame, batch: Batch, tally: Row, watermark: datetime) -> None:
+        is_over = f"ended_at + {interval_sql(self.gap)} < {timestamp_sql(watermark)}"
+        with cached(self._joined(self._stretches(rows.where("NOT late")).unionByName(self._open.read()))) as sessions:
+            self.closed.append(sessions.where(is_over), batch)
+            self._open.replace(sessions.where(f"NOT {is_over}"), batch=batch)
+        self._open.release()
 
     def open_sessions(self) -> DataFrame:
-        """The sessions that were still open after the last batch, read from the stream's state."""
-        if not self.has_run():
-            return self.closed.read().selectExpr(*self.closed.columns)
-        return (
-            self.spark.read.format("statestore")
-            .load(self.checkpoint)
-            .selectExpr(f"CAST(value AS struct<{_STATE}>) AS session")
-            .selectExpr(*(f"session.{name}" for name in self.closed.columns))
-            .withColumn("paid_amount", F.expr("double(paid_amount)"))
-        )
+        """The sessions that were still open after the last batch."""
+        return self._open.read().withColumn("paid_amount", F.expr("double(paid_amount)"))
 
     def all_sessions(self) -> DataFrame:
         """The closed and the open sessions of a job that is not running."""
         return self.closed.read().selectExpr(*self.closed.columns).union(self.open_sessions())
+
+    def _stretches(self, events: DataFrame) -> DataFrame:
+        """Events within one period of a gap's length share a session, so a hot customer leaves a row per period."""
+        period = period_start("received_at", max(self.gap, timedelta.resolution))
+        singles = events.withColumns({"period": period, "paid_amount": money(f"IF({IS_PAYMENT}, amount, 0)")})
+        singles = singles.selectExpr(
+            "*",
+            "received_at AS started_at",
+            "received_at AS ended_at",
+            "1 AS event_count",
+            f"IF({IS_CREATION}, 1, 0) AS created",
+            f"IF({IS_PAYMENT}, 1, 0) AS paid",
+        )
+        return combine_per_key(singles, ["customer_id", "period"], **_JOINED).drop("period")
+
+    def _joined(self, stretches: DataFrame) -> DataFrame:
+        so_far = "PARTITION BY customer_id ORDER BY started_at"
+        last_end = f"max(ended_at) OVER ({so_far} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        opening = stretches.selectExpr("*", f"started_at > {last_end} + {interval_sql(self.gap)} AS opens")
+        numbered = opening.selectExpr("*", f"count_if(opens) OVER ({so_far}) AS session")
+        return combine_per_key(numbered, ["customer_id", "session"], **_JOINED).drop("session")

@@ -1,7 +1,7 @@
 """Tables that a stream of archived events keeps current: order state, windows, revenue and leaders.
 
-Where any row may update any old key, the job appends each batch's partial results to a merging table
-and holds no state of its own. Where time closes the keys, Spark's windowed aggregation holds them.
+Each batch's partial results are appended to a merging table, and nothing is released by a clock. So a row
+counts however far behind the others it comes.
 """
 
 from __future__ import annotations
@@ -15,15 +15,23 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.events import IS_CANCELLATION, IS_CLOSING, IS_CREATION, IS_PAYMENT
 from orderflow.functions.money import MONEY_SUM, money
-from orderflow.functions.times import as_reading, duration_text, interval_sql, month_of, parse_time, period_start
+from orderflow.functions.times import (
+    as_instant,
+    as_reading,
+    duration_text,
+    interval_sql,
+    month_of,
+    parse_time,
+    period_start,
+)
 from orderflow.model import UNKNOWN
-from orderflow.operators.merges import combine_per_key, top_per_key
-from orderflow.operators.skew import salted_join
+from orderflow.operators.merges import combine_per_key, latest_per_key, top_per_key
+from orderflow.operators.skew import fits_broadcast, lookup_join, salted_join
 from orderflow.orders.archive import CUSTOMER_OR_UNKNOWN, flatten, payments
-from orderflow.session import cached, run_together
+from orderflow.session import cached, materialize, run_together
 from orderflow.sources.datasets import SCHEMAS
 from orderflow.sources.table import Batch, TableSpec, by_column, by_month
-from orderflow.streaming.job import StreamJob, with_arrival_watermark
+from orderflow.streaming.job import StreamJob
 
 SET_ASIDE = TableSpec("set_aside", f"{SCHEMAS['order_events']}, reason string")
 
@@ -41,12 +49,11 @@ ORDER_WINDOW_SUMS = TableSpec(
     by_month("window_start", "window_month"),
     merge=lambda rows: combine_per_key(rows, ["window_start", "currency"], **_WINDOW_SUMS),
 )
-# Each batch reports a window's counts so far. They only grow, so the greatest are the latest.
 CLOSING_COUNTS = TableSpec(
     "closing_counts",
     "window_start timestamp_ntz, event_source string, closings bigint, cancelled bigint",
     by_month("window_start", "window_month"),
-    merge=lambda rows: combine_per_key(rows, ["window_start", "event_source"], closings="max", cancelled="max"),
+    merge=lambda rows: combine_per_key(rows, ["window_start", "event_source"], closings="sum", cancelled="sum"),
 )
 _SEGMENT_DAY = ["arrival_day", "segment", "nation_name", "currency"]
 SEGMENT_REVENUE = TableSpec(
@@ -55,15 +62,16 @@ SEGMENT_REVENUE = TableSpec(
     by_month("arrival_day", "arrival_month"),
     merge=lambda rows: combine_per_key(rows, _SEGMENT_DAY, payments="sum", revenue="sum"),
 )
+_SPENDER = ["arrival_month", "customer_id"]
 MONTHLY_SPEND = TableSpec(
     "monthly_spend",
     f"arrival_month int, customer_id string, total_amount {MONEY_SUM}, payments bigint",
     by_column("arrival_month", "int"),
-    merge=lambda rows: combine_per_key(rows, ["arrival_month", "customer_id"], total_amount="sum", payments="sum"),
+    merge=lambda rows: latest_per_key(rows, _SPENDER, ["payments"]),
 )
 LEADERBOARD = TableSpec(
     "leaderboard",
-    "arrival_month int, spend_rank int, customer_id string, total_amount double, payments bigint",
+    f"arrival_month int, spend_rank int, customer_id string, total_amount {MONEY_SUM}, payments bigint",
     by_column("arrival_month", "int"),
 )
 FREQUENT_CUSTOMERS = TableSpec("frequent_customers", "customer_id string, events bigint")
@@ -118,7 +126,7 @@ class OrderStateTracker(_ScreenedSummary):
 class FixedWindows(_ScreenedSummary):
     """Counts events and sums payments per currency in fixed windows of event time.
 
-    A row is too late if it arrives more than ``lateness`` after its window's end. That is decided by
+    A row is too late if it arrives more than ``grace`` after its window's end. That is decided by
     the row's own arrival, so a sender whose clock runs ahead closes no window early.
     """
 
@@ -127,13 +135,13 @@ class FixedWindows(_ScreenedSummary):
         spark: SparkSession,
         folder: str,
         width: timedelta = timedelta(minutes=5),
-        lateness: timedelta = timedelta(hours=1),
+        grace: timedelta = timedelta(hours=1),
     ):
         super().__init__(spark, folder, ORDER_WINDOW_SUMS)
-        self.width, self.lateness = width, lateness
+        self.width, self.grace = width, grace
 
     def plan(self, source: DataFrame) -> DataFrame:
-        closes = f"window_start + {interval_sql(self.width + self.lateness)}"
+        closes = f"window_start + {interval_sql(self.width + self.grace)}"
         reason = f"CASE WHEN event_ts IS NULL THEN 'invalid_time' WHEN received_at > {closes} THEN 'too_late' END"
         return (
             source.withColumn("event_ts", parse_time("event_time"))
@@ -158,9 +166,11 @@ class FixedWindows(_ScreenedSummary):
 
 
 class CancellationRate(StreamJob):
-    """Counts each source's payments and cancellations in sliding windows of arrival time."""
+    """Counts each source's payments and cancellations in sliding windows of arrival time.
+
+    A window is written out with the batch that touches it, so none is held in the stream's state.
+    """
 
-    output_mode = "update"
     reads = ("received_at", "event_type", "event_source")
 
     def __init__(
@@ -175,14 +185,17 @@ class CancellationRate(StreamJob):
         self.counts = self.table(CLOSING_COUNTS)
 
     def plan(self, source: DataFrame) -> DataFrame:
-        window = F.window("arrived", duration_text(self.width), duration_text(self.step))
+        window = F.window(as_instant("received_at"), duration_text(self.width), duration_text(self.step))
         return (
-            with_arrival_watermark(source.select(*self.reads))
-            .where(IS_CLOSING)
-            .groupBy(window, F.expr("coalesce(event_source, '') AS event_source"))
-            .agg(F.expr("count(*) AS closings"), F.expr(f"count_if({IS_CANCELLATION}) AS cancelled"))
+            source.where(IS_CLOSING)
+            .withColumn("window", window)
             .withColumn("window_start", as_reading("window.start"))
-            .drop("window")
+            .selectExpr(
+                "window_start",
+                "coalesce(event_source, '') AS event_source",
+                "1 AS closings",
+                f"int({IS_CANCELLATION}) AS cancelled",
+            )
         )
 
     def write(self, rows: DataFrame, batch: Batch, tally: Row) -> None:
@@ -209,9 +222,11 @@ class SegmentRevenue(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, customers: DataFrame, nations: DataFrame):
         super().__init__(spark, folder)
         names = nations.groupBy(F.col("n_nationkey").alias("c_nationkey")).agg(F.expr("min(n_name) AS nation_name"))
-        self._directory = salted_join(customers, names, ["c_nationkey"], "left").selectExpr(
+        directory = salted_join(customers, names, ["c_nationkey"], "left").selectExpr(
             "concat('customer-', c_custkey) AS customer_id", "c_mktsegment AS segment", "nation_name", "true AS matched"
         )
+        self._directory = materialize(directory, "customer-directory")
+        self._directory_is_small = fits_broadcast(self._directory)
         self.summary = self.table(SEGMENT_REVENUE)
 
     def plan(self, source: DataFrame) -> DataFrame:
@@ -225,7 +240,8 @@ class SegmentRevenue(StreamJob):
 
     def write(self, rows: DataFrame, batch: Batch, tally: Row) -> None:
         daily = combine_per_key(rows, ["arrival_day", "customer_id", "currency"], payments="sum", revenue="sum")
-        found = daily.join(self._directory, "customer_id", "left").fillna(UNKNOWN, ["segment", "nation_name"])
+        found = lookup_join(daily, self._directory, ["customer_id"], "left", self._directory_is_small)
+        found = found.fillna(UNKNOWN, ["segment", "nation_name"])
         with cached(combine_per_key(found, [*_SEGMENT_DAY, "matched"], payments="sum", revenue="sum")) as summed:
             unmatched = summed.selectExpr("sum(IF(matched, 0, payments))").first()[0]
             self.summary.append(summed, batch, {"unmatched": unmatched})
@@ -238,9 +254,11 @@ class SegmentRevenue(StreamJob):
 class TopSpenders(StreamJob):
     """Keeps a leaderboard per month of arrival.
 
-    A refund can bring anybody back onto the board, so all of a month's totals are kept and ranked.
+    The stream's state gives the new totals of the customers that a batch touches, and only they can join the old
+    board. Just when a refund lowers the total of someone on it are all of that month's totals ranked again.
     """
 
+    output_mode = "update"
     reads = ("received_at", "event_type", "payload")
     tallies = {"months": "collect_set(arrival_month)"}
 
@@ -250,15 +268,28 @@ class TopSpenders(StreamJob):
         self.spend, self.board = self.table(MONTHLY_SPEND), self.table(LEADERBOARD)
 
     def plan(self, source: DataFrame) -> DataFrame:
-        monthly = payments(source).withColumn("arrival_month", month_of("received_at"))
-        return monthly.selectExpr("arrival_month", "customer_id", "value AS total_amount", "1 AS payments")
+        monthly = payments(source).groupBy(month_of("received_at").alias("arrival_month"), "customer_id")
+        return monthly.agg(F.expr("sum(value) AS total_amount"), F.expr("count(*) AS payments"))
 
     def write(self, rows: DataFrame, batch: Batch, tally: Row) -> None:
         self.spend.append(rows, batch)
+        if self.board.has(batch):
+            return
+        # The board has a fixed number of places for each month.
+        old = F.broadcast(self.board.read(tally.months).drop("spend_rank"))
+        fallen = rows.join(old.selectExpr(*_SPENDER, "total_amount AS before"), _SPENDER).where("total_amount < before")
+        reopened = {month for (month,) in fallen.select("arrival_month").collect()}
+        contenders = latest_per_key(rows.unionByName(old), _SPENDER, ["payments"])
+        if reopened:
+            contenders = contenders.where(~F.col("arrival_month").isin(reopened)).unionByName(self.spend.read(reopened))
         order = [F.desc("total_amount"), F.asc("customer_id")]
-        leaders = top_per_key(self.spend.read(tally.months), ["arrival_month"], order, self.places, "spend_rank")
+        leaders = top_per_key(contenders, ["arrival_month"], order, self.places, "spend_rank")
         self.board.replace(leaders, tally.months, batch)
 
+    def leaders(self) -> DataFrame:
+        """The boards of all months."""
+        return self.board.read().withColumn("total_amount", F.expr("double(total_amount)"))
+
 
 class HeavyCustomers(StreamJob):
     """Finds the customers with the most events, in a Misra-Gries summary of ``capacity`` counters.

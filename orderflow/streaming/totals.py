@@ -8,7 +8,8 @@ and each payment's own total is worked out from them by a parallel running sum.
 
 from __future__ import annotations
 
-from datetime import timedelta
+import sys
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from orderflow.operators.ordered import running_sum, scan_in_order, total
 from orderflow.operators.windows import trailing_sums_on_arrival
 from orderflow.orders.archive import ARRIVAL_ORDER, payments, timed
 from orderflow.sources.table import Batch, TableSpec
-from orderflow.streaming.job import StreamJob
+from orderflow.streaming.job import LATENESS, ClockedJob, StreamJob
 
 OPENING_TOTALS = TableSpec("opening_totals", "customer_id string, value decimal(15,2)")
 RUNNING_TOTALS = TableSpec("running_totals", "seq bigint, customer_id string, total_amount double, currency string")
@@ -73,7 +74,9 @@ class RunningTotals(StreamJob):
 
     def plan(self, source: DataFrame) -> DataFrame:
         paid = payments(source).selectExpr("seq", "received_at", "customer_id", "value")
-        return with_closing_totals(paid, paid.select("customer_id", "value").union(self._openings.read_stream()))
+        # All opening totals must be in the first batch, however many there are.
+        openings = self._openings.read_stream(batch_bytes=sys.maxsize)
+        return with_closing_totals(paid, paid.select("customer_id", "value").union(openings))
 
     def write(self, rows: DataFrame, batch: Batch, tally: Row) -> None:
         summed = scan_in_order(rows, ["customer_id"], ARRIVAL_ORDER, **TOTAL_PARTS).where("seq IS NOT NULL")
@@ -83,39 +86,44 @@ class RunningTotals(StreamJob):
         )
 
 
-class EventTimeTrailingSums(StreamJob):
+class EventTimeTrailingSums(ClockedJob):
     """Appends each payment's trailing sum on event time, over the payments that have arrived so far.
 
-    A payment that arrives more than ``lateness`` after its own time is counted as ``too_late`` and
-    enters no window. Lateness is decided row by row, because a watermark on event time would let one
+    A payment that arrives more than ``grace`` after its own time is counted as ``too_late`` and
+    enters no window. That is decided row by row, because a watermark on event time would let one
     sender whose clock runs ahead make everybody else late. Results are never revised.
     """
 
     reads = (*ARRIVAL_ORDER, "event_type", "event_time", "payload")
-    tallies = {"clock": "max(received_at)", "too_late": "count_if(too_late)"}
+    own_tallies = {"too_late": "count_if(too_late)"}
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
         width: timedelta = TRAILING_WIDTH,
-        lateness: timedelta = timedelta(hours=1),
+        grace: timedelta = timedelta(hours=1),
+        lateness: timedelta = LATENESS,
     ):
-        super().__init__(spark, folder)
-        self.width, self.lateness = width, lateness
+        super().__init__(spark, folder, lateness, PAYMENTS_IN_REACH.columns)
+        self.width, self.grace = width, grace
         self.output, self.in_reach = self.table(TRAILING_SUMS), self.table(PAYMENTS_IN_REACH)
 
     def plan(self, source: DataFrame) -> DataFrame:
-        too_late = f"received_at > event_ts + {interval_sql(self.lateness)} AS too_late"
+        too_late = f"received_at > event_ts + {interval_sql(self.grace)} AS too_late"
         return timed(payments(source)).where("event_ts IS NOT NULL").selectExpr(*self.in_reach.columns, too_late)
 
-    def write(self, rows: DataFrame, batch: Batch, tally: Row) -> None:
+    def is_late(self) -> str:
+        return f"NOT too_late AND {super().is_late()}"
+
+    def advance(self, rows: DataFrame, batch: Batch, tally: Row, watermark: datetime) -> None:
+        rows = rows.where("NOT late").drop("late")
         counted = rows.where("NOT too_late").drop("too_late").unionByName(self.in_reach.read())
         sums = trailing_sums_on_arrival(counted, ["customer_id"], "event_ts", ARRIVAL_ORDER, self.width, "value")
         results = rows.join(sums.select("seq", "window_sum"), "seq", "left").selectExpr(
             "*", "double(window_sum) AS window_amount", "bigint(window_sum) AS window_count"
         )
         self.output.append(results, batch, {"too_late": tally.too_late})
-        horizon = timestamp_sql(tally.clock - self.lateness - self.width)
-        self.in_reach.replace(counted.where(f"event_ts > {horizon}"), batch=batch)
+        needed = f"event_ts + {interval_sql(self.grace + self.width)} > {timestamp_sql(watermark)}"
+        self.in_reach.replace(counted.where(needed), batch=batch)
         self.in_reach.release()

@@ -5,56 +5,89 @@ from __future__ import annotations
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.model import EVENTS_TOPIC, TOPIC_KEYS
 from orderflow.operators.codec import encode, frame_of
+from orderflow.operators.merges import earliest_per_key, stack_tables
 from orderflow.operators.validation import missing_fields
 from orderflow.orders.actions import rejected, to_events
 from orderflow.orders.archive import flatten
 from orderflow.orders.state import ORDERS, upsert_orders
-from orderflow.session import run_together
+from orderflow.session import cached, run_together
 from orderflow.sources.datasets import SCHEMAS
-from orderflow.sources.message_log import MessageLog
+from orderflow.sources.message_log import MessageLog, TopicSink
 from orderflow.sources.registry import SchemaRegistry
 from orderflow.sources.table import Table, TableSpec
 
 REJECTED_ACTIONS = TableSpec("rejected_actions", f"{SCHEMAS['order_actions']}, reason string")
+RECEIPTS = TableSpec("receipts", "action_id bigint, msg_key binary, value_bytes bigint, error string")
 
 
 class PublishReport(NamedTuple):
-    """How many facts one run delivered, and how many it quarantined."""
+    """How many facts one run delivered, how many it quarantined, and how many the sink refused."""
 
     delivered: int
     rejected: int
+    failed: int
 
 
-def publish_actions(actions: DataFrame, registry: SchemaRegistry, log: MessageLog, state_root: str) -> PublishReport:
+def publish_actions(actions: DataFrame, registry: SchemaRegistry, sink: TopicSink, state_root: str) -> PublishReport:
     """Publish the acceptable facts keyed by order, record each order's state, and quarantine the rest.
 
     The tables ``orders`` and ``rejected_actions`` lie in ``state_root``. Each output remembers the
     action ids it holds, so a rerun, also after a failure halfway, completes it and doubles nothing.
+
+    A broker cannot say what it holds, so for any sink but a message log a table of ``receipts`` is kept too. A
+    rerun sends what failed or has no receipt; an event that is thus sent twice has the same id both times.
     """
     spark = actions.sparkSession
-    delivered, quarantined, _ = run_together(
+    deliver = _append if isinstance(sink, MessageLog) else partial(_send, RECEIPTS.under(spark, state_root))
+    (delivered, failed), quarantined, _ = run_together(
         spark,
         [
-            partial(_deliver, actions, registry, log),
+            partial(deliver, actions, registry, sink),
             partial(_quarantine, actions, REJECTED_ACTIONS.under(spark, state_root)),
             partial(upsert_orders, ORDERS.under(spark, state_root), actions),
         ],
     )
-    return PublishReport(delivered, quarantined)
+    return PublishReport(delivered, quarantined, failed)
+
 
+def delivery_report(spark: SparkSession, state_root: str) -> DataFrame:
+    """What became of each fact meant for a broker: ``delivered``, ``failed`` or ``rejected``, and the ``reason``."""
+    receipts = earliest_per_key(RECEIPTS.under(spark, state_root).read(), ["action_id"], ["error"])
+    outcome = "IF(error IS NULL, 'delivered', 'failed') AS outcome"
+    sent = receipts.selectExpr("action_id", outcome, "error AS reason", "string(msg_key) AS msg_key", "value_bytes")
+    refused = REJECTED_ACTIONS.under(spark, state_root).read()
+    return stack_tables([sent, refused.selectExpr("action_id", "'rejected' AS outcome", "reason")])
 
-def _deliver(actions: DataFrame, registry: SchemaRegistry, log: MessageLog) -> int:
+
+def _messages(actions: DataFrame, registry: SchemaRegistry) -> DataFrame:
+    events = to_events(actions).withColumnsRenamed({"occurred_at": "msg_ts", "action_id": "source_offset"})
+    return encode(events, registry, EVENTS_TOPIC, keep=["msg_ts", "source_offset"])
+
+
+def _append(actions: DataFrame, registry: SchemaRegistry, log: MessageLog) -> tuple[int, int]:
     before = log.counters()[EVENTS_TOPIC]
     if before:
         actions = _not_among(actions, log.read(EVENTS_TOPIC).selectExpr("source_offset AS action_id"))
-    events = to_events(actions).withColumnsRenamed({"occurred_at": "msg_ts", "action_id": "source_offset"})
-    log.publish(encode(events, registry, EVENTS_TOPIC, keep=["msg_ts", "source_offset"]), order=["source_offset"])
-    return log.counters()[EVENTS_TOPIC] - before
+    log.publish(_messages(actions, registry), order=["source_offset"])
+    return log.counters()[EVENTS_TOPIC] - before, 0
+
+
+def _send(receipts: Table, actions: DataFrame, registry: SchemaRegistry, sink: TopicSink) -> tuple[int, int]:
+    if receipts.partitions():
+        actions = _not_among(actions, receipts.read().where("error IS NULL"))
+    with cached(_messages(actions, registry)) as messages:
+        refused = sink.publish(messages, order=["source_offset"])
+        sent = messages.selectExpr("source_offset AS action_id", "msg_key", "length(msg_value) AS value_bytes")
+        if refused is None:
+            receipts.append(sent.withColumn("error", F.lit(None)))
+        else:
+            receipts.append(sent.join(refused.selectExpr("source_offset AS action_id", "error"), "action_id", "left"))
+    return receipts.read_last_write().selectExpr("count_if(error IS NULL)", "count(error)").first()
 
 
 def _quarantine(actions: DataFrame, table: Table) -> int:

@@ -1,4 +1,4 @@
-"""Expiring and merging the rows of the fact tables."""
+"""Expiring and merging the rows of the fact tables, and compacting what many appends have scattered."""
 
 from __future__ import annotations
 
@@ -8,8 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.functions.times import month_number, month_of
-from orderflow.sources.table import Table
+from orderflow.functions.times import micros_in, month_number, month_of
+from orderflow.session import cached
+from orderflow.sources.folder import Folder
+from orderflow.sources.table import Table, version_of
 from orderflow.warehouse.tables import FactTable
 
 
@@ -44,29 +46,60 @@ def retention_plan(rows: DataFrame, rules: FactTable, as_of: datetime) -> DataFr
 def maintain(table: Table, rules: FactTable, as_of: datetime) -> UpkeepReport:
     """Expire and merge a stored table by its ``rules``, touching only the months that change.
 
-    Months that ended before the retention limit leave the table unread. Every step is one commit, so
-    an interrupted run loses nothing and can simply be repeated.
+    Months that ended before the retention limit leave the table unread. Of the others, only those appended to
+    since the last upkeep are read, and the one that holds the limit if that has moved. Every step is one commit,
+    so an interrupted run loses nothing and can simply be repeated.
     """
-    limit = month_number(rules.expiry_limit(as_of))
+    start, expiry = table.current(), rules.expiry_limit(as_of)
+    limit, expired_through = month_number(expiry), micros_in(expiry - datetime.min)
+    merged_through = f"merged by {', '.join(rules.merge_keys)}"
+
+    def can_change(month: int) -> bool:
+        versions = set(map(version_of, table.live_folders([month]))) - {start.marks.get("written by upkeep")}
+        has_grown = max(versions, default=0) > start.marks.get(merged_through, 0)
+        if month == limit:
+            return has_grown or expired_through != start.marks.get("expired through")
+        return has_grown and bool(rules.merge_keys)
+
     months = [int(month) for month in table.partitions()]
-    # Without a merge, only the month that holds the limit can change.
-    suspects = [month for month in months if month == limit or (month > limit and rules.merge_keys)]
+    report = UpkeepReport([month for month in months if month < limit], [])
+    table.drop(report.dropped)
+    if suspects := [month for month in months if month >= limit and can_change(month)]:
+        folders, stored = {month: table.live_folders([month]) for month in suspects}, table.read(suspects)
+        with cached(rules.merged(stored.where(rules.is_live(as_of)))) as tidy:
+            left = _shrinking_months(stored, tidy)
+            emptied = [month for month in left if not left[month]]
+            report = UpkeepReport(sorted(report.dropped + emptied), sorted(set(left).difference(emptied)))
+            changed = tidy.where(F.col("event_month").isin(report.rewritten))
+            staged = table.stage(changed, clustered=True) if report.rewritten else None
+        marks = {merged_through: start.version, "expired through": expired_through}
+        replaced, version = [name for month in left for name in folders[month]], table.current().version
+        table.commit(staged, replaced, marks={**marks, "written by upkeep": version + 1}, after_version=version)
+    table.release()
+    return report
 
-    def tidy(rows: DataFrame) -> DataFrame:
-        return rules.merged(rows.where(rules.is_live(as_of)))
 
-    # Expiring and merging only ever remove rows, so a month changes exactly if it shrinks.
-    stored = table.read(suspects)
+def _shrinking_months(stored: DataFrame, tidy: DataFrame) -> dict[int, int]:
+    """The rows left in each month that changes. Expiring and merging only remove rows, so those months shrink."""
     sizes = (
         stored.selectExpr("event_month", "1 AS before", "0 AS after")
-        .union(tidy(stored).selectExpr("event_month", "0", "1"))
+        .union(tidy.selectExpr("event_month", "0", "1"))
         .groupBy("event_month")
         .agg(F.sum("before"), F.sum("after"))
-        .collect()
     )
-    expired = [month for month in months if month < limit] + [month for month, _, after in sizes if not after]
-    report = UpkeepReport(sorted(expired), sorted(month for month, before, after in sizes if 0 < after < before))
-    table.drop(report.dropped)
-    table.rewrite(tidy, report.rewritten)
+    return {month: after for month, before, after in sizes.collect() if after < before}
+
+
+def compact(table: Table, growth: float = 0.25) -> list[str]:
+    """Rewrite into few sorted files the partitions that appends have grown by this share, and return their values.
+
+    A rewrite thus costs a bounded multiple of what was appended since the last one, however large the table is.
+    """
+    files, grown = Folder(table.spark, table.path), []
+    for partition in table.partitions():
+        base, *appended = map(files.size, table.live_folders([partition]))
+        if appended and sum(appended) >= growth * base:
+            grown.append(partition)
+    table.rewrite(lambda rows: rows, grown)
     table.release()
-    return report
+    return grown

@@ -2,6 +2,7 @@
 
 import json
 import struct
+from datetime import datetime
 
 import pyarrow as pa
 import pytest
@@ -9,22 +10,35 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from orderflow.model import EVENTS_TOPIC, RECORD_TOPICS, TOTALS_TOPIC
-from orderflow.operators.avro_arrays import ARROW_TYPES, read_fields, write_records
+from orderflow.operators.avro_arrays import ARROW_TYPES, Field, read_fields, write_records
 from orderflow.operators.codec import decode, encode
 from orderflow.sources.datasets import read_registry
 from orderflow.sources.registry import ORDER_EVENT, RecordSchema, SchemaRegistry
+from orderflow.topics import evolution
 from tests import wire
 from tests.support import data_dir, frame, listed
 
 VALUES = {
     "string": st.text(max_size=200),
     "int": st.integers(-(2**31), 2**31 - 1),
+    "long": st.integers(-(2**63), 2**63 - 1),
     "double": st.floats(allow_nan=False),
 }
-KINDS = st.lists(st.sampled_from(list(VALUES)), min_size=1, max_size=5)
-TABLES = KINDS.flatmap(
-    lambda kinds: st.tuples(st.just(kinds), st.lists(st.tuples(*(VALUES[kind] for kind in kinds)), min_size=1))
-)
+NULL_PLACES = st.sampled_from([None, 0, 1])
+FIELDS = st.lists(st.builds(Field, st.sampled_from(list(VALUES)), NULL_PLACES), min_size=1, max_size=5)
+
+
+def values_of(field: Field) -> st.SearchStrategy:
+    return VALUES[field.kind] if field.null is None else st.none() | VALUES[field.kind]
+
+
+def plainly_encoded(field: Field, value: object) -> bytes:
+    if value is None:
+        return wire.varint(field.null)
+    return (b"" if field.null is None else wire.varint(1 - field.null)) + wire.encoded(field.kind, value)
+
+
+TABLES = FIELDS.flatmap(lambda own: st.tuples(st.just(own), st.lists(st.tuples(*map(values_of, own)), min_size=1)))
 
 patiently = settings(deadline=None, database=None)
 
@@ -32,23 +46,23 @@ patiently = settings(deadline=None, database=None)
 @patiently
 @given(TABLES)
 def test_arrays_are_written_like_single_records_and_read_back(table):
-    kinds, rows = table
-    columns = [pa.array(values, ARROW_TYPES[kind]) for kind, values in zip(kinds, zip(*rows))]
+    fields, rows = table
+    columns = [pa.array(values, ARROW_TYPES[field.kind]) for field, values in zip(fields, zip(*rows))]
 
-    bodies = write_records(b"", columns)
+    bodies = write_records(b"", columns, fields)
 
-    assert bodies.to_pylist() == [b"".join(map(wire.encoded, kinds, row)) for row in rows]
-    read, broken = read_fields(pa.concat_arrays([pa.array([b"other"]), bodies])[1:], kinds)
+    assert bodies.to_pylist() == [b"".join(map(plainly_encoded, fields, row)) for row in rows]
+    read, broken = read_fields(pa.concat_arrays([pa.array([b"other"]), bodies])[1:], fields)
     assert read == columns
     assert not broken.any()
 
 
 @patiently
-@given(KINDS, st.lists(st.binary(max_size=24), min_size=1))
-def test_any_bytes_are_survived_and_never_affect_their_neighbours(kinds, bodies):
-    columns, broken = read_fields(pa.array(bodies), kinds)
+@given(FIELDS, st.lists(st.binary(max_size=24), min_size=1))
+def test_any_bytes_are_survived_and_never_affect_their_neighbours(fields, bodies):
+    columns, broken = read_fields(pa.array(bodies), fields)
     for index, body in enumerate(bodies):
-        alone, (alone_broken,) = read_fields(pa.array([body]), kinds)
+        alone, (alone_broken,) = read_fields(pa.array([body]), fields)
         assert broken[index] == alone_broken
         assert alone_broken or [repr(column[index]) for column in columns] == [repr(column[0]) for column in alone]
 
@@ -123,7 +137,31 @@ def test_schemas_may_use_namespaces_and_name_a_record_again():
     assert schema == RecordSchema("Change", {"old.cents": "int", "new.cents": "int"})
 
 
-def test_types_beyond_the_flows_own_are_refused():
-    fields = [{"name": "note", "type": ["null", "string"]}]
-    with pytest.raises(ValueError, match="note"):
-        RecordSchema.from_avro(json.dumps({"type": "record", "name": "Noted", "fields": fields}))
+@pytest.mark.parametrize("kind", [["int", "string"], {"type": "array", "items": "int"}, ["null", "OrderEvent"]])
+def test_an_unsupported_schema_faults_only_its_own_messages(spark, kind):
+    wider = json.loads(wire.SCHEMA_VERSIONS[0][3])
+    wider["fields"].append({"name": "note", "type": kind})
+    added = [(50, "orders-events-value", 9, json.dumps(wider)), (51, "other-value", 1, "syntax = proto3")]
+    body = wire.framed(wire.EVENT, wire.order_event())[5:]
+    rows = [(EVENTS_TOPIC, struct.pack(">BI", 0, schema_id) + body) for schema_id in (1, 50, 51)]
+    registry = SchemaRegistry(wire.SCHEMA_VERSIONS + added)
+    decoded = decode(frame(spark, "topic string, msg_value binary", rows), registry, [EVENTS_TOPIC])
+    assert listed(decoded, "schema_id", "fault") == [(1, None), (50, "wrong_schema"), (51, "wrong_schema")]
+
+
+def test_a_new_version_is_registered_once_and_the_java_library_reads_its_frames(spark, tmp_path):
+    versions = evolution.SCHEMA_VERSIONS.under(spark, str(tmp_path))
+    versions.append(frame(spark, "schema_versions", wire.SCHEMA_VERSIONS))
+    lenient = evolution.lenient_event_schema(ORDER_EVENT)
+    assert [evolution.register(versions, EVENTS_TOPIC, lenient) for _ in range(2)] == [3, 3]
+    ((version_no, text),) = listed(versions.read().where("schema_id = 3"), "version_no", "schema_text")
+    assert version_no == 5
+
+    archived = (1, datetime(1970, 1, 2), *"abcdef", {"order_id": "o", "amount": 1.5})
+    registry = SchemaRegistry.from_table(versions.read())
+    body = evolution.frame_archive(frame(spark, "order_events", [archived]), registry, 3).first().msg_value[5:]
+    avro = spark._jvm.org.apache.avro
+    reader = avro.generic.GenericDatumReader(avro.Schema.Parser().parse(text))
+    read = json.loads(reader.read(None, avro.io.DecoderFactory.get().binaryDecoder(bytes(body), None)).toString())
+    assert read["payload"] == {"orderId": "o", "customerId": None, "amount": 1.5, "currency": None, "status": None}
+    assert read["receivedMicros"] == 86_400_000_000

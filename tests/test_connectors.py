@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from orderflow.session import new_folder, shared_folder
-from orderflow.sources.database import OrderDatabase, configured_url
+from orderflow.sources.database import Database, OrderDatabase, configured_url
 from orderflow.sources.kafka import from_kafka_rows, to_kafka_rows
 from tests.support import frame, listed
 
@@ -21,11 +21,11 @@ def session_on(master: str, settings: dict) -> SimpleNamespace:
 
 
 def test_the_database_keeps_texts_whole_and_one_row_per_order(spark):
-    database = OrderDatabase(spark, configured_url(spark))
+    database = OrderDatabase(Database(spark, configured_url(spark), batch_size=2))
     orders = [("", "", ""), ("A", "клиент-😀", "paid "), ("a", "c", "created"), ("a ", "c", "x" * 50_000)]
-    database.upsert(frame(spark, "order_state", orders), batch_size=2)
+    database.upsert(frame(spark, "order_state", orders), rows_per_transaction=1)
     # A retried task stages its rows a second time.
-    database.upsert(frame(spark, "order_state", [("a", "d", "paid"), ("b" * 40_000, "c", "created")] * 2))
+    database.upsert(frame(spark, "order_state", [("a", "d", "paid"), ("b" * 40_000, "c", "created")] * 2), 2)
 
     expected = sorted([*orders[:2], orders[3], ("a", "d", "paid"), ("b" * 40_000, "c", "created")])
     assert listed(database.read()) == expected

@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from orderflow.operators.slicing import Batching
 from orderflow.orders.archive import enrich, flatten
 from orderflow.sources.datasets import read_dataset
 from orderflow.streaming import summaries
@@ -16,6 +17,7 @@ from tests.support import assert_same_rows, frame, listed
 
 START = datetime(2025, 1, 1)
 MINUTE = timedelta(minutes=1)
+IN_ORDER = timedelta(0)
 
 
 def event(minute: float, kind: str = "Paid", happened: float | None = None, event_id: str = "e", **payload) -> dict:
@@ -45,15 +47,14 @@ def state_of(job):
 
 def test_a_replay_delivers_every_row_once_and_in_order(spark, awkward_dir, tmp_path):
     events, spans = read_dataset(spark, awkward_dir, "order_events"), []
-    replay = Replay(events, "received_at", slices=4)
+    replay = Replay(events, ["received_at"], Batching(fewest=4))
 
     def record(rows, _):
         rows.write.parquet(str(tmp_path / "out"), mode="append")
         spans.append(rows.selectExpr("min(received_at)", "max(received_at)").first())
 
-    while replay.deliver():
-        writer = enrich(flatten(replay.stream()), F.col("received_at")).writeStream.foreachBatch(record)
-        writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    writer = enrich(flatten(replay.stream()), F.col("received_at")).writeStream.foreachBatch(record)
+    writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
 
     assert len(spans) == 4
     assert all(earlier[1] < later[0] for earlier, later in zip(spans, spans[1:]))
@@ -64,11 +65,11 @@ def test_a_replay_with_a_folder_goes_on_where_it_stopped(spark, tmp_path):
     events = frame(spark, "order_events", [event(minute) | {"seq": minute} for minute in range(4)])
 
     def restart() -> tuple[Replay, RunningTotals]:
-        return Replay(events, "received_at", 2, str(tmp_path / "replay")), RunningTotals(spark, str(tmp_path / "job"))
+        replay = Replay(events, ["received_at"], Batching(fewest=2), str(tmp_path / "replay"))
+        return replay, RunningTotals(spark, str(tmp_path / "job"))
 
     replay, job = restart()
-    replay.deliver()
-    job.run(replay.stream())
+    job.run(replay.stream(slices=1))
     assert job.output.read().count() == 2
     for _ in range(2):
         replay, job = restart()
@@ -85,7 +86,7 @@ def test_opening_totals_count_once(spark, tmp_path):
 
 def test_late_payments_are_set_aside_and_a_fast_clock_makes_nobody_late(spark, tmp_path):
     job = feed(
-        EventTimeTrailingSums(spark, str(tmp_path), lateness=10 * MINUTE),
+        EventTimeTrailingSums(spark, str(tmp_path), grace=10 * MINUTE, lateness=IN_ORDER),
         [event(0, happened=9999), event(0, amount=2.0), event(1, happened=0.5, amount=4.0)],
         [event(10.25, happened=0.25, amount=8.0), event(11, happened=0.75, amount=16.0), event(30, amount=32.0)],
     )
@@ -96,7 +97,7 @@ def test_late_payments_are_set_aside_and_a_fast_clock_makes_nobody_late(spark, t
 
 def test_dropped_copies_extend_the_horizon_and_old_ids_are_forgotten(spark, tmp_path):
     job = feed(
-        Deduplicator(spark, str(tmp_path), horizon=10 * MINUTE),
+        Deduplicator(spark, str(tmp_path), horizon=10 * MINUTE, lateness=MINUTE),
         [event(5), event(5), event(15), event(15, event_id=""), event(15, event_id="")],
         [event(25), event(35.001), event(100, event_id="later")],
         [event(101, event_id="last")],
@@ -106,28 +107,51 @@ def test_dropped_copies_extend_the_horizon_and_old_ids_are_forgotten(spark, tmp_
     assert set(listed(state_of(job), "key.event_id")) == {("later",), ("last",)}
 
 
-def test_an_event_from_behind_the_watermark_is_not_taken_for_a_copy(spark, tmp_path):
-    job = Deduplicator(spark, str(tmp_path), horizon=10 * MINUTE)
-    feed(job, [event(100)], [event(101)], [event(0, event_id="straggler")])
-    assert listed(job.output.read(), "event_id") == [("e",), ("straggler",)]
+def test_copies_that_come_out_of_order_are_checked_while_their_period_is_held(spark, tmp_path):
+    job = Deduplicator(spark, str(tmp_path), lateness=MINUTE)
+    stragglers = [event(8), event(8), event(8, event_id="new"), event(-1, event_id="yesterday")]
+    feed(job, [event(0)], [event(10, event_id="other")], [event(11, event_id="other")], stragglers)
+    assert listed(job.output.read(), "event_id") == [("e",), ("new",), ("other",)]
+    assert listed(job.late.read(), "event_id") == [("yesterday",)]
+    assert (job.output.counters()["dropped"], job.late.counters()["rows"]) == (3, 1)
+
+
+def test_a_straggler_joins_two_sessions_and_one_beyond_the_lateness_is_kept_aside(spark, tmp_path):
+    job = feed(CustomerSessions(spark, str(tmp_path)), [event(0), event(50), event(66)], [event(25), event(5.5)])
+    assert listed(job.all_sessions(), "started_at", "event_count") == [(START, 4)]
+    assert listed(job.late.read(), "seq") == [(4,)]
+    assert job.late.counters()["rows"] == 1
+
+
+def test_a_payment_that_comes_out_of_order_raises_no_false_alert(spark, tmp_path):
+    job = UnpaidTimeouts(spark, str(tmp_path), lateness=MINUTE)
+    creations = [event(0, "Created"), event(0, "Created", order_id="silent"), event(60.2, "Shipped")]
+    feed(job, creations, [event(59.9), event(62, "Shipped")])
+    assert listed(job.output.read(), "order_id") == [("silent",)]
+
+
+def test_a_straggler_still_finds_its_trailing_window(spark, tmp_path):
+    job = EventTimeTrailingSums(spark, str(tmp_path), grace=MINUTE, lateness=10 * MINUTE)
+    feed(job, [event(0, amount=100.0), event(10, customer_id="other")], [event(0.5, amount=200.0), event(-0.5)])
+    assert listed(job.output.read(), "seq", "window_count") == [(0, 100), (1, 1), (2, 300)]
+    assert listed(job.late.read(), "seq") == [(3,)]
 
 
 def test_a_session_goes_on_after_exactly_the_gap_and_leaves_the_state_when_closed(spark, tmp_path):
-    job = CustomerSessions(spark, str(tmp_path), gap=5 * MINUTE)
+    job = CustomerSessions(spark, str(tmp_path), gap=5 * MINUTE, lateness=MINUTE)
     feed(job, [event(0, "Created"), event(5)], [event(10), event(20)])
     assert listed(job.closed.read(), "ended_at", "event_count", "created", "paid") == [(START + 10 * MINUTE, 3, 1, 2)]
     assert listed(job.open_sessions(), "event_count", "created", "paid", "paid_amount") == [(1, 0, 1, 1.0)]
 
 
-def test_closed_rate_windows_are_released(spark, tmp_path):
+def test_a_closing_counts_in_its_rate_window_however_late_it_comes(spark, tmp_path):
     job = summaries.CancellationRate(spark, str(tmp_path), width=10 * MINUTE, step=10 * MINUTE)
-    feed(job, [event(0, "Cancelled"), event(1)], [event(2, "Cancelled"), event(50)], [event(51, "Cancelled")])
+    feed(job, [event(0, "Cancelled"), event(1)], [event(102), event(103, "Cancelled")], [event(2, "Cancelled")])
     assert listed(job.rates(min_closings=2), "closings", "cancelled", "alert") == [(2, 1, False), (3, 2, True)]
-    assert state_of(job).count() == 1
 
 
 def test_a_payment_waits_for_a_creation_in_the_next_batch(spark, tmp_path):
-    job = PaymentMatcher(spark, str(tmp_path), before=5 * MINUTE, after=2 * MINUTE)
+    job = PaymentMatcher(spark, str(tmp_path), before=5 * MINUTE, after=2 * MINUTE, lateness=IN_ORDER)
     feed(job, [event(0), event(2, "Cancelled")], [event(2, "Created"), event(60)])
     assert listed(job.output.read()) == [(0, "o", 1, 2, -120_000_000)]
     assert listed(job.waiting.read(), "seq") == [(3,)]
@@ -135,7 +159,7 @@ def test_a_payment_waits_for_a_creation_in_the_next_batch(spark, tmp_path):
 
 
 def test_a_timer_fires_once_any_event_moves_the_clock_past_it(spark, tmp_path):
-    job = UnpaidTimeouts(spark, str(tmp_path), timeout=5 * MINUTE)
+    job = UnpaidTimeouts(spark, str(tmp_path), timeout=5 * MINUTE, lateness=IN_ORDER)
     creations = [event(0, "Created", order_id="silent"), event(0, "Created"), event(1, "Created", order_id="pending")]
     feed(job, creations, [event(5), event(6, "Shipped")])
     assert listed(job.output.read(), "order_id", "deadline") == [("silent", START + 5 * MINUTE)]
@@ -154,13 +178,24 @@ def test_unusable_rows_are_set_aside_with_a_reason(spark, tmp_path):
 def test_a_refund_brings_another_customer_back_onto_the_board(spark, tmp_path):
     job = summaries.TopSpenders(spark, str(tmp_path), places=1)
     feed(job, [event(0, amount=9.0), event(0, customer_id="modest")], [event(1, amount=-8.5)])
-    assert listed(job.board.read(), "customer_id", "total_amount") == [("modest", 1.0)]
+    assert listed(job.leaders(), "customer_id", "total_amount") == [("modest", 1.0)]
+
+
+def test_the_board_is_kept_without_the_months_totals_unless_a_leader_falls(spark, tmp_path, monkeypatch):
+    job = summaries.TopSpenders(spark, str(tmp_path), places=2)
+    monkeypatch.setattr(job.spend, "read", None)
+    first = [event(0, customer_id=name, amount=amount) for name, amount in zip("abcd", [9.0, 8.0, 7.0, 6.0])]
+    feed(job, first, [event(1, customer_id="c", amount=3.0), event(1, customer_id="d", amount=-1.0)])
+    assert listed(job.leaders(), "spend_rank", "customer_id", "total_amount") == [(1, "c", 10), (2, "a", 9)]
 
 
 def test_payments_without_a_customer_are_kept_and_counted(spark, tmp_path):
-    master_data = frame(spark, "customer", [(1, 1, "RETAIL"), (2, 5, None)]), frame(spark, "nation", [(1, "PERU")])
+    path, nations = str(tmp_path / "customers"), frame(spark, "nation", [(1, "PERU")])
+    frame(spark, "customer", [(1, 1, "RETAIL"), (2, 5, None)]).write.parquet(path)
+    job = summaries.SegmentRevenue(spark, str(tmp_path), spark.read.parquet(path), nations)
+    # The directory is built once, so no batch reads the customers again.
+    frame(spark, "customer", []).write.parquet(path, mode="overwrite")
     payments = [event(0, customer_id=name) for name in ("customer-1", "customer-2", "customer-01", None)]
-    job = feed(summaries.SegmentRevenue(spark, str(tmp_path), *master_data), payments)
-    found = listed(job.revenue(), "segment", "nation_name", "payments")
+    found = listed(feed(job, payments).revenue(), "segment", "nation_name", "payments")
     assert found == [("RETAIL", "PERU", 1), ("unknown", "unknown", 3)]
     assert job.summary.counters()["unmatched"] == 2

@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderflow.operators.merges import combine_per_key
-from orderflow.sources import table as table_module
 from orderflow.sources.message_log import MessageLog
 from orderflow.sources.table import Batch, TableSpec, WriteConflict, by_month
 from orderflow.streaming.relay import Relay
+from orderflow.warehouse.upkeep import compact
 from tests.support import frame, listed
 
 SPEC = TableSpec("facts", "key string, at timestamp_ntz, value bigint", by_month("at"), sort_by=("key", "at"))
@@ -43,7 +43,7 @@ def test_a_batch_is_taken_once_per_writer(reopen, rows):
     assert reopen().counters()["seen"] == 9
 
 
-def test_files_lie_by_month_and_are_sorted_by_the_key(spark, reopen, either_way):
+def test_files_lie_by_month_and_are_sorted_by_the_key(spark, reopen):
     day = "DATE '2025-01-01' + int(id % 59)"
     many = spark.range(3000).selectExpr("string(hash(id) % 50) AS key", f"{day} AS at", "id AS value")
     reopen().replace(many)
@@ -104,20 +104,23 @@ def test_only_folders_written_by_the_same_object_are_ever_deleted(reopen, rows):
     assert content(table) == sorted(ROWS[1:] * 2)
 
 
-def test_a_merging_table_folds_its_parts_and_compacts_itself(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr(table_module, "FOLDERS_BEFORE_COMPACTION", 3)
+def test_a_merging_table_is_compacted_by_upkeep_once_it_has_grown_and_never_by_an_append(spark, tmp_path, rows):
     summing = replace(SPEC, merge=lambda parts: combine_per_key(parts, ["key", "at"], value="sum"))
     table = summing.under(spark, str(tmp_path))
-    for _ in range(4):
+    table.append(spark.range(5000).selectExpr("md5(string(id)) AS key", f"'{JANUARY}' AS at", "0 AS value"))
+    for _ in range(3):
         table.append(rows)
-    assert content(table) == [(key, at, 4 * value) for key, at, value in ROWS]
-    assert len(table.current().folders) == 2 * len(ROWS)
+    assert len(table.live_folders()) == 1 + 3 * len(ROWS)
+    assert compact(table) == ["202502", "202503"]
+    assert compact(table) == []
+    assert len(table.live_folders()) == 4 + 2
+    assert listed(table.read().where("value > 0")) == [(key, at, 3 * value) for key, at, value in ROWS]
 
 
 MESSAGE = "topic string, msg_key binary, msg_value binary, msg_ts timestamp_ntz, source_offset bigint"
 
 
-def test_a_log_places_keys_and_continues_offsets(spark, tmp_path, either_way):
+def test_a_log_places_keys_and_continues_offsets(spark, tmp_path):
     messages = [("t", b"hot" if n % 2 else bytes([n]), b"value", JANUARY, n) for n in range(120)]
     for number, part in [(0, messages[:70]), (0, messages[:70]), (1, messages[70:])]:
         log = MessageLog(spark, str(tmp_path), {"t": 5})
@@ -150,3 +153,17 @@ def test_a_stream_may_start_before_its_topic_exists(spark, tmp_path):
     source.publish(frame(spark, MESSAGE, messages), order=["source_offset"])
     relay.run(stream)
     assert listed(sink.read(), "msg_offset", "msg_key", "msg_value") == [(0, None, b"1"), (1, None, None)]
+
+
+def test_a_stream_takes_a_large_append_in_bounded_batches_and_in_order(spark, tmp_path):
+    log, batches = MessageLog(spark, str(tmp_path / "log"), {"t": 3}), []
+    messages = spark.range(400).selectExpr("'t' AS topic", "binary(string(id % 7)) AS msg_key", "id AS source_offset")
+    messages = messages.withColumns({"msg_value": F.lit(b""), "msg_ts": F.lit(None)}).repartition(5)
+    for half in ("source_offset < 200", "source_offset >= 200"):
+        log.publish(messages.where(half), order=["source_offset"])
+
+    writer = log.read_stream("t", batch_bytes=8000).writeStream.trigger(availableNow=True)
+    writer = writer.foreachBatch(lambda rows, _: batches.append(listed(rows, "source_offset")))
+    writer.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    assert max(map(len, batches)) < 200
+    assert [number for batch in batches for (number,) in batch] == list(range(400))

@@ -3,14 +3,16 @@
 from dataclasses import replace
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from orderflow.orders import state
 from orderflow.sources.datasets import read_dataset
-from orderflow.warehouse import repair
+from orderflow.warehouse import erasure, repair
 from orderflow.warehouse.tables import CUSTOMER_TOTALS, ORDER_WINDOWS, ORDERS_RAW
 from orderflow.warehouse.upkeep import maintain
-from orderflow.warehouse.views import DAILY_VIEWS
+from orderflow.warehouse.views import CUSTOMER_DAILY, DAILY_VIEWS
+from tests import wire
 from tests.support import assert_same_rows, frame, listed
 
 AS_OF = datetime(2025, 3, 10)
@@ -44,16 +46,21 @@ def archive(spark, awkward_dir):
     return read_dataset(spark, awkward_dir, "order_events")
 
 
-def test_upkeep_touches_only_months_that_change(totals):
+def test_upkeep_touches_only_months_that_change(spark, totals, monkeypatch):
     february = totals.read([202502]).inputFiles()
     assert maintain(totals, RULES, AS_OF) == ([202412], [202501, 202503])
     assert listed(totals.read(), "insert_no") == [(2,), (3,), (5,)]
     assert totals.read([202502]).inputFiles() == february
     assert totals.retired_folders() == []
 
-    version = totals.current().version
+    version, read, opened = totals.current().version, totals.read, []
+    monkeypatch.setattr(totals, "read", lambda months: opened.extend(months) or read(months))
     assert maintain(totals, RULES, AS_OF) == ([], [])
-    assert totals.current().version == version
+    assert (totals.current().version, opened) == (version, [])
+
+    totals.append(frame(spark, "customer_totals", [(9, "c", 2.0, "RUB", datetime(2025, 2, 1), AS_OF)]))
+    assert maintain(totals, RULES, AS_OF) == ([], [202502])
+    assert opened == [202502]
 
 
 def test_interrupted_upkeep_loses_no_live_row(totals, monkeypatch):
@@ -123,3 +130,26 @@ def test_order_batches_may_repeat_and_come_in_any_order(spark, awkward_dir, tmp_
     for piece in ("action_id >= 300", "action_id < 300", "action_id < 300"):
         state.upsert_orders(in_pieces, actions.where(piece))
     assert_same_rows(in_pieces.read(), at_once.read())
+
+
+def test_an_erased_customer_is_in_no_file_and_a_second_run_erases_nothing(spark, registry, tmp_path):
+    root = str(tmp_path)
+    stores = erasure.CustomerStores(spark, root, root, root, f"{root}/topics")
+    paid = [{"customer_id": name, "event_ts": AS_OF, "amount": 1.0} for name in ("forgotten", "Forgotten")]
+    stores.facts["orders_raw"].append(frame(spark, "orders_raw", paid))
+    stores.customer_view.append(CUSTOMER_DAILY.contributions(frame(spark, "orders_raw", paid)))
+    # The order has since gone to another customer, so only a superseded row names the first.
+    state.import_orders(stores.orders, frame(spark, "order_state", [("order-1", "forgotten", "paid")]))
+    state.upsert_orders(stores.orders, frame(spark, "order_actions", [(1, "OrderCreated", 1, 2, None, AS_OF)]))
+    headers = [{"header_key": "error", "header_value": b"why"}]
+    contents = [(b"forgotten", None), (None, wire.framed(wire.TOTAL, {"customerId": "forgotten"})), (b"other", b"")]
+    messages = [("t", 0, offset, AS_OF, *content, headers) for offset, content in enumerate(contents)]
+    stores.log.restore(frame(spark, "topic_messages", messages))
+
+    requests = frame(spark, "customer_id string", [("forgotten",), ("forgotten",), ("",), (None,), ("nobody",)])
+    for erased in (3, 0):
+        counts, superseded = erasure.erase_customers(requests, stores, registry)
+        assert (listed(counts, "sum(kept_rows)", "sum(erased_rows)"), superseded) == ([(3, erased)], [])
+    assert not any("forgotten" in str(pq.ParquetFile(path).read().to_pylist()) for path in tmp_path.rglob("*.parquet"))
+    assert listed(stores.log.read(), "msg_offset", "headers") == [(2, [("error", b"why")])]
+    assert listed(stores.customer_view.read(), "customer_id") == [("Forgotten",)]

@@ -3,33 +3,37 @@
 import time
 from datetime import UTC, date, datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderflow.cli import main
 from orderflow.functions.frames import error_text
 from orderflow.model import EVENTS_TOPIC, TOTALS_TOPIC, TRANSFORMED_TOPIC, WINDOWS_TOPIC
 from orderflow.operators.retry import with_attempts
-from orderflow.operators.slicing import SLICES_SETTING
+from orderflow.operators.slicing import FEWEST_BATCHES_SETTING, Batching
 from orderflow.orders.state import ORDERS
 from orderflow.plans import workers, workers_sql
 from orderflow.session import session_settings
-from orderflow.sources.database import configured_url
+from orderflow.sources.broker_client import BrokerClient
+from orderflow.sources.database import Database, configured_url
 from orderflow.sources.datasets import read_dataset
-from orderflow.sources.message_log import MessageLog
-from orderflow.streaming.consumers import CLASSIFIED, POSITIONS, ClassifyingConsumer, GroupReader
+from orderflow.sources.message_log import ARRIVAL, MessageLog
+from orderflow.sources.table import Batch
+from orderflow.streaming.consumers import CLASSIFIED, ClassifyingConsumer, GroupReader, Positions
 from orderflow.streaming.flow import OrderFlow
-from orderflow.streaming.loader import WarehouseLoader
+from orderflow.streaming.loader import DatabaseLoader, WarehouseLoader, create_database_tables
 from orderflow.streaming.processor import OrderStreamProcessor
 from orderflow.streaming.replay import Replay
 from orderflow.topics import dead_letters, rewrite
 from orderflow.topics.groups import committed_positions
-from orderflow.topics.producer import REJECTED_ACTIONS
+from orderflow.topics.producer import REJECTED_ACTIONS, delivery_report, publish_actions
 from orderflow.warehouse.tables import ORDERS_RAW
 from orderflow.warehouse.views import STATUS_DAILY
 from tests import wire
 from tests.support import assert_same_rows, frame, listed, run_sql
 
 MIDNIGHT = datetime(2024, 2, 1)
+AT_ONCE = Batching(fewest=1)
 
 
 def at(seconds: float) -> datetime:
@@ -69,9 +73,9 @@ def test_the_flow_goes_on_across_restarts_and_a_rerun_adds_nothing(spark, regist
     reports = []
     for actions in (ACTIONS[:2], ACTIONS, ACTIONS):
         flow = OrderFlow(spark, str(tmp_path), registry)
-        reports.append(flow.run(frame(spark, "order_actions", actions)))
+        reports.append(flow.run(frame(spark, "order_actions", actions), AT_ONCE))
 
-    assert reports == [(2, 0), (5, 1), (0, 0)]
+    assert reports == [(2, 0, 0), (5, 1, 0), (0, 0, 0)]
     tables = flow.loader.tables
     assert listed(tables["customer_totals"].read(), "total_amount") == [(100.5,), (350.75,), (400,), (1351.74,)]
     assert listed(tables["order_windows"].read(), "window_count") == [(100,), (350,), (400,), (1251,)]
@@ -87,8 +91,8 @@ def test_the_flow_goes_on_across_restarts_and_a_rerun_adds_nothing(spark, regist
     ]
 
 
-def test_a_backlog_gives_the_same_warehouse_in_several_stretches(spark, awkward_dir):
-    with session_settings(spark, {SLICES_SETTING: "2"}):
+def test_a_backlog_gives_the_same_warehouse_in_a_single_stretch(spark, awkward_dir):
+    with session_settings(spark, {FEWEST_BATCHES_SETTING: "1"}):
         customer_days = workers.order_flow_end_to_end(spark, awkward_dir)
     assert_same_rows(customer_days, run_sql(awkward_dir, workers_sql.ORDER_FLOW_END_TO_END))
 
@@ -96,7 +100,7 @@ def test_a_backlog_gives_the_same_warehouse_in_several_stretches(spark, awkward_
 def test_a_group_may_have_any_name_and_counts_what_it_skips(spark, registry, tmp_path):
     sound = wire.framed(wire.EVENT, wire.order_event("OrderShipped"))
     consumer = ClassifyingConsumer(spark, str(tmp_path), registry, "../счета [new] 100%")
-    Replay(messages_of(spark, (EVENTS_TOPIC, 0, sound), (EVENTS_TOPIC, 0, None)), "msg_ts").through(consumer)
+    Replay(messages_of(spark, (EVENTS_TOPIC, 0, sound), (EVENTS_TOPIC, 0, None)), ARRIVAL).through(consumer)
     assert listed(consumer.output.read(), "group_id", "outcome") == [(consumer.group, "created")]
     assert consumer.output.counters()["skipped"] == 1
     assert consumer.has_run()
@@ -108,8 +112,8 @@ def test_the_processor_counts_what_it_leaves_out_and_releases_old_entries(spark,
         for second, amount in [(0, 3e9), (9, 1.5), (10, 2)]
     ]
     log = MessageLog(spark, str(tmp_path / "out"))
-    processor = OrderStreamProcessor(spark, str(tmp_path), registry, log, width=timedelta(seconds=10))
-    Replay(messages_of(spark, *paid, (EVENTS_TOPIC, 19, None)), "msg_ts", slices=2).through(processor)
+    processor = OrderStreamProcessor(spark, str(tmp_path), registry, log, timedelta(seconds=10), lateness=timedelta(0))
+    Replay(messages_of(spark, *paid, (EVENTS_TOPIC, 19, None)), ARRIVAL, Batching(fewest=2)).through(processor)
 
     assert processor.counters() == {"skipped": 1, "omitted": 2}
     windows = workers.processor_output(log, registry).where(F.col("topic") == WINDOWS_TOPIC)
@@ -118,6 +122,47 @@ def test_the_processor_counts_what_it_leaves_out_and_releases_old_entries(spark,
     assert processor.open_windows.retired_folders() == []
 
 
+def payment(second: float, amount: float, **other) -> tuple:
+    return EVENTS_TOPIC, second, wire.framed(wire.EVENT, wire.order_event(amount=amount, **other))
+
+
+def amounts_in(log: MessageLog, registry, topic: str) -> list[float]:
+    sent = workers.processor_output(log, registry).where(F.col("topic") == topic)
+    return [amount for (amount,) in listed(sent, "amount")]
+
+
+def test_another_customers_event_does_not_erase_a_window(spark, registry, tmp_path):
+    log = MessageLog(spark, str(tmp_path / "out"))
+    processor = OrderStreamProcessor(spark, str(tmp_path), registry, log, lateness=timedelta(minutes=5))
+    ahead = payment(300, 0, event_type="OrderCreated", customer="other")
+    messages = messages_of(spark, payment(0, 100), ahead, payment(10, 200), payment(-1, 1000))
+    Replay(messages, ["msg_offset"], Batching(fewest=2)).through(processor)
+    assert amounts_in(log, registry, WINDOWS_TOPIC) == [100, 300]
+    assert amounts_in(log, registry, TOTALS_TOPIC) == [100, 1100, 1300]
+    assert listed(processor.late.read(), "source_offset", "amount") == [(3, 1000)]
+
+
+def test_the_processor_reads_and_decodes_its_source_once(spark, registry, tmp_path):
+    processor = OrderStreamProcessor(spark, str(tmp_path), registry, MessageLog(spark, str(tmp_path / "out")))
+    query = processor.start(Replay(messages_of(spark, payment(0, 1), payment(1, 2)), ARRIVAL, AT_ONCE).stream())
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    assert plan.count("ArrowEvalPython") == plan.count("FileScan") == 1
+    assert query.lastProgress.numInputRows == 2
+
+
+def test_by_an_injected_clock_the_window_follows_that_clock(spark, registry, tmp_path):
+    log = MessageLog(spark, str(tmp_path / "out"))
+    replay = Replay(messages_of(spark, payment(0, 1), payment(1000, 2), payment(2000, 4)), ARRIVAL)
+    for batch, second in enumerate([0, 59, 60], 1):
+        clock = F.expr(f"TIMESTAMP_NTZ '{at(second)}'")
+        processor = OrderStreamProcessor(spark, str(tmp_path), registry, log, clock=clock)
+        processor.run(replay.stream(batch))
+    assert amounts_in(log, registry, WINDOWS_TOPIC) == [1, 3, 6]
+    with pytest.raises(ValueError, match="at least every"):
+        processor.start(replay.stream(), every="1 minute")
+
+
 def test_by_the_wall_clock_only_stamps_and_windows_differ(spark, awkward_dir):
     started = utc_now()
     live = workers.process_live_wall_clock(spark, awkward_dir)
@@ -138,7 +183,7 @@ def test_the_loader_stamps_rows_and_says_why_it_refuses_others(spark, registry,
         (EVENTS_TOPIC, 4, None),
     )
     loader = WarehouseLoader(spark, str(tmp_path), registry, str(tmp_path / "warehouse"), log)
-    Replay(messages, "msg_ts", slices=1).through(loader)
+    Replay(messages, ARRIVAL, AT_ONCE).through(loader)
 
     ((month, stamp),) = listed(loader.tables["orders_raw"].read(), "event_month", "ingested_at")
     assert (month, stamp.microsecond) == (202501, 0)
@@ -150,44 +195,92 @@ def test_the_loader_stamps_rows_and_says_why_it_refuses_others(spark, registry,
     ]
 
 
-def test_the_loader_can_fill_a_database(spark, registry, tmp_path):
-    total = {"customerId": "клиент", "totalAmount": 1.5, "timestamp": "2025-01-01T10:00:00.123456"}
-    url, log = configured_url(spark), MessageLog(spark, str(tmp_path / "dead"))
-    replay = Replay(messages_of(spark, (TOTALS_TOPIC, 0, wire.framed(wire.TOTAL, total))), "msg_ts")
-    replay.through(WarehouseLoader(spark, str(tmp_path), registry, url, log))
-    stored = spark.read.option("preferTimestampNTZ", "true").jdbc(url, "customer_totals")
-    assert listed(stored, "customer_id", "total_amount", "event_ts") == [
-        ("клиент", 1.5, datetime(2025, 1, 1, 10, 0, 0, 123000))
-    ]
+def test_the_loader_fills_a_databases_own_columns_and_takes_a_batch_once(spark, registry, tmp_path):
+    window = {"customerId": "клиент", "window": "1min", "count": 7, "timestamp": "2025-01-01T10:00:00.123456"}
+    database = Database(spark, configured_url(spark))
+    create_database_tables(database)
+    loader = DatabaseLoader(str(tmp_path), registry, database, MessageLog(spark, str(tmp_path / "dead")))
+    rows = loader.plan(messages_of(spark, *[(WINDOWS_TOPIC, 0, wire.framed(wire.WINDOW, window))] * 2))
+    # The first time, each row is staged twice, as by a task that was retried.
+    for attempt in (rows.union(rows), rows):
+        (write,) = loader.table_writes(attempt, WINDOWS_TOPIC, Batch("test", 0))
+        write()
+
+    stored = database.read("order_windows", ["1 = 1"])
+    assert stored.columns == ["customerId", "window", "count", "timestamp", "_processed_at"]
+    expected = "клиент", "1min", 7, datetime(2025, 1, 1, 10, 0, 0, 123000), True
+    assert listed(stored.withColumn("_processed_at", F.isnotnull("_processed_at"))) == [expected] * 2
 
 
-def test_a_handler_is_called_until_it_passes_or_runs_out_of_attempts(spark):
+def test_a_handler_gets_a_keys_rows_in_order_and_pauses_of_different_keys_overlap(spark):
     def handler(row, attempt):
         if attempt <= row["failures"]:
             raise ValueError(f"attempt {attempt} at {time.time()}")
 
-    rows = frame(spark, "failures int", [(0,), (1,), (2,), (3,), (None,)] * 20).coalesce(1)
+    failing = [(key, *own) for key in range(20) for own in enumerate([2, 0, 3, 1])]
+    rows = frame(spark, "key int, n int, failures int", failing)
+    rows = rows.selectExpr("*", "IF(key > 0, struct(failures), NULL) AS record")
+    small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "4", "spark.sql.shuffle.partitions": "1"}
     started = time.time()
-    tried = listed(with_attempts(rows, handler, ["failures"], "failures >= 0", attempts=3, pause_seconds=0.5))
-
-    outcomes = {(failures, attempts, error and error[:9]) for failures, attempts, error in tried}
-    assert outcomes == {(None, 0, None), (0, 1, None), (1, 2, None), (2, 3, None), (3, 3, "attempt 3")}
+    with session_settings(spark, small_batches):
+        tried = listed(with_attempts(rows, handler, "record", ["key"], ["n"], attempts=3, pause_seconds=0.3))
+
+    outcomes = {(failures, len(calls), error and error[:9]) for key, _, failures, calls, error in tried if key}
+    assert outcomes == {(0, 1, None), (1, 2, None), (2, 3, None), (3, 3, "attempt 3")}
+    for key in range(20):
+        made = [call for own, _, _, calls, _ in tried if own == key for call in calls]
+        assert made == sorted(made)
+        assert len(made) == (9 if key else 0)
     last_calls = [float(error.rpartition(" ")[2]) for *_, error in tried if error]
-    assert min(last_calls) >= started + 1
-    assert max(last_calls) - min(last_calls) < 0.5
+    assert min(last_calls) >= started + 4 * 0.3
+    assert max(last_calls) - min(last_calls) < 0.3
 
 
 def test_a_second_reader_gets_nothing_from_the_stored_positions(spark, awkward_dir, tmp_path):
-    positions = POSITIONS.under(spark, str(tmp_path))
-    positions.append(committed_positions(read_dataset(spark, awkward_dir, "offset_commits")))
+    positions = Positions(spark, str(tmp_path))
+    positions.commit(committed_positions(read_dataset(spark, awkward_dir, "offset_commits")))
     delivered = []
     for name in ("first", "second"):
         reader = GroupReader(spark, str(tmp_path / name), positions)
-        Replay(read_dataset(spark, awkward_dir, "topic_messages"), "msg_ts", slices=1).through(reader)
+        Replay(read_dataset(spark, awkward_dir, "topic_messages"), ARRIVAL, AT_ONCE).through(reader)
         delivered.append(reader.delivered.read().count())
     assert delivered == [run_sql(awkward_dir, workers_sql.RESUME_CONSUMER_GROUPS).num_rows, 0]
 
 
+def test_a_rewind_holds_even_against_a_reader_that_is_still_running(spark, tmp_path):
+    def commit(offset: int) -> None:
+        positions.commit(frame(spark, "offset_commits", [(0, "group", "t", 0, offset, MIDNIGHT)]))
+
+    positions = Positions(spark, str(tmp_path))
+    commit(2)
+    reader = GroupReader(spark, str(tmp_path / "reader"), positions)
+    commit(1)
+    Replay(messages_of(spark, *[("t", 0, None)] * 4), ARRIVAL, AT_ONCE).through(reader)
+    assert listed(reader.delivered.read(), "msg_offset") == [(2,), (3,)]
+    assert listed(positions.read(), "next_offset") == [(1,)]
+
+
+def test_the_producer_reports_what_a_broker_refuses_and_sends_only_that_again(spark, registry, tmp_path):
+    journal = tmp_path / "sent"
+
+    def broker_that_refuses(key: bytes) -> BrokerClient:
+        def send(message, attempt):
+            if message["msg_key"] == key:
+                raise ConnectionError("made-up outage")
+            with journal.open("ab") as lines:
+                lines.write(message["msg_key"] + b"\n")
+
+        return BrokerClient(send, pause_seconds=0)
+
+    actions, state = frame(spark, "order_actions", ACTIONS), str(tmp_path / "producer")
+    assert publish_actions(actions, registry, broker_that_refuses(b"order-1001"), state) == (4, 1, 3)
+    failed = delivery_report(spark, state).where("outcome != 'delivered'")
+    assert listed(failed, "action_id", "reason") == [*((n, "made-up outage") for n in (1, 2, 7)), (8, "invalid:amount")]
+    assert publish_actions(actions, registry, broker_that_refuses(b""), state) == (3, 0, 0)
+    assert listed(delivery_report(spark, state).groupBy("outcome").count()) == [("delivered", 7), ("rejected", 1)]
+    assert len(journal.read_bytes().split()) == 7
+
+
 def test_dead_letters_are_replayed_once_and_without_their_error(spark, registry, awkward_dir, tmp_path):
     log, parked = MessageLog(spark, str(tmp_path / "topics")), dead_letters.PARKED.under(spark, str(tmp_path))
     messages = read_dataset(spark, awkward_dir, "topic_messages")

@@ -62,7 +62,7 @@ def encoded(kind: str | dict, value: object) -> bytes:
     if kind == "string":
         text = value if isinstance(value, bytes) else (value or "").encode()
         return varint(len(text)) + text
-    return varint(int(value or 0)) if kind == "int" else struct.pack("<d", 0 if value is None else value)
+    return varint(int(value or 0)) if kind in ("int", "long") else struct.pack("<d", 0 if value is None else value)
 
 
 def framed(schema_id: int, record: dict) -> bytes:
