@@ -8,13 +8,13 @@ targets, in the least-squares sense. Everything is built from Spark's own functi
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.functions.expressions import constant
 from orderflow.llm.domains import DomainClassifier, domain_posteriors
 from orderflow.llm.frames import document_key, keyed_rows, store, uniform_draw
 
@@ -75,7 +75,7 @@ def fit_mixture(
     sources, domains = [None, *source_weights], classifier.domains
     described = docs.select(document_key().alias("doc"), F.col("source").cast("string"), "text")
     scored = domain_posteriors(described.select("doc.*", "source", "text"), classifier)
-    source_no = F.array_position(_constant(sources[1:], "array<string>"), F.col("source"))
+    source_no = F.array_position(constant(sources[1:], "array<string>"), F.col("source"))
     scored = store(scored.withColumn("source_no", F.zeroifnull(source_no).cast("int")), "posteriors")
 
     supply = _totals(scored, F.lit(1.0), len(domains), len(sources))
@@ -107,10 +107,6 @@ def mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     return rows.join(drawn, "key").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
-def _constant(value: list, kind: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value)), kind)
-
-
 def _targets(names: Sequence[str | None], supply: Sequence[float], weights: Mapping, size: float) -> list[float]:
     named = {name: tokens for name, tokens in zip(names, supply) if tokens and name in weights}
     per_weight = sum(named.values()) / (sum(weights[name] for name in named) or 1)
@@ -150,6 +146,6 @@ def _descend(
         if max(map(abs, errors)) <= TOLERANCE * start or loss > (1 - TOLERANCE) * last_loss:
             break
         steps.append([error * 2 / 3 for error in errors])
-        rate, last_loss = F.aggregate(_constant(steps, "array<array<double>>"), F.lit(float(start)), stepped), loss
+        rate, last_loss = F.aggregate(constant(steps, "array<array<double>>"), F.lit(float(start)), stepped), loss
         totals = _totals(scored, rate, domain_count, len(supply) - domain_count)
     return rate, totals
