@@ -80,13 +80,14 @@ class OrderStreamProcessor(ClockedJob):
         return super().start(source, every)
 
     def plan(self, source: DataFrame) -> DataFrame:
-        clock = F.col("msg_ts") if self.clock is None else self.clock
-        clocked = source.withColumns({"arrival": F.struct(*self.arrival), "msg_ts": clock})
-        messages = clocked.selectExpr("topic", "msg_value", *_ORDER, *AS_ORIGIN)
+        placed = source.withColumn("arrival", F.struct(*self.arrival))
+        messages = placed.selectExpr("topic", "msg_value", *_ORDER, *AS_ORIGIN)
         decoded = decode(messages, self.registry, [EVENTS_TOPIC]).drop("topic", "msg_value", "schema_id")
         # The events and their totals both read this shuffle, so the source is read and decoded once. Spark shares
         # it only while nothing is pushed below it: hence all columns as its key, and no filter on the totals.
         events = decoded.repartition(*decoded.columns)
+        if self.clock is not None:
+            events = events.withColumn("msg_ts", self.clock)
         payer = F.expr(f"IF({IS_PAYMENT}, customer_id, NULL) AS customer_id")
         value = F.when(F.expr(IS_PAYMENT), money("amount")).alias("value")
         return with_closing_totals(events, events.select(payer, value))
