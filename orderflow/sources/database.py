@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -59,6 +60,8 @@ class Database:
         self.spark, self.url, self.batch_size, self.connections = spark, url, batch_size, connections
         self.properties = dict(properties or {})
         text_type = text_type or ("CLOB" if url.startswith(("jdbc:derby", "jdbc:db2", "jdbc:h2")) else "TEXT")
+        # One write at a time keeps to the number of connections, and tables made side by side can deadlock a catalog.
+        self.writing = threading.Lock()
         self._types = {"string": text_type, "double": "DOUBLE PRECISION", "timestamp_ntz": "TIMESTAMP"}
 
     def column_definitions(self, dtypes: Sequence[tuple[str, str]]) -> str:
@@ -149,14 +152,15 @@ class DatabaseTable:
     def append(self, rows: DataFrame, batch: Batch, key: Sequence[str]) -> None:
         """Insert rows that the columns ``key`` tell apart, unless ``batch`` was inserted before."""
         writer, ledger = batch.writer.replace("'", "''"), f"{self.name}_batches"
-        if self.database.finds(f"SELECT 1 FROM {ledger} WHERE writer = '{writer}' AND batch_no = {batch.number}"):
-            return
-        wanted = rows.select(*dict.fromkeys([*key, *self.columns]))
-        with self.database.staged(wanted, f"to_json(struct({', '.join(key)}))", self.name) as source:
-            self.database.transact(
-                f"INSERT INTO {ledger} VALUES ('{writer}', {batch.number})",
-                f"INSERT INTO {self.name} ({quoted(*self.columns.values())}) SELECT {quoted(*self.columns)} {source}",
-            )
+        wanted, names = rows.select(*dict.fromkeys([*key, *self.columns])), quoted(*self.columns.values())
+        with self.database.writing:
+            if self.database.finds(f"SELECT 1 FROM {ledger} WHERE writer = '{writer}' AND batch_no = {batch.number}"):
+                return
+            with self.database.staged(wanted, f"to_json(struct({', '.join(key)}))", self.name) as source:
+                self.database.transact(
+                    f"INSERT INTO {ledger} VALUES ('{writer}', {batch.number})",
+                    f"INSERT INTO {self.name} ({names}) SELECT {quoted(*self.columns)} {source}",
+                )
 
 
 class OrderDatabase:

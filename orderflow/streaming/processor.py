@@ -81,13 +81,13 @@ class OrderStreamProcessor(ClockedJob):
 
     def plan(self, source: DataFrame) -> DataFrame:
         placed = source.withColumn("arrival", F.struct(*self.arrival))
-        messages = placed.selectExpr("topic", "msg_value", *_ORDER, *AS_ORIGIN)
+        messages = placed.selectExpr("topic", "msg_value", "msg_ts AS appended_at", "arrival", *AS_ORIGIN)
         decoded = decode(messages, self.registry, [EVENTS_TOPIC]).drop("topic", "msg_value", "schema_id")
-        # The events and their totals both read this shuffle, so the source is read and decoded once. Spark shares
-        # it only while nothing is pushed below it: hence all columns as its key, and no filter on the totals.
-        events = decoded.repartition(*decoded.columns)
-        if self.clock is not None:
-            events = events.withColumn("msg_ts", self.clock)
+        # The events and their totals both read this shuffle, so the source is read and decoded once. Spark shares it
+        # only if both plans are equal below it: so all columns are its key, none is the source's own, and no filter
+        # follows.
+        clock = F.col("appended_at") if self.clock is None else self.clock
+        events = decoded.repartition(*decoded.columns).withColumn("msg_ts", clock).drop("appended_at")
         payer = F.expr(f"IF({IS_PAYMENT}, customer_id, NULL) AS customer_id")
         value = F.when(F.expr(IS_PAYMENT), money("amount")).alias("value")
         return with_closing_totals(events, events.select(payer, value))
