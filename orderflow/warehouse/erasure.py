@@ -54,7 +54,8 @@ def erase_customers(requests: DataFrame, stores: CustomerStores, registry: Schem
     a requested customer are rewritten, each table in one commit, so a run can be interrupted and repeated.
 
     Superseded files are deleted if ``stores`` wrote them. Those of earlier runs are returned, and the erasure is
-    complete only once the storage's clean-up has removed them.
+    complete only once the storage's clean-up has removed them. A file stream that follows a rewritten topic is
+    offered its kept messages again, so start readers anew from their committed positions.
     """
     asked = requests.where("customer_id != ''").selectExpr("binary(customer_id) AS _id", "true AS _asked").distinct()
     asked = materialize(asked, "erasure")
