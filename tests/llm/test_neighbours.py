@@ -45,7 +45,7 @@ def test_recall_beyond_the_tuning_sample_with_a_third_of_the_rows_in_one_bucket(
 
 
 def test_ties_go_to_the_smaller_id(spark):
-    corpus = frame(spark, VECTOR, [(number, [0.1 * 2 ** (number % 2), 0.3 * 2 ** (number % 2)]) for number in range(90)])
+    corpus = frame(spark, VECTOR, enumerate([[0.1, 0.3], [0.2, 0.6]] * 45))
     found = nearest_neighbours(corpus.where("vec_id IN (1, 80)"), corpus, 3)
     assert listed(found, "query_id", "rank", "vec_id") == [
         *((1, rank, row) for rank, row in enumerate([0, 2, 3], 1)),
@@ -57,8 +57,8 @@ def test_unusable_vectors_take_no_part_and_a_query_gets_all_of_few_candidates(sp
     usable = [(0, [1e300, 0, 0]), (0, [1e300, 0, 0]), (1, [-1e-300, 0, 0]), (2, [3, 4]), (3, [0, 0, 1])]
     unusable = [None, [], [0, 0, 0], [1, None, 0], [1, math.nan, 0], [1, -math.inf, 0]]
     corpus = frame(spark, VECTOR, [*usable, (None, [1, 0, 0]), *enumerate(unusable, 10)])
-    queries = corpus.where("vec_id NOT IN (1, 2, 3)")
-    assert listed(nearest_neighbours(queries, corpus, 5)) == [(0, 1, 2, pytest.approx(0.6)), (0, 2, 3, 0), (0, 3, 1, -1)]
+    found = nearest_neighbours(corpus.where("vec_id NOT IN (1, 2, 3)"), corpus, 5)
+    assert listed(found) == [(0, 1, 2, pytest.approx(0.6)), (0, 2, 3, 0), (0, 3, 1, -1)]
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
