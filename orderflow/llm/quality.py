@@ -14,14 +14,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.llm.arrays import as_lists, flat_values, letter_runs, utf8_texts
-from orderflow.llm.frames import bounded_sample
+from orderflow.llm.frames import bounded_sample, store
 from orderflow.llm.ordinal import fit_cumulative_link, tail_probabilities
 
 MOST_EXAMPLES = 20_000
+MOST_WORDS = 10_000
+
+_SPARSE_VECTOR = "features array<int>, values array<float>"
 
 # Each of these is a character class. All other characters, lower-case letters among them, form one more.
 _CLASSES = [string.ascii_uppercase, string.digits, " \t\r", "\n", *string.punctuation]
@@ -63,40 +68,70 @@ def train_quality_model(
 ) -> QualityModel:
     """Fit the model to a sample of at most ``most_examples`` of the ``ratings`` (``doc_id``, numeric ``grade``).
 
-    A word gets a weight only if the G statistic of its spread over the grades reaches ``evidence``; otherwise
-    the many rare words of a long text would drown the few that matter. ``penalty`` and ``noise`` are those of
-    :func:`~orderflow.llm.ordinal.fit_cumulative_link`.
+    A word gets a weight only if the G statistic of its spread over the grades reaches ``evidence`` and is among
+    the :data:`MOST_WORDS` greatest; otherwise the many rare words of a long text would drown the few that matter.
+    ``penalty`` and ``noise`` are those of :func:`~orderflow.llm.ordinal.fit_cumulative_link`.
 
     Ratings with a null, without a document, or of a text without words teach nothing. A document's different
     ratings all count, and repeats count once. With fewer than two grades there is nothing to fit.
     """
-    rated = ratings.select("doc_id", "grade").dropna().distinct().join(docs.select("doc_id"), "doc_id", "left_semi")
-    sample = F.broadcast(bounded_sample(rated, most_examples, "doc_id", "grade"))
-
-    @F.arrow_udf("features array<long>, values array<float>")
-    def describe(texts: pa.Array) -> pa.Array:
-        described = list(zip(*map(_features, utf8_texts(texts))))
-        lists = [as_lists(np.concatenate(part), list(map(len, part))) for part in described]
-        return pa.StructArray.from_arrays(lists, ["features", "values"])
-
-    texts = docs.select("doc_id", "text").where(F.col("text").rlike(r"\S")).join(sample, "doc_id")
-    examples = texts.groupBy("doc_id", "grade").agg(F.min("text").alias("text"))
-    examples = examples.withColumn("text", describe("text")).select("doc_id", "grade", "text.*").toArrow()
-    examples = examples.sort_by([("doc_id", "ascending"), ("grade", "ascending")])
-    grades, ranks = np.unique(examples["grade"].to_numpy().astype(float), return_inverse=True)
+    examples = store(_examples(docs, ratings, most_examples), "examples")
+    sizes = dict(examples.groupBy("grade").agg(F.sum(F.size("features"))).collect())
+    grades = np.array(sorted(sizes))
     if len(grades) < 2:
         return QualityModel(grades, np.zeros(0), np.zeros(0, int), np.zeros(0, int), np.zeros(0))
 
-    features, values = flat_values(examples["features"]), flat_values(examples["values"])
-    rows = np.repeat(np.arange(len(ranks)), examples["features"].combine_chunks().value_lengths())
-    telling = _grade_evidence(features, ranks[rows], len(grades)) >= evidence
-    telling[:_FIRST_WORD] = True
-    used, mean_rank = telling[features], ranks[rows].mean()
-    rows, values, (chosen, columns) = rows[used], values[used], np.unique(features[used], return_inverse=True)
-    leanings = np.where(np.bincount(columns, ranks[rows] - mean_rank) > 0, 1, -1) * (chosen >= _FIRST_WORD)
-    values = _damped(rows, leanings[columns], values)
+    words = _telling_words(examples, sizes, evidence).toArrow().sort_by("feature")
+    chosen = np.append(np.arange(_FIRST_WORD), words["feature"].to_numpy())
+    leanings = np.append(np.zeros(_FIRST_WORD, int), words["leaning"].to_numpy())
+
+    @F.arrow_udf(_SPARSE_VECTOR)
+    def narrowed(features: pa.Array, values: pa.Array) -> pa.Array:
+        columns = pc.index_in(features.flatten(), pa.array(chosen, pa.int32()))
+        lengths = np.bincount(pc.list_parent_indices(features).filter(columns.is_valid()), minlength=len(features))
+        return _sparse_vectors(columns.drop_null(), values.flatten().filter(columns.is_valid()), lengths)
+
+    matrix = examples.withColumn("row", narrowed("features", "values")).select("doc_id", "grade", "row.*").toArrow()
+    matrix = matrix.sort_by([("doc_id", "ascending"), ("grade", "ascending")])
+    rows, columns = pc.list_parent_indices(matrix["features"]).to_numpy(), flat_values(matrix["features"]).astype(int)
+    values = _damped(rows, leanings[columns], flat_values(matrix["values"]))
+    ranks = grades.searchsorted(matrix["grade"].to_numpy())
     weights, thresholds = fit_cumulative_link(rows, columns, values, ranks, penalty, noise)
-    return QualityModel(grades, thresholds, chosen, leanings, weights)
+    return QualityModel(grades, thresholds, chosen[: len(weights)], leanings[: len(weights)], weights)
+
+
+def _examples(docs: DataFrame, ratings: DataFrame, most: int) -> DataFrame:
+    """``doc_id``, ``grade``, ``features`` and their ``values`` for a bounded sample of the ratings."""
+
+    @F.arrow_udf(_SPARSE_VECTOR)
+    def describe(texts: pa.Array) -> pa.Array:
+        features, values = zip(*map(_features, utf8_texts(texts)))
+        return _sparse_vectors(np.concatenate(features), np.concatenate(values), list(map(len, features)))
+
+    usable = ratings.select("doc_id", F.col("grade").cast("double")).dropna().distinct()
+    sample = bounded_sample(usable.join(docs.select("doc_id"), "doc_id", "left_semi"), most, "doc_id", "grade")
+    texts = docs.select("doc_id", "text").where(F.col("text").rlike(r"\S")).join(F.broadcast(sample), "doc_id")
+    described = texts.groupBy("doc_id", "grade").agg(describe(F.min("text")).alias("row"))
+    return described.select("doc_id", "grade", "row.*")
+
+
+def _telling_words(examples: DataFrame, sizes: dict[float, int], evidence: float) -> DataFrame:
+    """The ``feature`` and ``leaning`` of the words that are spread over the grades least like features in general."""
+    shares = {grade: size / sum(sizes.values()) for grade, size in sizes.items()}
+    share, n = F.map_from_arrays(F.lit(list(shares)), F.lit(list(shares.values())))[F.col("grade")], F.col("count")
+    statistic = 2 * (F.sum(n * F.log(n / share)) - F.sum(n) * F.log(F.sum(n)))
+    is_high = F.sum(n * F.col("grade")) / F.sum(n) > sum(grade * own for grade, own in shares.items())
+    return (
+        examples.select("grade", F.explode("features").alias("feature"))
+        .where(F.col("feature") >= _FIRST_WORD)
+        .groupBy("feature", "grade")
+        .count()
+        .groupBy("feature")
+        .agg(statistic.alias("evidence"), F.when(is_high, 1).otherwise(-1).alias("leaning"))
+        .where(F.col("evidence") >= evidence)
+        .orderBy(F.desc("evidence"), "feature")
+        .limit(MOST_WORDS)
+    )
 
 
 def grade_documents(docs: DataFrame, model: QualityModel, wanted_grade: float, confidence: float = 0.5) -> DataFrame:
@@ -133,7 +168,7 @@ def select_documents(docs: DataFrame, model: QualityModel, wanted_grade: float,
 def _features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of a text's features, and their values."""
     if not text or text.isspace():
-        return np.zeros(0, np.int64), np.zeros(0, np.float32)
+        return np.zeros(0, np.int32), np.zeros(0, np.float32)
     words = letter_runs(text.lower())
     stutters = sum(map(operator.eq, words, words[1:]))
     repeated_phrases = max(len(words) - 3, 0) - len(set(zip(words, words[1:], words[2:], words[3:])))
@@ -146,7 +181,7 @@ def _features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     shares = np.append(repetition, pair_counts[pairs] / (len(text) + 10)) * _SHARE_SCALE
 
     hashed = np.sort(np.fromiter(map(zlib.crc32, set(words)), np.int64) % (_WEIGHTS - _FIRST_WORD))
-    features = np.concatenate([np.arange(_FIRST_PAIR), pairs + _FIRST_PAIR, hashed + _FIRST_WORD])
+    features = np.concatenate([np.arange(_FIRST_PAIR), pairs + _FIRST_PAIR, hashed + _FIRST_WORD], dtype=np.int32)
     return features, np.append(shares, np.ones(len(hashed))).astype(np.float32)
 
 
@@ -156,10 +191,5 @@ def _damped(rows: np.ndarray | int, leanings: np.ndarray, values: np.ndarray) ->
     return np.where(leanings == 0, values, values / np.sqrt(np.bincount(groups)[groups]))
 
 
-def _grade_evidence(features: np.ndarray, ranks: np.ndarray, grade_count: int) -> np.ndarray:
-    """For every feature, the G statistic of its occurrences by grade against those of all features."""
-    overall, evidence = np.bincount(features, minlength=_WEIGHTS), np.zeros(_WEIGHTS)
-    for rank in range(grade_count):
-        seen, counts = np.unique(features[ranks == rank], return_counts=True)
-        evidence[seen] += 2 * counts * np.log(counts / (overall[seen] * np.mean(ranks == rank)))
-    return evidence
+def _sparse_vectors(features: ArrayLike, values: ArrayLike, lengths: ArrayLike) -> pa.Array:
+    return pa.StructArray.from_arrays([as_lists(features, lengths), as_lists(values, lengths)], ["features", "values"])
