@@ -11,7 +11,7 @@ from orderflow.operators.merges import combine_per_key, stack_tables
 from orderflow.operators.ordered import Ordering, previous, running_sum, scan_in_order
 from orderflow.orders.archive import ARRIVAL_ORDER, CUSTOMER_OR_UNKNOWN, flatten
 from orderflow.session import cached
-from orderflow.sources.table import Batch, TableSpec
+from orderflow.sources.table import Batch, Table, TableSpec
 from orderflow.streaming.job import StreamJob
 
 _ORDER = ["customer_id", "order_id"]
@@ -79,8 +79,8 @@ class NetTotals(StreamJob):
 
     def _append_totals(self, rows: DataFrame, batch: Batch) -> None:
         # Stored rows have no arrival time, and so sort before the batch's.
-        standing = self.standing.read_matching(rows.where("payments = 0").select(*_ORDER))
-        opening = self.balances.read_matching(rows.select("customer_id"))
+        standing = _look_up(self.standing, rows.where("payments = 0").select(*_ORDER))
+        opening = _look_up(self.balances, rows.select("customer_id"))
         paid = rows.where("payments = 1").selectExpr("*", "0L AS taken_back")
         with cached(stack_tables([rows, standing])) as timeline:
             with cached(stack_tables([paid, self._refunds(timeline), opening])) as changes:
@@ -103,3 +103,8 @@ class NetTotals(StreamJob):
             )
             .where("taken_back > 0")
         )
+
+
+def _look_up(table: Table, keys: DataFrame) -> DataFrame:
+    """A merging table's rows for some of its keys. The parts of other keys are left out before the merge."""
+    return table.spec.merge(table.read_parts().join(keys.distinct(), keys.columns, "left_semi"))

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from orderflow.functions.times import load_time, month_of, timestamp_sql
+from orderflow.functions.times import load_time, month_number, month_of, timestamp_sql
 from orderflow.model import TOTALS_TOPIC, TRANSFORMED_TOPIC, WINDOWS_TOPIC
 from orderflow.operators.merges import latest_per_key, sum_per_key
 from orderflow.sources.datasets import SCHEMAS
@@ -63,6 +63,13 @@ class FactTable:
         return merged.selectExpr(*rows.columns)
 
 
+def read_between(table: Table, clock: str, start: datetime, end: datetime) -> DataFrame:
+    """A monthly table's rows from ``start`` up to but excluding ``end``. Only the months needed are opened."""
+    first, last = month_number(start), month_number(end - timedelta(microseconds=1))
+    months = [month for month in table.partitions() if first <= int(month) <= last]
+    return table.read(months).where(f"{clock} >= {timestamp_sql(start)} AND {clock} < {timestamp_sql(end)}")
+
+
 ORDERS_RAW = FactTable(
     "orders_raw",
     SCHEMAS["orders_raw"],

@@ -10,9 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderflow.operators.merges import combine_per_key
+from orderflow.session import session_settings
 from orderflow.sources.message_log import MessageLog
 from orderflow.sources.table import Batch, TableSpec, WriteConflict, by_month
 from orderflow.streaming.relay import Relay
+from orderflow.warehouse.tables import read_between
 from orderflow.warehouse.upkeep import compact
 from tests.support import frame, listed
 
@@ -57,7 +59,7 @@ def test_files_lie_by_month_and_are_sorted_by_the_key(spark, reopen):
 
 def test_a_time_range_opens_only_its_months(reopen, rows):
     reopen().append(rows)
-    february = reopen().read_between("at", FEBRUARY, MARCH)
+    february = read_between(reopen(), "at", FEBRUARY, MARCH)
     assert all("event_month=202502" in path for path in february.inputFiles())
     assert listed(february, "key") == [("b",)]
 
@@ -159,8 +161,9 @@ def test_a_stream_takes_a_large_append_in_bounded_batches_and_in_order(spark, tm
     log, batches = MessageLog(spark, str(tmp_path / "log"), {"t": 3}), []
     messages = spark.range(400).selectExpr("'t' AS topic", "binary(string(id % 7)) AS msg_key", "id AS source_offset")
     messages = messages.withColumns({"msg_value": F.lit(b""), "msg_ts": F.lit(None)}).repartition(5)
-    for half in ("source_offset < 200", "source_offset >= 200"):
-        log.publish(messages.where(half), order=["source_offset"])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        for half in ("source_offset < 200", "source_offset >= 200"):
+            log.publish(messages.where(half), order=["source_offset"])
 
     writer = log.read_stream("t", batch_bytes=8000).writeStream.trigger(availableNow=True)
     writer = writer.foreachBatch(lambda rows, _: batches.append(listed(rows, "source_offset")))
