@@ -157,16 +157,27 @@ class Table:
 
         Unless the table merges, its partition column comes along, and a filter on that skips folders.
         """
-        return self._read_folders(self.live_folders(partitions))
+        return self.read_folders(self.live_folders(partitions))
 
-    def read_parts(self) -> DataFrame:
-        """The rows as they are stored, which for a merging table is before the merge."""
-        return self._read_folders(self.live_folders(), merged=False)
+    def read_folders(self, folders: list[str], merged: bool = True) -> DataFrame:
+        """The rows of some :meth:`live_folders`. Unless ``merged``, a merging table gives its parts as stored."""
+        types, reader = dict(self._types), self.spark.read
+        if self.spec.partitioning:
+            types[self.spec.partitioning.column] = self.spec.partitioning.kind
+        if self.spec.partitioning and folders:
+            reader = reader.option("basePath", self.path)
+        schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
+        rows = reader.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
+        if not (self.spec.merge and merged):
+            return rows.selectExpr(*types)
+        rows = rows.selectExpr(*self.columns)
+        already_merged = len({_partition_of(name) for name in folders}) == len(folders)
+        return rows if already_merged else self._conform(self.spec.merge(rows))
 
     def read_last_write(self) -> DataFrame:
         """Only the rows that this object wrote last or, after a restart, that the latest version added."""
         version = _version_folder(self._own_version or self.current().version)
-        return self._read_folders([name for name in self.current().folders if name.startswith(version)])
+        return self.read_folders([name for name in self.current().folders if name.startswith(version)])
 
     def read_stream(self, batch_bytes: int = BATCH_BYTES) -> DataFrame:
         """Every write as it becomes visible, oldest files first. Meant for tables that are only appended to."""
@@ -201,7 +212,7 @@ class Table:
         """Replace all rows, or those of some partitions, by ``transform`` of them. Rows appended meanwhile stay."""
         replaced = self.live_folders(partitions)
         if replaced:
-            self.commit(self.stage(transform(self._read_folders(replaced)), clustered=True), replaced)
+            self.commit(self.stage(transform(self.read_folders(replaced)), clustered=True), replaced)
 
     def drop(self, partitions: Iterable[object]) -> None:
         """Take whole partitions out of the table without reading them."""
@@ -298,17 +309,3 @@ class Table:
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self._types.items()))
-
-    def _read_folders(self, folders: list[str], merged: bool = True) -> DataFrame:
-        types, reader = dict(self._types), self.spark.read
-        if self.spec.partitioning:
-            types[self.spec.partitioning.column] = self.spec.partitioning.kind
-        if self.spec.partitioning and folders:
-            reader = reader.option("basePath", self.path)
-        schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
-        rows = reader.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
-        if not (self.spec.merge and merged):
-            return rows.selectExpr(*types)
-        rows = rows.selectExpr(*self.columns)
-        already_merged = len({_partition_of(name) for name in folders}) == len(folders)
-        return rows if already_merged else self._conform(self.spec.merge(rows))

@@ -107,4 +107,5 @@ class NetTotals(StreamJob):
 
 def _look_up(table: Table, keys: DataFrame) -> DataFrame:
     """A merging table's rows for some of its keys. The parts of other keys are left out before the merge."""
-    return table.spec.merge(table.read_parts().join(keys.distinct(), keys.columns, "left_semi"))
+    parts = table.read_folders(table.live_folders(), merged=False)
+    return table.spec.merge(parts.join(keys.distinct(), keys.columns, "left_semi"))

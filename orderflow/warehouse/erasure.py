@@ -93,7 +93,7 @@ def _erase(name: str, table: Table, marked: Callable[[DataFrame], DataFrame], mo
 
     hits = materialize(erased(table.read()), "erasure")
     # The files of a merging table can name a customer in rows that newer ones hide.
-    stored = erased(table.read_parts()) if table.spec.merge else hits
+    stored = erased(table.read_folders(table.live_folders(), merged=False)) if table.spec.merge else hits
     if touched := [value for (value,) in stored.select("partition").distinct().collect()]:
         table.rewrite(lambda rows: marked(rows).where("NOT _erased"), touched if table.spec.partitioning else None)
     table.release()

@@ -52,10 +52,10 @@ def maintain(table: Table, rules: FactTable, as_of: datetime) -> UpkeepReport:
     """
     start, expiry = table.current(), rules.expiry_limit(as_of)
     limit, expired_through = month_number(expiry), micros_in(expiry - datetime.min)
-    merged_through = f"merged by {', '.join(rules.merge_keys)}"
+    merged_through, own_version = (f"{mark} by {', '.join(rules.merge_keys)}" for mark in ("merged", "last written"))
 
     def can_change(month: int) -> bool:
-        versions = set(map(version_of, table.live_folders([month]))) - {start.marks.get("written by upkeep")}
+        versions = set(map(version_of, table.live_folders([month]))) - {start.marks.get(own_version)}
         has_grown = max(versions, default=0) > start.marks.get(merged_through, 0)
         if month == limit:
             return has_grown or expired_through != start.marks.get("expired through")
@@ -65,7 +65,8 @@ def maintain(table: Table, rules: FactTable, as_of: datetime) -> UpkeepReport:
     report = UpkeepReport([month for month in months if month < limit], [])
     table.drop(report.dropped)
     if suspects := [month for month in months if month >= limit and can_change(month)]:
-        folders, stored = {month: table.live_folders([month]) for month in suspects}, table.read(suspects)
+        folders = {month: table.live_folders([month]) for month in suspects}
+        stored = table.read_folders([name for own in folders.values() for name in own])
         with cached(rules.merged(stored.where(rules.is_live(as_of)))) as tidy:
             left = _shrinking_months(stored, tidy)
             emptied = [month for month in left if not left[month]]
@@ -74,7 +75,7 @@ def maintain(table: Table, rules: FactTable, as_of: datetime) -> UpkeepReport:
             staged = table.stage(changed, clustered=True) if report.rewritten else None
         marks = {merged_through: start.version, "expired through": expired_through}
         replaced, version = [name for month in left for name in folders[month]], table.current().version
-        table.commit(staged, replaced, marks={**marks, "written by upkeep": version + 1}, after_version=version)
+        table.commit(staged, replaced, marks={**marks, own_version: version + 1}, after_version=version)
     table.release()
     return report
 

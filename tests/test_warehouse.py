@@ -53,14 +53,14 @@ def test_upkeep_touches_only_months_that_change(spark, totals, monkeypatch):
     assert totals.read([202502]).inputFiles() == february
     assert totals.retired_folders() == []
 
-    version, read, opened = totals.current().version, totals.read, []
-    monkeypatch.setattr(totals, "read", lambda months: opened.extend(months) or read(months))
+    version, read, opened = totals.current().version, totals.read_folders, []
+    monkeypatch.setattr(totals, "read_folders", lambda folders: opened.extend(folders) or read(folders))
     assert maintain(totals, RULES, AS_OF) == ([], [])
     assert (totals.current().version, opened) == (version, [])
 
     totals.append(frame(spark, "customer_totals", [(9, "c", 2.0, "RUB", datetime(2025, 2, 1), AS_OF)]))
     assert maintain(totals, RULES, AS_OF) == ([], [202502])
-    assert opened == [202502]
+    assert {name[-6:] for name in opened} == {"202502"}
 
 
 def test_interrupted_upkeep_loses_no_live_row(totals, monkeypatch):
