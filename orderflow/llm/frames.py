@@ -29,7 +29,9 @@ def document_key() -> Column:
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
     """Each row as ``doc`` (its key) and ``row`` (all its columns), so that no name can clash with a working column."""
-    return docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
+    # A stored key has nullable fields. With any other type, a join with one could not reuse a shuffle by key.
+    key = document_key().cast("struct<unnamed: boolean, doc_id: bigint, text_hash: bigint>")
+    return docs.select(key.alias("doc"), F.struct("*").alias("row"))
 
 
 def one_row_each(docs: DataFrame) -> DataFrame:

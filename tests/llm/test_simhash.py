@@ -10,8 +10,9 @@ import pytest
 import xxhash
 
 from orderflow.llm.simhash import covering_masks, drop_near_duplicates, link_fingerprints, near_duplicate_groups
+from orderflow.session import session_settings
 from tests.llm.corpus import ODD_ROWS, connected, documents, edited, in_order, prose
-from tests.support import frame, listed
+from tests.support import frame, listed, physical_plan
 
 TEMPLATE = prose(1, 600)
 ROWS = [
@@ -65,6 +66,8 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark, expected):
     docs = documents(spark, [*ROWS, ODD_ROWS[3]])
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert len(re.findall(r"\) Exchange\nInput .*row#", physical_plan(kept))) == 1
     # Two different texts have the id 9006, and each is the first of its group.
     assert listed(kept, "doc_id") == in_order([(9004,), (9006,), *{(component,) for _, _, component, _ in expected}])
 
