@@ -28,6 +28,12 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in ascending order. For numbers, sorting is much faster than NumPy's hashing."""
+    values = np.sort(values)
+    return np.append(values[:1], values[1:][values[1:] != values[:-1]])
+
+
 def utf8_texts(texts: pa.Array) -> Iterator[bytes]:
     """The texts as bytes, one at a time. Null is empty."""
     return (text.as_py() or b"" for text in texts.cast(pa.large_binary()))

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 import numpy as np
 
+from orderflow.llm.arrays import distinct
+
 
 def code_points(lines: Sequence[str], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The lines' characters in a row, the lines' lengths, and the places where a shingle would reach beyond its line.
@@ -21,18 +23,19 @@ def code_points(lines: Sequence[str], width: int) -> tuple[np.ndarray, np.ndarra
 def paired_similarities(ones: Sequence[str], others: Sequence[str], width: int) -> np.ndarray:
     """The similarity of each of ``ones`` with the line at its place in ``others``."""
     shingles, owners, bound = _numbered_shingles([*ones, *others], width)
-    side, pair = np.divmod(owners, len(ones))
-    in_each = _distinct(np.sort((pair * bound + shingles) * 2 + side))
-    pair_starts = np.arange(len(ones) + 1) * bound
-    sizes = np.diff(in_each.searchsorted(pair_starts * 2))
-    unions = np.diff(_distinct(in_each >> 1).searchsorted(pair_starts))
-    return (sizes - unions) / unions
+    side = owners >= len(ones)
+    pair = owners - side * len(ones)
+    in_each = distinct((pair * bound + shingles) * 2 + side)
+    in_both = in_each[1:][in_each[1:] ^ in_each[:-1] == 1]
+    pair_starts = np.arange(len(ones) + 1) * bound * 2
+    sizes, common = (np.diff(entries.searchsorted(pair_starts)) for entries in (in_each, in_both))
+    return common / (sizes - common)
 
 
 def similarity_matrix(lines: Sequence[str], width: int) -> np.ndarray:
     """The similarities within a block of lines, from one matrix product over the shingles that some share."""
     shingles, owners, _ = _numbered_shingles(lines, width)
-    shingles, owners = np.divmod(_distinct(np.sort(shingles * len(lines) + owners)), len(lines))
+    shingles, owners = np.divmod(distinct(shingles * len(lines) + owners), len(lines))
     repeats = np.flatnonzero(shingles[1:] == shingles[:-1])
     columns = np.cumsum(np.diff(repeats, prepend=-2) > 1) - 1
     holds = np.zeros((len(lines), columns.max(initial=0) + 1), np.float32 if len(columns) < 2**24 else float)
@@ -58,7 +61,3 @@ def _numbered_shingles(lines: Sequence[str], width: int) -> tuple[np.ndarray, np
         bound *= base
     numbers[overhanging] = numbers[np.cumsum(lengths) - lengths, None]
     return numbers, np.repeat(np.arange(len(lines)), lengths), bound
-
-
-def _distinct(ascending: np.ndarray) -> np.ndarray:
-    return ascending[np.append(True, ascending[1:] != ascending[:-1])]

@@ -25,12 +25,13 @@ from orderflow.llm.frames import document_key, one_row_each, store, stored_brief
 from orderflow.llm.jaccard import paired_similarities, similarity_matrix
 from orderflow.llm.minhash import Banding, shared_buckets
 from orderflow.llm.union_find import components, unite
+from orderflow.operators.merges import stack_tables
 from orderflow.operators.skew import salted_join
 
 THRESHOLD = 0.8
 BLOCK_LINES = 128
 
-# In a block, a line takes the room of one for every so many characters.
+# In a block, a line takes the room of one for every so many characters, up to the whole block.
 _LINE_CHARS = 1024
 _BYTES_AT_ONCE = 2**17
 
@@ -60,30 +61,36 @@ def _is_blank(line: Column) -> Column:
 
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
-    """``id``, ``line`` and the ``place`` where it first occurs."""
+    """``id``, ``line`` and the ``place`` where it first occurs.
+
+    Frequent lines get the lowest ids. That makes them hubs, and they are the likeliest originals of near copies.
+    """
+    frequency = F.shiftleft(F.log2("copies").cast("long"), 57)
     return (
         docs.select(document_key().alias("doc"), "text")
         .select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(~_is_blank(F.col("line")))
         .groupBy(F.xxhash64("line"), "line")
-        .agg(F.min(F.struct("doc", "line_no")).alias("place"))
-        .select(F.monotonically_increasing_id().alias("id"), "line", "place")
+        .agg(F.min(F.struct("doc", "line_no")).alias("place"), F.count("*").alias("copies"))
+        .select((F.monotonically_increasing_id() - frequency).alias("id"), "line", "place")
     )
 
 
 def _kept_lines(lines: DataFrame, grouped: DataFrame) -> DataFrame:
-    """Per ``doc``, the numbers of its ``kept`` lines: first places, less those in groups, plus each group's first."""
-    places = (
-        lines.selectExpr("place", "'distinct' AS role")
-        .union(grouped.selectExpr("place", "'grouped'"))
-        .union(grouped.groupBy("component").agg(F.min("place").alias("place")).selectExpr("place", "'first'"))
-    )
-
-    def numbers(role: str) -> Column:
-        return F.collect_list(F.when(F.col("role") == role, F.col("place.line_no")))
+    """Per ``doc``, the numbers of its ``kept`` lines.
 
-    kept = F.concat(F.array_except(numbers("distinct"), numbers("grouped")), numbers("first"))
-    return places.groupBy("place.doc").agg(kept.alias("kept"))
+    Every distinct line flips the bit of its first place on. A line in a group flips it off, and a group's first on.
+    """
+    firsts = grouped.groupBy("component").agg(F.min("place").alias("place"))
+    flips = stack_tables(rows.select("place.*") for rows in (lines, grouped, firsts))
+    key, numbers = flips.select("doc.*").columns, "filter(sequence(low, low + 63), n -> getbit(bits, n - low) = 1)"
+    return (
+        flips.selectExpr("doc.*", "line_no - line_no % 64 AS low", "shiftleft(1L, line_no % 64) AS bit")
+        .groupBy(*key, "low")
+        .agg(F.bit_xor("bit").alias("bits"))
+        .groupBy(F.struct(*key).alias("doc"))
+        .agg(F.expr(f"flatten(collect_list({numbers})) AS kept"))
+    )
 
 
 def _rebuilt(docs: DataFrame) -> DataFrame:
@@ -101,27 +108,27 @@ def _similar_groups(
     members: DataFrame, suspects: DataFrame, threshold: float, width: int, block_lines: int
 ) -> DataFrame:
     """``id`` and ``component`` for the lines that have a verified link."""
-    hubs = members.groupBy("bucket").agg(F.min("id").alias("hub"))
+    hubs = members.groupBy("bucket").agg(F.min("id").alias("hub"), F.count("*").alias("size"))
     spokes = store(salted_join(members, hubs, ["bucket"]).where("id != hub"), "buckets")
     texts = suspects.select("id", "line")
     pairs = spokes.select("id", "hub").distinct().join(texts, "id").join(texts.toDF("hub", "hub_line"), "hub")
     links = store(pairs.mapInArrow(partial(_links_to_hubs, threshold, width), "a long, b long"), "links")
 
-    labelled = texts.join(components(links).toDF("id", "component"), "id", "left")
+    sized = texts.selectExpr("id", f"least(ceil(length(line) / {_LINE_CHARS}), {block_lines}) AS room")
+    labelled = sized.join(components(links).toDF("id", "component"), "id", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "id"))
-    cells = _cells(spokes, labelled, block_lines)
+    others = store(spokes.where("size > 2").select("bucket", "id").join(labelled, "id"), "buckets")
+    cells = _cells(others, texts, block_lines)
     further = cells.mapInArrow(partial(_links_in_cells, threshold, width), "a long, b long")
     return components(links.union(further)).toDF("id", "component")
 
 
-def _cells(spokes: DataFrame, labelled: DataFrame, block_lines: int) -> DataFrame:
+def _cells(members: DataFrame, texts: DataFrame, block_lines: int) -> DataFrame:
     """What the hubs have left open, as rows of at most two blocks of ``lines`` with their ``components``.
 
     The members of a bucket's largest component need not meet each other, so only a block of the others, the
     strays, meets every block.
     """
-    room = F.ceil(F.length("line") / _LINE_CHARS).alias("room")
-    members = store(spokes.join(labelled.select("id", "component", room), "id"), "buckets")
     unsettled = (
         members.groupBy("bucket", "component")
         .agg(F.sum("room").alias("room"))
@@ -143,7 +150,7 @@ def _cells(spokes: DataFrame, labelled: DataFrame, block_lines: int) -> DataFram
         "explode(sequence(0, stray_blocks + IF(component = main, 0, main_blocks) - 1)) AS other",
     )
     return (
-        placed.join(labelled.select("id", "line"), "id")
+        placed.join(texts, "id")
         .groupBy("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
         .agg(F.collect_list(F.struct("component", "line")).alias("members"))
         .selectExpr("members.component AS components", "members.line AS lines")
