@@ -7,7 +7,6 @@ character classes (letters, capitals, digits, each sign), and how much it repeat
 
 from __future__ import annotations
 
-import operator
 import string
 import zlib
 from dataclasses import dataclass
@@ -19,7 +18,7 @@ from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.arrays import as_lists, flat_values, letter_runs, utf8_texts
+from orderflow.llm.arrays import as_lists, distinct, flat_values, letter_runs, scramble, utf8_texts
 from orderflow.llm.frames import bounded_sample, store
 from orderflow.llm.ordinal import fit_cumulative_link, tail_probabilities
 
@@ -169,9 +168,10 @@ def _features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of a text's features, and their values."""
     if not text or text.isspace():
         return np.zeros(0, np.int32), np.zeros(0, np.float32)
-    words = letter_runs(text.lower())
-    stutters = sum(map(operator.eq, words, words[1:]))
-    repeated_phrases = max(len(words) - 3, 0) - len(set(zip(words, words[1:], words[2:], words[3:])))
+    words = np.fromiter(map(zlib.crc32, letter_runs(text.lower())), np.uint64)
+    two_words = words[:-1] << 32 | words[1:]
+    four_words = np.sort(scramble(two_words[:-2]) ^ two_words[2:])
+    stutters, repeated_phrases = (np.count_nonzero(run[1:] == run[:-1]) for run in (words, four_words))
     # The ten in the divisors keeps one accident in a short text from counting as a habit.
     repetition = np.array([stutters, repeated_phrases]) / (len(words) + 10)
 
@@ -180,7 +180,7 @@ def _features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     pairs = np.flatnonzero(pair_counts)
     shares = np.append(repetition, pair_counts[pairs] / (len(text) + 10)) * _SHARE_SCALE
 
-    hashed = np.sort(np.fromiter(map(zlib.crc32, set(words)), np.int64) % (_WEIGHTS - _FIRST_WORD))
+    hashed = distinct(words % (_WEIGHTS - _FIRST_WORD))
     features = np.concatenate([np.arange(_FIRST_PAIR), pairs + _FIRST_PAIR, hashed + _FIRST_WORD], dtype=np.int32)
     return features, np.append(shares, np.ones(len(hashed))).astype(np.float32)
 
