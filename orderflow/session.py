@@ -22,6 +22,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # JSON validation needs the last of repeated names to count, which Spark offers only for a whole session.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Adaptive execution describes the plan anew after every stage, and the default form takes long to write.
+    "spark.sql.ui.explainMode": "simple",
     # Recording a call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Keyed stream state grows with the customers, so it belongs on disk and not on the heap.

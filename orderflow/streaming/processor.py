@@ -18,15 +18,18 @@ from orderflow.operators.codec import decode, encode
 from orderflow.operators.merges import stack_tables
 from orderflow.operators.windows import with_trailing_sum
 from orderflow.orders.archive import enrich
-from orderflow.session import cached
 from orderflow.sources.message_log import ARRIVAL, AS_ORIGIN, ORIGIN, TopicSink
 from orderflow.sources.registry import SchemaRegistry
 from orderflow.sources.table import Batch, TableSpec
 from orderflow.streaming.job import LATENESS, ClockedJob
 from orderflow.streaming.totals import RUNNING_TOTAL, TOTAL_PARTS, with_closing_totals
 
-# The payments that can still be inside the window of a later one.
-OPEN_WINDOWS = TableSpec("open_windows", f"customer_id string, msg_ts timestamp_ntz, in_window {MONEY_SUM}")
+# The payments of the last batch with their results, and the earlier ones that can still be inside a window.
+RECENT_PAYMENTS = TableSpec(
+    "recent_payments",
+    f"""customer_id string, msg_ts timestamp_ntz, in_window {MONEY_SUM}, total_amount double, window_count bigint,
+    arrival struct<time: timestamp_ntz, numbers: array<bigint>>, source_partition bigint, source_offset bigint""",
+)
 
 _ORDER = ("msg_ts", "arrival")
 _PLACE = (*_ORDER, *ORIGIN)
@@ -41,8 +44,8 @@ class OrderStreamProcessor(ClockedJob):
 
     ``clock`` stamps the outputs and moves the window. It defaults to the messages' append time, which
     makes a replay give the same results; pass :func:`~orderflow.functions.times.wall_clock` to go by
-    processing time. ``arrival`` names the columns that order the input. A batch's three outputs are
-    published together.
+    processing time. ``arrival`` names the time and the numbers that order the input. A batch's three
+    outputs are published together.
 
     A ``late`` payment is stamped and added to its total like any other, but takes no part in windows, since
     some of its own may have been released.
@@ -66,11 +69,15 @@ class OrderStreamProcessor(ClockedJob):
         super().__init__(spark, folder, lateness, _LATE_PAYMENT)
         self.registry, self.sink, self.width, self.arrival = registry, sink, width, arrival
         self.clock = clock
-        self.open_windows = self.table(OPEN_WINDOWS)
+        self.recent = self.table(RECENT_PAYMENTS)
 
     def counters(self) -> Counter[str]:
         """Messages ``skipped`` as undecodable, and window messages ``omitted`` as too large for the wire."""
-        return self.open_windows.counters()
+        return self.recent.counters()
+
+    def open_windows(self) -> DataFrame:
+        """The payments that can be inside the window of one that is still to come."""
+        return self.recent.read().where(self._reaches(self.watermark())).select("customer_id", "msg_ts", "in_window")
 
     def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
         if self.clock is not None and every:
@@ -80,8 +87,9 @@ class OrderStreamProcessor(ClockedJob):
         return super().start(source, every)
 
     def plan(self, source: DataFrame) -> DataFrame:
-        placed = source.withColumn("arrival", F.struct(*self.arrival))
-        messages = placed.selectExpr("topic", "msg_value", "msg_ts AS appended_at", "arrival", *AS_ORIGIN)
+        time, *numbers = self.arrival
+        arrival = f"struct({time} AS time, array({', '.join(numbers)}) AS numbers) AS arrival"
+        messages = source.selectExpr("topic", "msg_value", "msg_ts AS appended_at", arrival, *AS_ORIGIN)
         decoded = decode(messages, self.registry, [EVENTS_TOPIC]).drop("topic", "msg_value", "schema_id")
         # The events and their totals both read this shuffle, so the source is read and decoded once. Spark shares it
         # only if both plans are equal below it: so all columns are its key, none is the source's own, and no filter
@@ -96,27 +104,24 @@ class OrderStreamProcessor(ClockedJob):
         return f"{IS_PAYMENT} AND {super().is_late()}"
 
     def advance(self, rows: DataFrame, batch: Batch, tally: Row, watermark: datetime) -> None:
-        if self.open_windows.has(batch):
+        if self.recent.has(batch):
             return
-        summed = with_trailing_sum(self._ledger(rows), ["customer_id"], _ORDER, self.width, "in_window", **TOTAL_PARTS)
-        with cached(summed.withColumn("fits", fits_int("window_sum"))) as ledger:
-            reports = self._reports(ledger)
-            records = {
-                TRANSFORMED_TOPIC: enrich(rows.where("event_id IS NOT NULL"), F.col("msg_ts")),
-                TOTALS_TOPIC: reports,
-                WINDOWS_TOPIC: reports.where("window_count IS NOT NULL"),
-            }
-            messages = (encode(record, self.registry, topic, keep=_PLACE) for topic, record in records.items())
-            self.sink.publish(stack_tables(messages), batch, order=_ORDER)
-
-            seen = Observation()
-            counted = ledger.observe(seen, F.expr("count_if(NOT late AND NOT fits) AS omitted"))
-            still_open = counted.where(f"msg_ts + {interval_sql(self.width)} > {timestamp_sql(watermark)}")
-            staged = self.open_windows.stage(still_open)
+        seen = Observation()
+        ledger = self._summed(self._ledger(rows)).where(f"arrival IS NOT NULL OR {self._reaches(watermark)}")
+        omitted = F.expr("count_if(NOT late AND window_count IS NULL) AS omitted")
+        staged = self.recent.stage(ledger.observe(seen, omitted))
+        reports = self._reports(self.recent.read_staged(staged))
+        records = {
+            TRANSFORMED_TOPIC: enrich(rows.where("event_id IS NOT NULL"), F.col("msg_ts")),
+            TOTALS_TOPIC: reports,
+            WINDOWS_TOPIC: reports.where("window_count IS NOT NULL"),
+        }
+        messages = (encode(record, self.registry, topic, keep=_PLACE) for topic, record in records.items())
+        self.sink.publish(stack_tables(messages), batch, order=_ORDER)
         # Once this table holds the batch, all of the batch has been published.
         counts = {"skipped": tally.skipped, **seen.get}
-        self.open_windows.commit(staged, self.open_windows.live_folders(), batch, counts)
-        self.open_windows.release()
+        self.recent.commit(staged, self.recent.live_folders(), batch, counts)
+        self.recent.release()
 
     def _ledger(self, rows: DataFrame) -> DataFrame:
         """The batch's payments and closing totals, and what earlier batches have left in the windows.
@@ -127,21 +132,19 @@ class OrderStreamProcessor(ClockedJob):
             rows.where(f"{IS_PAYMENT} OR closing_total IS NOT NULL")
             .select("customer_id", *_PLACE, "late", "closing_total", money("amount").alias("value"))
             .selectExpr("*", "IF(late, 0, value) AS in_window")
-            .unionByName(self.open_windows.read(), allowMissingColumns=True)
+            .unionByName(self.open_windows(), allowMissingColumns=True)
         )
 
+    def _reaches(self, watermark: datetime) -> str:
+        return f"msg_ts + {interval_sql(self.width)} > {timestamp_sql(watermark)}"
+
+    def _summed(self, ledger: DataFrame) -> DataFrame:
+        """Add each payment's total and window count. A count that is not to be sent is null."""
+        count = F.when(fits_int("window_sum") & ~F.col("late"), F.expr("bigint(window_sum)"))
+        summed = with_trailing_sum(ledger, ["customer_id"], _ORDER, self.width, "in_window", **TOTAL_PARTS)
+        return summed.withColumns({"total_amount": F.expr(RUNNING_TOTAL), "window_count": count})
+
     def _reports(self, ledger: DataFrame) -> DataFrame:
-        """For each payment, the fields of both its records. A count that is not to be sent is null."""
-        return (
-            ledger.where("arrival IS NOT NULL")
-            .withColumn("event_time", clock_text("msg_ts"))
-            .selectExpr(
-                *_PLACE,
-                "customer_id",
-                "event_time",
-                f"{RUNNING_TOTAL} AS total_amount",
-                f"'{CURRENCY}' AS currency",
-                f"'{window_label(self.width)}' AS window_name",
-                "IF(fits AND NOT late, bigint(window_sum), NULL) AS window_count",
-            )
-        )
+        """For each payment of the batch, the fields of both its records."""
+        labels = {"currency": F.lit(CURRENCY), "window_name": F.lit(window_label(self.width))}
+        return ledger.where("arrival IS NOT NULL").withColumns({"event_time": clock_text("msg_ts"), **labels})

@@ -118,8 +118,8 @@ def test_the_processor_counts_what_it_leaves_out_and_releases_old_entries(spark,
     assert processor.counters() == {"skipped": 1, "omitted": 2}
     windows = workers.processor_output(log, registry).where(F.col("topic") == WINDOWS_TOPIC)
     assert listed(windows, "amount", "unit", "clock_time") == [(3, "10s", "2024-02-01T00:00:10")]
-    assert listed(processor.open_windows.read(), "msg_ts") == [(at(10),)]
-    assert processor.open_windows.retired_folders() == []
+    assert listed(processor.open_windows(), "msg_ts") == [(at(10),)]
+    assert processor.recent.retired_folders() == []
 
 
 def payment(second: float, amount: float, **other) -> tuple:
