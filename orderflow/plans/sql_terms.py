@@ -112,10 +112,11 @@ ACCEPTED_ACTIONS = f"""accepted AS (
       AND (event_type != 'OrderPaid' OR isfinite(amount)))"""
 
 
-def decoded(messages: str) -> str:
+def decoded(messages: str, optional: str = "false") -> str:
     """Common table expressions, for ``WITH RECURSIVE``, that read ``messages`` one field per step.
 
-    They end in ``decoded``: every message of a registered topic with its fault and flat columns.
+    They end in ``decoded``: every message of a registered topic with its fault and flat columns. A writer may lack
+    the fields for whose ``path`` the predicate ``optional`` holds.
     """
 
     def text(*paths: str) -> str:
@@ -144,6 +145,7 @@ def decoded(messages: str) -> str:
                     WHEN writer.record_name != reader.record_name OR NOT list_bool_and([
                         coalesce(writer.kinds[list_position(writer.paths, path)] || '>' || reader.kinds[number], '')
                             IN ('string>string', 'int>int', 'double>double', 'int>double')
+                        OR {optional} AND NOT list_contains(writer.paths, path)
                         FOR path, number IN reader.paths]) THEN 'wrong_schema' END AS header_fault
         FROM framed
         JOIN layouts reader ON reader.subject = topic || '-value' AND reader.version_no = 1

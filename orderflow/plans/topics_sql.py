@@ -199,8 +199,12 @@ _LENIENT_BODY = " || ".join(
 )
 _SHOWN = ("event_id", "event_type", "order_id", "customer_id", "amount", "currency", "status")
 
+# Each message once per reader, under partition names that keep the two copies apart.
+_PER_READER = """SELECT * REPLACE (reader_name || partition_id AS partition_id), partition_id AS own_partition
+    FROM (SELECT *, unnest(['base', 'new']) AS reader_name FROM topic_messages WHERE topic = 'orders-events')"""
+
 EVOLVE_EVENT_SCHEMA = f"""
-WITH RECURSIVE {decoded_topics("orders-events")},
+WITH RECURSIVE {decoded(_PER_READER, optional="reader_name = 'new' AND path LIKE '.payload.%'")},
 free AS (SELECT min(range) AS id FROM range(1, 10002) WHERE range NOT IN (SELECT schema_id FROM schema_versions)),
 written AS (
     SELECT *, unhex((SELECT printf('00%08X', id) FROM free) || {_LENIENT_BODY}) AS msg_value,
@@ -214,7 +218,7 @@ SELECT reader, 'archive' AS origin, 0::BIGINT AS partition_id, seq AS msg_offset
        if(reader = 'new', received_micros, NULL) AS received_micros
 FROM written
 UNION ALL
-SELECT unnest(['base', 'new']), 'log', partition_id, msg_offset, msg_value,
+SELECT reader_name, 'log', own_partition, msg_offset, msg_value,
        if(schema_id = (FROM free), 'bad_body', fault), {", ".join(_SHOWN)}, NULL
 FROM decoded
 """
