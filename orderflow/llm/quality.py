@@ -1,8 +1,8 @@
 """A quality classifier: ordinal regression from hashed text features to graded ratings.
 
 All grades share one set of weights, which give a text a score, and ordered thresholds turn the score
-into a chance for each grade. The features are the words that a text contains, the shares of its pairs of
-character classes (letters, capitals, digits, each sign), and how much it repeats itself.
+into a chance for each grade. The features are the words and word stems that a text contains, the shares of its
+pairs of character classes (letters, capitals, digits, each sign), and how much it repeats itself.
 """
 
 from __future__ import annotations
@@ -39,6 +39,9 @@ _FIRST_PAIR = 2
 _FIRST_WORD = _FIRST_PAIR + _CLASS_COUNT**2
 _WEIGHTS = 2**20
 
+# A word's first so many bytes count as words too, so what is learned of one form holds for its other endings.
+_STEM_BYTES = (4, 5, 6, 7)
+
 # Shares are small numbers; this lets them weigh as much as a word under the same penalty.
 _SHARE_SCALE = 10
 
@@ -168,7 +171,7 @@ def _features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of a text's features, and their values."""
     if not text or text.isspace():
         return np.zeros(0, np.int32), np.zeros(0, np.float32)
-    words = np.fromiter(map(zlib.crc32, letter_runs(text.lower())), np.uint64)
+    words, stems = _words_and_stems(text)
     two_words = words[:-1] << 32 | words[1:]
     four_words = np.sort(scramble(two_words[:-2]) ^ two_words[2:])
     stutters, repeated_phrases = (np.count_nonzero(run[1:] == run[:-1]) for run in (words, four_words))
@@ -180,11 +183,19 @@ def _features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     pairs = np.flatnonzero(pair_counts)
     shares = np.append(repetition, pair_counts[pairs] / (len(text) + 10)) * _SHARE_SCALE
 
-    hashed = distinct(words % (_WEIGHTS - _FIRST_WORD))
+    hashed = distinct(np.append(words, stems) % (_WEIGHTS - _FIRST_WORD))
     features = np.concatenate([np.arange(_FIRST_PAIR), pairs + _FIRST_PAIR, hashed + _FIRST_WORD], dtype=np.int32)
     return features, np.append(shares, np.ones(len(hashed))).astype(np.float32)
 
 
+def _words_and_stems(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of a text's words in order, and those of their stems."""
+    words = letter_runs(text.lower())
+    starts = distinct(np.array(words, "S8").view("<u8"))
+    stems = [starts[starts >= 256 ** (size - 1)] % 256**size for size in _STEM_BYTES]
+    return np.fromiter(map(zlib.crc32, words), np.uint64), scramble(np.concatenate(stems))
+
+
 def _damped(rows: np.ndarray | int, leanings: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Scale a text's words of one leaning to unit length. Ten insults should put it in the same grade as two."""
     groups = rows * 3 + leanings + 1

@@ -37,6 +37,16 @@ def test_held_out_clean_documents_stay_while_junk_and_toxic_ones_go(spark):
     assert [junk[2], toxic[2], clean[2]] == pytest.approx([0, 1, 2], abs=0.25)
 
 
+def test_an_insult_is_recognised_with_an_ending_that_no_rating_showed(spark):
+    endings = ["", "s", "ery", "ish"]
+    rude = [(seed, f"{prose(seed)} nincompoop{endings[seed % 4]}") for seed in range(50)]
+    polite = [(seed, prose(seed)) for seed in range(50, 150)]
+    ratings = frame(spark, RATING, [(seed, float(seed >= 50)) for seed in range(150)])
+    model = train_quality_model(documents(spark, rude + polite), ratings)
+    docs = documents(spark, [(1, f"{prose(201)} Nincompooping"), (2, f"{prose(202)} nine")])
+    assert listed(grade_documents(docs, model, 1), "doc_id", "keep") == [(1, False), (2, True)]
+
+
 def test_any_scale_of_grades_and_odd_rows(spark):
     ratings = [(seed, (1, 2.5, 5)[seed % 3]) for seed in range(150)]
     rated = [(seed, text_of_grade(seed, grade)) for seed, grade in ratings]
