@@ -26,6 +26,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
     # Recording a call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every batch of a stream and every pass of an iteration generates the same code again. It is compiled only once
+    # if the cache holds it all, its class names carry no stage number, and cloned sessions share a class loader.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Keyed stream state grows with the customers, so it belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

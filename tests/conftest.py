@@ -20,7 +20,6 @@ def spark() -> SparkSession:
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
             # The tests run thousands of tiny plans, for which starting up costs more than running.
-            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
