@@ -21,12 +21,16 @@ from pyspark.sql import functions as F
 from orderflow.llm.arrays import as_lists, distinct, flat_values, letter_runs, scramble, utf8_texts
 from orderflow.llm.frames import bounded_sample, store
 from orderflow.llm.ordinal import fit_cumulative_link, tail_probabilities
+from orderflow.session import session_settings
 
 MOST_EXAMPLES = 20_000
 MOST_WORDS = 10_000
 
 _SPARSE_VECTOR = "features array<int>, values array<float>"
 
+# An example has about a thousand features, so a task holds few of them at a time.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "256"}
+
 # Each of these is a character class. All other characters, lower-case letters among them, form one more.
 _CLASSES = [string.ascii_uppercase, string.digits, " \t\r", "\n", *string.punctuation]
 _CLASS_OF_BYTE = bytes(
@@ -77,7 +81,8 @@ def train_quality_model(
     Ratings with a null, without a document, or of a text without words teach nothing. A document's different
     ratings all count, and repeats count once. With fewer than two grades there is nothing to fit.
     """
-    examples = store(_examples(docs, ratings, most_examples), "examples")
+    with session_settings(docs.sparkSession, _SMALL_BATCHES):
+        examples = store(_examples(docs, ratings, most_examples), "examples")
     sizes = dict(examples.groupBy("grade").agg(F.sum(F.size("features"))).collect())
     grades = np.array(sorted(sizes))
     if len(grades) < 2:
@@ -93,8 +98,9 @@ def train_quality_model(
         lengths = np.bincount(pc.list_parent_indices(features).filter(columns.is_valid()), minlength=len(features))
         return _sparse_vectors(columns.drop_null(), values.flatten().filter(columns.is_valid()), lengths)
 
-    matrix = examples.withColumn("row", narrowed("features", "values")).select("doc_id", "grade", "row.*").toArrow()
-    matrix = matrix.sort_by([("doc_id", "ascending"), ("grade", "ascending")])
+    narrow = examples.withColumn("row", narrowed("features", "values")).select("doc_id", "grade", "row.*")
+    with session_settings(docs.sparkSession, _SMALL_BATCHES):
+        matrix = narrow.toArrow().sort_by([("doc_id", "ascending"), ("grade", "ascending")])
     rows, columns = pc.list_parent_indices(matrix["features"]).to_numpy(), flat_values(matrix["features"]).astype(int)
     values = _damped(rows, leanings[columns], flat_values(matrix["values"]))
     ranks = grades.searchsorted(matrix["grade"].to_numpy())
