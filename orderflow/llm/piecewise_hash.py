@@ -9,6 +9,7 @@ context triggered piecewise hashing", 2006).
 from __future__ import annotations
 
 import string
+from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from orderflow.llm.arrays import byte_windows, scramble, utf8_texts
 
 CONTEXT_BYTES = 7
 SMALLEST_BLOCK = 3
+LONGEST_PIECE = 3
 SIGNATURE_LENGTH = 64
 
 _BASE64 = np.frombuffer(f"{string.ascii_uppercase}{string.ascii_lowercase}{string.digits}+/".encode(), np.uint8)
@@ -28,8 +30,9 @@ def fingerprint(text: Column | str, signature_length: int = SIGNATURE_LENGTH) ->
     """``<block size>:<signature>:<signature at twice the block size>`` of a whole text.
 
     The block size is the expected length of a piece in UTF-8 bytes: the smallest at which the text should have
-    at most ``signature_length`` pieces, halved while it has fewer than half as many. If there are more, the
-    last character stands for all the rest. Equal texts have equal fingerprints; null and empty give ``3::``.
+    at most ``signature_length`` pieces, or twice that if it has more. Texts of one length thus always have a block
+    size in common. Every piece gives a character and spans at most :data:`LONGEST_PIECE` blocks, so no part of a text
+    is crowded out by another. Equal texts have equal fingerprints; null and empty give ``3::``.
     """
 
     @F.arrow_udf("string")
@@ -73,15 +76,39 @@ def _fingerprint(data: bytes, length: int) -> str:
     size = SMALLEST_BLOCK
     while size * length < len(data):
         size *= 2
-    fine, coarse = _signature(rolling, size, length), _signature(rolling, size * 2, length)
-    while size > SMALLEST_BLOCK and len(fine) < length // 2:
-        size //= 2
-        fine, coarse = _signature(rolling, size, length), fine
+    fine, coarse = _signature(rolling, size), _signature(rolling, size * 2)
+    if len(fine) > length:
+        # All pieces but the last span at least half a block, so one doubling is always enough.
+        size *= 2
+        fine, coarse = coarse, _signature(rolling, size * 2)
     return f"{size}:{fine}:{coarse}"
 
 
-def _signature(rolling: np.ndarray, size: int, length: int) -> str:
-    """A piece ends wherever the rolling hash is in the lowest ``1 / size`` of its range."""
-    ends = np.flatnonzero(rolling[:-1] < 2**32 // size)[: length - 1]
-    pieces = np.add.reduceat(rolling, np.append(0, ends + 1), dtype=np.uint32)
+def _signature(rolling: np.ndarray, size: int) -> str:
+    pieces = np.add.reduceat(rolling, _piece_starts(rolling, size), dtype=np.uint32)
     return _BASE64[scramble(pieces.astype(np.uint64)) >> np.uint64(58)].tobytes().decode()
+
+
+def _piece_starts(rolling: np.ndarray, size: int) -> list[int]:
+    """A piece ends where the rolling hash is the lowest within half a block on either side.
+
+    In repeated text many places tie, so an end within half a block of the last one is passed over. A piece that
+    would grow too long ends at the lowest hash of its last block.
+    """
+    ends = (np.flatnonzero(rolling == _lowest_around(rolling, size // 2)) + 1).tolist()
+    starts, start = [], 0
+    while start < len(rolling):
+        starts.append(start)
+        place, latest = bisect_left(ends, start + size // 2), start + LONGEST_PIECE * size
+        start = ends[place] if place < len(ends) else len(rolling)
+        if start > latest:
+            start = latest - size + int(rolling[latest - size : latest].argmin()) + 1
+    return starts
+
+
+def _lowest_around(values: np.ndarray, reach: int) -> np.ndarray:
+    """For each place the least value at most ``reach`` away, from windows that double in width."""
+    lowest, width = np.concatenate([values[:1].repeat(reach), values, values[-1:].repeat(reach)]), 1
+    while step := min(width, 2 * reach + 1 - width):
+        lowest, width = np.minimum(lowest[:-step], lowest[step:]), width + step
+    return lowest

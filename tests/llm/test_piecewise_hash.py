@@ -45,6 +45,23 @@ def test_the_end_of_a_very_long_text_counts(spark):
     assert 0.9 < alike < 1
 
 
+@pytest.mark.parametrize("words", [1, 3, 12])
+def test_the_half_after_a_repetitive_opening_counts_as_about_half(spark, words):
+    # Made up for the test: a word or a line repeated for 2,000 characters, and then as much prose.
+    openings = [(f"{prose(seed, words)}\n" * 1000)[:2000] for seed in range(40)]
+    pairs = [[own + prose(seed + n, 400)[:2000] for seed in (100, 200)] for n, own in enumerate(openings)]
+    replaced = likenesses(spark, pairs)
+    assert sum(replaced) / len(replaced) == pytest.approx(0.5, abs=0.15)
+    assert 0.2 < min(replaced) <= max(replaced) < 0.8
+
+
+def test_a_short_repetitive_opening_does_not_make_unrelated_texts_alike(spark):
+    # Made up for the test: a hundred times the same word before two different texts.
+    openings = [f"{prose(seed, 1)} " * 100 for seed in range(200)]
+    pairs = [(own + prose(1000 + n, 1000), own + prose(2000 + n, 1000)) for n, own in enumerate(openings)]
+    assert max(likenesses(spark, pairs)) < 0.5
+
+
 def test_signatures_are_compared_at_common_block_sizes(spark):
     cases = [
         ("6:abcd:ef", "6:abXd:ef", 5 / 6),
