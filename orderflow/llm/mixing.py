@@ -9,23 +9,28 @@ targets, in the least-squares sense. Everything is built from Spark's own functi
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.functions.expressions import constant
+from orderflow.functions.expressions import computed_once, constant
 from orderflow.llm.domains import DomainClassifier, domain_posteriors
-from orderflow.llm.frames import document_key, keyed_rows, store, uniform_draw
+from orderflow.llm.frames import document_key, keyed_rows, store, stored_briefly, uniform_draw
+from orderflow.operators.skew import fits_broadcast, lookup_join
 
 MAX_RATE = 4.0
 MOST_STEPS = 100
 TOLERANCE = 0.002
 
+_STEP = 2 / 3
+_WEIGHTS = "array<struct<source: string, weight: double>>"
+
 
 @dataclass(frozen=True)
 class Total:
-    """The tokens of a domain or source: those there are, those wanted, and those that the rates should give."""
+    """The tokens of a domain: those there are, those wanted, and those that the rates should give."""
 
     supply: float
     target: float
@@ -34,29 +39,28 @@ class Total:
 
 @dataclass(frozen=True)
 class Mixture:
-    """The fitted ``rates``, and the totals by domain and by source; ``None`` stands for the unnamed sources.
+    """The fitted ``rates``, and the totals by domain and by source.
 
     ``rates`` has a row per document and source: ``doc`` (its key, with ``doc_id``), ``source``, ``n_rows``,
     ``n_tokens``, ``posteriors`` (a map by domain), ``rate`` and ``copies``, the rate rounded up or down at random
-    but repeatably.
+    but repeatably. ``sources`` has a row for every ``source``, null included, with the fields of a :class:`Total`.
     """
 
     rates: DataFrame
     domains: dict[str, Total]
-    sources: dict[str | None, Total]
+    sources: DataFrame
 
 
-def tempered_source_weights(docs: DataFrame, exponent: float = 0.5, largest: int = 1000) -> dict[str, float]:
-    """Weights that even out the ``largest`` sources: their numbers of rows to the power of ``exponent``."""
-    sizes = docs.select("source").dropna().groupBy("source").count().orderBy(F.desc("count"), "source").limit(largest)
-    return {source: size**exponent for source, size in sizes.collect()}
+def tempered_source_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
+    """Every ``source`` with a ``weight`` that evens them out: its number of rows to the power of ``exponent``."""
+    return docs.select("source").dropna().groupBy("source").agg(F.pow(F.count("*"), F.lit(exponent)).alias("weight"))
 
 
 def fit_mixture(
     docs: DataFrame,
     classifier: DomainClassifier,
     domain_weights: Mapping[str, float],
-    source_weights: Mapping[str, float] | None = None,
+    source_weights: DataFrame | Mapping[str, float] | None = None,
     size: float = 1.0,
     max_rate: float = MAX_RATE,
 ) -> Mixture:
@@ -64,29 +68,27 @@ def fit_mixture(
 
     The named domains divide their joint share of the tokens by their weights, and so do the named sources. All
     others, a null source among them, keep their share, and a name without tokens is passed over. Targets that the
-    bounds do not allow are approached as far as possible; the result's totals tell how far.
+    bounds do not allow are approached as far as possible; the result's totals tell how far. Sources are never
+    collected, so there can be any number of them, with their weights as a table of ``source`` and ``weight``.
 
     A text that is null or empty has no tokens and gets the rate of a typical document of its source. Repeated
     rows all count and share a rate. No rows give no rates.
     """
-    source_weights = source_weights or {}
-    if min([size, max_rate, *domain_weights.values(), *source_weights.values()]) < 0:
+    weights, domains = _weight_table(docs, source_weights), classifier.domains
+    if min([size, max_rate, *domain_weights.values()]) < 0 or not weights.where("weight < 0").isEmpty():
         raise ValueError("weights, size and rates cannot be negative")
-    sources, domains = [None, *source_weights], classifier.domains
     described = docs.select(document_key().alias("doc"), F.col("source").cast("string"), "text")
     scored = domain_posteriors(described.select("doc.*", "source", "text"), classifier)
-    source_no = F.array_position(constant(sources[1:], "array<string>"), F.col("source"))
-    scored = store(scored.withColumn("source_no", F.zeroifnull(source_no).cast("int")), "posteriors")
+    scored = store(scored, "posteriors").withColumn("key", _source_key())
 
-    supply = _totals(scored, F.lit(1.0), len(domains), len(sources))
-    targets = [
-        *_targets(domains, supply[: len(domains)], domain_weights, size),
-        *_targets(sources, supply[len(domains) :], source_weights, size),
-    ]
-    rate, expected = _descend(scored, supply, targets, len(domains), min(size, max_rate), max_rate)
+    supplied = store(_totals(scored.withColumn("rate", F.lit(1.0)), domains).join(weights, "key", "left"), "sources")
+    supply = list(supplied.agg(*_domain_sums(domains)).first())
+    targets = _targets(domains, supply, domain_weights, size)
+    sources = _source_targets(supplied, size)
+    rated, expected, sources = _descend(scored, sources, domains, supply, targets, min(size, max_rate), max_rate)
 
     doc = F.struct(*described.select("doc.*").columns)
-    rates = scored.withColumn("rate", rate).select(
+    rates = rated.select(
         doc.alias("doc"),
         "source",
         "n_rows",
@@ -95,8 +97,8 @@ def fit_mixture(
         "rate",
         F.floor(F.col("rate") + uniform_draw(F.lit("copies"), doc)).alias("copies"),
     )
-    totals = list(map(Total, supply, targets, expected))
-    return Mixture(rates, dict(zip(domains, totals)), dict(zip(sources, totals[len(domains) :])))
+    totals = dict(zip(domains, map(Total, supply, targets, expected)))
+    return Mixture(rates, totals, sources.select("key.source", "supply", "target", "expected"))
 
 
 def mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
@@ -107,45 +109,95 @@ def mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     return rows.join(drawn, "key").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
-def _targets(names: Sequence[str | None], supply: Sequence[float], weights: Mapping, size: float) -> list[float]:
+def _source_key() -> Column:
+    """The source in a struct, so that a null one finds its row in a join."""
+    return F.struct(F.col("source").cast("string").alias("source"))
+
+
+def _weight_table(docs: DataFrame, weights: DataFrame | Mapping[str, float] | None) -> DataFrame:
+    if not isinstance(weights, DataFrame):
+        listed = constant([{"source": name, "weight": float(own)} for name, own in (weights or {}).items()], _WEIGHTS)
+        weights = docs.sparkSession.range(1, numPartitions=1).select(F.inline(listed))
+    return weights.dropna(subset="source").groupBy(_source_key().alias("key")).agg(F.sum("weight").alias("weight"))
+
+
+def _targets(names: Sequence[str], supply: Sequence[float], weights: Mapping, size: float) -> list[float]:
     named = {name: tokens for name, tokens in zip(names, supply) if tokens and name in weights}
     per_weight = sum(named.values()) / (sum(weights[name] for name in named) or 1)
     return [size * (weights[name] * per_weight if name in named else tokens) for name, tokens in zip(names, supply)]
 
 
-def _totals(scored: DataFrame, rate: Column, domain_count: int, source_count: int) -> list[float]:
-    """The expected tokens of every domain and then of every source, from one aggregation over all documents."""
-    weighed = scored.select("source_no", "posteriors", (rate * F.col("n_rows") * F.col("n_tokens")).alias("tokens"))
-    by_domain = (F.expr(f"sum(tokens * posteriors[{domain}])") for domain in range(domain_count))
-    totals = [0.0] * (domain_count + source_count)
-    for source_no, *tokens in sorted(weighed.groupBy("source_no").agg(*by_domain).collect()):
-        totals[domain_count + source_no] = sum(tokens)
-        totals[:domain_count] = map(sum, zip(totals, tokens))
-    return totals
+def _source_targets(supplied: DataFrame, size: float) -> DataFrame:
+    """:func:`_targets` for the table of sources, whose totals were taken at a rate of 1."""
+    supply, weight = F.col("supply"), F.col("weight")
+    sources, named = supplied.withColumnRenamed("expected", "supply"), (supply > 0) & weight.isNotNull()
+    tokens, weights = sources.where(named).agg(F.sum(supply), F.sum(weight)).first()
+    target = size * F.when(named, weight * ((tokens or 0) / (weights or 1))).otherwise(supply)
+    return sources.withColumn("target", target).drop("weight")
+
+
+def _totals(rated: DataFrame, domains: Sequence[str]) -> DataFrame:
+    """Each source's ``expected`` tokens, and the same ``by_domain``, from one partial aggregation of all documents."""
+    weighed = rated.selectExpr("key", "posteriors", "rate * n_rows * n_tokens AS tokens")
+    by_domain = (F.expr(f"sum(tokens * posteriors[{domain}])") for domain in range(len(domains)))
+    return weighed.groupBy("key").agg(F.sum("tokens").alias("expected"), F.array(*by_domain).alias("by_domain"))
+
+
+def _domain_sums(domains: Sequence[str]) -> list[Column]:
+    return [F.expr(f"coalesce(sum(by_domain[{domain}]), 0D)") for domain in range(len(domains))]
 
 
 def _descend(
-    scored: DataFrame, supply: list[float], targets: list[float], domain_count: int, start: float, max_rate: float
-) -> tuple[Column, list[float]]:
-    """The rate after the last step, and the totals that it gives.
+    scored: DataFrame,
+    sources: DataFrame,
+    domains: Sequence[str],
+    supply: list[float],
+    targets: list[float],
+    start: float,
+    max_rate: float,
+) -> tuple[DataFrame, list[float], DataFrame]:
+    """The documents with their ``rate`` after the last step, and the totals that it gives domains and sources.
 
     Each squared error counts relative to its supply and each rate by its tokens. The curvature is then at most
     2, one for the domains and one for the sources, whatever the data, so a fixed step of 2/3 always descends. A
-    step is one small vector, and a document's rate is found by replaying the steps, so no pass writes anything.
+    step is a small vector for the domains and a number in each source's row. A document's rate is found by replaying
+    the steps, so a pass writes only the table of sources.
     """
 
     def stepped(rate: Column, step: Column) -> Column:
-        by_domain = sum(F.col("posteriors")[domain] * step[domain] for domain in range(domain_count))
-        by_source = step[F.col("source_no") + domain_count]
-        return F.least(F.greatest(rate - by_domain - by_source, F.lit(0.0)), F.lit(max_rate))
-
-    rate, totals, steps, last_loss = F.lit(float(start)), [start * tokens for tokens in supply], [], float("inf")
-    for _ in range(MOST_STEPS):
-        errors = [(total - target) / (tokens or 1) for total, target, tokens in zip(totals, targets, supply)]
-        loss = sum(tokens * error**2 for tokens, error in zip(supply, errors))
-        if max(map(abs, errors)) <= TOLERANCE * start or loss > (1 - TOLERANCE) * last_loss:
-            break
-        steps.append([error * 2 / 3 for error in errors])
-        rate, last_loss = F.aggregate(constant(steps, "array<array<double>>"), F.lit(float(start)), stepped), loss
-        totals = _totals(scored, rate, domain_count, len(supply) - domain_count)
-    return rate, totals
+        by_domain = sum(F.col("posteriors")[domain] * step["domains"][domain] for domain in range(len(domains)))
+        return F.least(F.greatest(rate - by_domain - F.col("steps")[step["number"]], F.lit(0.0)), F.lit(max_rate))
+
+    def replayed(table: DataFrame) -> DataFrame:
+        so_far = constant(steps, "array<struct<number: int, domains: array<double>>>")
+        joined = lookup_join(scored, table.select("key", "steps"), ["key"], "inner", small)
+        return joined.withColumn("rate", computed_once(F.aggregate(so_far, F.lit(float(start)), stepped)))
+
+    # Measured once, at the size that the table has after the most steps.
+    small = fits_broadcast(sources.select("key", F.array_repeat(F.lit(_STEP), MOST_STEPS).alias("steps")))
+    source_error = F.expr("IF(supply > 0, (expected - target) / supply, 0D)")
+    source_fit = F.zeroifnull(F.max(F.abs(source_error))), F.zeroifnull(F.sum(F.col("supply") * source_error**2))
+    sources = sources.withColumns(
+        {
+            "expected": start * F.col("supply"),
+            "by_domain": F.transform("by_domain", lambda tokens: start * tokens),
+            "steps": F.array().cast("array<double>"),
+        }
+    )
+    steps, last_loss = [], float("inf")
+    with ExitStack() as latest_table:
+        while True:
+            *totals, worst, loss = sources.agg(*_domain_sums(domains), *source_fit).first()
+            errors = [(total - target) / (tokens or 1) for total, target, tokens in zip(totals, targets, supply)]
+            loss += sum(tokens * error**2 for tokens, error in zip(supply, errors))
+            reached = max(worst, *map(abs, errors)) <= TOLERANCE * start
+            if reached or loss > (1 - TOLERANCE) * last_loss or len(steps) == MOST_STEPS:
+                break
+            steps.append({"number": len(steps), "domains": [error * _STEP for error in errors]})
+            moved = sources.withColumn("steps", F.array_append("steps", source_error * _STEP))
+            moved = moved.drop("expected", "by_domain").join(_totals(replayed(moved), domains), "key")
+            # The previous pass's table is released once this one's is written.
+            with latest_table.pop_all():
+                sources, last_loss = latest_table.enter_context(stored_briefly(moved, "sources")), loss
+        sources = store(sources, "sources")
+    return replayed(sources), totals, sources

@@ -6,6 +6,7 @@ import pytest
 
 from orderflow.llm.domains import train_domain_classifier
 from orderflow.llm.mixing import fit_mixture, mix, tempered_source_weights
+from orderflow.operators import skew
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import listed, physical_plan
 
@@ -42,7 +43,8 @@ def test_domains_and_sources_get_their_weights_without_python(docs, classifier,
     assert members.where("posterior BETWEEN 0.2 AND 0.8").count() > 1000
     assert shares(members, "domain", "rate * posterior") == pytest.approx(domains, abs=0.002)
     assert shares(members, "domain", "copies * posterior") == pytest.approx(domains, abs=0.02)
-    assert shares(mixture.rates, "source", "rate") == pytest.approx(dict.fromkeys(sources, 0.2), abs=0.002)
+    even = {source: 0.2 for source, _ in listed(sources)}
+    assert shares(mixture.rates, "source", "rate") == pytest.approx(even, abs=0.002)
     assert listed(mixture.rates, "round(sum(rate * n_tokens) / sum(n_tokens), 2)", "min(rate) >= 0") == [(0.8, True)]
 
     mixed = mix(docs, mixture)
@@ -51,6 +53,30 @@ def test_domains_and_sources_get_their_weights_without_python(docs, classifier,
     assert not re.search("Python|Arrow|Pandas", "".join([*stored_plans, physical_plan(mixed)]))
 
 
+@pytest.mark.parametrize("broadcast_bytes", [skew.BROADCAST_BYTES, 0], ids=["broadcast", "salted"])
+def test_each_of_many_small_sources_is_lifted_to_its_own_target(spark, classifier, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
+    names = [*(f"small-{n}" for n in range(1200)), *["hot"] * 900, *[None] * 10]
+    # With one text for all, the domains' shares hold at any rates and only the sources decide.
+    docs = documents(spark, [(n, prose(0, 4), "north", name) for n, name in enumerate(names)])
+    mixture = fit_mixture(docs, classifier, {}, tempered_source_weights(docs))
+
+    # The weights are 1,200 times 1 and once 30, and they divide 2,100 documents.
+    wanted = dict.fromkeys(names, 2100 / 1230) | {"hot": 2100 * 30 / 1230 / 900, None: 1}
+    assert mixture.rates.count() == len(names)
+    assert dict(listed(mixture.rates, "source", "rate")) == pytest.approx(wanted, abs=0.002)
+    assert dict(listed(mixture.sources, "source", "target / supply")) == pytest.approx(wanted)
+    assert dict(listed(mixture.sources, "source", "expected / supply")) == pytest.approx(wanted, abs=0.002)
+
+
+def test_sources_without_a_weight_keep_their_share(spark, classifier):
+    docs = documents(spark, [(n, prose(0, 4), "north", name) for n, name in enumerate("abc")])
+    rates = fit_mixture(docs, classifier, {}, {"a": 3, "b": 1, "absent": 9}).rates
+    assert listed(rates, "source", "round(rate, 2)") == [("a", 1.5), ("b", 0.5), ("c", 1)]
+    with pytest.raises(ValueError, match="negative"):
+        fit_mixture(docs, classifier, {}, {"a": -1})
+
+
 def test_a_target_beyond_the_greatest_rate_is_approached_and_reported(docs, classifier):
     mixture = fit_mixture(docs.where("doc_id < 700"), classifier, {"north": 0, "south": 0, "east": 1}, max_rate=2)
     east = mixture.domains["east"]
