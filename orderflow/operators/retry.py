@@ -23,6 +23,9 @@ Handler = Callable[[dict[str, Any], int], object]
 DEFAULT_ATTEMPTS = 3
 DEFAULT_PAUSE_SECONDS = 1.0
 
+# The default size of a batch for a handler. One task may get all of it, and repeats all its calls if it is lost.
+HANDLER_BATCH_ROWS = 5_000_000
+
 # A task stops reading while this many of its rows wait for a retry or behind one.
 MOST_WAITING_ROWS = 100_000
 
@@ -40,7 +43,8 @@ def with_attempts(
 
     In its place come ``calls``, with the number that each attempt had among its task's calls, and ``error``, the
     last error's text if all attempts failed. A row is not tried until the one before it with the same ``keys``
-    has passed or failed for good. Other keys go on meanwhile, so their pauses overlap and do not add up.
+    has passed or failed for good. Other keys go on meanwhile, so their pauses overlap and do not add up. Rows without
+    a record get no calls and are not shuffled. That reads ``rows`` twice, so cache them if they are costly.
 
     Keeping a key's order means handling it in one task, so this is meant for batches of bounded size. Spark
     reruns lost tasks: handlers must be safe to repeat.
@@ -60,7 +64,10 @@ def with_attempts(
         lanes.retry(0)
         yield pa.RecordBatch.from_pylist(lanes.take_settled(), arrow_schema)
 
-    return rows.repartition(*keys).sortWithinPartitions(*order).mapInArrow(call_handler, schema)
+    by_key = rows.where(rows[record].isNotNull()).repartition(*keys).sortWithinPartitions(*order)
+    untried = "CAST(array() AS array<bigint>) AS calls", "string(NULL) AS error"
+    without_record = rows.where(rows[record].isNull()).drop(record).selectExpr("*", *untried)
+    return by_key.mapInArrow(call_handler, schema).union(without_record)
 
 
 class _Lanes:

@@ -28,9 +28,9 @@ class Batching:
     fewest: int = 3
 
     @classmethod
-    def of(cls, spark: SparkSession) -> Batching:
+    def of(cls, spark: SparkSession, default_rows: int | None = None) -> Batching:
         """The batching that the session's settings ask for."""
-        defaults = {BATCH_ROWS_SETTING: cls.rows, FEWEST_BATCHES_SETTING: cls.fewest}
+        defaults = {BATCH_ROWS_SETTING: default_rows or cls.rows, FEWEST_BATCHES_SETTING: cls.fewest}
         return cls(*(int(spark.conf.get(name, str(value))) for name, value in defaults.items()))
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from orderflow.model import EVENTS_TOPIC
 from orderflow.operators.codec import decode
 from orderflow.operators.merges import stack_tables
-from orderflow.operators.slicing import in_slices
+from orderflow.operators.retry import HANDLER_BATCH_ROWS
+from orderflow.operators.slicing import Batching, in_slices
 from orderflow.orders.state import ORDERS, import_orders
 from orderflow.session import new_folder
 from orderflow.sources.broker_client import BrokerClient
@@ -54,7 +55,8 @@ def publish_to_broker(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, registry = new_folder(spark, "producer"), read_registry(spark, data_dir)
     brokers = spark.conf.get(BROKERS_SETTING, None)
     sink = KafkaTopics(spark, brokers) if brokers else BrokerClient(check_size, attempts=1)
-    for actions in in_slices(read_dataset(spark, data_dir, "order_actions"), ["action_id"]):
+    batching = Batching.of(spark, HANDLER_BATCH_ROWS)
+    for actions in in_slices(read_dataset(spark, data_dir, "order_actions"), ["action_id"], batching):
         logger.info("%s", producer.publish_actions(actions, registry, sink, folder))
     return producer.delivery_report(spark, folder).withColumn("dry_run", F.lit(not brokers))
 

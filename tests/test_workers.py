@@ -236,6 +236,14 @@ def test_a_handler_gets_a_keys_rows_in_order_and_pauses_of_different_keys_overla
     assert max(last_calls) - min(last_calls) < 0.3
 
 
+def test_rows_without_a_record_are_not_gathered_in_their_keys_task(spark):
+    rows = spark.range(400, numPartitions=4).selectExpr("0 AS key", "id", "IF(id = 0, struct(id), NULL) AS record")
+    tried = with_attempts(rows, lambda row, attempt: None, "record", ["key"], ["id"])
+    placed = listed(tried, "id", "calls", "error", "spark_partition_id()")
+    assert [row[:3] for row in placed] == [(n, [] if n else [0], None) for n in range(400)]
+    assert len({task for *_, task in placed[1:]}) == 4
+
+
 def test_a_second_reader_gets_nothing_from_the_stored_positions(spark, awkward_dir, tmp_path):
     positions = Positions(spark, str(tmp_path))
     positions.commit(committed_positions(read_dataset(spark, awkward_dir, "offset_commits")))
