@@ -13,7 +13,7 @@ from orderflow.llm.neighbours import nearest_neighbours
 from orderflow.llm.packing import pack
 from orderflow.llm.quality import QualityModel, grade_documents, train_quality_model
 from orderflow.llm.secret_scan import DETECTORS, scan_secrets
-from orderflow.llm.simhash import near_duplicate_groups
+from orderflow.llm.simhash import near_duplicate_clusters, near_duplicate_groups
 from orderflow.llm.tokens import token_count
 from orderflow.llm.url_rules import ALLOW, BLOCK, judge_urls
 
@@ -129,11 +129,12 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """Pack documents by their BPE tokens, with equal texts as one duplicate cluster."""
+    """Pack documents that are free of near copies by their BPE tokens, with equal texts as one duplicate cluster."""
     tokens, cluster = token_count("text", vocabulary).alias("n_tokens"), F.xxhash64("text").alias("cluster")
     return pack(docs.select("doc_id", "source", tokens, cluster))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 2,048 tokens in which no source and no text occurs twice."""
-    return pack_documents(read_table(spark, data_dir, "documents"))
+    """Pack all documents into sequences of 2,048 tokens that hold no source and no group of near duplicates twice."""
+    docs = read_table(spark, data_dir, "documents")
+    return pack(near_duplicate_clusters(docs, "doc_id", "source", token_count("text").alias("n_tokens")))

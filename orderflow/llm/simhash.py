@@ -61,6 +61,17 @@ def near_duplicate_groups(
     )
 
 
+def near_duplicate_clusters(
+    docs: DataFrame, *columns: Column | str, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
+    """The ``columns`` of every row, and as ``cluster`` a number for its one of the :func:`near_duplicate_groups`.
+
+    The texts are read once. Unlike ``component_id``, the number also tells groups apart whose ids are null or equal.
+    """
+    members, _ = _grouped(docs, shingle_words, max_distance, F.struct(*columns).alias("row"))
+    return members.selectExpr("row.*", "component AS cluster")
+
+
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
@@ -72,9 +83,9 @@ def drop_near_duplicates(
     return one_row_each(docs).join(groups.selectExpr("first AS doc"), "doc", "left_semi").select("row.*")
 
 
-def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
-    """Every row with its component, and every component with its first document and its size."""
-    hashed = docs.select(document_key().alias("doc"), simhash("text", shingle_words).alias("fingerprint"))
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, *carried: Column) -> tuple[DataFrame, DataFrame]:
+    """Every row with its component and ``carried`` columns, and every component with its first document and its size."""
+    hashed = docs.select(document_key().alias("doc"), simhash("text", shingle_words).alias("fingerprint"), *carried)
     hashed = store(hashed, "simhash")
     labels = components(link_fingerprints(hashed, max_distance)).toDF("fingerprint", "component")
     members = salted_join(hashed, labels, ["fingerprint"], "left")

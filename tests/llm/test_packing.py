@@ -10,10 +10,10 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from orderflow.llm.jobs import pack_documents
+from orderflow.llm.jobs import pack_documents, packed_sequences
 from orderflow.llm.packing import best_fit, pack
 from orderflow.llm.tokens import DEFAULT_VOCABULARY, SPLIT_PATTERN
-from tests.llm.corpus import ODD_ROWS, documents, in_order
+from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
 from tests.support import frame, listed
 
 ITEM = "doc_id bigint, n_tokens bigint, source string, cluster bigint, shard string, bin_id string"
@@ -71,5 +71,17 @@ def test_documents_are_packed_by_the_tokens_of_their_whole_texts(spark):
     assert counted == in_order([*expected, (1, 2_500_000)])
 
 
+def test_near_copies_from_different_sources_never_share_a_sequence(spark, tmp_path):
+    # Made up for the test: four near copies, with a null id and one that an unrelated text has too.
+    text = prose(1, 150)
+    copies = [(1, text), (2, f"{text} la"), (3, text.replace(" ", "\n", 5)), (None, f"{text} ")]
+    rows = [(doc_id, own, None, f"copy-{n}") for n, (doc_id, own) in enumerate(copies)]
+    documents(spark, [*rows, (1, prose(2), None, "other")]).write.parquet(f"{tmp_path}/documents.parquet")
+    packed = packed_sequences(spark, str(tmp_path))
+    counts = "count(*)", "count(DISTINCT bin_id)", "count(DISTINCT cluster)"
+    assert listed(packed.where("source != 'other'"), *counts) == [(4, 4, 1)]
+    assert listed(packed, *counts) == [(5, 4, 2)]
+
+
 def test_no_rows_give_no_rows(spark):
     assert pack(frame(spark, ITEM, [])).isEmpty()
