@@ -17,6 +17,11 @@ FEWEST_BATCHES_SETTING = "spark.orderflow.fewestBatches"
 
 ROWS_PER_FILE = 1_000_000
 
+# Files are made smaller to give every core a share of a slice, but not so small or so many that handling them
+# costs more than that saves.
+FEWEST_ROWS_PER_FILE = 10_000
+MOST_SMALL_FILES = 10_000
+
 _LAYOUT_FILE = "_files_per_slice"
 
 
@@ -38,7 +43,8 @@ class Slices:
     """A copy of a table as files that each hold a range of ``order``. A slice is a run of these files.
 
     However the input lies and however many slices there are, making the copy takes one shuffle, and reading all
-    slices reads it once. A ``folder`` that already holds the copy is used as it is.
+    slices reads it once. One task writes a file and, as a rule, one reads it, so a large slice has a file for every
+    core. A ``folder`` that already holds the copy is used as it is.
     """
 
     def __init__(
@@ -66,8 +72,12 @@ class Slices:
     def _write(self, rows: DataFrame, order: Sequence[str], batching: Batching) -> None:
         count, draft = max(rows.count(), 1), f"draft-{uuid.uuid4().hex}"
         slices = max(math.ceil(count / batching.rows), batching.fewest)
-        files_per_slice = math.ceil(count / slices / ROWS_PER_FILE)
-        rows.repartitionByRange(slices * files_per_slice, *order).write.parquet(f"{self._folder.path}/{draft}")
+        small_files = min(count // FEWEST_ROWS_PER_FILE, MOST_SMALL_FILES)
+        shares = min(self.spark.sparkContext.defaultParallelism, small_files // slices)
+        ranges = slices * max(math.ceil(count / slices / ROWS_PER_FILE), shares)
+        rows.repartitionByRange(ranges, *order).write.parquet(f"{self._folder.path}/{draft}")
+        # Rows that tie in the order stay together, which can leave fewer files than ranges.
+        files_per_slice = max(len(self._folder.names(f"{draft}/part-*")) // slices, 1)
         self._folder.date_by_name(f"{draft}/part-*")
         self._folder.write_text(f"{draft}/{_LAYOUT_FILE}", str(files_per_slice))
         self._folder.rename(draft, "sorted")

@@ -2,11 +2,16 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkContext
+from pyspark.sql import functions as F
 
+from orderflow.operators import slicing
 from orderflow.operators.slicing import BATCH_ROWS_SETTING, Batching, Slices
 from orderflow.session import session_settings
+from orderflow.streaming.replay import Replay
 
 ROWS = 4800
+MANY_ROWS = 150_000
 
 
 @pytest.fixture(scope="module")
@@ -17,6 +22,14 @@ def shuffled(spark, tmp_path_factory):
     return spark.read.parquet(path)
 
 
+@pytest.fixture
+def four_cores(spark, monkeypatch):
+    """Plan as on four cores, whatever the machine has."""
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 4)
+    with session_settings(spark, {"spark.sql.leafNodeDefaultParallelism": "4"}):
+        yield
+
+
 @pytest.mark.parametrize("count", [3, 12])
 def test_all_slices_together_read_each_row_once_from_one_file_each(shuffled, count):
     slices = list(Slices(shuffled, ["clock", "id"], Batching(fewest=count)))
@@ -31,3 +44,32 @@ def test_all_slices_together_read_each_row_once_from_one_file_each(shuffled, cou
 def test_the_session_sets_the_rows_of_a_batch(spark, shuffled):
     with session_settings(spark, {BATCH_ROWS_SETTING: "1000"}):
         assert len(list(Slices(shuffled, ["id"]))) == 5
+
+
+def test_a_replayed_batch_is_shared_by_all_cores_and_follows_the_one_before(spark, four_cores, tmp_path):
+    batches = []
+
+    def note_tasks(rows, number):
+        shares = F.count("*").alias("rows"), F.min("id").alias("first"), F.max("id").alias("last")
+        batches.append(rows.groupBy(F.spark_partition_id()).agg(*shares).collect())
+
+    writer = Replay(spark.range(MANY_ROWS), ["id"]).stream().writeStream.foreachBatch(note_tasks)
+    writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path)).awaitTermination()
+
+    assert [len(tasks) for tasks in batches] == [4, 4, 4]
+    tasks = [task for tasks in batches for task in sorted(tasks, key=lambda task: task.first)]
+    assert sum(task.rows for task in tasks) == MANY_ROWS
+    assert max(task.rows for task in tasks) < 1.5 * MANY_ROWS / 12
+    assert [task.first for task in tasks] == [0, *(task.last + 1 for task in tasks[:-1])]
+
+
+def test_ties_that_leave_fewer_files_do_not_leave_fewer_slices(spark, four_cores):
+    slices = Slices(spark.range(MANY_ROWS).selectExpr("id % 3 AS clock"), ["clock"])
+    assert [rows.groupBy("clock").count().collect() for rows in slices] == [[(n, MANY_ROWS // 3)] for n in range(3)]
+
+
+def test_spreading_slices_makes_a_bounded_number_of_files(spark, four_cores, monkeypatch):
+    monkeypatch.setattr(slicing, "MOST_SMALL_FILES", 6)
+    slices = list(Slices(spark.range(MANY_ROWS), ["id"]))
+    assert [len(rows.inputFiles()) for rows in slices] == [2, 2, 2]
+    assert sum(rows.count() for rows in slices) == MANY_ROWS
